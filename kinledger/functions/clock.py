@@ -9,8 +9,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone."""
@@ -29,8 +27,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def window_start(time: Column, minutes: int) -> Column:
     """The start of the window on the clock, ``minutes`` long, that holds ``time``."""
-    into_window = F.pmod(seconds_between(moment(_EPOCH), time), F.lit(minutes * 60))
-    return time - F.make_dt_interval(secs=into_window)
+    origin, length = moment(datetime.min), F.make_dt_interval(mins=F.lit(minutes))
+    return origin + length * F.call_function("div", time - origin, length)
 
 
 def to_the_second(time: Column, separator: str = "T") -> Column:

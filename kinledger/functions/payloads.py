@@ -25,10 +25,7 @@ def json_fields(text: Column, value_type: str = "string") -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_TOKEN}":0}}]'))
     elements = F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
     # Passing the parsed array through a lambda binds it once; naming it twice would parse twice.
-    checked = F.transform(
-        F.array(elements), lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END_TOKEN), F.get(pair, 0))
-    )
-    return checked[0]
+    return F.transform(F.array(elements), lambda two: F.when(F.get(two, 1)[_END_TOKEN].isNotNull(), F.get(two, 0)))[0]
 
 
 def typed_field(text: Column, name: str, data_type: str) -> Column:

@@ -1,15 +1,16 @@
-"""Full exports of tables: at the first start, and whenever a marker asks for a reload."""
+"""Full exports of tables: from a snapshot, and whenever a marker asks for a reload."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.functions.clock import moment
+from kinledger.functions.clock import moment, to_the_second
 from kinledger.functions.csv_text import csv_record
 from kinledger.functions.lsn import position_of, sortable_lsn
 from kinledger.functions.payloads import json_fields
-from kinledger.operators.changes.log import folder_label, folder_path, in_force, of_tables
+from kinledger.operators.changes.log import FOLDER_KEY, folder_label, folder_path, in_force, of_tables
 from kinledger.operators.changes.registry import FULL_RELOAD
 from kinledger.operators.changes.reloads import COMPLETED, completed_by_markers
 from kinledger.operators.changes.replay import rows_before
@@ -18,85 +19,93 @@ from kinledger.operators.changes.settings import PENDING_RELOAD, RELOADING, STRE
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import evaluated_once, pinned, small_side
 from kinledger.operators.keyed import last_per_key
-from kinledger.sources.export_writer import write_csv_files, write_text_files
+from kinledger.session import side_by_side
+from kinledger.sources.export_writer import with_parts, write_csv_files, write_text_files
 from kinledger.sources.schema_files import SCHEMA_FILE
 from kinledger.sources.storage import Folder, materialize
 
 
-def set_mode(store: ExportStore, tables: DataFrame, mode: str, now: datetime | None = None) -> None:
-    """Put ``tables`` into a mode in which no reload is open."""
-    no_reload = dict.fromkeys(("reload_export_id", "reload_start_lsn"), F.lit(None).cast("string"))
-    store.update_state(tables.select("table_name").distinct().withColumns({"current_mode": F.lit(mode), **no_reload}), now)
-
-
 def export_snapshot(
     store: ExportStore, tables: DataFrame, snapshot: DataFrame, snapshot_lsn: str, exported_at: datetime
 ) -> None:
-    """Export ``tables`` from a stored snapshot. They are pending until their files are registered, then streaming."""
-    set_mode(store, tables, PENDING_RELOAD, exported_at)
+    """Export ``tables`` from a plain scan of their snapshot; they are pending until registered, and then streaming.
+
+    Each export is also recorded as a completed reload, from which a consumer can rebuild the table.
+    """
+    store.set_mode(tables, PENDING_RELOAD, exported_at)
     exports = _with_stems(tables.withColumns({"batch_timestamp": moment(exported_at), "end_lsn": F.lit(snapshot_lsn)}))
-    # Spreading rows by their place in the stored snapshot, not by their content, also spreads exact repeats.
+    # Dividing rows by their place in the scan, which a retry repeats, spreads even exact copies over tasks.
     numbered = snapshot.withColumn("sort_key", F.monotonically_increasing_id())
-    rows = of_tables(numbered, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
+    parted = with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows)
+    rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
     parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))
-    cells = F.transform("names", lambda name: F.col("fields")[name])
-    _export(store, exports, parsed.select("stem", cells.alias("cells"), "sort_key"))
-    set_mode(store, tables, STREAMING, exported_at)
-
-
-def run_reloads(
-    store: ExportStore,
-    opened: DataFrame,
-    markers: DataFrame,
-    tables: DataFrame,
-    snapshot: DataFrame,
-    changes: DataFrame,
-    versions: DataFrame,
-) -> DataFrame:
-    """Record the ``opened`` reloads as active, export them, and complete those whose end marker is in the log."""
-    known = store.reload_operations.read()
-    active = store.reload_operations.replace(known.unionByName(opened.join(known, "export_id", "left_anti")))
-    latest = last_per_key(opened.withColumn("start", position_of("start_marker_lsn")), ["table_name"], ["start"])
-    store.update_state(
-        latest.select(
-            "table_name",
-            F.lit(RELOADING).alias("current_mode"),
-            F.col("export_id").alias("reload_export_id"),
-            F.col("start_marker_lsn").alias("reload_start_lsn"),
-        )
+    _export(store, exports, parsed.withColumn("cells", F.transform("names", lambda name: F.col("fields")[name])))
+
+    reloads = exports.select(
+        F.concat_ws("@", "table_name", "end_lsn").alias("export_id"),
+        "table_name",
+        F.col("end_lsn").alias("start_marker_lsn"),
+        F.col("end_lsn").alias("end_marker_lsn"),
+        F.lit(COMPLETED).alias("status"),
+        F.col("batch_timestamp").alias("created_at"),
     )
+    store.reload_operations.append_unseen(reloads, "export_id")
+    store.set_mode(tables, STREAMING, exported_at)
 
-    rows = export_reloads(store, opened, tables, snapshot, changes, versions)
 
-    operations = store.reload_operations.replace(completed_by_markers(active, markers))
-    set_mode(store, latest.join(operations.where(F.col("status") == COMPLETED), "export_id", "left_semi"), STREAMING)
-    return rows
+@dataclass(frozen=True)
+class Reloader:
+    """Exports ``tables`` as they stood at a start marker, from their snapshot, changes and column versions."""
 
+    store: ExportStore
+    tables: DataFrame
+    snapshot: DataFrame
+    changes: DataFrame
+    versions: DataFrame
 
-def export_reloads(
-    store: ExportStore, reloads: DataFrame, tables: DataFrame, snapshot: DataFrame, changes: DataFrame, versions: DataFrame
-) -> DataFrame:
-    """Export each reload's table with the rows and the columns that it had at the start marker; return those rows."""
-    points = reloads.select(
-        "export_id",
-        "table_name",
-        F.col("start_marker_lsn").alias("end_lsn"),
-        position_of("start_marker_lsn").alias("position"),
-        F.substring_index(F.col("created_at").cast("string"), ".", 1).cast("timestamp_ntz").alias("batch_timestamp"),
-    )
-    exports = _with_stems(catalog_under_columns(in_force(points, versions).join(tables, "table_name")))
-    starts = exports.select("export_id", "table_name", F.col("position").alias("start"))
-    rows = materialize(rows_before(snapshot, changes, tables, starts))
+    def run(self, opened: DataFrame, markers: DataFrame) -> DataFrame:
+        """Record the ``opened`` reloads as active, export them, and complete those that have their end marker.
+
+        Returns the exported rows.
+        """
+        operations = self.store.reload_operations
+        latest = last_per_key(opened.withColumn("start", position_of("start_marker_lsn")), ["table_name"], ["start"])
+        reloading = latest.select(
+            "table_name",
+            F.lit(RELOADING).alias("current_mode"),
+            F.col("export_id").alias("reload_export_id"),
+            F.col("start_marker_lsn").alias("reload_start_lsn"),
+        )
+        side_by_side(lambda: operations.append_unseen(opened, "export_id"), lambda: self.store.update_state(reloading))
+        rows = self._export(opened)
+        operations.replace(completed_by_markers(operations.read(), markers))
+        completed = operations.read().where(F.col("status") == COMPLETED)
+        self.store.set_mode(latest.join(completed, "export_id", "left_semi"), STREAMING)
+        return rows
+
+    def _export(self, reloads: DataFrame) -> DataFrame:
+        points = reloads.select(
+            "export_id",
+            "table_name",
+            F.col("start_marker_lsn").alias("end_lsn"),
+            position_of("start_marker_lsn").alias("position"),
+            to_the_second(F.col("created_at")).cast("timestamp_ntz").alias("batch_timestamp"),
+        )
+        exports = _with_stems(catalog_under_columns(in_force(points, self.versions).join(self.tables, "table_name")))
+        starts = exports.select("export_id", "table_name", F.col("position").alias("start"))
+        rows = materialize(rows_before(self.snapshot, self.changes, self.tables, starts))
 
-    targets = exports.select("export_id", "stem", "columns", folder_label().alias("folder"), F.col("end_lsn").alias("start_lsn"))
-    rows = rows.join(small_side(targets), "export_id")
-    _export(store, exports, migrated_cells(rows, versions).select("stem", "cells", F.col("row_key").alias("sort_key")))
-    return rows.select("export_id", "row_key", "table_name", "folder", "start_lsn", "row_data")
+        targets = small_side(exports).select("export_id", "stem", "columns", "end_lsn", folder_label().alias("folder"))
+        parted = with_parts(rows, ["export_id"], "row_key", self.store.settings.limits.rows).join(targets, "export_id")
+        _export(self.store, exports, migrated_cells(parted, self.versions).withColumnRenamed("row_key", "sort_key"))
+        start_lsn = F.col("end_lsn").alias("start_lsn")
+        return parted.select("export_id", "row_key", "table_name", "folder", start_lsn, "row_data")
 
 
 def write_schema_files(tables: DataFrame, base: Folder) -> None:
     """Write ``schema.yml`` for catalog rows that have a ``row_count`` and a ``batch_timestamp``."""
-    write_text_files(tables.select(folder_path(F.lit(SCHEMA_FILE)).alias("stem"), schema_file_text().alias("text")), base)
+    texts = tables.select(folder_path(F.lit(SCHEMA_FILE)).alias("stem"), schema_file_text().alias("text"))
+    write_text_files(texts, base)
 
 
 def _with_stems(exports: DataFrame) -> DataFrame:
@@ -107,13 +116,14 @@ def _with_stems(exports: DataFrame) -> DataFrame:
 
 def _export(store: ExportStore, exports: DataFrame, rows: DataFrame) -> None:
     """Write the ``cells`` of all exports in one job, then their descriptions, and only then register them."""
-    limits = store.settings.limits
-    headers = small_side(exports.select("stem", csv_record(F.col("column_defs.column_name")).alias("header")))
-    records = rows.select("stem", "sort_key", csv_record(F.col("cells")).alias("record"))
-    with_empty_tables = records.unionByName(exports.select("stem"), allowMissingColumns=True).join(headers, "stem")
-    files = write_csv_files(with_empty_tables, store.base, limits.rows, limits.bytes, store.settings.reload_gzip_level)
+    limits, level = store.settings.limits, store.settings.reload_gzip_level
+    records = rows.select("stem", "part", "sort_key", csv_record(F.col("cells")).alias("record"))
+    # A null record for each export gives an empty table its header, too.
+    records = records.unionByName(exports.select("stem", F.lit(0).alias("part")), allowMissingColumns=True)
+    headers = small_side(exports).select("stem", csv_record(F.col("column_defs.column_name")).alias("header"))
+    files = write_csv_files(records.join(headers, "stem"), store.base, limits.rows, limits.bytes, level)
 
     counted = exports.join(files.groupBy("stem").agg(F.sum("row_count").alias("row_count")), "stem")
-    write_schema_files(last_per_key(counted, ["table_name", "batch_timestamp"], ["stem"]), store.base)
-    described = files.join(small_side(exports.select("stem", "table_name", "batch_timestamp", "end_lsn")), "stem")
+    write_schema_files(last_per_key(counted, FOLDER_KEY, ["stem"]), store.base)
+    described = files.join(small_side(exports).select("stem", *FOLDER_KEY, "end_lsn"), "stem")
     store.register(described.withColumns({"file_type": F.lit(FULL_RELOAD), "has_ddl": F.lit(False)}))

@@ -24,7 +24,8 @@ def checksum() -> Column:
 def with_status(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each entry's ``status``: missing, no_checksum, corrupt or ok."""
     digests = stored.select("file_path", checksum().alias("actual_sha256"))
-    return entries.join(digests, "file_path", "left").select(*entries.columns, _fault().otherwise(INTACT).alias("status"))
+    status = _fault().otherwise(INTACT)
+    return entries.join(digests, "file_path", "left").select(*entries.columns, status.alias("status"))
 
 
 def storage_verdicts(entries: DataFrame, stored: DataFrame) -> DataFrame:

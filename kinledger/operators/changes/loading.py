@@ -13,8 +13,9 @@ from kinledger.operators.changes.records import CHANGE_COLUMNS
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, is_type
 from kinledger.operators.changes.reloads import COMPLETED
 from kinledger.operators.changes.replay import ROW
-from kinledger.operators.frames import job_parameters, pinned, run_concurrently
+from kinledger.operators.frames import job_parameters, pinned
 from kinledger.operators.keyed import last_per_key
+from kinledger.session import for_each
 from kinledger.sources.export_reader import csv_records
 
 type Layouts = Mapping[str, Mapping[str, str]]
@@ -102,4 +103,4 @@ def write_per_table(rows: DataFrame, layouts: Layouts, write: Callable[[str, Dat
         )
         write(table, rows.where(F.col("table_name") == table).select(*keep, *columns))
 
-    run_concurrently(write_table, [table for table, columns in layouts.items() if columns or keep])
+    for_each([table for table, columns in layouts.items() if columns or keep], write_table)

@@ -58,7 +58,7 @@ def tables_in_scope(catalog: DataFrame, settings: ExportSettings) -> DataFrame:
 
 def of_tables(rows: DataFrame, tables: DataFrame, *columns: str) -> DataFrame:
     """The rows that belong to one of ``tables``, with any further ``columns`` of their table."""
-    return rows.join(small_side(tables.select("table_name", *columns)), "table_name")
+    return rows.join(small_side(tables).select("table_name", *columns), "table_name")
 
 
 def in_force(rows: DataFrame, spans: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count, groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinledger.functions.payloads import json_fields
@@ -68,7 +68,7 @@ class MessageSchema:
     def messages(self, cells: DataFrame) -> DataFrame:
         """The typed messages of this version, from the result of :func:`message_cells`."""
 
-        def image(source: str):
+        def image(source: str) -> Column:
             values = (F.get(source, n).try_cast(each.spark_type).alias(each.name) for n, each in enumerate(self.fields))
             return F.struct(*values)
 
@@ -84,7 +84,7 @@ def message_schemas(versions: DataFrame) -> list[MessageSchema]:
 
 
 def message_cells(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the version's position ``after``, both images as text cells, and the ``reason`` if there can be no message."""
+    """Add the version's position ``after``, both images as text cells, and any ``reason`` against a message."""
     parsed = evaluated_once(changes, _new=json_fields(F.col("row_data")), _old=json_fields(F.col("old_data")))
     images = {
         name: F.when(F.col(fields).isNotNull(), F.transform("columns.column_name", lambda key: F.col(fields)[key]))
@@ -103,10 +103,10 @@ def _evolve(versions: Sequence[Row]) -> list[MessageSchema]:
     for number, version in enumerate(versions, start=1):
         fields = []
         for column in version.columns:
-            plain = _avro_name(column.column_name)
+            plain, own_id = _avro_name(column.column_name), column.column_id
             candidates = (plain if attempt == 1 else f"{plain}_{attempt}" for attempt in count(1))
-            name = next(each for each in candidates if owner_of_name.setdefault(each, column.column_id) == column.column_id)
-            aliases = tuple(each for each, owner in owner_of_name.items() if owner == column.column_id and each != name)
+            name = next(each for each in candidates if owner_of_name.setdefault(each, own_id) == own_id)
+            aliases = tuple(each for each, owner in owner_of_name.items() if owner == own_id and each != name)
             fields.append(Field(name, spark_type(column.data_type), aliases))
         schemas.append(MessageSchema(version.table_name, number, version.after, tuple(fields)))
     return schemas

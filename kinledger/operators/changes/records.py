@@ -28,14 +28,15 @@ def change_records(changes: DataFrame, versions: DataFrame) -> DataFrame:
     )
     parsed = in_force(evaluated_once(changes, _fields=json_fields(F.col("row_data"))), layouts)
     is_damaged = F.col("_fields").isNull()
-    cells = F.when(is_damaged, F.array("row_data")).otherwise(F.transform("_names", lambda name: F.col("_fields")[name]))
-    prefix = F.concat_ws(",", "lsn", "change_type", to_the_microsecond(F.col("commit_ts")))
+    change = F.array("lsn", "change_type", to_the_microsecond(F.col("commit_ts")))
+    values = F.transform("_names", lambda name: F.col("_fields")[name])
+    cells = F.concat(change, F.when(is_damaged, F.array("row_data")).otherwise(values))
     return parsed.select(
         *changes.columns,
         is_damaged.alias("is_damaged"),
         F.col("after").alias("layout_position"),
         F.when(is_damaged, ",".join([*CHANGE_COLUMNS, DAMAGED_COLUMN])).otherwise(F.col("_header")).alias("header"),
-        F.concat(prefix, csv_record(F.concat(F.array(F.lit(None)), cells))).alias("csv_record"),
+        csv_record(cells).alias("csv_record"),
     )
 
 

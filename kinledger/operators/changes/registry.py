@@ -72,9 +72,13 @@ def refreshed_state(state: DataFrame, file_log: DataFrame, now: datetime) -> Dat
     is_ahead = F.coalesce(F.col("registered") > position_of("last_streaming_lsn"), F.col("registered").isNotNull())
     joined = state.join(streamed_positions(file_log), "table_name", "left")
     judged = joined.withColumn("was_updated", (F.col("current_mode") == STREAMING) & is_ahead)
-    news = {"last_streaming_lsn": lsn_at(F.col("registered")), "updated_at": moment(now)}
-    updated = judged.withColumns({name: F.when(F.col("was_updated"), new).otherwise(F.col(name)) for name, new in news.items()})
-    return updated.drop("registered")
+    moved = F.col("was_updated")
+    return judged.withColumns(
+        {
+            "last_streaming_lsn": F.when(moved, lsn_at(F.col("registered"))).otherwise(F.col("last_streaming_lsn")),
+            "updated_at": F.when(moved, moment(now)).otherwise(F.col("updated_at")),
+        }
+    ).drop("registered")
 
 
 def resume_point(file_log: DataFrame, recent_after: datetime) -> DataFrame:

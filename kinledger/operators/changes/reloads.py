@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.clock import seconds_between
-from kinledger.functions.counting import or_zero
 from kinledger.functions.lsn import lsn_at, position_of
 from kinledger.functions.payloads import is_json, typed_field
+from kinledger.operators.changes.registry import FULL_RELOAD, is_type
 from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import evaluated_once, pinned, small_side
 from kinledger.operators.keyed import first_per_key
@@ -30,8 +30,8 @@ def reload_markers(events: DataFrame, settings: ExportSettings) -> DataFrame:
         rows_exported=typed_field(F.col("payload"), "rows_exported", "bigint"),
     )
     markers = parsed.where(F.col("marker_action").isin(START, END) & F.col("export_id").isNotNull())
-    table_name = F.col("object_identity").alias("table_name")
-    return pinned(markers.select("lsn", "position", "received_at", table_name, "marker_action", "export_id", "rows_exported"))
+    logged = ("lsn", "position", "received_at", F.col("object_identity").alias("table_name"))
+    return pinned(markers.select(*logged, "marker_action", "export_id", "rows_exported"))
 
 
 def newly_opened(operations: DataFrame, markers: DataFrame) -> DataFrame:
@@ -47,8 +47,15 @@ def newly_opened(operations: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
+def awaiting_export(operations: DataFrame, markers: DataFrame, file_log: DataFrame) -> DataFrame:
+    """The reloads without registered files: those newly opened, and active ones whose export was interrupted."""
+    exported = file_log.where(is_type(FULL_RELOAD)).select("table_name", F.col("end_lsn").alias("start_marker_lsn"))
+    active = operations.where(F.col("status") == ACTIVE).unionByName(newly_opened(operations, markers))
+    return active.join(exported, exported.columns, "left_anti")
+
+
 def completed_by_markers(operations: DataFrame, markers: DataFrame) -> DataFrame:
-    """``operations`` with each active reload completed by its first end marker: same id, same table, after its start."""
+    """``operations`` with each active reload completed by the first later end marker of its id and table."""
     reload = ["export_id", "table_name"]
     ends = (
         operations.where(F.col("status") == ACTIVE)
@@ -102,26 +109,24 @@ def overlap_counts(operations: DataFrame) -> DataFrame:
     No pairs are formed. The reloads that overlap a span are those opened before its end, less those closed
     by its start, and both are running counts over the borders of all spans.
     """
-    spans = _with_span(operations)
-    is_ever_open = F.coalesce(F.col("start") < F.col("end"), F.lit(True)).cast("int")
-
-    def border(position: str, kind: int, opens: Column, closes: Column) -> Column:
-        return F.struct(F.col(position).alias("at"), F.lit(kind).alias("kind"), opens.alias("opens"), closes.alias("closes"))
+    borders = (
+        _with_span(operations)
+        .withColumn("is_ever_open", F.coalesce(F.col("start") < F.col("end"), F.lit(True)))
+        .unpivot(["export_id", "table_name", "is_ever_open"], ["start", "end"], "border", "position")
+        .withColumn("among", F.explode(F.array(F.lit(None), "table_name")))
+    )
+    at_start, among_all, is_ever_open = F.col("border") == "start", F.col("among").isNull(), F.col("is_ever_open")
+    # At equal positions ends come before starts, since a span excludes its end.
+    so_far = Window.partitionBy("among").orderBy(F.asc_nulls_last("position"), at_start)
+    counted = borders.withColumns(
+        {
+            "opened": F.count_if(is_ever_open & at_start).over(so_far),
+            "closed": F.count_if(is_ever_open & ~at_start).over(so_far),
+        }
+    )
 
-    # At equal positions ends sort before starts, since a span excludes its end.
-    end, start, zero = 0, 1, F.lit(0)
-    borders = spans.select(
-        "export_id",
-        "table_name",
-        is_ever_open.alias("itself"),
-        F.inline(F.array(border("start", start, is_ever_open, zero), border("end", end, zero, is_ever_open))),
-    ).withColumn("among", F.explode(F.array(F.lit(None), "table_name")))
-    so_far = Window.partitionBy("among").orderBy(F.asc_nulls_last("at"), "kind")
-    counted = borders.withColumns({"opened": F.sum("opens").over(so_far), "closed": F.sum("closes").over(so_far)})
-
-    at_start, among_all = F.col("kind") == start, F.col("among").isNull()
-    overlap = F.col("itself") * F.when(at_start, -F.col("closed")).otherwise(F.col("opened") - 1)
-    others_open = F.col("opened") - F.col("closed") - F.col("itself")
+    overlap = is_ever_open.cast("int") * F.when(at_start, -F.col("closed")).otherwise(F.col("opened") - 1)
+    others_open = F.col("opened") - F.col("closed") - is_ever_open.cast("int")
     return counted.groupBy("export_id", "table_name").agg(
         F.sum(F.when(at_start & among_all, others_open)).alias("others_open_at_start"),
         F.sum(F.when(among_all, overlap).otherwise(-overlap)).alias("other_table_overlaps"),
@@ -131,9 +136,10 @@ def overlap_counts(operations: DataFrame) -> DataFrame:
 
 def reload_deltas(changes: DataFrame, operations: DataFrame) -> DataFrame:
     """Each change once for every reload (``export_id``) of its table that was open when it was made."""
-    spans = small_side(_with_span(operations).select("export_id", "table_name", "start", "end"))
+    spans = _with_span(small_side(operations)).select("export_id", "table_name", "start", "end")
     during = (F.col("position") > F.col("start")) & F.coalesce(F.col("position") <= F.col("end"), F.lit(True))
-    return changes.join(spans, "table_name").where(during).drop("start", "end").dropDuplicates(["export_id", "position"])
+    deltas = changes.join(spans, "table_name").where(during).drop("start", "end")
+    return deltas.dropDuplicates(["export_id", "position"])
 
 
 def delta_summary(changes: DataFrame, operations: DataFrame, markers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.lsn import lsn_at
 from kinledger.functions.payloads import json_fields
 from kinledger.operators.changes.log import of_tables, once_each
-from kinledger.operators.frames import evaluated_once, small_side
+from kinledger.operators.frames import evaluated_once, pinned
 from kinledger.operators.keyed import last_per_key
 from kinledger.operators.sequence import in_sequence
 from kinledger.sources.storage import materialize
@@ -20,7 +20,7 @@ ROW = ["table_name", "row_key"]
 
 
 def keyed_changes(changes: DataFrame, tables: DataFrame) -> DataFrame:
-    """The changes of ``tables`` with their ``row_key``, an update's ``old_key``, and the ``reason`` if there is no key."""
+    """The changes of ``tables`` with their ``row_key``, or the ``reason`` for none, and an update's ``old_key``."""
     parsed = evaluated_once(
         of_tables(changes, tables, "primary_keys"),
         _new=json_fields(F.col("row_data")),
@@ -31,8 +31,8 @@ def keyed_changes(changes: DataFrame, tables: DataFrame) -> DataFrame:
     return keyed.select(*changes.columns, "row_key", "old_key", reason.alias("reason"))
 
 
-def change_effects(keyed: DataFrame) -> DataFrame:
-    """The effects of the changes that have a key: one each, and a removal of the old key where an update changes it.
+def change_effects(keyed: DataFrame, *keep: str) -> DataFrame:
+    """One effect for each change, and the removal of the old key where an update changes the key.
 
     ``presumes`` holds the change's type on the one effect whose key the change has an expectation about.
     """
@@ -44,13 +44,13 @@ def change_effects(keyed: DataFrame) -> DataFrame:
 
     own = effect("row_key", F.when(change_type != "Delete", F.col("row_data")), F.when(~moves, change_type))
     effects = F.when(moves, F.array(own, effect("old_key", nothing, change_type))).otherwise(F.array(own))
-    return keyed.where(F.col("row_key").isNotNull()).select("table_name", "position", "commit_ts", F.inline(effects))
+    return keyed.select("table_name", "position", "commit_ts", *keep, F.inline(effects))
 
 
 def snapshot_effects(snapshot: DataFrame, tables: DataFrame) -> DataFrame:
     """One effect for each key in the snapshot of ``tables``."""
     parsed = evaluated_once(of_tables(snapshot, tables, "primary_keys"), _fields=json_fields(F.col("row_data")))
-    keyed = parsed.select("table_name", _row_key(F.col("_fields")).alias("row_key"), "row_data")
+    keyed = evaluated_once(parsed, row_key=_row_key(F.col("_fields")))
     rows = keyed.where(F.col("row_key").isNotNull()).groupBy(ROW).agg(F.max("row_data").alias("row_data"))
     return rows.withColumn("position", F.lit(None).cast("bigint"))
 
@@ -62,10 +62,10 @@ def current_rows(snapshot: DataFrame, changes: DataFrame, tables: DataFrame) ->
 
 def rows_before(snapshot: DataFrame, changes: DataFrame, tables: DataFrame, points: DataFrame) -> DataFrame:
     """The rows of a table just before each of ``points``, which have an ``export_id``, ``table_name`` and ``start``."""
-    last_points = points.groupBy("table_name").agg(F.max("start").alias("start"))
+    last_points = pinned(points.groupBy("table_name").agg(F.max("start").alias("start")))
     needed = of_tables(changes, last_points, "start").where(F.col("position") < F.col("start")).drop("start")
     effects = _all_effects(of_tables(snapshot, last_points), keyed_changes(needed, tables), tables)
-    earlier = effects.join(small_side(points), "table_name").where(F.coalesce(F.col("position") < F.col("start"), F.lit(True)))
+    earlier = of_tables(effects, points, "export_id", "start").where("position IS NULL OR position < start")
     return _surviving(earlier, ["export_id", *ROW])
 
 
@@ -114,7 +114,8 @@ def continuity_audit(snapshot: DataFrame, changes: DataFrame, tables: DataFrame)
 
 
 def _all_effects(snapshot: DataFrame, keyed: DataFrame, tables: DataFrame) -> DataFrame:
-    return change_effects(keyed).unionByName(snapshot_effects(snapshot, tables), allowMissingColumns=True)
+    applied = change_effects(keyed.where(F.col("row_key").isNotNull()))
+    return applied.unionByName(snapshot_effects(snapshot, tables), allowMissingColumns=True)
 
 
 def _surviving(effects: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from kinledger.functions.lsn import lsn_at
 from kinledger.operators.changes.quarantine import SetAside
 from kinledger.operators.changes.replay import ROW, change_effects, keyed_changes, snapshot_effects
+from kinledger.operators.keyed import last_per_key
+from kinledger.session import side_by_side
+from kinledger.sources.storage import materialize
 from kinledger.sources.tables import KeyedTable
 from kinledger.sources.warehouse import Warehouse
 
@@ -29,10 +32,17 @@ class Replica:
         return self
 
     def merge(self, changes: DataFrame, tag: str = "") -> None:
-        """Apply changes, and set aside those whose key cannot be read."""
+        """Apply changes, and set aside those whose key cannot be read. They are read and parsed only once."""
         keyed = keyed_changes(changes, self.tables)
-        self.skipped.add(keyed, tag)
-        self._keys.upsert(change_effects(keyed).select(*ROW, "row_data", "position"), tag)
+        skipped = F.when(F.col("reason").isNotNull(), F.struct(*changes.columns, "reason"))
+        effects = change_effects(keyed.withColumn("skipped", skipped), "skipped").drop("commit_ts", "presumes")
+        # A skipped change has no key, and its position keeps it a group of its own.
+        grouped = effects.withColumn("skipped_at", F.col("skipped.position"))
+        outcome = materialize(last_per_key(grouped, [*ROW, "skipped_at"], ["position"]))
+        side_by_side(
+            lambda: self.skipped.add(outcome.select("skipped.*"), tag),
+            lambda: self._keys.append(outcome.where("skipped_at IS NULL").select(*ROW, "row_data", "position"), tag),
+        )
 
     def keys(self) -> DataFrame:
         """Every key ever seen: whether it ``is_deleted``, its ``row_data``, and the ``last_lsn`` that decided."""

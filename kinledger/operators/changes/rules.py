@@ -45,14 +45,16 @@ class ChangeRule:
         if not (self.drop or self.mask or self.rename):
             return F.col(payload)
         displaced = set(self.rename.values()) - set(self.rename)
-        new_names = F.create_map(*(F.lit(name) for pair in self.rename.items() for name in pair)).cast("map<string,string>")
 
         def masked(name: Column, value: Column) -> Column:
             digest = F.sha2(F.concat(F.lit(salt), value.try_cast("string")), 256).cast("variant")
             return F.when(name.isin(list(self.mask)), digest).otherwise(value)
 
+        def renamed(name: Column, _: Column) -> Column:
+            return F.coalesce(*(F.when(name == old, new) for old, new in self.rename.items()), name)
+
         kept = F.map_filter(_PAYLOADS[payload], lambda name, _: ~name.isin([*self.drop, *displaced]))
-        return F.to_json(F.transform_keys(F.transform_values(kept, masked), lambda name, _: F.coalesce(new_names[name], name)))
+        return F.to_json(F.transform_keys(F.transform_values(kept, masked), renamed))
 
 
 def check_rules(rules: Mapping[str, ChangeRule], tables: DataFrame) -> None:
@@ -76,13 +78,10 @@ def under_rules(changes: DataFrame, rules: Mapping[str, ChangeRule], salt: str =
         return chosen.otherwise(otherwise)
 
     is_ruled = F.col("table_name").isin(list(rules))
-    parsed = evaluated_once(
-        changes, **{name: json_fields(F.when(is_ruled, F.col(payload)), "variant") for payload, name in _PAYLOADS.items()}
-    )
+    images = {name: json_fields(F.when(is_ruled, F.col(payload)), "variant") for payload, name in _PAYLOADS.items()}
     is_damaged = F.col("_new").isNull() | (F.col("old_data").isNotNull() & F.col("_old").isNull())
-    judged = parsed.withColumns(
-        {"is_withheld": is_ruled & is_damaged, "fields": F.transform_values("_new", lambda _, value: value.try_cast("string"))}
-    )
+    as_text = F.transform_values("_new", lambda _, value: value.try_cast("string"))
+    judged = evaluated_once(changes, **images).withColumns({"is_withheld": is_ruled & is_damaged, "fields": as_text})
     rewritten = {payload: by_table(lambda rule: rule.rewrite(payload, salt), F.col(payload)) for payload in _PAYLOADS}
     passed = judged.where(by_table(ChangeRule.passes, F.lit(True)))
     return passed.withColumns(rewritten).select(*changes.columns, "is_withheld")

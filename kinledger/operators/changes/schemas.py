@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.clock import to_the_second
 from kinledger.functions.payloads import json_fields
+from kinledger.functions.structs import struct_of
 from kinledger.operators.changes.log import in_force, of_tables
 from kinledger.operators.frames import evaluated_once, pinned
 from kinledger.sources.schema_files import description_text
@@ -51,7 +52,7 @@ def latest_columns(versions: DataFrame) -> DataFrame:
 
 
 def migrated_cells(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``cells``: the values of ``row_data``, which was written at ``position``, under the row's later ``columns``."""
+    """Add ``cells``: the values of ``row_data``, written at ``position``, under the row's later ``columns``."""
     written_under = versions.select(
         "table_name",
         "after",
@@ -75,7 +76,7 @@ def catalog_under_columns(tables: DataFrame) -> DataFrame:
         {
             "column_defs": F.col("columns"),
             "primary_keys": F.array_compact(renamed(F.col("primary_keys"))),
-            "index_defs": F.filter(indexes, lambda index: F.forall(index["column_names"], lambda name: name.isNotNull())),
+            "index_defs": F.filter(indexes, lambda index: F.forall(index["column_names"], F.isnotnull)),
         }
     )
 
@@ -84,12 +85,13 @@ def describe_columns(tables: DataFrame) -> DataFrame:
     """One row per column of catalog rows that have a ``row_count``, with its part in the key and the indexes."""
     columns = tables.select("*", F.posexplode("column_defs").alias("index", "column"))
     name = F.col("column.column_name")
+    indexes = F.filter("index_defs", lambda index: F.array_contains(index["column_names"], name))
     return columns.select(
         "table_name",
         (F.col("index") + 1).alias("ordinal"),
         "column.*",
         F.array_contains("primary_keys", name).alias("is_primary_key"),
-        F.size(F.filter("index_defs", lambda index: F.array_contains(index["column_names"], name))).alias("index_count"),
+        F.size(indexes).alias("index_count"),
         "row_count",
     )
 
@@ -97,11 +99,8 @@ def describe_columns(tables: DataFrame) -> DataFrame:
 def schema_file_text() -> Column:
     """The text of ``schema.yml`` for a catalog row with a ``row_count``, exported at ``batch_timestamp``."""
 
-    def named(**fields: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
     def column(each: Column) -> Column:
-        return named(
+        return struct_of(
             name=each["column_name"],
             type=each["data_type"],
             length=each["max_length"],
@@ -112,19 +111,20 @@ def schema_file_text() -> Column:
         )
 
     def index(each: Column) -> Column:
-        return named(name=each["index_name"], columns=each["column_names"], unique=each["is_unique"])
+        return struct_of(name=each["index_name"], columns=each["column_names"], unique=each["is_unique"])
 
     def unique(name: Column) -> Column:
-        return named(name=F.concat_ws("_", F.lit("uk"), "short_name", name), type=F.lit("unique"), columns=F.array(name))
+        label = F.concat_ws("_", F.lit("uk"), "short_name", name)
+        return struct_of(name=label, type=F.lit("unique"), columns=F.array(name))
 
-    key = named(name=F.concat(F.lit("pk_"), "short_name"), type=F.lit("primary_key"), columns=F.col("primary_keys"))
+    key = struct_of(name=F.concat(F.lit("pk_"), "short_name"), type=F.lit("primary_key"), columns=F.col("primary_keys"))
     unique_columns = F.filter("column_defs", lambda each: each["is_unique"])["column_name"]
-    description = named(
-        table=named(schema=F.col("schema_name"), name=F.col("short_name"), row_count=F.col("row_count")),
+    description = struct_of(
+        table=struct_of(schema=F.col("schema_name"), name=F.col("short_name"), row_count=F.col("row_count")),
         columns=F.transform("column_defs", column),
         indexes=F.transform("index_defs", index),
         constraints=F.concat(F.array(key), F.transform(unique_columns, unique)),
-        metadata=named(exported_at=F.concat(to_the_second(F.col("batch_timestamp")), F.lit("Z"))),
+        metadata=struct_of(exported_at=F.concat(to_the_second(F.col("batch_timestamp")), F.lit("Z"))),
     )
     return description_text(F.to_json(description))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.clock import moment, utc_now
 from kinledger.operators.changes.registry import startup_plan
 from kinledger.operators.changes.settings import ExportSettings, StartupMode
-from kinledger.operators.frames import run_concurrently
+from kinledger.session import for_each
 from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.storage import Folder
 from kinledger.sources.warehouse import Warehouse
@@ -29,22 +29,19 @@ class ExportStore:
             warehouse.table(f"cdc_registry.{name}", SCHEMAS[name]) for name in REGISTRY_TABLES
         )
 
-    def open(self, **contents: DataFrame) -> "ExportStore":
-        """Check that the base folder can be written to, and create the missing registry tables.
+    def adopt(self, **contents: DataFrame) -> "ExportStore":
+        """Create the named registry tables with the given rows, unless they exist."""
+        for_each(contents, lambda name: getattr(self, name).create(contents[name]))
+        return self
 
-        A table that is created starts empty, unless ``contents`` has rows under its name.
-        """
+    def open(self) -> "ExportStore":
+        """Check that the base folder can be written to, and create the registry tables that are missing."""
         self.base.require_writable("export's base path")
+        return self.adopt(**{name: getattr(self, name).read() for name in REGISTRY_TABLES})
 
-        def create(name: str) -> None:
-            table = getattr(self, name)
-            table.create(contents[name] if name in contents else table.read())
-
-        run_concurrently(create, REGISTRY_TABLES)
-        return self
-
-    def startup_plan(self, tables: DataFrame, mode: StartupMode = StartupMode.AUTO) -> DataFrame:
-        """What an exporter that starts in ``mode`` has to do with each table, by the stored registry."""
+    def start(self, tables: DataFrame, mode: StartupMode = StartupMode.AUTO) -> DataFrame:
+        """The exporter's entry point: open the export, and decide by ``mode`` and registry what each table needs."""
+        self.open()
         return startup_plan(tables, self.table_state.read(), self.file_log.read(), StartupMode(mode))
 
     def register(self, files: DataFrame, withdrawn: DataFrame | None = None, tag: str = "") -> None:
@@ -58,10 +55,17 @@ class ExportStore:
         )
         self.file_log.amend(entries.select(registered.columns), withdrawn, tag)
 
-    def update_state(self, updates: DataFrame, now: datetime | None = None) -> DataFrame:
-        """Upsert the state of some tables; columns that ``updates`` lacks keep their values. Returns the whole state."""
-        state = self.table_state.read()
-        updates = updates.withColumn("updated_at", moment(now or utc_now()))
-        kept_columns = state.drop(*(name for name in updates.columns if name != "table_name"))
-        others = state.join(updates, "table_name", "left_anti")
-        return self.table_state.replace(others.unionByName(updates.join(kept_columns, "table_name", "left")).coalesce(1))
+    def update_state(self, updates: DataFrame, now: datetime | None = None) -> None:
+        """Upsert the state of some tables. Columns that ``updates`` lacks keep their values."""
+        state, updates = self.table_state.read(), updates.withColumn("updated_at", moment(now or utc_now()))
+        merged = state.join(updates.select("table_name", F.struct("*").alias("new")), "table_name", "full")
+        changed = {
+            name: F.when(F.col("new").isNull(), F.col(name)).otherwise(F.col("new")[name]) for name in updates.columns
+        }
+        self.table_state.replace(merged.withColumns(changed).select(state.columns))
+
+    def set_mode(self, tables: DataFrame, mode: str, now: datetime | None = None) -> None:
+        """Put ``tables`` into a mode in which no reload is open."""
+        no_reload = dict.fromkeys(("reload_export_id", "reload_start_lsn"), F.lit(None).cast("string"))
+        names = tables.select("table_name").distinct()
+        self.update_state(names.withColumns({"current_mode": F.lit(mode), **no_reload}), now)

@@ -1,22 +1,21 @@
 """Small frames, size-checked broadcasts and other helpers that shape a plan."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kinledger.functions.structs import struct_of
 from kinledger.sources.storage import materialize
 
 SMALL_ROWS = 50_000
 SMALL_BYTES = 32 * 2**20
-CONCURRENT_JOBS = 8
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -50,15 +49,24 @@ def job_parameters(rows: DataFrame) -> list[Row]:
     return parameters
 
 
-def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that lies in fewer files than there are cores, ahead of work that costs more than a shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+def across_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly parsing. A large one is left alone."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch in memory while it goes to several sinks. Its lineage stays, so a loss is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that later filters use their values instead of repeating their expressions."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select("*", F.inline(F.array(struct_of(**columns))))
 
 
 def all_filled(columns: Sequence[str]) -> Column:
@@ -83,10 +91,3 @@ def one_row_per_choice(rows: DataFrame, choices: Sequence[Sequence[str]], index:
     ]
     repeated = rows.withColumn(index, F.explode(F.array(*filled))).where(F.col(index).isNotNull())
     return repeated.select(index, *keep, *masked)
-
-
-def run_concurrently[Item, Result](job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one Spark job per item from a few threads, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(job), item) for item in items]
-        return [future.result() for future in futures]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.counting import or_zero
+from kinledger.functions.structs import struct_of
 from kinledger.operators.components import connected_components
 from kinledger.operators.frames import literal_frame, union_all
 from kinledger.operators.keyed import look_up, with_group_values
@@ -53,11 +54,12 @@ class Clustering:
         """The memberships with ``cluster_size`` and ``link_count``, the number of links that touch the record."""
         to_itself = F.col("id_l") == F.col("id_r")
         ends = F.array(
-            F.struct(F.col("id_l").alias("profile"), (F.col("copies_r") - to_itself.cast("int")).alias("partners")),
-            F.struct(F.col("id_r").alias("profile"), F.when(~to_itself, F.col("copies_l")).alias("partners")),
+            struct_of(profile=F.col("id_l"), partners=F.col("copies_r") - to_itself.cast("int")),
+            struct_of(profile=F.col("id_r"), partners=F.when(~to_itself, F.col("copies_l"))),
         )
         keys = ["threshold", "profile"]
-        degrees = self._links.select("threshold", F.inline(ends)).groupBy(keys).agg(F.sum("partners").alias("link_count"))
+        touching = self._links.select("threshold", F.inline(ends))
+        degrees = touching.groupBy(keys).agg(F.sum("partners").alias("link_count"))
         return look_up(self.with_sizes(), degrees, keys).withColumn("link_count", or_zero("link_count"))
 
     def statistics(self) -> DataFrame:
@@ -105,7 +107,7 @@ def membership_changes(
 
     linked = profiles.join(links.select(F.explode(F.array("source", "target")).alias("id")).distinct(), "id")
     members = look_up(involved, linked.select(*columns, F.col("id").alias("target")), columns)
-    attached = members.where(F.col("target").isNotNull()).select(F.coalesce("cluster_id", "id").alias("source"), "target")
+    attached = members.where("target IS NOT NULL").select(F.coalesce("cluster_id", "id").alias("source"), "target")
     components = connected_components(materialize(union_all([links, attached.distinct()])))
 
     before = clusters.unionByName(added.select("id"), allowMissingColumns=True)

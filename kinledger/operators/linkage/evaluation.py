@@ -120,9 +120,12 @@ def pair_accuracy(people: RecordSet, scorer: Scorer, label: str, thresholds: Seq
 
     reached = F.array_max(F.filter(F.lit(list(thresholds)), lambda each: each <= F.col("match_probability")))
     scored = scorer.score_profiles(materialize(profiles), min(thresholds))
-    predicted = materialize(scored.select("id_l", "id_r", reached.alias("reached"), F.col("pair_count").alias("predicted")))
+    predicted = materialize(
+        scored.select("id_l", "id_r", reached.alias("reached"), F.col("pair_count").alias("predicted"))
+    )
     left, right = (by_label.withColumnsRenamed({"id": f"id_{side}", "copies": f"copies_{side}"}) for side in "lr")
-    correct = predicted.join(left, "id_l").join(right, ["id_r", label]).select("reached", record_pair_count().alias("correct"))
+    same_label = predicted.join(left, "id_l").join(right, ["id_r", label])
+    correct = same_label.select("reached", record_pair_count().alias("correct"))
 
     sums = (total("predicted").alias("predicted"), total("correct").alias("correct"))
     bands = predicted.unionByName(correct, allowMissingColumns=True).groupBy("reached").agg(*sums)
@@ -151,11 +154,12 @@ def entity_accuracy(clustering: Clustering, label: str) -> DataFrame:
             F.sum(pairs_among(F.col("size"))).alias(pairs_name), F.count_if(F.col("parts") > 1).alias(divided_name)
         )
 
+    correct = cells.groupBy("threshold").agg(F.sum(pairs_among(F.col("count"))).alias("correct_pairs"))
     counts = (
         clustering.threshold_rows()
         .join(margin("cluster_id", "predicted_pairs", "mixed_clusters"), "threshold", "left")
         .join(margin(label, "true_pairs", "split_labels"), "threshold", "left")
-        .join(cells.groupBy("threshold").agg(F.sum(pairs_among(F.col("count"))).alias("correct_pairs")), "threshold", "left")
+        .join(correct, "threshold", "left")
         .fillna(0)
     )
     return counts.select(

@@ -27,7 +27,9 @@ def best_matches(
     members = with_group_values(near, columns, F.min("id").alias("profile"))
     # The second id of a profile stands in when the first is the arrival's own.
     second_id = F.min(F.when(F.col("id") != F.col("profile"), F.col("id"))).alias("second_id")
-    profiles = materialize(members.groupBy(columns).agg(F.min("id").alias("id"), second_id, F.count("*").alias("copies")))
+    profiles = materialize(
+        members.groupBy(columns).agg(F.min("id").alias("id"), second_id, F.count("*").alias("copies"))
+    )
 
     probes = look_up(arrivals, near.select("id", F.struct(*columns).alias("known_values")), ["id"])
     holds_itself = F.col("known_values_l").eqNullSafe(F.struct(*(F.col(f"{name}_r").alias(name) for name in columns)))
@@ -43,7 +45,8 @@ def best_matches(
         F.sum("others").alias("match_count"),
         F.max("match_weight").alias("highest"),
     )
-    best = first_per_key(ranked.where(F.col("match_weight") >= F.col("highest") - WEIGHT_TOLERANCE), keys, ["matched_id"])
+    leading = ranked.where(F.col("match_weight") >= F.col("highest") - WEIGHT_TOLERANCE)
+    best = first_per_key(leading, keys, ["matched_id"])
     return arrivals.join(best, keys, "left").select(
         *keys, "id", or_zero("match_count").alias("match_count"), "matched_id", "match_weight"
     )

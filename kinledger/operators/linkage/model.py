@@ -68,4 +68,4 @@ class MatchModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table that :meth:`from_frame` reads, with each level's match weight."""
         rows = [(*key, each.name, each.m, each.u, log2(each.factor), self.prior) for key, each in self.levels.items()]
-        return literal_frame(spark, rows, MODEL_SCHEMA).coalesce(1)
+        return literal_frame(spark, rows, MODEL_SCHEMA)

@@ -37,8 +37,8 @@ class RecordSet:
         Copies compare alike with everything, so jobs that need not list every pair work on profiles. A
         million copies of one record then cost one comparison instead of half a trillion.
         """
-        grouped = self.records.groupBy(self.settings.columns)
-        return materialize(grouped.agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies")))
+        summary = (F.min("id").alias("id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
+        return materialize(self.records.groupBy(self.settings.columns).agg(*summary))
 
     def members(self, *keep: str) -> DataFrame:
         """Each record's ``id``, the id of its ``profile``, and any further columns of the source."""

@@ -6,6 +6,7 @@ from math import log2, prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinledger.functions.structs import struct_of
 from kinledger.operators.linkage import blocking
 from kinledger.operators.linkage.comparisons import Comparison, with_gammas
 from kinledger.operators.linkage.model import MatchModel
@@ -56,12 +57,12 @@ class Scorer:
         for number, (name, gamma, contribution) in enumerate(steps):
             running += contribution
             rows.append(
-                F.struct(
-                    F.lit(number).alias("step_no"),
-                    F.lit(name).alias("step_name"),
-                    gamma.alias("gamma"),
-                    contribution.alias("contribution"),
-                    running.alias("running_weight"),
+                struct_of(
+                    step_no=F.lit(number),
+                    step_name=F.lit(name),
+                    gamma=gamma,
+                    contribution=contribution,
+                    running_weight=running,
                 )
             )
         return scored.select("id_l", "id_r", F.inline(F.array(*rows)))

@@ -24,7 +24,7 @@ LOWEST_M = 1e-6
 
 # So many random pairs estimate a share s with a standard error below 0.003 * sqrt(s).
 RANDOM_PAIRS = 120_000
-SMALLEST_RANDOM_GROUP = 4
+SMALLEST_RANDOM_GROUP = 2
 
 
 @dataclass(frozen=True)

@@ -13,14 +13,13 @@ PERSON_COLUMNS = ["unique_id", "first_name", "surname", "dob", "city", "email",
 TEXT_LIMITS = {"first_name": 100, "surname": 100, "city": 100, "email": 200}
 
 DELIVERY_ORDER = ["delivered_at", "file_name", "line_no"]
-REJECTED_LINE_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in PERSON_COLUMNS)
 _RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but headers and empty ones, with its typed values and the first ``reason`` to reject it, if any."""
+    """Every line but headers and empty ones, with its typed values. A bad one has a ``reason`` and keeps its text."""
     records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     well_formed = has_fields(F.col("line_text"), len(PERSON_COLUMNS))
     split = evaluated_once(records, field=F.when(well_formed, F.from_csv("line_text", _LINE_SCHEMA, _RFC_4180)))
@@ -41,23 +40,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when((field["cluster_label"] != "") & F.col("cluster_label").isNull(), "cluster")
         .when(F.greatest(*(F.length(name) - limit for name, limit in TEXT_LIMITS.items())) > 0, "too_long")
     )
-    return typed.select(*lines.columns, reason.alias("reason"), *PERSON_COLUMNS)
+    judged = typed.select(*DELIVERY_ORDER, "line_text", reason.alias("reason"), *PERSON_COLUMNS)
+    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, with the reason."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that cannot be loaded, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
 
 
-def good_records(lines: DataFrame) -> DataFrame:
-    """The records of all loadable lines, with where and when they were delivered."""
-    return parse_lines(lines).where(F.col("reason").isNull()).select(*PERSON_COLUMNS, *DELIVERY_ORDER)
+def good_records(parsed: DataFrame) -> DataFrame:
+    """The records of all other parsed lines, with where and when they were delivered."""
+    return parsed.where(F.col("reason").isNull()).select(*PERSON_COLUMNS, *DELIVERY_ORDER)
 
 
-def refused_files(lines: DataFrame) -> DataFrame:
+def refused_files(parsed: DataFrame) -> DataFrame:
     """The files that have a bad line, with the first one and the number of them."""
-    faults = bad_lines(lines).drop("line_text")
-    return first_per_key(faults, ["file_name"], ["line_no"], F.count("*").alias("bad_lines"))
+    return first_per_key(bad_lines(parsed), ["file_name"], ["line_no"], F.count("*").alias("bad_lines"))
 
 
 def first_delivered(records: DataFrame) -> DataFrame:

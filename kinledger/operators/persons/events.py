@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.payloads import is_json, typed_field
 from kinledger.operators.frames import evaluated_once
 from kinledger.operators.keyed import first_per_key, look_up, with_group_values
+from kinledger.sources.storage import materialize
 
 EVENT_TYPE_LIMIT = 100
 EVENT_SCHEMA = (
@@ -29,27 +30,27 @@ def with_violations(feed: DataFrame) -> DataFrame:
     return evaluated_once(feed, violations=F.array_compact(names))
 
 
-def invalid_events(feed: DataFrame) -> DataFrame:
-    """The rows that break a constraint, with their ``violations``."""
-    return with_violations(feed).where(F.size("violations") > 0)
+def invalid_events(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`with_violations` that break a constraint."""
+    return checked.where(F.size("violations") > 0)
 
 
-def valid_events(feed: DataFrame) -> DataFrame:
+def valid_events(checked: DataFrame) -> DataFrame:
     """The other rows, repeats included, in the columns of the raw events table and with the id in lower case."""
-    valid = with_violations(feed).where(F.size("violations") == 0).withColumn("event_id", F.lower("event_id"))
+    valid = checked.where(F.size("violations") == 0).withColumn("event_id", F.lower("event_id"))
     return valid.select("event_id", "event_time", "user_id", "event_type", "props", "arrival_no", "received_at")
 
 
 def accepted_events(feed: DataFrame) -> DataFrame:
     """The first valid arrival of each event."""
-    return first_per_key(valid_events(feed), ["event_id"], ["arrival_no"])
+    return first_per_key(valid_events(with_violations(feed)), ["event_id"], ["arrival_no"])
 
 
 def constraint_violations(feed: DataFrame) -> DataFrame:
     """One row per arrival and broken constraint, the key constraint included."""
-    own = invalid_events(feed).select("arrival_no", F.explode("violations").alias("violation"), "event_id")
-    valid = with_violations(feed).where(F.size("violations") == 0)
-    keyed = valid.select("arrival_no", "event_id", F.lower("event_id").alias("key"))
+    checked = materialize(with_violations(feed).select("arrival_no", "event_id", "violations"))
+    own = invalid_events(checked).select("arrival_no", F.explode("violations").alias("violation"), "event_id")
+    keyed = checked.where(F.size("violations") == 0).withColumn("key", F.lower("event_id"))
     repeats = with_group_values(keyed, ["key"], F.min("arrival_no").alias("first_no")).where("arrival_no > first_no")
     return own.unionByName(repeats.select("arrival_no", F.lit("event_id_repeated").alias("violation"), "event_id"))
 

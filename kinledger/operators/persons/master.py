@@ -23,7 +23,8 @@ def best_records(members: DataFrame, attributes: Sequence[str]) -> DataFrame:
         F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(-F.col("count"), name))).alias(name)
         for name in attributes
     )
-    return votes.groupBy("master_id").agg(*winners, F.sum(F.when(F.col("_record"), F.col("count"))).alias("record_count"))
+    record_count = F.sum(F.when(F.col("_record"), F.col("count")))
+    return votes.groupBy("master_id").agg(*winners, record_count.alias("record_count"))
 
 
 def with_activity(masters: DataFrame, crosswalk: DataFrame, events: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ class ColumnCheck:
         """What fails, as ``evidence``: a repeated value with its ``occurrences``, or else a whole row as JSON."""
         value = F.lower(self.column) if self.ignore_case else F.col(self.column)
         if self.test == "unique":
-            counts = rows.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count("*").alias("occurrences"))
-            return counts.where("occurrences > 1").select(F.col("value").cast("string").alias("evidence"), "occurrences")
+            repeated = rows.where(value.isNotNull()).groupBy(value.alias("value")).count().where("count > 1")
+            return repeated.selectExpr("CAST(value AS string) AS evidence", "count AS occurrences")
         if self.test == "not_null":
             failing = rows.where(value.isNull())
         elif self.test == "max_length" and self.limit is not None:

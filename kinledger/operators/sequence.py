@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinledger.operators.frames import small_side
+from kinledger.operators.frames import evaluated_once, small_side
 from kinledger.operators.keyed import look_up
 from kinledger.session import shuffle_partitions
 
@@ -79,13 +79,13 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFra
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
         .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"), F.lit(0).alias("_slice"))
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"), F.lit(0).alias("_found"))
     )
-    sliced = look_up(rows, small_side(cuts), keys)
+    searched = look_up(rows, small_side(cuts), keys)
     # A binary search, unrolled so that it stays in generated code and never copies the cut points.
+    found = F.col("_found")
     for bit in reversed(range(slices.bit_length())):
-        further = F.col("_slice") + 2**bit
-        sliced = sliced.withColumn(
-            "_slice", F.when(F.get("_cuts", further - 1) <= place, further).otherwise(F.col("_slice"))
-        )
-    return sliced.drop("_cuts")
+        further = found + 2**bit
+        searched = searched.withColumn("_found", F.when(F.get("_cuts", further - 1) <= place, further).otherwise(found))
+    # A filter pushed down through these steps would grow exponentially with their number.
+    return evaluated_once(searched.drop("_cuts"), _slice=found).drop("_found")

@@ -2,3 +2,23 @@
 
 Jobs that store something also take ``out_dir``, the root of their warehouse.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in this package by name."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or not member.__module__.startswith(__name__) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -7,12 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.operators.changes.ddl import ddl_events
+from kinledger.operators.changes.full_export import Reloader
 from kinledger.operators.changes.log import of_tables, positioned, tables_in_scope
 from kinledger.operators.changes.registry import current_entries
 from kinledger.operators.changes.reloads import merged_operations, reload_markers
 from kinledger.operators.changes.schemas import schema_versions
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
 from kinledger.operators.changes.store import ExportStore
+from kinledger.operators.frames import across_all_cores
 from kinledger.sources.inputs import read_input, stream_input
 from kinledger.sources.warehouse import Warehouse
 
@@ -42,6 +44,10 @@ class ChangeSource:
         """The export in the warehouse at ``out_dir``."""
         return ExportStore(Warehouse(self.spark, out_dir), self.settings)
 
+    def reloader(self, store: ExportStore) -> Reloader:
+        """What carries out this database's reloads into an export."""
+        return Reloader(store, self.tables, self.snapshot, self.log_to_parse, self.versions)
+
     @cached_property
     def tables(self) -> DataFrame:
         """The catalog rows of the tables in scope."""
@@ -57,6 +63,21 @@ class ChangeSource:
         """The log's rows of the tables in scope, redelivered ones included."""
         return of_tables(self.log, self.tables).select(self.log.columns)
 
+    @cached_property
+    def log_to_parse(self) -> DataFrame:
+        """:attr:`log` for jobs that parse every payload before their first shuffle."""
+        return positioned(across_all_cores(self.read("change_log")), self.settings)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        """The tables' rows before the first change."""
+        return across_all_cores(self.read("source_rows"))
+
+    @cached_property
+    def files_to_unzip(self) -> DataFrame:
+        """The stored files, for jobs that decompress them."""
+        return across_all_cores(self.read("stored_files"))
+
     @cached_property
     def ddl(self) -> DataFrame:
         """The log's DDL events."""

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.clock import moment
-from kinledger.operators.changes import registry
+from kinledger.functions.counting import total
 from kinledger.operators.changes.full_export import export_snapshot
 from kinledger.operators.changes.loading import file_records
-from kinledger.operators.changes.log import folder_label
-from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings, StartupMode
-from kinledger.operators.frames import union_all
+from kinledger.operators.changes.log import folder_label, of_tables
+from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, current_entries, folder_summary, is_type
+from kinledger.operators.changes.reloads import awaiting_export
+from kinledger.operators.changes.settings import DEFAULT_EXPORT, STREAMING, ExportSettings, StartupMode
+from kinledger.operators.frames import pinned, union_all
 from kinledger.plans.changes.source import DEFAULT_SNAPSHOT_TIME, ChangeSource
 from kinledger.sources.export_reader import list_stored_files
 from kinledger.streaming.exporter import ChangeExporter
@@ -31,8 +33,8 @@ def start_exporter(
     A warehouse without a registry takes over the input's. :func:`run_exporter` acts on one mode's decisions.
     """
     source = ChangeSource(spark, data_dir, settings)
-    store = source.store(out_dir).open(file_log=source.read("file_log"), table_state=source.read("table_state"))
-    return union_all(store.startup_plan(source.tables, mode) for mode in modes)
+    store = source.store(out_dir).adopt(file_log=source.read("file_log"), table_state=source.read("table_state"))
+    return union_all(store.start(source.tables, mode) for mode in modes)
 
 
 def export_initial_load(
@@ -49,11 +51,12 @@ def export_initial_load(
     registered files back as a consumer would.
     """
     source = ChangeSource(spark, data_dir, settings)
-    store = source.store(out_dir).open()
+    store = source.store(out_dir)
+    plan = store.start(source.tables, StartupMode.FORCE_RELOAD)
     export_snapshot(store, source.tables, source.read("source_rows"), snapshot_lsn, exported_at)
 
     is_this_load = (F.col("batch_timestamp") == moment(exported_at)) & (F.col("end_lsn") == snapshot_lsn)
-    entries = registry.current_entries(store.file_log.read().where(registry.is_type(registry.FULL_RELOAD) & is_this_load))
+    entries = current_entries(store.file_log.read().where(is_type(FULL_RELOAD) & is_this_load))
     null_cells = F.size("cells") - F.size(F.array_compact("cells"))
     read_back = (
         file_records(entries, list_stored_files(store.base))
@@ -62,7 +65,7 @@ def export_initial_load(
     )
     report = (
         source.tables.withColumn("batch_timestamp", moment(exported_at))
-        .join(store.startup_plan(source.tables, StartupMode.FORCE_RELOAD), "table_name")
+        .join(plan, "table_name")
         .join(store.table_state.read(), "table_name")
         .join(read_back, "table_name", "left")
     )
@@ -83,7 +86,7 @@ def export_change_batches(
     """Stream all changes into batches of gzip CSV and DDL files per table, register them once, and sum them up."""
     source = ChangeSource(spark, data_dir, settings)
     exporter = ChangeExporter(source.store(out_dir).open(), source.tables, respect_modes=False)
-    return registry.folder_summary(exporter.follow(source.stream()))
+    return folder_summary(exporter.follow(source.stream()))
 
 
 def resume_export(
@@ -95,5 +98,45 @@ def resume_export(
     tables that the broken batch never reached. Changes are exported only while their table is streaming.
     """
     source = ChangeSource(spark, data_dir, settings)
-    store = source.store(out_dir).open(file_log=source.read("file_log"), table_state=source.read("table_state"))
-    return registry.folder_summary(ChangeExporter(store, source.tables, respect_modes=True).follow(source.stream()))
+    store = source.store(out_dir).adopt(file_log=source.read("file_log"), table_state=source.read("table_state"))
+    return folder_summary(ChangeExporter(store.open(), source.tables, respect_modes=True).follow(source.stream()))
+
+
+def run_exporter(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mode: StartupMode = StartupMode.AUTO,
+    exported_at: datetime = DEFAULT_SNAPSHOT_TIME,
+    snapshot_lsn: str = LOG_START,
+    settings: ExportSettings = DEFAULT_EXPORT,
+) -> DataFrame:
+    """Bring the warehouse's own export up to date in one call, and report each table's action, state and files.
+
+    Tables that the startup mode wants reloaded are exported from the snapshot. Then come the reloads that
+    markers have opened or a crash has interrupted, and then the changes that have not been streamed yet.
+    """
+    source = ChangeSource(spark, data_dir, settings)
+    store = source.store(out_dir)
+    plan = pinned(store.start(source.tables, mode))
+    to_reload = pinned(of_tables(source.tables, plan.where(F.col("next_action") == "reload")))
+    if not to_reload.isEmpty():
+        export_snapshot(store, to_reload, source.read("source_rows"), snapshot_lsn, exported_at)
+    if mode == StartupMode.STREAMING_ONLY:
+        store.set_mode(source.tables, STREAMING)
+
+    # Made first, because on its first start it notes the modes from which the log begins.
+    exporter = ChangeExporter(store, source.tables, respect_modes=True)
+    due = awaiting_export(store.reload_operations.read(), source.markers, store.file_log.read())
+    source.reloader(store).run(pinned(of_tables(due, source.tables)), source.markers)
+    exporter.follow(source.stream())
+
+    def rows_in(file_type: str) -> Column:
+        return total(F.when(is_type(file_type), F.col("row_count")))
+
+    files = current_entries(store.file_log.read()).groupBy("table_name")
+    sums = files.agg(
+        F.count("*").alias("file_count"), rows_in(FULL_RELOAD).alias("reloaded_rows"), rows_in(CHANGES).alias("changes")
+    )
+    state = store.table_state.read().select("table_name", "current_mode", "last_streaming_lsn")
+    return plan.select("table_name", "next_action").join(state, "table_name").join(sums, "table_name", "left").fillna(0)

@@ -11,9 +11,10 @@ from kinledger.operators.changes.log import once_each, payload_bytes
 from kinledger.operators.changes.messages import MessageSchema, message_cells, message_schemas
 from kinledger.operators.changes.quarantine import SetAside
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
-from kinledger.operators.frames import across_all_cores, literal_frame, run_concurrently, union_all
+from kinledger.operators.frames import across_all_cores, literal_frame, union_all
 from kinledger.operators.profiling import exact_profile
 from kinledger.plans.changes.source import DEFAULT_SNAPSHOT_TIME, ChangeSource
+from kinledger.session import for_each
 from kinledger.sources.formats import FileFormat
 from kinledger.sources.inputs import read_input
 from kinledger.sources.storage import folder_name, folder_name_of, materialize
@@ -39,7 +40,7 @@ def export_typed_tables(
         folder = export_table(across_all_cores(read_input(spark, data_dir, name)), name, base, exported_at)
         return exact_profile(read_export(folder), sql_type_name).withColumn("table_name", F.lit(name))
 
-    return union_all(run_concurrently(export, tables)).select(
+    return union_all(for_each(tables, export)).select(
         "table_name", "column_name", "ordinal", "data_type", "row_count", "null_count", "distinct_count", "text_length"
     )
 
@@ -75,7 +76,7 @@ def export_format_options(
             F.sum("file_size").alias("stored_bytes"),
         )
 
-    return union_all(run_concurrently(export, formats))
+    return union_all(for_each(formats, export))
 
 
 def export_changes_as_messages(
@@ -96,7 +97,7 @@ def export_changes_as_messages(
         folder = base / f"table={folder_name(schema.table_name)}" / f"schema_version={schema.version}"
         MESSAGE_FORMAT.write(schema.messages(cells.where("reason IS NULL")), folder, avroSchema=schema.as_json())
 
-    run_concurrently(export, schemas)
+    for_each(schemas, export)
 
     messages = MESSAGE_FORMAT.read(base, StructType.fromDDL("lsn string, table string, schema_version int"))
     counts = messages.groupBy("table", "schema_version").agg(

@@ -67,7 +67,8 @@ def update_clusters(
 
     added_earlier = warehouse.table("linkage.added_records", people.records.schema)
     known = people.records.unionByName(added_earlier.read())
-    delivered = deliveries.first_delivered(deliveries.good_records(read_input(spark, data_dir, "person_csv")))
+    lines = deliveries.parse_lines(read_input(spark, data_dir, "person_csv"))
+    delivered = deliveries.first_delivered(deliveries.good_records(lines))
     added = materialize(cleaned(delivered, people.settings).join(known, "id", "left_anti"))
     clusters.upsert(membership_changes(known, clusters.read(), added, scorer, threshold))
     added_earlier.append(added)

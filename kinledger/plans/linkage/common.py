@@ -8,6 +8,7 @@ from kinledger.operators.linkage.model import MatchModel
 from kinledger.operators.linkage.records import RecordSet
 from kinledger.operators.linkage.scoring import Scorer
 from kinledger.operators.linkage.settings import PERSON_LINKAGE, LinkSettings
+from kinledger.session import side_by_side
 from kinledger.sources.inputs import read_input
 from kinledger.sources.warehouse import Warehouse
 
@@ -40,7 +41,11 @@ def person_clusters(
     spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = (MATCH_THRESHOLD,), model_dir: str | None = None
 ) -> Clustering:
     """The entities among the raw person records under a saved model."""
-    return Clustering.of(*person_scorer(spark, data_dir, model_dir), thresholds)
+    people = person_set(spark, data_dir)
+    scorer, _ = side_by_side(
+        lambda: Scorer.of(people, saved_model(people, data_dir, model_dir)), lambda: people.profiles
+    )
+    return Clustering.of(people, scorer, thresholds)
 
 
 def as_published(rows: DataFrame, id_column: str = PERSON_LINKAGE.id_column) -> DataFrame:

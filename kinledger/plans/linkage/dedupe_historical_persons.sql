@@ -6,6 +6,8 @@ WITH RECURSIVE kept AS (
 ), cells AS (
     SELECT *, count(term) OVER (PARTITION BY place, term) / count(term) OVER (PARTITION BY place) AS share
     FROM (SELECT unique_id, generate_subscripts(v, 1) AS place, unnest(v) AS term FROM kept)
+), described AS (
+    SELECT unique_id, list(term ORDER BY place) AS terms, list(share ORDER BY place) AS shares FROM cells GROUP BY ALL
 ), same_names AS (
     SELECT l.unique_id AS id_l, r.unique_id AS id_r FROM kept l JOIN kept r ON l.v[1] = r.v[1] AND l.v[2] = r.v[2]
     WHERE l.unique_id <> r.unique_id
@@ -18,10 +20,12 @@ WITH RECURSIVE kept AS (
 ), links AS (
     SELECT id_l, id_r
     FROM candidates
-    JOIN cells l ON l.unique_id = id_l
-    JOIN cells r ON r.unique_id = id_r AND r.place = l.place
-    GROUP BY id_l, id_r
-    HAVING product(CASE WHEN l.term = r.term THEN 0.8 / l.share WHEN l.term <> r.term THEN 0.2 ELSE 1 END)
+    JOIN described l ON l.unique_id = id_l
+    JOIN described r ON r.unique_id = id_r
+    WHERE list_product([
+            CASE l.terms[i] = r.terms[i] WHEN true THEN 0.8 / l.shares[i] WHEN false THEN 0.2 ELSE 1 END
+            FOR i IN range(1, 6)
+        ])
         * (SELECT p / (1 - p) FROM chance WHERE p > 0 AND p < 1) >= 9
 ), reach (unique_id, reached_from) AS (
     SELECT unique_id, unique_id FROM kept

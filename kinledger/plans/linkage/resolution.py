@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.counting import total
-from kinledger.operators.frames import run_concurrently
 from kinledger.operators.linkage.clustering import Clustering
 from kinledger.operators.linkage.evaluation import entity_accuracy
 from kinledger.operators.linkage.records import RecordSet
@@ -23,6 +22,7 @@ from kinledger.plans.linkage.common import (
     saved_model,
 )
 from kinledger.plans.persons.exploration import WORKING_COPY
+from kinledger.session import for_each
 from kinledger.sources.csv_files import write_csv
 from kinledger.sources.inputs import SCHEMAS, read_input
 from kinledger.sources.jdbc import JdbcTable
@@ -113,4 +113,4 @@ def _publish(clustering: Clustering, scorer: Scorer, warehouse: Warehouse) -> No
         clustered = clustering.clustered_records(threshold).select("cluster_id", *clustering.people.source.columns)
         write_csv(clustered, warehouse.new_export(f"clusters_{threshold}"))
 
-    run_concurrently(export, clustering.thresholds)
+    for_each(clustering.thresholds, export)

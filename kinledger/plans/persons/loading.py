@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinledger.operators.persons import deliveries
 from kinledger.operators.persons.history import PersonHistory
 from kinledger.sources.inputs import SCHEMAS, read_input
+from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ def load_person_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     A file is loaded whole or not at all: one with a bad line is listed in ``quarantine.refused_person_files``.
     """
-    warehouse, lines = Warehouse(spark, out_dir), read_input(spark, data_dir, "person_csv")
+    warehouse, lines = Warehouse(spark, out_dir), materialize(_parsed_lines(spark, data_dir))
     refusals = warehouse.table("quarantine.refused_person_files")
     refused = refusals.replace(deliveries.refused_files(lines))
     if refused_count := refused.count():
@@ -34,7 +35,7 @@ def load_person_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def person_csv_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every delivered line that would fail the load, with its reason, so that the sender can mend it."""
     quarantine = Warehouse(spark, out_dir).table("quarantine.person_lines")
-    return quarantine.replace(deliveries.bad_lines(read_input(spark, data_dir, "person_csv")))
+    return quarantine.replace(deliveries.bad_lines(_parsed_lines(spark, data_dir)))
 
 
 def append_new_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def append_new_persons(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The table starts as ``person_records``. Bad lines go to quarantine, and the rest of their file is still used.
     """
-    warehouse, lines = Warehouse(spark, out_dir), read_input(spark, data_dir, "person_csv")
+    warehouse, lines = Warehouse(spark, out_dir), materialize(_parsed_lines(spark, data_dir))
     raw = warehouse.table("raw.person_records", f"{SCHEMAS['person_records']}, source_file string")
     known = raw.create(read_input(spark, data_dir, "person_records"))
     warehouse.table("quarantine.person_lines").replace(deliveries.bad_lines(lines))
@@ -55,5 +56,8 @@ def append_new_persons(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def person_history_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the deliveries into a slowly changing dimension: every version of each record with its validity."""
-    records = deliveries.good_records(read_input(spark, data_dir, "person_csv"))
-    return PersonHistory(Warehouse(spark, out_dir)).merge(records)
+    return PersonHistory(Warehouse(spark, out_dir)).merge(deliveries.good_records(_parsed_lines(spark, data_dir)))
+
+
+def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.parse_lines(read_input(spark, data_dir, "person_csv"))

@@ -75,4 +75,4 @@ def plan_file_cleanup(
 def verify_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the storage against the registry: every file present, with its checksum and its number of records."""
     source = ChangeSource(spark, data_dir)
-    return integrity.storage_verdicts(source.entries, source.read("stored_files"))
+    return integrity.storage_verdicts(source.entries, source.files_to_unzip)

@@ -23,7 +23,7 @@ def hourly_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def compression_by_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each type of export file compresses, over the files that match their checksum."""
     source = ChangeSource(spark, data_dir)
-    return metrics.compression_ratios(source.entries, source.read("stored_files"))
+    return metrics.compression_ratios(source.entries, source.files_to_unzip)
 
 
 def table_export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.operators.changes import integrity, reloads
-from kinledger.operators.changes.full_export import run_reloads, set_mode
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, STREAMING, ExportSettings
 from kinledger.operators.frames import pinned
 from kinledger.plans.changes.source import ChangeSource
@@ -15,10 +14,10 @@ def export_table_reloads(
 ) -> DataFrame:
     """For each reload that a marker newly opens, export its table exactly as it stood there; return those rows."""
     source = ChangeSource(spark, data_dir, settings)
-    known, snapshot = source.read("reload_operations"), source.read("source_rows")
-    store = source.store(out_dir).open(reload_operations=known)
+    known = source.read("reload_operations")
+    store = source.store(out_dir).adopt(reload_operations=known)
     opened = pinned(reloads.newly_opened(known, source.markers).join(source.tables, "table_name", "left_semi"))
-    return run_reloads(store, opened, source.markers, source.tables, snapshot, source.log, source.versions)
+    return source.reloader(store).run(opened, source.markers)
 
 
 def recover_incomplete_reloads(
@@ -36,7 +35,7 @@ def recover_incomplete_reloads(
 
     decision, stored = F.col("decision"), store.reload_operations
     stored.replace(reloads.completed_by_markers(stored.create(operations), source.markers))
-    set_mode(store, decisions.where(decision == "complete"), STREAMING)
+    store.set_mode(decisions.where(decision == "complete"), STREAMING)
     abandoned = files.join(decisions.where(decision == "restart"), "export_id", "left_semi")
     store.warehouse.table("cleanup.abandoned_reload_files").replace(abandoned.drop("sha256_hex"))
     return decisions

@@ -14,7 +14,7 @@ def ingest_registered_files(
 ) -> DataFrame:
     """Verify the registered files beyond an LSN and load them into one table each; return this run's records."""
     source = ChangeSource(spark, data_dir)
-    records = FileLoader(Warehouse(spark, out_dir)).load(source.entries, source.read("stored_files"), last_lsn)
+    records = FileLoader(Warehouse(spark, out_dir)).load(source.entries, source.files_to_unzip, last_lsn)
     return records.select(
         "file_path", "record_no", "table_name", "file_type", "lsn", "change_type", "commit_ts", _cell_text()
     )
@@ -25,7 +25,7 @@ def rebuild_tables_from_files(
 ) -> DataFrame:
     """Rebuild each table from the export alone: its latest completed full reload, plus the change files after it."""
     source = ChangeSource(spark, data_dir, settings)
-    operations, stored = source.read("reload_operations"), source.read("stored_files")
+    operations, stored = source.read("reload_operations"), source.files_to_unzip
     rows = rebuild_tables(Warehouse(spark, out_dir), source.tables, operations, source.entries, stored)
     return rows.select("table_name", "row_key", _cell_text(), F.col("lsn").alias("last_lsn"))
 

@@ -19,8 +19,8 @@ def replay_changes(
 ) -> DataFrame:
     """Merge the change log into a stored replica of the snapshot, and return the rows that exist afterwards."""
     source = ChangeSource(spark, data_dir, settings)
-    replica = Replica(Warehouse(spark, out_dir), source.tables).load_snapshot(source.read("source_rows"))
-    replica.merge(source.log)
+    replica = Replica(Warehouse(spark, out_dir), source.tables).load_snapshot(source.snapshot)
+    replica.merge(source.log_to_parse)
     return replica.rows()
 
 
@@ -29,7 +29,7 @@ def stream_replica_upserts(
 ) -> DataFrame:
     """Merge the change stream into a replica, safe against redelivery and disorder; return removed keys as well."""
     source, warehouse = ChangeSource(spark, data_dir, settings), Warehouse(spark, out_dir)
-    replica = Replica(warehouse, source.tables).load_snapshot(source.read("source_rows"))
+    replica = Replica(warehouse, source.tables).load_snapshot(source.snapshot)
     replicate(source.stream(), replica, warehouse)
     return replica.keys()
 
@@ -44,7 +44,7 @@ def migrate_replica_rows(
     """
     source, warehouse = ChangeSource(spark, data_dir, settings), Warehouse(spark, out_dir)
     current = latest_columns(source.versions)
-    rows = of_tables(replay.current_rows(source.read("source_rows"), source.log, source.tables), current, "columns")
+    rows = of_tables(replay.current_rows(source.snapshot, source.log_to_parse, source.tables), current, "columns")
     names = F.col("columns.column_name").alias("names")
     migrated = materialize(migrated_cells(rows, source.versions).select(*replay.ROW, names, "cells"), "table_name")
 
@@ -59,11 +59,11 @@ def row_version_history(
 ) -> DataFrame:
     """Store every version of every row with its span of LSNs, to see any row as it stood at any position."""
     source = ChangeSource(spark, data_dir, settings)
-    versions = replay.row_versions(source.read("source_rows"), source.log, source.tables)
+    versions = replay.row_versions(source.snapshot, source.log_to_parse, source.tables)
     return Warehouse(spark, out_dir).table("replica.row_history").replace(versions)
 
 
 def audit_change_continuity(spark: SparkSession, data_dir: str, settings: ExportSettings = DEFAULT_EXPORT) -> DataFrame:
     """Look for lost changes: count per table those that do not fit the replica's state, and reconcile its rows."""
     source = ChangeSource(spark, data_dir, settings)
-    return replay.continuity_audit(source.read("source_rows"), source.log, source.tables)
+    return replay.continuity_audit(source.snapshot, source.log_to_parse, source.tables)

@@ -1,9 +1,15 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session: its recommended settings, and submitting independent jobs to it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 8
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Export files reach Python as one value each, so Arrow batches are limited by size as well as by rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+    # Jobs consist of many short queries: keep their generated code, and build them without recording call sites.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -26,3 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads shuffled work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[Result](*jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs from a few threads, so that small ones leave no cores idle; return their results."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
+
+
+def for_each[Item, Result](items: Iterable[Item], job: Callable[[Item], Result]) -> list[Result]:
+    """Run one job per item :func:`side_by_side`."""
+    return side_by_side(*(partial(job, item) for item in items))

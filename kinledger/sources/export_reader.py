@@ -27,14 +27,17 @@ _DAMAGE = (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
 def list_stored_files(base: Folder) -> DataFrame:
     """The data and DDL files under an export's base folder, in the shape of the ``stored_files`` input."""
     files = base.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{gz,txt,tmp}")
-    modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("modified_at")
-    return files.load(base.path).select(F.col("path").alias("file_path"), modified_at, F.col("content").alias("file_bytes"))
+    return files.load(base.path).select(
+        F.col("path").alias("file_path"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """One row per record of well-formed gzip CSV files, with their other columns, ``record_no``, ``header`` and ``cells``.
+    """One row per record of well-formed gzip CSV files, with its ``record_no``, ``header`` and ``cells``.
 
-    An empty field gives a null cell, and ``""`` an empty one.
+    The files' other columns are kept. An empty field gives a null cell, and ``""`` an empty one.
     """
     kept = files.drop("file_bytes")
     added = StructType.fromDDL("record_no bigint, header array<string>, cells array<string>")

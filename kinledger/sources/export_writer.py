@@ -9,7 +9,7 @@ Names and content depend on the data alone, so a retried task writes the same fi
 import hashlib
 import posixpath
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from urllib.parse import quote
@@ -29,23 +29,30 @@ from kinledger.sources.storage import Folder, materialize
 # A group of records is not spread over several tasks at the price of files smaller than this.
 FEWEST_ROWS_PER_PART = 2_000
 
-_WRITTEN = pa.schema({"stem": pa.string(), "file_path": pa.string(), "row_count": pa.int32(), "sha256_hex": pa.string()})
+_WRITTEN = pa.schema(
+    {"stem": pa.string(), "file_path": pa.string(), "row_count": pa.int32(), "sha256_hex": pa.string()}
+)
+
+
+def with_parts(rows: DataFrame, group: Sequence[str], unique: str, max_rows: int) -> DataFrame:
+    """Add ``part``, which divides each large ``group`` among several tasks by a hash of a ``unique`` column.
+
+    This counts the rows, so it belongs before the step that formats them.
+    """
+    fair_share = rows.count() // (2 * shuffle_partitions(rows.sparkSession))
+    parts = oversized_groups(rows, group, min(max_rows, max(FEWEST_ROWS_PER_PART, fair_share)), "_parts")
+    part = F.pmod(F.xxhash64(unique), F.coalesce("_parts", F.lit(1)))
+    return rows.join(small_side(parts), list(group), "left").withColumn("part", part).drop("_parts")
 
 
 def write_csv_files(records: DataFrame, base: Folder, max_rows: int, max_bytes: int, gzip_level: int) -> DataFrame:
-    """Write each ``stem``'s ``record`` lines under its ``header``, by ``sort_key``, as ``<stem>-00000.csv.gz``.
+    """Write ``record`` lines under their ``header``, in the order of ``sort_key``, to ``<stem>-<part>.csv.gz``.
 
-    A large stem is hashed into parts for several tasks, and a file is closed on reaching either limit. A null
-    record stands for an empty table. Returns ``stem``, ``file_path``, ``row_count`` and ``sha256_hex`` per file.
+    A file that reaches either limit is continued in another. A null record stands for an empty table.
+    Returns ``stem``, ``file_path``, ``row_count`` and ``sha256_hex`` for each file.
     """
-    tasks = shuffle_partitions(base.spark)
-    part_rows = min(max_rows, max(FEWEST_ROWS_PER_PART, records.count() // (2 * tasks)))
-    parts = small_side(oversized_groups(records, ["stem"], part_rows, "parts"))
-    part = F.pmod(F.xxhash64("sort_key"), F.coalesce("parts", F.lit(1)))
     runs = (
-        records.join(parts, "stem", "left")
-        .withColumn("part", part)
-        .repartition(tasks, "stem", "part")
+        records.repartition(shuffle_partitions(base.spark), "stem", "part")
         .sortWithinPartitions("stem", "part", "sort_key")
         .select("stem", "part", "header", "record")
     )

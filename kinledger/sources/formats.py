@@ -50,12 +50,12 @@ class FileFormat:
 
     def write(self, rows: DataFrame, folder: Folder, *partition_by: str, **options: str) -> None:
         """Write into a new folder, with one subfolder per value of the ``partition_by`` columns."""
-        writer = rows.write.format(self._source).partitionBy(*partition_by).options(compression=self.compression, **options)
+        options["compression"] = self.compression
         if self.format == "csv":
-            writer = writer.options(**WRITE_OPTIONS)
+            options |= WRITE_OPTIONS
         if self.level is not None:
-            writer = writer.option(self._level_option, _GZIP_LEVELS[self.level - 1] if self.format == "csv" else self.level)
-        writer.save(folder.path)
+            options[self._level_option] = _GZIP_LEVELS[self.level - 1] if self.format == "csv" else str(self.level)
+        rows.write.format(self._source).partitionBy(*partition_by).options(**options).save(folder.path)
 
     def read(self, folder: Folder, schema: StructType) -> DataFrame:
         """Read what :meth:`write` wrote."""

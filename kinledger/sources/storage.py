@@ -65,7 +65,7 @@ class Folder:
             stream.close()
 
     def require_writable(self, role: str) -> None:
-        """Create and remove a probe file, and fail with a message that names the folder's role if that is impossible."""
+        """Create and remove a probe file, or fail with a message that names the folder's role."""
         name = f"_probe-{uuid4().hex}"
         try:
             self.write_text(name, "")

@@ -24,7 +24,7 @@ def export_table(rows: DataFrame, name: str, base: Folder, exported_at: datetime
     write_csv(rows, folder, "gzip")
     description = {
         "table": {"name": name, "row_count": rows.count()},
-        "columns": [{"name": each.name, "type": sql_type_name(each), "nullable": each.nullable} for each in rows.schema],
+        "columns": [{"name": field.name, "type": sql_type_name(field)} for field in rows.schema],
         "metadata": {"exported_at": f"{exported_at.isoformat()}Z"},
     }
     folder.write_text(SCHEMA_FILE, render_description(description))
@@ -35,5 +35,7 @@ def read_export(folder: Folder) -> DataFrame:
     """Read an export by its description alone."""
     spark_names = {sql_name: spark_name for spark_name, sql_name in SQL_TYPE_NAMES.items()}
     columns = parse_description(folder.read_text(SCHEMA_FILE))["columns"]
-    fields = [StructField(each["name"], DataType.fromDDL(spark_names.get(each["type"], each["type"]))) for each in columns]
-    return read_csv(folder, StructType(fields))
+    schema = StructType()
+    for column in columns:
+        schema.add(column["name"], DataType.fromDDL(spark_names.get(column["type"], column["type"])))
+    return read_csv(folder, schema)

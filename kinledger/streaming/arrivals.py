@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from kinledger.operators.linkage.matching import best_matches
 from kinledger.operators.linkage.records import cleaned
 from kinledger.operators.linkage.scoring import Scorer
-from kinledger.operators.persons.deliveries import bad_lines, good_records
+from kinledger.operators.persons.deliveries import bad_lines, good_records, parse_lines
 from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.runner import MicroBatch, run_stream
@@ -24,8 +24,9 @@ def match_deliveries(
     rejected = warehouse.table("quarantine.arriving_person_lines")
 
     def handle(batch: MicroBatch) -> None:
-        rejected.append(bad_lines(batch.rows), batch.tag)
-        arrivals = materialize(cleaned(good_records(batch.rows), scorer.settings, *_LINE))
+        parsed = materialize(parse_lines(batch.rows))
+        rejected.append(bad_lines(parsed), batch.tag)
+        arrivals = cleaned(good_records(parsed), scorer.settings, *_LINE)
         found = best_matches(arrivals, _LINE, known, scorer, threshold)
         matches.append(found.withColumnRenamed("id", "unique_id"), batch.tag)
 

@@ -7,7 +7,7 @@ from kinledger.operators.changes.log import FOLDER_KEY, of_tables, payload_bytes
 from kinledger.operators.changes.quarantine import SetAside
 from kinledger.operators.changes.replay import keyed_changes
 from kinledger.operators.changes.replica import Replica
-from kinledger.operators.frames import small_side
+from kinledger.operators.frames import across_all_cores, cached, small_side
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.runner import MicroBatch, run_stream
 
@@ -43,10 +43,10 @@ def divert_failures(changes: DataFrame, catalog: DataFrame, tables: DataFrame, w
     known = small_side(catalog.select("table_name"))
 
     def handle(batch: MicroBatch) -> None:
-        keyed = keyed_changes(batch.rows, tables).select(*changes.columns, "reason")
         unknown = batch.rows.join(known, "table_name", "left_anti").withColumn("reason", F.lit("unknown_table"))
-        dead_letters.add(keyed.unionByName(unknown), batch.tag)
-        accepted.append_unseen(keyed.where(F.col("reason").isNull()).drop("reason"), "position", batch.tag)
+        with cached(keyed_changes(across_all_cores(batch.rows), tables).select(*changes.columns, "reason")) as keyed:
+            dead_letters.add(keyed.unionByName(unknown), batch.tag)
+            accepted.append_unseen(keyed.where(F.col("reason").isNull()).drop("reason"), "position", batch.tag)
 
     run_stream(changes, warehouse, "dead_letters", handle)
     return dead_letters.read()
@@ -54,4 +54,4 @@ def divert_failures(changes: DataFrame, catalog: DataFrame, tables: DataFrame, w
 
 def replicate(changes: DataFrame, replica: Replica, warehouse: Warehouse) -> None:
     """Merge each micro-batch into the replica."""
-    run_stream(changes, warehouse, "replica", lambda batch: replica.merge(batch.rows, batch.tag))
+    run_stream(changes, warehouse, "replica", lambda batch: replica.merge(across_all_cores(batch.rows), batch.tag))

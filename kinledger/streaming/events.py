@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinledger.operators.frames import cached
 from kinledger.operators.keyed import first_per_key
-from kinledger.operators.persons.events import EVENT_SCHEMA, invalid_events, valid_events
+from kinledger.operators.persons.events import EVENT_SCHEMA, invalid_events, valid_events, with_violations
 from kinledger.sources.storage import materialize
 from kinledger.sources.tables import KeyedTable
 from kinledger.sources.warehouse import Warehouse
@@ -20,8 +21,9 @@ def ingest(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     rejected = warehouse.table("quarantine.invalid_events")
 
     def handle(batch: MicroBatch) -> None:
-        rejected.append(invalid_events(batch.rows), batch.tag)
-        events.upsert(valid_events(batch.rows), batch.tag)
+        with cached(with_violations(batch.rows)) as checked:
+            rejected.append(invalid_events(checked), batch.tag)
+            events.upsert(valid_events(checked), batch.tag)
 
     run_stream(feed, warehouse, "ingest_events", handle)
     return events.read()
@@ -60,7 +62,7 @@ class DailyMetrics:
 
     def _handle(self, batch: MicroBatch) -> None:
         event_date = F.col("event_time").cast("date")
-        dated = valid_events(batch.rows).withColumns(
+        dated = valid_events(with_violations(batch.rows)).withColumns(
             {"event_date": event_date, "is_late": F.col("received_at").cast("date") > event_date}
         )
         arrived = materialize(dated.select("event_id", "arrival_no", *_DAY, "user_id", "is_late"))

@@ -13,7 +13,8 @@ from kinledger.operators.changes.schemas import column_changes, schema_versions
 from kinledger.operators.changes.settings import RELOADING, STREAMING, DeltaPolicy
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import pinned, small_side
-from kinledger.sources.export_writer import write_csv_files, write_text_files
+from kinledger.session import side_by_side
+from kinledger.sources.export_writer import with_parts, write_csv_files, write_text_files
 from kinledger.streaming.journal import ChangeJournal, Intake
 from kinledger.streaming.modes import ModeTracker
 from kinledger.streaming.runner import MicroBatch, run_stream
@@ -68,8 +69,10 @@ class ChangeExporter:
         if intake.outdated is not None:
             withdrawn = self._own_entries().join(intake.outdated, FOLDER_KEY).select("file_id")
 
-        change_files = self._write_changes(changes, intake.ddl_so_far, batch).withColumn("file_type", F.lit(CHANGES))
-        ddl_files = self._write_ddl(ddl, withdrawn, batch).withColumn("file_type", F.lit(DDL))
+        change_files, ddl_files = side_by_side(
+            lambda: self._write_changes(changes, intake.ddl_so_far, batch).withColumn("file_type", F.lit(CHANGES)),
+            lambda: self._write_ddl(ddl, withdrawn, batch).withColumn("file_type", F.lit(DDL)),
+        )
         folders = (
             changes.unionByName(ddl, allowMissingColumns=True)
             .groupBy(FOLDER_KEY)
@@ -80,8 +83,10 @@ class ChangeExporter:
 
     def _write_changes(self, changes: DataFrame, ddl_so_far: DataFrame, batch: MicroBatch) -> DataFrame:
         limits, level = self.store.settings.limits, self.store.settings.streaming_gzip_level
-        lines = change_records(changes, schema_versions(self.tables, ddl_so_far)).select(
+        parted = with_parts(changes, FOLDER_KEY, "position", limits.rows)
+        lines = change_records(parted, schema_versions(self.tables, ddl_so_far)).select(
             folder_path(file_stem(F.lit(f"{CHANGES}-{batch.number}"))).alias("stem"),
+            "part",
             "header",
             F.col("csv_record").alias("record"),
             F.col("position").alias("sort_key"),

@@ -14,6 +14,7 @@ from kinledger.operators.changes.ddl import ddl_events
 from kinledger.operators.changes.log import FOLDER_KEY, of_tables
 from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import pinned, small_side, union_all
+from kinledger.session import side_by_side
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.runner import MicroBatch
 
@@ -53,8 +54,10 @@ class ChangeJournal:
     def admit(self, batch: MicroBatch) -> Intake:
         """Record a micro-batch and tell what has to be done for it."""
         data = of_tables(batch.rows, self.tables).select(*FOLDER_KEY, "position", *self.columns)
-        changes, all_changes = self._record("changes", data, batch)
-        ddl, all_ddl = self._record("ddl", ddl_events(batch.rows, self.settings), batch)
+        (changes, all_changes), (ddl, all_ddl) = side_by_side(
+            lambda: self._record("changes", data, batch),
+            lambda: self._record("ddl", ddl_events(batch.rows, self.settings), batch),
+        )
 
         is_earlier = F.col("micro_batch") < batch.number
         outdated = self._outdated(ddl, all_changes.where(is_earlier)) if batch.number else None

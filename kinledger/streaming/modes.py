@@ -19,15 +19,17 @@ from kinledger.streaming.runner import MicroBatch, run_stream
 class ModeTracker:
     """Judges the changes of the stream ``name`` by their table's mode, and keeps the registry's table state current.
 
-    Modes are always derived from the state in which the stream first started and all markers since, never
-    from the previous micro-batch, so markers may arrive in any order.
+    Modes are always derived from the state in which the stream first met a table and all markers since,
+    never from the previous micro-batch, so markers may arrive in any order.
     """
 
     def __init__(self, store: ExportStore, name: str, tables: DataFrame):
         self.store, self.name, self.tables = store, name, tables
         self.markers = partial(reload_markers, settings=store.settings)
         state = modes.initial_state(tables, store.table_state.read())
-        self._initial = pinned(store.warehouse.table(f"journal.{name}_first_state", state.schema).create(state))
+        first_states = store.warehouse.table(f"journal.{name}_first_state", state.schema)
+        first_states.append_unseen(state, "table_name")
+        self._initial = pinned(first_states.read())
         self._tallies = store.warehouse.table(f"monitoring.{name}_tallies", modes.TALLY_SCHEMA)
 
     def track(self, intake: Intake, tag: str, deliver: Callable[[DataFrame], object] | None = None) -> None:
