@@ -1,7 +1,6 @@
 """Cleaning of names, places and addresses."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -38,7 +37,7 @@ def email_user(email: Column) -> Column:
     return null_if_empty(F.substring_index(email, "@", 1))
 
 
-@F.arrow_udf(StringType())
-def composed_form(text: pa.Array) -> pa.Array:
+@F.pandas_udf(StringType())
+def composed_form(text: pd.Series) -> pd.Series:
     """Text in Unicode normal form C, so that an accented letter has one spelling."""
-    return pc.utf8_normalize(text, "NFC")
+    return text.str.normalize("NFC")

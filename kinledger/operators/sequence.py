@@ -36,7 +36,7 @@ def in_sequence(
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
     place = F.struct(*order)
-    sliced = _with_slices(rows, keys, place)
+    sliced = with_slices(rows, keys, place)
 
     summaries = (
         sliced.where(F.col("_slice").isNotNull())
@@ -70,7 +70,7 @@ def in_sequence(
     return joined.withColumns(added).drop("_slice", "_outside")
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+def with_slices(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
     """Add ``_slice``, which ascends with ``place`` within a hot key and is null for all other keys."""
     count = rows.count()
     slices = max(4 * shuffle_partitions(rows.sparkSession), count // MAX_SLICE_ROWS)

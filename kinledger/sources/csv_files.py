@@ -25,11 +25,12 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
 
 
-def write_csv(rows: DataFrame, folder: Folder, compression: str = "none") -> None:
+def write_csv(rows: DataFrame, folder: Folder, compression: str = "none", null_text: str = "") -> None:
     """Write one headed file per partition into a new folder."""
-    rows.write.options(**WRITE_OPTIONS, compression=compression).csv(folder.path)
+    rows.write.options(**WRITE_OPTIONS).csv(folder.path, compression=compression, nullValue=null_text)
 
 
-def read_csv(folder: Folder, schema: StructType | str) -> DataFrame:
+def read_csv(folder: Folder, schema: StructType | str, null_text: str = "") -> DataFrame:
     """Read the CSV files that :func:`write_csv` left in a folder."""
-    return folder.spark.read.schema(schema).options(**READ_OPTIONS, pathGlobFilter="*.csv*").csv(folder.path)
+    reader = folder.spark.read.options(**READ_OPTIONS)
+    return reader.csv(folder.path, schema, nullValue=null_text or None, pathGlobFilter="*.csv*")

@@ -1,6 +1,7 @@
 """Full exports of typed tables: gzip CSV with a description from which they can be read back without loss."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
@@ -21,11 +22,13 @@ def sql_type_name(field: StructField) -> str:
 def export_table(rows: DataFrame, name: str, base: Folder, exported_at: datetime) -> Folder:
     """Export a table to ``<base>/<name>/<time>``. The description is written last, so it marks a complete export."""
     folder = base / folder_name(name) / f"{exported_at:%Y-%m-%dT%H-%M-%S}"
-    write_csv(rows, folder, "gzip")
+    # In a single column an empty cell would be an empty line, which CSV readers skip.
+    null_text = f"null-{uuid4().hex}" if len(rows.columns) == 1 else ""
+    write_csv(rows, folder, "gzip", null_text)
     description = {
         "table": {"name": name, "row_count": rows.count()},
         "columns": [{"name": field.name, "type": sql_type_name(field)} for field in rows.schema],
-        "metadata": {"exported_at": f"{exported_at.isoformat()}Z"},
+        "metadata": {"exported_at": f"{exported_at.isoformat()}Z", "null_text": null_text},
     }
     folder.write_text(SCHEMA_FILE, render_description(description))
     return folder
@@ -34,8 +37,8 @@ def export_table(rows: DataFrame, name: str, base: Folder, exported_at: datetime
 def read_export(folder: Folder) -> DataFrame:
     """Read an export by its description alone."""
     spark_names = {sql_name: spark_name for spark_name, sql_name in SQL_TYPE_NAMES.items()}
-    columns = parse_description(folder.read_text(SCHEMA_FILE))["columns"]
+    description = parse_description(folder.read_text(SCHEMA_FILE))
     schema = StructType()
-    for column in columns:
+    for column in description["columns"]:
         schema.add(column["name"], DataType.fromDDL(spark_names.get(column["type"], column["type"])))
-    return read_csv(folder, schema)
+    return read_csv(folder, schema, description["metadata"]["null_text"])

@@ -44,6 +44,12 @@ def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, sample: I
     return Inputs(tmp_path_factory.mktemp("odd")).add(link_model=sample.rows("link_model"), **odd_tables())
 
 
+@pytest.fixture(params=["sample", "odd"])
+def data(request: pytest.FixtureRequest) -> Inputs:
+    """Each of the two data sets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def inputs(spark: SparkSession, tmp_path: Path) -> Inputs:
     """An empty folder for a test's own input tables."""

@@ -225,25 +225,26 @@ def _source_rows() -> list[tuple]:
     return [*rows, *rows[:3], ("analytics.odd name", '{"note":""}')]
 
 
-def _ddl(table: str | None, command: str | None, object_type: str = "table", **fields: object) -> str:
+def ddl_event(table: str | None, command: str | None, object_type: str = "table", **fields: object) -> str:
+    """A row of the DDL history table."""
     event = {"event_time": "2025-03-11T10:06:32", "object_type": object_type, "object_identity": table}
     return json.dumps(event | {"command_tag": "DDL", "ddl_command": command} | fields)
 
 
 def _change_log() -> list[tuple]:
     random = Random(5)
-    ddl = {step * 33 + 10: _ddl("public.items", command) for step, command in enumerate(COLUMN_COMMANDS)}
+    ddl = {step * 33 + 10: ddl_event("public.items", command) for step, command in enumerate(COLUMN_COMMANDS)}
     for step, (table, action, export_id) in enumerate(MARKERS):
         payload = {"action": action, "export_id": export_id, "rows_exported": [3, 0, "3", None][step % 4]}
-        ddl[step * 21 + 14] = _ddl(table, f"COMMENT ON TABLE x IS\n'CDC_RELOAD: {json.dumps(payload, indent=1)}';")
+        ddl[step * 21 + 14] = ddl_event(table, f"COMMENT ON TABLE x IS\n'CDC_RELOAD: {json.dumps(payload, indent=1)}';")
     others = [
-        _ddl("public.ix", "create index ix on public.pairs(id) -- ON other.items", "index"),
-        _ddl("public.ix", 'CREATE INDEX ix ON "quoted" (id)', "index"),
-        _ddl("public.pairs.note", None, "table column", event_time="soon", command_tag=None),
-        _ddl("public.items", "ALTER TABLE public.items DROP COLUMN id", schema_name="pg_catalog"),
-        _ddl("public.items", "GRANT SELECT ON public.items TO someone", "TABLE"),
-        _ddl("public.items", """COMMENT ON TABLE x IS 'CDC_RELOAD: {"action":"EXPORT_START","export_id":"cut"'"""),
-        _ddl(None, """COMMENT ON TABLE x IS 'CDC_RELOAD: {"action":"EXPORT_START","export_id":"nowhere"}'"""),
+        ddl_event("public.ix", "create index ix on public.pairs(id) -- ON other.items", "index"),
+        ddl_event("public.ix", 'CREATE INDEX ix ON "quoted" (id)', "index"),
+        ddl_event("public.pairs.note", None, "table column", event_time="soon", command_tag=None),
+        ddl_event("public.items", "ALTER TABLE public.items DROP COLUMN id", schema_name="pg_catalog"),
+        ddl_event("public.items", "GRANT SELECT ON public.items TO someone", "TABLE"),
+        ddl_event("public.items", """COMMENT ON TABLE x IS 'CDC_RELOAD: {"action":"EXPORT_START","export_id":"cut"'"""),
+        ddl_event(None, """COMMENT ON TABLE x IS 'CDC_RELOAD: {"action":"EXPORT_START","export_id":"nowhere"}'"""),
         '{"object_type":"table"',
     ]
     ddl |= {step * 3 + 6: event for step, event in enumerate(others)}

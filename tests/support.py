@@ -1,5 +1,9 @@
 """Helpers to build inputs and to compare results."""
 
+import csv
+import gzip
+import hashlib
+import io
 import math
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -10,7 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -96,3 +100,15 @@ def lsn_number(lsn: str) -> int:
 def lsn_text(number: int) -> str:
     """The text of an LSN."""
     return f"{number >> 32:X}/{number & 0xFFFFFFFF:X}"
+
+
+def read_registered(entry: Row) -> str:
+    """The text of an exported file, which must match its registered checksum."""
+    content = Path(entry.file_path.removeprefix("file:")).read_bytes()
+    assert hashlib.sha256(content).hexdigest() == entry.sha256_hex
+    return (gzip.decompress(content) if entry.file_path.endswith(".gz") else content).decode()
+
+
+def parse_csv(text: str) -> list[list[str]]:
+    """The records of a CSV text, its header first."""
+    return list(csv.reader(io.StringIO(text, newline="")))
