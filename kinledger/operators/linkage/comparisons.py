@@ -39,13 +39,14 @@ def within_days(days: int) -> Level:
     return Level(lambda left, right: F.abs(F.datediff(left, right)) <= days)
 
 
-def one_typo() -> Level:
-    """Values whose texts are one substitution, or one swap of adjacent characters, apart."""
+def mistyped_date() -> Level:
+    """Dates whose ISO texts are one substitution, or one swap of adjacent digits, apart."""
 
     def holds(left: Column, right: Column) -> Column:
-        left, right = left.cast("string"), right.cast("string")
-        substituted_or_swapped = r"\A(.*)(?:.(.*)\n\1.\2|(.)(.)(.*)\n\1\4\3\5)\z"
-        return (F.levenshtein(left, right) <= 2) & F.concat_ws("\n", left, right).rlike(substituted_or_swapped)
+        # One slip touches only one of year, month and day, which rules out most pairs before any text is made.
+        differing_parts = sum((part(left) != part(right)).cast("int") for part in (F.year, F.month, F.dayofmonth))
+        substituted_or_swapped = r"\A(.*)(?:.(.*) \1.\2|(.)(.)(.*) \1\4\3\5)\z"
+        return (differing_parts == 1) & F.concat_ws(" ", left, right).rlike(substituted_or_swapped)
 
     return Level(holds)
 

@@ -111,8 +111,9 @@ class Scorer:
 
     def _factor(self, comparison: Comparison, gamma: Column, factors: list[float]) -> Column:
         """The factor at a gamma. For equal values their own frequency, where known, takes the place of ``u``."""
-        by_gamma = [F.lit(factor) for factor in (1.0, *factors)]
-        if comparison.term_frequency:
-            equal = self.model.chances(comparison)[-1]
-            by_gamma[-1] = equal.m / F.coalesce(f"tf_{comparison.column}_l", F.lit(equal.u))
-        return F.array(*by_gamma)[gamma + 1]
+        factor = F.lit([1.0, *factors])[gamma + 1]
+        if not comparison.term_frequency:
+            return factor
+        name, equal = comparison.column, self.model.chances(comparison)[-1]
+        by_frequency = equal.m / F.coalesce(f"tf_{name}_l", F.lit(equal.u))
+        return F.when(F.col(f"{name}_l") == F.col(f"{name}_r"), by_frequency).otherwise(factor)

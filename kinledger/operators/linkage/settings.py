@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from kinledger.functions.similarity import jaro, jaro_winkler
 from kinledger.functions.text import email_user
-from kinledger.operators.linkage.comparisons import Comparison, equal, one_typo, similar, within_days
+from kinledger.operators.linkage.comparisons import Comparison, equal, mistyped_date, similar, within_days
 
 type Rule = tuple[str, ...]
 
@@ -53,7 +53,7 @@ PERSON_LINKAGE = LinkSettings(
     comparisons=(
         Comparison("first_name", (similar(jaro_winkler, 0.9), similar(jaro_winkler, 0.8)), term_frequency=True),
         Comparison("surname", (similar(jaro, 0.9), similar(jaro, 0.7)), term_frequency=True),
-        Comparison("dob", (one_typo(), within_days(30), within_days(365), within_days(3652))),
+        Comparison("dob", (mistyped_date(), within_days(30), within_days(365), within_days(3652))),
         Comparison("city", term_frequency=True),
         Comparison(
             "email", (equal().on(email_user), similar(jaro_winkler, 0.88), similar(jaro_winkler, 0.88).on(email_user))

@@ -298,11 +298,12 @@ def _registry() -> dict[str, list[tuple]]:
     add("public.items", "streaming-6.csv.gz", "A00/0", changes(), 0)
     add("public.items", "ddl.txt", "A00/0", "-- ddl.txt\n", 0)
     add("public.items", "ddl-1.txt", lsn(20), "", 0, missing=True)
-    add("public.pairs", "streaming-0.csv.gz", "B00/0", changes(("A/1", "Insert", "1,,,t"), ("B/1", "Insert", "1,,,")), 2)
+    two_keys = changes(("A/1", "Insert", "1,,,t"), ("B/1", "Insert", "1,,,"))
+    add("public.pairs", "streaming-0.csv.gz", "B00/0", two_keys, 2)
     add("public.pairs", "full_reload-0.csv.gz", "C00/0", full, 4, cut=10)
     add("public.gone", "full_reload-0.csv.gz", "D00/0", full, 4)
     add("public.lost", "full_reload-0.csv.gz", "E00/0", full, 4, missing=True)
-    strays = [("/data/a.tmp", TEN, b"x"), ("/data/b.csv.gz", TEN, b""), ("/data/new.tmp", TEN + timedelta(hours=1), b"")]
+    strays = [("/data/a.tmp", TEN, b"x"), ("/data/b.csv.gz", TEN, b""), ("/data/new.tmp", TEN.replace(hour=11), b"")]
     return {
         "file_log": file_log,
         "stored_files": [*stored_files.values(), *strays],

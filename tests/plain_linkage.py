@@ -105,11 +105,12 @@ class PlainLinker:
         return components([person["id"] for person in people], edges)
 
     def session(self, rule: tuple[str, ...]) -> tuple[dict, float, int]:
-        pairs = [
-            [(column, level) for column in COLUMNS if column not in rule and (level := gamma(column, a[column], b[column])) >= 0]
+        graded = [
+            [(column, gamma(column, a[column], b[column])) for column in COLUMNS if column not in rule]
             for a, b in combinations(self.people, 2)
             if agree(a, b, rule)
         ]
+        pairs = [[level for level in levels if level[1] >= 0] for levels in graded]
         odds = self.prior / (1 - self.prior) * prod(self.m[name, TOP[name]] / self.u[name, TOP[name]] for name in rule)
         share, m = odds / (1 + odds), {level: value for level, value in self.m.items() if level[0] not in rule}
         for iteration in range(1, 26):

@@ -30,7 +30,9 @@ def pieces_one_by_one(sizes: list[int], limits: BatchLimits) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("limits", [BatchLimits(5, 100), BatchLimits(1, 50), BatchLimits(7, 10**9), BatchLimits(60, 1)], ids=str)
+@pytest.mark.parametrize(
+    "limits", [BatchLimits(5, 100), BatchLimits(1, 50), BatchLimits(7, 10**9), BatchLimits(60, 1)], ids=str
+)
 def test_pieces_cut_in_chunks_equal_those_cut_one_by_one(spark, monkeypatch, limits):
     # Tiny chunks in narrow groups give a tree of several levels.
     monkeypatch.setattr(pieces, "FEWEST_CHUNK_ROWS", 1)

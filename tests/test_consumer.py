@@ -32,7 +32,8 @@ class PlainExport:
                 for number, cells in enumerate(records, start=1):
                     fields = dict(zip(header, cells, strict=True))
                     lsn, change_type, committed = (fields.pop(name, None) for name in ("_lsn", "_op", "_commit_ts"))
-                    found.append((entry, number, (lsn, change_type, committed and datetime.fromisoformat(committed)), fields))
+                    change = (lsn, change_type, committed and datetime.fromisoformat(committed))
+                    found.append((entry, number, change, fields))
         return found
 
 
@@ -111,10 +112,8 @@ def test_rebuilt_tables_are_typed_and_doubts_are_reported(spark, odd, warehouse)
         [(1, 'two\nlines, "quoted"', 1, True), (2, "wins", None, None), (4, " padded ", None, True)],
     )
     assert tuples(warehouse.table("quarantine.misfit_rebuilt_cells").read()) == [("public.items", "4", "amount", "x")]
-    assert_same_rows(
-        warehouse.table("consumer.doubtful_tables").read(),
-        [("public.items", False, 2), ("public.pairs", True, 0), ("public.empty", True, 0), ("analytics.odd name", True, 0)],
-    )
+    never_reloaded = [(name, True, 0) for name in ("public.pairs", "public.empty", "analytics.odd name")]
+    assert_same_rows(warehouse.table("consumer.doubtful_tables").read(), [("public.items", False, 2), *never_reloaded])
 
 
 def test_replaying_the_log_again_changes_nothing(spark, odd, warehouse):
@@ -127,5 +126,6 @@ def test_replaying_the_log_again_changes_nothing(spark, odd, warehouse):
 def test_migrated_table_has_its_final_columns_and_types(spark, odd, warehouse):
     from_log.migrate_replica_rows(spark, odd.path, warehouse.root.path)
     table = warehouse.table("migrated.public.items").read()
-    assert table.schema.simpleString() == "struct<id:bigint,remark:string,amount:bigint,flag:boolean,extra:string,note:string>"
+    columns = "id:bigint,remark:string,amount:bigint,flag:boolean,extra:string,note:string"
+    assert table.schema.simpleString() == f"struct<{columns}>"
     assert table.count() == sum(row[0] == "public.items" for row in odd.expected("replay_changes"))

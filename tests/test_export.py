@@ -111,9 +111,12 @@ def test_ddl_files_hold_their_text(spark, odd, warehouse):
 
 def test_reloads_are_written_registered_and_completed(spark, odd, warehouse):
     rows = exports.export_table_reloads(spark, odd.path, warehouse.root.path).collect()
-    files = {entry.end_lsn: parse_csv(read_registered(entry)) for entry in warehouse.table("cdc_registry.file_log").read().collect()}
-    assert +Counter({start: len(records) - 1 for start, records in files.items()}) == Counter(row.start_lsn for row in rows)
-    assert files[next(row.start_lsn for row in rows if row.export_id == "b")][0] == ["id", "remark", "amount", "flag", "extra"]
+    entries = warehouse.table("cdc_registry.file_log").read().collect()
+    files = {entry.end_lsn: parse_csv(read_registered(entry)) for entry in entries}
+    written = Counter({start: len(records) - 1 for start, records in files.items()})
+    assert written == Counter(row.start_lsn for row in rows)
+    header = files[next(row.start_lsn for row in rows if row.export_id == "b")][0]
+    assert header == ["id", "remark", "amount", "flag", "extra"]
 
     operations = warehouse.table("cdc_registry.reload_operations").read()
     assert_same_rows(operations, [row for row in odd.expected("merge_reload_operations") if row[1] != "other.items"])

@@ -41,7 +41,7 @@ def test_positions_keep_the_order_and_the_text_of_lsns(spark, numbers):
 @on_spark
 @given(st.lists(st.datetimes(), min_size=20))
 def test_times_are_cut_and_written_without_the_sessions_zone(spark, times):
-    times = [*times, datetime(2025, 3, 9, 2, 34, 59, 120000), datetime(2025, 3, 11, 10, 5), datetime(1969, 12, 31, 23, 59)]
+    times += [datetime(2025, 3, 9, 2, 34, 59, 120000), datetime(2025, 3, 11, 10, 5), datetime(1969, 12, 31, 23, 59)]
     time = F.col("x")
     forms = (clock.window_start(time, 5), clock.to_the_microsecond(time), clock.folder_stamp(time))
     assert evaluate(spark, times, "timestamp_ntz", *forms) == [
@@ -88,7 +88,8 @@ def test_only_complete_json_is_read(spark):
 @given(st.lists(st.tuples(*[st.text('a",\\#\x00\xe9', min_size=1, max_size=5)] * 4), min_size=100))
 def test_delivered_fields_survive_any_quoting(spark, people):
     cells = [["1", first_name, surname, None, city, email, ""] for first_name, surname, city, email in people]
-    lines = literal_frame(spark, [("f", 2, None, each) for each in cells], "file_name string, line_no bigint, delivered_at date, cells array<string>")
+    schema = "file_name string, line_no bigint, delivered_at date, cells array<string>"
+    lines = literal_frame(spark, [("f", 2, None, each) for each in cells], schema)
     records = good_records(parse_lines(lines.withColumn("line_text", csv_record(F.col("cells")))))
     assert tuples(records.select("first_name", "surname", "city", "email")) == people
 
@@ -104,4 +105,5 @@ def test_similarities_have_their_published_values():
 def test_batched_similarities_equal_those_of_single_pairs(pairs):
     left, right = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
     for weight, plain in ((0, plain_linkage.jaro), (PREFIX_WEIGHT, plain_linkage.jaro_winkler)):
-        assert similarities(left, right, weight).to_pylist() == pytest.approx([plain(*pair) for pair in pairs], abs=1e-12)
+        expected = [plain(*pair) for pair in pairs]
+        assert similarities(left, right, weight).to_pylist() == pytest.approx(expected, abs=1e-12)

@@ -86,7 +86,7 @@ def test_resolution_in_the_warehouse_keeps_the_stored_values(spark, odd, warehou
 
 def test_cluster_accuracy(spark, data):
     linker, expected = plain_linker(data).trained(), []
-    labels = {each.unique_id: each.cluster_label for each in data.rows("person_records") if each.cluster_label is not None}
+    labels = {member: label for member, *_, label in data.rows("person_records") if label is not None}
     for per_cent in (95, 90, 80):
         clusters = linker.clusters(per_cent / 100)
         predicted = {(a, b) for a, b in combinations(labels, 2) if clusters[a] == clusters[b]}
@@ -153,7 +153,8 @@ def test_clusters_updated_in_instalments_equal_those_of_all_records(spark, data,
 
 
 def test_new_record_merges_the_clusters_that_it_bridges(spark, odd, inputs):
-    by_name, by_email = ("Una", "Vale", date(1971, 2, 3), None, None, None), (None, None, None, "Wick", "u@v.example", None)
+    by_name = ("Una", "Vale", date(1971, 2, 3), None, None, None)
+    by_email = (None, None, None, "Wick", "u@v.example", None)
     records = [*odd.rows("person_records"), (701, *by_name), (702, *by_name), (703, *by_email), (704, *by_email)]
     bridge = ("f.csv", 2, odd.rows("person_csv")[0].delivered_at, "705,Una,Vale,1971-02-03,Wick,u@v.example,")
     inputs.add(person_records=records, person_csv=[bridge], link_model=odd.rows("link_model"))

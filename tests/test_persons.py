@@ -52,9 +52,10 @@ def test_models_are_published_and_survive_a_failed_test(spark, inputs, warehouse
 
 
 def test_conforming_mends_drops_and_derives(spark, inputs):
+    untidy = "\tZOE\N{COMBINING DIAERESIS}  ann\xa0"
     inputs.add(
         person_records=[
-            (1, "\tZOE\N{COMBINING DIAERESIS}  ann\xa0", "lee", date(1996, 2, 28), "upper ayr, west", "Z at b.example", 1),
+            (1, untidy, "lee", date(1996, 2, 28), "upper ayr, west", "Z at b.example", 1),
             (2, "N/A", " ", date(1900, 1, 1), None, "nobody", None),
             (3, None, "Lee", date(2100, 1, 1), "", None, None),
         ]
@@ -96,7 +97,10 @@ def test_only_differences_are_queued_for_outside_systems(spark, odd, inputs, war
     first = reverse_etl_person_updates(spark, odd.path, warehouse.root.path).collect()
     documents = [(row.operation, json.loads(row.document)) for row in first]
     assert_same_rows(
-        [(operation, int(each["id"]), each["contact"]["email"], *list(each["activity"].values())[:2]) for operation, each in documents],
+        [
+            (operation, int(each["id"]), each["contact"]["email"], *list(each["activity"].values())[:2])
+            for operation, each in documents
+        ],
         [("create", row[0], row[4], *row[6:8]) for row in odd.expected("person_activity_extract")],
     )
 

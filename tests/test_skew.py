@@ -103,9 +103,9 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, finish_below):
         "random": [(random.randrange(300), random.randrange(300)) for _ in range(170)] + [(999, 999)],
     }
     edges = [(name, *edge) for name, graph in graphs.items() for edge in graph]
-    found = connected_components(literal_frame(spark, edges, "graph string, source int, target int"), ["graph"], finish_below)
+    frame = literal_frame(spark, edges, "graph string, source int, target int")
     assert_same_rows(
-        found,
+        connected_components(frame, ["graph"], finish_below),
         [
             (name, *labelled)
             for name, graph in graphs.items()

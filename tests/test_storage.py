@@ -90,13 +90,14 @@ def test_unusable_folder_and_database_are_named(spark, tmp_path):
 def test_names_from_the_data_cannot_leave_their_folder(spark):
     names = ["public.users", "../up", "a b+c*", "~41", "[x]{y}?", "\xe9%:"]
     segments = [storage.folder_name(name) for name in names]
-    column = literal_frame(spark, [(name,) for name in names], "name string").select(storage.folder_name_of(F.col("name")))
-    assert tuples(column) == [(segment,) for segment in segments]
+    column = literal_frame(spark, [(name,) for name in names], "name string")
+    assert tuples(column.select(storage.folder_name_of(F.col("name")))) == [(segment,) for segment in segments]
     assert segments[:4] == ["public.users", "~2E~2E~2Fup", "a~20b~2Bc~2A", "~7E41"]
 
 
 def test_description_is_yaml():
-    description = {"table": {"name": "a: #b\x85\N{LINE SEPARATOR}\U0001f600"}, "columns": [{"name": "no"}], "indexes": []}
+    name = "a: #b\x85\N{LINE SEPARATOR}\U0001f600"
+    description = {"table": {"name": name}, "columns": [{"name": "no"}], "indexes": []}
     text = render_description(description)
     assert yaml.safe_load(text) == parse_description(text) == description
 
@@ -131,7 +132,7 @@ def test_every_offered_format_reads_back(spark, warehouse, choice):
 
 @pytest.mark.parametrize("choice", [("csv", "gzip"), ("parquet", "zstd")], ids="_".join)
 def test_compression_level_takes_effect(spark, tmp_path, choice):
-    rows = spark.range(0, 40_000, numPartitions=1).selectExpr("concat(id % 977, ' words ', id * id % 10007, id) AS text")
+    rows = spark.range(0, 40_000, numPartitions=1).selectExpr("concat(id % 977, ' words ', id * id % 10007, id)")
     sizes = []
     for level in (1, 9):
         FileFormat(*choice, level).write(rows, Folder(spark, str(tmp_path / str(level))))
