@@ -20,6 +20,11 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone, such as a file's modification time, as UTC without one."""
+    return moment(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, as a decimal with microseconds."""
     return (end - start).cast("decimal(18,6)")

@@ -28,14 +28,14 @@ from kinledger.sources.storage import Folder, materialize
 def export_snapshot(
     store: ExportStore, tables: DataFrame, snapshot: DataFrame, snapshot_lsn: str, exported_at: datetime
 ) -> None:
-    """Export ``tables`` from a plain scan of their snapshot; they are pending until registered, and then streaming.
+    """Export ``tables`` from the Parquet files of a snapshot; they are pending until registered, and then streaming.
 
     Each export is also recorded as a completed reload, from which a consumer can rebuild the table.
     """
     store.set_mode(tables, PENDING_RELOAD, exported_at)
     exports = _with_stems(tables.withColumns({"batch_timestamp": moment(exported_at), "end_lsn": F.lit(snapshot_lsn)}))
-    # Dividing rows by their place in the scan, which a retry repeats, spreads even exact copies over tasks.
-    numbered = snapshot.withColumn("sort_key", F.monotonically_increasing_id())
+    # Dividing rows by their place in the files, not by their content, spreads even exact copies over tasks.
+    numbered = snapshot.withColumn("sort_key", F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
     parted = with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows)
     rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
     parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))

@@ -12,7 +12,7 @@ from kinledger.functions.lsn import lsn_at, position_of
 from kinledger.functions.payloads import is_json, typed_field
 from kinledger.operators.changes.registry import FULL_RELOAD, is_type
 from kinledger.operators.changes.settings import ExportSettings
-from kinledger.operators.frames import evaluated_once, pinned, small_side
+from kinledger.operators.frames import evaluated_once, small_side
 from kinledger.operators.keyed import first_per_key
 
 ACTIVE, COMPLETED = "active", "completed"
@@ -31,7 +31,7 @@ def reload_markers(events: DataFrame, settings: ExportSettings) -> DataFrame:
     )
     markers = parsed.where(F.col("marker_action").isin(START, END) & F.col("export_id").isNotNull())
     logged = ("lsn", "position", "received_at", F.col("object_identity").alias("table_name"))
-    return pinned(markers.select(*logged, "marker_action", "export_id", "rows_exported"))
+    return markers.select(*logged, "marker_action", "export_id", "rows_exported")
 
 
 def newly_opened(operations: DataFrame, markers: DataFrame) -> DataFrame:
@@ -56,26 +56,24 @@ def awaiting_export(operations: DataFrame, markers: DataFrame, file_log: DataFra
 
 def completed_by_markers(operations: DataFrame, markers: DataFrame) -> DataFrame:
     """``operations`` with each active reload completed by the first later end marker of its id and table."""
-    reload = ["export_id", "table_name"]
-    ends = (
-        operations.where(F.col("status") == ACTIVE)
-        .join(markers.where(F.col("marker_action") == END), reload)
-        .where(F.col("position") > position_of("start_marker_lsn"))
-        .groupBy(reload)
-        .agg(lsn_at(F.min("position")).alias("found_end"))
+    ends = markers.where(F.col("marker_action") == END).select("export_id", "table_name", "position")
+    completes = (F.col("status") == ACTIVE) & (F.col("position") > position_of("start_marker_lsn"))
+    answered = (
+        operations.join(ends, ["export_id", "table_name"], "left")
+        .groupBy(operations.columns)
+        .agg(lsn_at(F.min(F.when(completes, F.col("position")))).alias("found_end"))
     )
-    completed = operations.join(ends, reload, "left").withColumns(
+    return answered.withColumns(
         {
             "end_marker_lsn": F.coalesce("found_end", "end_marker_lsn"),
             "status": F.when(F.col("found_end").isNotNull(), COMPLETED).otherwise(F.col("status")),
         }
-    )
-    return completed.select(operations.columns)
+    ).drop("found_end")
 
 
 def merged_operations(operations: DataFrame, markers: DataFrame) -> DataFrame:
     """The registry of reloads after all markers have been applied to it."""
-    return pinned(completed_by_markers(operations.unionByName(newly_opened(operations, markers)), markers))
+    return completed_by_markers(operations.unionByName(newly_opened(operations, markers)), markers)
 
 
 def marker_verdicts(markers: DataFrame, operations: DataFrame) -> DataFrame:

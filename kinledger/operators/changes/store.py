@@ -9,7 +9,7 @@ from kinledger.functions.clock import moment, utc_now
 from kinledger.operators.changes.registry import startup_plan
 from kinledger.operators.changes.settings import ExportSettings, StartupMode
 from kinledger.session import for_each
-from kinledger.sources.inputs import SCHEMAS
+from kinledger.sources.inputs import EXPORT_FILES, SCHEMAS, STORED_AS
 from kinledger.sources.storage import Folder
 from kinledger.sources.warehouse import Warehouse
 
@@ -24,9 +24,9 @@ class ExportStore:
 
     def __init__(self, warehouse: Warehouse, settings: ExportSettings):
         self.warehouse, self.settings = warehouse, settings
-        self.base = Folder(warehouse.spark, settings.base_path) if settings.base_path else warehouse.root / "files"
+        self.base = Folder(warehouse.spark, settings.base_path or (warehouse.root / EXPORT_FILES).path)
         self.file_log, self.table_state, self.reload_operations = (
-            warehouse.table(f"cdc_registry.{name}", SCHEMAS[name]) for name in REGISTRY_TABLES
+            warehouse.table(STORED_AS[name], SCHEMAS[name]) for name in REGISTRY_TABLES
         )
 
     def adopt(self, **contents: DataFrame) -> "ExportStore":

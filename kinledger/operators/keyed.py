@@ -42,8 +42,3 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFra
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without moving the group into one task."""
     return look_up(rows, rows.groupBy(*keys).agg(*aggregates), keys)
-
-
-def oversized_groups(rows: DataFrame, keys: Sequence[str], chunk_rows: int, name: str) -> DataFrame:
-    """The keys that have more than ``chunk_rows`` rows, with the number of chunks they need in column ``name``."""
-    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / chunk_rows).alias(name)).where(F.col(name) > 1)

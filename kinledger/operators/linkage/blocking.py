@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.counting import pairs_among
 from kinledger.operators.frames import all_filled
 from kinledger.operators.linkage.settings import Rule
-from kinledger.operators.tiling import plan_tiles, tiled_join
+from kinledger.operators.tiling import Tiling
 
 _BLOCK = ["match_key", "_block"]
 
@@ -72,11 +72,9 @@ def _pairs(
 ) -> DataFrame:
     left_blocks = _blocked(left, rules)
     right_blocks = None if right is None else _blocked(right, rules)
-    return tiled_join(
+    return Tiling.measure(_BLOCK, left_blocks, right_blocks).join(
         _blocked(enrich(left), rules) if enrich else left_blocks,
         left_blocks if right_blocks is None else right_blocks,
-        _BLOCK,
-        plan_tiles(_BLOCK, left_blocks, right_blocks),
         condition,
     )
 

@@ -37,14 +37,14 @@ class MatchModel:
     prior: float | None
 
     @classmethod
-    def from_frame(cls, saved: DataFrame, settings: LinkSettings, prior: float | None = None) -> "MatchModel":
-        """Load a model that has one row per level of ``settings``. A ``prior`` saved with it takes precedence."""
+    def from_frame(cls, saved: DataFrame, settings: LinkSettings, prior: float | None) -> "MatchModel":
+        """Load a model that has one row per level of ``settings``."""
         expected = sorted((each.column, gamma) for each in settings.comparisons for gamma in range(each.top + 1))
         rows = saved.take(len(expected) + 1)
         if sorted((row.comparison, row.gamma) for row in rows) != expected:
             raise ValueError(f"The model must have exactly one row for each of these levels: {expected}")
         levels = {(row.comparison, row.gamma): LevelChances(row.level_name, row.m_prob, row.u_prob) for row in rows}
-        return cls(levels, rows[0].prior if "prior" in saved.columns else prior)
+        return cls(levels, prior)
 
     @classmethod
     def from_agreement_rate(cls, settings: LinkSettings, rate: float, prior: float | None) -> "MatchModel":

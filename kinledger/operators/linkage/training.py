@@ -15,7 +15,7 @@ from kinledger.operators.linkage.blocking import is_profile_pair, profile_pairs,
 from kinledger.operators.linkage.comparisons import NO_EVIDENCE, Comparison, with_gammas
 from kinledger.operators.linkage.model import MatchModel
 from kinledger.operators.linkage.records import RecordSet, cleaned
-from kinledger.operators.tiling import plan_tiles, tiled_join
+from kinledger.operators.tiling import Tiling
 from kinledger.sources.storage import materialize
 
 MAX_ITERATIONS = 25
@@ -127,7 +127,7 @@ def _levels_within_groups(values: DataFrame, comparisons: Sequence[Comparison])
     """Compare a group's distinct values rather than its records, and weigh each result by their copies."""
     keys, columns = ["_comparison", "_group"], [each.column for each in comparisons]
     distinct = materialize(values.groupBy(*keys, *columns).agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    pairs = tiled_join(distinct, distinct, keys, plan_tiles(keys, distinct), is_profile_pair())
+    pairs = Tiling.measure(keys, distinct).join(distinct, distinct, is_profile_pair())
     # All other comparisons see nulls, so the highest gamma is the one of the row's own.
     gamma = F.array_max(F.array(*(each.gamma_column for each in comparisons)))
     levels = with_gammas(pairs, comparisons).groupBy(

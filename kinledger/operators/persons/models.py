@@ -21,9 +21,9 @@ def stage(records: DataFrame, run_time: datetime) -> DataFrame:
     return records.where(_HAS_ID).selectExpr(*_staged_columns(run_time))
 
 
-def staging_query(relation: str, run_time: datetime) -> str:
-    """:func:`stage` as the text of a view over a raw table."""
-    return f"SELECT {', '.join(_staged_columns(run_time))} FROM {relation} WHERE {_HAS_ID}"
+def staging_query(raw_query: str, run_time: datetime) -> str:
+    """:func:`stage` as the text of a view over a query for the raw records."""
+    return f"SELECT {', '.join(_staged_columns(run_time))} FROM ({raw_query}) WHERE {_HAS_ID}"
 
 
 def _staged_columns(run_time: datetime) -> list[str]:

@@ -2,47 +2,69 @@
 
 Adaptive execution looks at the size of a join's input. A key with 50,000 rows on each side is a small
 input but billions of output rows, so such keys are cut into tiles here: each side is hashed into chunks,
-and every combination of a left and a right chunk is a join key of its own.
+and every combination of a left and a right chunk is a join key of its own. For the same reason the number
+of tasks is chosen from the size of the output.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.operators.frames import small_side
-from kinledger.operators.keyed import oversized_groups
-from kinledger.session import shuffle_partitions
+from kinledger.functions.counting import total
+from kinledger.operators.frames import pinned, small_side
 
 TILE_ROWS = 500
 
+# Rows read plus rows joined per task: fewer are not worth a task, and more call for further tasks.
+LEAST_WORK, MOST_WORK = 25_000, 2_000_000
+MOST_TASKS = 200_000
 
-def plan_tiles(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """The chunks needed on each side by keys that exceed one tile. Without ``right``, both sides are ``left``."""
-    chunks = oversized_groups(left, keys, TILE_ROWS, "_chunks_l")
-    if right is None:
-        return chunks.withColumn("_chunks_r", F.col("_chunks_l"))
-    return chunks.join(oversized_groups(right, keys, TILE_ROWS, "_chunks_r"), list(keys), "full")
-
-
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tiles: DataFrame, condition: Column
-) -> DataFrame:
-    """The inner join on ``keys`` and ``condition``, with the other columns suffixed ``_l`` and ``_r``."""
-    tiles = small_side(tiles)
-    tile_keys = [*keys, "_chunk_l", "_chunk_r"]
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        values = [name for name in rows.columns if name not in keys]
-        own_chunks, other_chunks = (F.coalesce(f"_chunks_{side}", F.lit(1)) for side in (own, other))
-        tiled = rows.join(tiles, list(keys), "left").select(
-            *keys,
-            F.pmod(F.xxhash64(*values), own_chunks).alias(f"_chunk_{own}"),
-            F.explode(F.sequence(F.lit(0), other_chunks - 1)).alias(f"_chunk_{other}"),
-            *(F.col(name).alias(f"{name}_{own}") for name in values),
+
+@dataclass(frozen=True)
+class Tiling:
+    """How to join on ``keys``: the ``chunks`` on each side of the keys that exceed a tile, and the number of tasks."""
+
+    keys: list[str]
+    chunks: DataFrame
+    tasks: int
+
+    @classmethod
+    def measure(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> "Tiling":
+        """Count the rows per key, which must not be null. Without ``right``, both sides are ``left``."""
+        sides = left.select(*keys, F.lit(True).alias("on_l"), F.lit(right is None).alias("on_r"))
+        if right is not None:
+            sides = sides.union(right.select(*keys, F.lit(False), F.lit(True)))
+        sizes = sides.groupBy(*keys).agg(*(F.count_if(f"on_{side}").alias(f"rows_{side}") for side in "lr"))
+
+        # All keys that fit into one tile are summed up under null.
+        is_large = F.greatest("rows_l", "rows_r") > TILE_ROWS
+        summary = pinned(
+            sizes.groupBy(*(F.when(is_large, F.col(key)).alias(key) for key in keys)).agg(
+                *(F.ceil(F.max(f"rows_{side}") / TILE_ROWS).alias(f"_chunks_{side}") for side in "lr"),
+                F.sum((F.col("rows_l") + 1.0) * (F.col("rows_r") + 1.0) - 1).alias("work"),
+            )
         )
-        # An explicit partition count keeps adaptive execution from merging tiles because their input is small.
-        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile_keys)
+        work, cores = summary.agg(total("work")).first()[0], left.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(ceil(work / LEAST_WORK), cores), min(ceil(work / MOST_WORK), MOST_TASKS))
+        return cls(list(keys), small_side(summary).dropna(subset=list(keys)).drop("work"), tasks)
+
+    def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        """The inner join on the keys and ``condition``, with the other columns suffixed ``_l`` and ``_r``."""
+        tile = [*self.keys, "_chunk_l", "_chunk_r"]
+
+        def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+            values = [name for name in rows.columns if name not in self.keys]
+            own_chunks, other_chunks = (F.greatest(f"_chunks_{side}", F.lit(1)) for side in (own, other))
+            tiled = rows.join(self.chunks, self.keys, "left").select(
+                *self.keys,
+                F.pmod(F.xxhash64(*values), own_chunks).alias(f"_chunk_{own}"),
+                F.explode(F.sequence(F.lit(0), other_chunks - 1)).alias(f"_chunk_{other}"),
+                *(F.col(name).alias(f"{name}_{own}") for name in values),
+            )
+            return tiled.repartition(self.tasks, *tile)
 
-    joined = spread(left, "l", "r").join(spread(right, "r", "l").hint("merge"), tile_keys)
-    return joined.where(condition).drop("_chunk_l", "_chunk_r")
+        joined = spread(left, "l", "r").join(spread(right, "r", "l").hint("merge"), tile)
+        return joined.where(condition).drop("_chunk_l", "_chunk_r")

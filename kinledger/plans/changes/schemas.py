@@ -10,9 +10,8 @@ from kinledger.functions.lsn import lsn_at
 from kinledger.operators.changes.ddl import DDL_FILE, ddl_file_texts
 from kinledger.operators.changes.full_export import write_schema_files
 from kinledger.operators.changes.log import folder_path, of_tables
-from kinledger.operators.changes.schemas import describe_columns, latest_columns
+from kinledger.operators.changes.schemas import describe_columns
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
-from kinledger.operators.frames import pinned
 from kinledger.plans.changes.source import DEFAULT_SNAPSHOT_TIME, ChangeSource
 from kinledger.sources.export_writer import write_text_files
 from kinledger.sources.storage import materialize
@@ -54,7 +53,7 @@ def describe_table_schemas(
     """Write the ``schema.yml`` that goes with each table's full export, and return its content by column."""
     source = ChangeSource(spark, data_dir, settings)
     counts = source.read("source_rows").groupBy("table_name").agg(F.count("*").alias("row_count"))
-    tables = pinned(source.tables.join(counts, "table_name", "left").fillna(0, ["row_count"]))
+    tables = materialize(source.tables.join(counts, "table_name", "left").fillna(0, ["row_count"]))
     write_schema_files(tables.withColumn("batch_timestamp", moment(exported_at)), source.store(out_dir).base)
     return describe_columns(tables)
 
@@ -65,8 +64,8 @@ def evolve_table_schemas(
     """Follow the logged DDL to each table's current columns, and store every version with the LSN it holds from."""
     versions = ChangeSource(spark, data_dir, settings).versions
     span = (lsn_at(F.col("after")).alias("from_lsn"), lsn_at(F.col("until")).alias("to_lsn"))
-    stored = Warehouse(spark, out_dir).table("cdc_registry.schema_versions")
-    stored.replace(versions.select("table_name", *span, "columns"))
-    columns = latest_columns(versions).select("table_name", F.posexplode("columns").alias("index", "column"))
+    table = Warehouse(spark, out_dir).table("cdc_registry.schema_versions")
+    stored = table.replace(versions.select("table_name", *span, "columns"))
+    columns = stored.where("to_lsn IS NULL").select("table_name", F.posexplode("columns").alias("index", "column"))
     ordinal = (F.col("index") + 1).alias("ordinal")
     return columns.select("table_name", ordinal, "column.column_name", "column.data_type", "column.changed_lsn")

@@ -16,6 +16,7 @@ from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import across_all_cores
 from kinledger.sources.inputs import read_input, stream_input
+from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 
 # Defaults for the jobs that depend on a time or a position. A scheduler passes its own; these make runs repeatable.
@@ -91,12 +92,12 @@ class ChangeSource:
     @cached_property
     def markers(self) -> DataFrame:
         """The log's reload markers."""
-        return reload_markers(self.ddl, self.settings)
+        return materialize(reload_markers(self.ddl, self.settings))
 
     @cached_property
     def reloads(self) -> DataFrame:
         """The registry's reloads, brought up to date with the markers."""
-        return merged_operations(self.read("reload_operations"), self.markers)
+        return materialize(merged_operations(self.read("reload_operations"), self.markers))
 
     @cached_property
     def entries(self) -> DataFrame:

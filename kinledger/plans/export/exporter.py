@@ -59,7 +59,7 @@ def export_initial_load(
     entries = current_entries(store.file_log.read().where(is_type(FULL_RELOAD) & is_this_load))
     null_cells = F.size("cells") - F.size(F.array_compact("cells"))
     read_back = (
-        file_records(entries, list_stored_files(store.base))
+        file_records(entries, list_stored_files(store.base, f"{FULL_RELOAD}-*.gz"))
         .groupBy("table_name")
         .agg(F.count("*").alias("row_count"), F.sum(null_cells).alias("null_cells"))
     )

@@ -16,7 +16,8 @@ from kinledger.plans.linkage.common import (
     MATCH_THRESHOLD,
     as_published,
     person_clusters,
-    person_scorer,
+    person_set,
+    profile_scorer,
 )
 from kinledger.sources.inputs import read_input
 from kinledger.sources.storage import materialize
@@ -26,38 +27,29 @@ from kinledger.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def cluster_scored_pairs(
-    spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD, model_dir: str | None = None
-) -> DataFrame:
+def cluster_scored_pairs(spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Group person records into entities by following, however far, the pairs that reach a match probability."""
-    members = person_clusters(spark, data_dir, (threshold,), model_dir).with_sizes_and_links()
+    members = person_clusters(spark, data_dir, threshold).with_sizes_and_links()
     return as_published(members.select("id", "cluster_id", "cluster_size", "link_count"))
 
 
 def cluster_stats_by_threshold(
-    spark: SparkSession,
-    data_dir: str,
-    thresholds: tuple[float, ...] = COMPARED_THRESHOLDS,
-    model_dir: str | None = None,
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = COMPARED_THRESHOLDS
 ) -> DataFrame:
     """Compare the clusterings at several thresholds by their links, their clusters and the largest of them."""
-    return as_published(person_clusters(spark, data_dir, thresholds, model_dir).statistics())
+    return as_published(person_clusters(spark, data_dir, *thresholds).statistics())
 
 
 def update_clusters(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    threshold: float = MATCH_THRESHOLD,
-    model_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """Add newly delivered records to the stored entities, merging those that one bridges, without retraining.
 
     The first run clusters ``person_records``; ``old_cluster_id`` is a record's cluster from then. Each run adds
     only the ids that it has not seen, and instalments give the same entities as one delivery.
     """
-    warehouse = Warehouse(spark, out_dir)
-    people, scorer = person_scorer(spark, data_dir, model_dir)
+    warehouse, people = Warehouse(spark, out_dir), person_set(spark, data_dir)
+    scorer = profile_scorer(people, data_dir)
     schema = "id bigint, old_cluster_id bigint, cluster_id bigint"
     # Clusters only ever merge, so of all cluster ids offered for a record the smallest is the current one.
     clusters = KeyedTable(warehouse.folder("linkage.clusters"), schema, ["id"], ["cluster_id"], first_per_key)

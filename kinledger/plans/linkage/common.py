@@ -9,13 +9,12 @@ from kinledger.operators.linkage.records import RecordSet
 from kinledger.operators.linkage.scoring import Scorer
 from kinledger.operators.linkage.settings import PERSON_LINKAGE, LinkSettings
 from kinledger.session import side_by_side
-from kinledger.sources.inputs import read_input
-from kinledger.sources.warehouse import Warehouse
+from kinledger.sources.inputs import STORED_AS, read_input
 
 LABEL = "cluster_label"
 MATCH_THRESHOLD = 0.9
 COMPARED_THRESHOLDS = (0.95, 0.9, 0.8)
-TRAINED_MODEL = "linkage.match_model"
+TRAINED_MODEL = STORED_AS["link_model"]
 
 
 def person_set(spark: SparkSession, data_dir: str, settings: LinkSettings = PERSON_LINKAGE) -> RecordSet:
@@ -23,29 +22,28 @@ def person_set(spark: SparkSession, data_dir: str, settings: LinkSettings = PERS
     return RecordSet(read_input(spark, data_dir, "person_records"), settings)
 
 
-def saved_model(people: RecordSet, data_dir: str, model_dir: str | None = None) -> MatchModel:
-    """The model trained into the warehouse at ``model_dir``, or else ``link_model`` with the prior of ``people``."""
-    spark = people.source.sparkSession
-    if model_dir:
-        return MatchModel.from_frame(Warehouse(spark, model_dir).table(TRAINED_MODEL).read(), people.settings)
-    return MatchModel.from_frame(read_input(spark, data_dir, "link_model"), people.settings, people.census.prior)
+def saved_model(people: RecordSet, data_dir: str) -> MatchModel:
+    """The input ``link_model``, hand-set or trained, with the prior of ``people``."""
+    levels = read_input(people.source.sparkSession, data_dir, "link_model")
+    return MatchModel.from_frame(levels, people.settings, people.census.prior)
 
 
-def person_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[RecordSet, Scorer]:
-    """The raw person records and their scorer under a saved model."""
+def person_scorer(spark: SparkSession, data_dir: str) -> tuple[RecordSet, Scorer]:
+    """The raw person records and their scorer under the saved model."""
     people = person_set(spark, data_dir)
-    return people, Scorer.of(people, saved_model(people, data_dir, model_dir))
+    return people, Scorer.of(people, saved_model(people, data_dir))
 
 
-def person_clusters(
-    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = (MATCH_THRESHOLD,), model_dir: str | None = None
-) -> Clustering:
-    """The entities among the raw person records under a saved model."""
+def profile_scorer(people: RecordSet, data_dir: str) -> Scorer:
+    """The scorer under the saved model, for jobs that work on profiles; these are stored meanwhile."""
+    scorer, _ = side_by_side(lambda: Scorer.of(people, saved_model(people, data_dir)), lambda: people.profiles)
+    return scorer
+
+
+def person_clusters(spark: SparkSession, data_dir: str, *thresholds: float) -> Clustering:
+    """The entities among the raw person records under the saved model."""
     people = person_set(spark, data_dir)
-    scorer, _ = side_by_side(
-        lambda: Scorer.of(people, saved_model(people, data_dir, model_dir)), lambda: people.profiles
-    )
-    return Clustering.of(people, scorer, thresholds)
+    return Clustering.of(people, profile_scorer(people, data_dir), thresholds)
 
 
 def as_published(rows: DataFrame, id_column: str = PERSON_LINKAGE.id_column) -> DataFrame:

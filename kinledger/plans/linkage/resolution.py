@@ -1,6 +1,7 @@
 """Entity resolution from end to end: estimate the prior, train, score, cluster, report."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from kinledger.plans.linkage.common import (
     TRAINED_MODEL,
     as_published,
     person_set,
-    saved_model,
+    profile_scorer,
 )
 from kinledger.plans.persons.exploration import WORKING_COPY
-from kinledger.session import for_each
+from kinledger.session import for_each, side_by_side
 from kinledger.sources.csv_files import write_csv
 from kinledger.sources.inputs import SCHEMAS, read_input
 from kinledger.sources.jdbc import JdbcTable
@@ -52,16 +53,8 @@ def resolve_entities(
 
     values = [f"{name}_{side}" for name in settings.columns for side in "lr"]
     scored = materialize(scorer.score_profiles(people.profiles).drop(*values))
-    is_confident = F.col("match_probability") > MATCH_THRESHOLD
-    kept, confident = scored.agg(total("pair_count"), total(F.when(is_confident, F.col("pair_count")))).first()
-    logger.info("Kept %d scored pairs, of which %d exceed probability %s", kept, confident, MATCH_THRESHOLD)
-    # The last copy of the right profile makes this a pair of two records even if the profile met itself.
-    likely = scored.where("match_weight >= 0").withColumn("id_r", F.col("last_id_r"))
-    breakdown = scorer.waterfall(likely.orderBy("id_l", "id_r").limit(1))
-    warehouse.table("linkage.example_waterfall").replace(as_published(breakdown))
-
     clustering = Clustering(people, scored, thresholds)
-    _publish(clustering, scorer, warehouse)
+    side_by_side(lambda: _report_pairs(scored, scorer, warehouse), lambda: _publish(clustering, scorer, warehouse))
     return as_published(clustering.with_sizes().select("threshold", "id", "cluster_id", "cluster_size"))
 
 
@@ -99,7 +92,19 @@ def cluster_accuracy(
 
 
 def _trained_scorer(people: RecordSet, data_dir: str) -> Scorer:
-    return Scorer.of(people, train_model(people, saved_model(people, data_dir)))
+    scorer = profile_scorer(people, data_dir)
+    return replace(scorer, model=train_model(people, scorer.model))
+
+
+def _report_pairs(scored: DataFrame, scorer: Scorer, warehouse: Warehouse) -> None:
+    """Log how many pairs were kept, and store the breakdown of one likely match."""
+    is_confident = F.col("match_probability") > MATCH_THRESHOLD
+    kept, confident = scored.agg(total("pair_count"), total(F.when(is_confident, F.col("pair_count")))).first()
+    logger.info("Kept %d scored pairs, of which %d exceed probability %s", kept, confident, MATCH_THRESHOLD)
+    # The last copy of the right profile makes this a pair of two records even if the profile met itself.
+    likely = scored.where("match_weight >= 0").withColumn("id_r", F.col("last_id_r"))
+    breakdown = scorer.waterfall(likely.orderBy("id_l", "id_r").limit(1))
+    warehouse.table("linkage.example_waterfall").replace(as_published(breakdown))
 
 
 def _publish(clustering: Clustering, scorer: Scorer, warehouse: Warehouse) -> None:

@@ -1,7 +1,4 @@
-"""Scoring candidate pairs with a saved model, and reports on the scores.
-
-The model is ``link_model``, unless ``model_dir`` names a warehouse into which one has been trained.
-"""
+"""Scoring candidate pairs with a saved model, and reports on the scores."""
 
 import logging
 
@@ -10,7 +7,14 @@ from pyspark.sql import functions as F
 
 from kinledger.operators.linkage import evaluation
 from kinledger.operators.linkage.records import cleaned
-from kinledger.plans.linkage.common import LABEL, MATCH_THRESHOLD, as_published, person_scorer
+from kinledger.plans.linkage.common import (
+    LABEL,
+    MATCH_THRESHOLD,
+    as_published,
+    person_scorer,
+    person_set,
+    profile_scorer,
+)
 from kinledger.sources.inputs import stream_input
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.arrivals import match_deliveries
@@ -21,11 +25,9 @@ SHOWN_COLUMNS = ("first_name", "surname", "email")
 THRESHOLD_RANGE = tuple(per_cent / 100 for per_cent in range(5, 100, 5))
 
 
-def score_candidate_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
+def score_candidate_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every candidate pair, adjusted for how common its shared values are, and store it with its evidence."""
-    people, scorer = person_scorer(spark, data_dir, model_dir)
+    people, scorer = person_scorer(spark, data_dir)
     scored, settings = scorer.score_records(people.records), people.settings
     factors = [f"factor_{each.column}" for each in settings.comparisons]
     evidence = [*settings.gamma_columns, *(f"tf_{name}" for name in settings.frequency_columns)]
@@ -34,14 +36,10 @@ def score_candidate_pairs(
 
 
 def high_confidence_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    model_dir: str | None = None,
-    above: float = MATCH_THRESHOLD,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, above: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """List the pairs above a match probability with both records' names and emails as stored, to check by eye."""
-    people, scorer = person_scorer(spark, data_dir, model_dir)
+    people, scorer = person_scorer(spark, data_dir)
     # The stored values ride along through the blocking join, which spares two joins back to the records.
     records = cleaned(people.source.withColumn("stored", F.struct(*SHOWN_COLUMNS)), people.settings, "stored")
     pairs = scorer.score_records(records, above).where(F.col("match_probability") > above)
@@ -52,33 +50,30 @@ def high_confidence_pairs(
     return stored
 
 
-def score_waterfall(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def score_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each pair with a match weight of 0 or more: how the prior and every comparison add up to it."""
-    people, scorer = person_scorer(spark, data_dir, model_dir)
+    people, scorer = person_scorer(spark, data_dir)
     return as_published(scorer.waterfall(scorer.score_records(people.records, min_probability=0.5)))
 
 
-def match_weight_histogram(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def match_weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the distribution of match weights, to show how well the model separates matches from the rest."""
-    people, scorer = person_scorer(spark, data_dir, model_dir)
-    return evaluation.weight_histogram(scorer.score_profiles(people.profiles))
+    people = person_set(spark, data_dir)
+    return evaluation.weight_histogram(profile_scorer(people, data_dir).score_profiles(people.profiles))
 
 
 def pair_accuracy_by_threshold(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, thresholds: tuple[float, ...] = THRESHOLD_RANGE
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = THRESHOLD_RANGE
 ) -> DataFrame:
     """Measure precision and recall against the labels at each threshold; pairs lost by blocking count as missed."""
-    return as_published(evaluation.pair_accuracy(*person_scorer(spark, data_dir, model_dir), LABEL, thresholds))
+    people = person_set(spark, data_dir)
+    return as_published(evaluation.pair_accuracy(people, profile_scorer(people, data_dir), LABEL, thresholds))
 
 
 def match_arriving_persons(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    model_dir: str | None = None,
-    threshold: float = MATCH_THRESHOLD,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """As person deliveries stream in, find each record's best match among the known records."""
-    people, scorer = person_scorer(spark, data_dir, model_dir)
+    people, scorer = person_scorer(spark, data_dir)
     lines = stream_input(spark, data_dir, "person_csv")
     return match_deliveries(lines, people.records, scorer, threshold, Warehouse(spark, out_dir))

@@ -39,7 +39,7 @@ def train_em_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the model, and report each level's match weight. Scoring jobs take it as their ``model_dir``."""
+    """Train the model, save it as the warehouse's ``link_model``, and report the match weight of every level."""
     people = person_set(spark, data_dir)
     model = training.train_model(people, saved_model(people, data_dir))
     return Warehouse(spark, out_dir).table(TRAINED_MODEL).replace(model.to_frame(spark))

@@ -20,7 +20,7 @@ def dimension_from_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish the person dimension with one row per computed entity and email, and the records it stands for."""
-    clustered = person_clusters(spark, data_dir).clustered_records(MATCH_THRESHOLD)
+    clustered = person_clusters(spark, data_dir, MATCH_THRESHOLD).clustered_records(MATCH_THRESHOLD)
     staged = models.stage(clustered.withColumn("cluster_label", F.col("cluster_id")), run_time)
     dimension = models.person_dimension(staged, run_time)
     columns = ("person_id", "cluster_id", "first_name", "surname", "full_name", "dob", "city", "email", "record_count")
@@ -55,7 +55,7 @@ def reverse_etl_person_updates(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _publish_masters(warehouse: Warehouse, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    clustering = person_clusters(warehouse.spark, data_dir)
+    clustering = person_clusters(warehouse.spark, data_dir, MATCH_THRESHOLD)
     people = clustering.people
     entities = clustering.memberships.select("id", F.col("cluster_id").alias("master_id"))
     best = master.best_records(people.records.join(entities, "id"), people.settings.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.operators.persons import deliveries
 from kinledger.operators.persons.history import PersonHistory
-from kinledger.sources.inputs import SCHEMAS, read_input
+from kinledger.sources.inputs import SCHEMAS, STORED_AS, read_input
 from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def load_person_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
         logger.warning("Refused %d files with bad lines; they are listed in %s", refused_count, refusals.folder.path)
 
     records = deliveries.first_delivered(deliveries.good_records(lines.join(refused, "file_name", "left_anti")))
-    loaded = warehouse.table("raw.person_records").replace(records.select(deliveries.PERSON_COLUMNS))
+    loaded = warehouse.table(STORED_AS["person_records"]).replace(records.select(deliveries.PERSON_COLUMNS))
     logger.info("Loaded %d person records, such as %s", loaded.count(), loaded.take(SAMPLE_ROWS))
     return loaded
 
@@ -44,7 +44,7 @@ def append_new_persons(spark: SparkSession, data_dir: str, out_dir: str | None =
     The table starts as ``person_records``. Bad lines go to quarantine, and the rest of their file is still used.
     """
     warehouse, lines = Warehouse(spark, out_dir), materialize(_parsed_lines(spark, data_dir))
-    raw = warehouse.table("raw.person_records", f"{SCHEMAS['person_records']}, source_file string")
+    raw = warehouse.table(STORED_AS["person_records"], f"{SCHEMAS['person_records']}, source_file string")
     known = raw.create(read_input(spark, data_dir, "person_records"))
     warehouse.table("quarantine.person_lines").replace(deliveries.bad_lines(lines))
 

@@ -10,9 +10,8 @@ from kinledger.operators.frames import literal_frame
 from kinledger.operators.persons import conforming, models
 from kinledger.operators.persons.deliveries import TEXT_LIMITS
 from kinledger.operators.quality import ColumnCheck
-from kinledger.sources.inputs import input_path, read_input
-from kinledger.sources.storage import Folder
-from kinledger.sources.warehouse import Warehouse, parquet_relation
+from kinledger.sources.inputs import locate_input, read_input
+from kinledger.sources.warehouse import Warehouse, select_from
 
 logger = logging.getLogger(__name__)
 
@@ -95,8 +94,8 @@ def person_constraint_tests(spark: SparkSession, data_dir: str, out_dir: str | N
 def _build_models(warehouse: Warehouse, data_dir: str, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """The published staging view and dimension. A failed test leaves the earlier dimension in place."""
     raw = read_input(warehouse.spark, data_dir, "person_records")
-    raw_relation = parquet_relation(Folder(warehouse.spark, input_path(data_dir, "person_records")))
-    staged = warehouse.publish_view("staging.person_records", models.staging_query(raw_relation, run_time))
+    raw_query = select_from(locate_input(warehouse.spark, data_dir, "person_records"), ", ".join(raw.columns))
+    staged = warehouse.publish_view("staging.person_records", models.staging_query(raw_query, run_time))
     dimension = models.person_dimension(staged, run_time).drop("record_count")
     quality.require(
         {"raw_persons": raw, "staged_persons": staged, "dimension": dimension},

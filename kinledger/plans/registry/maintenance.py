@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.operators.changes import integrity, registry
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
-from kinledger.operators.frames import pinned
 from kinledger.plans.changes.source import DEFAULT_CONSUMER_LSN, DEFAULT_NOW, ChangeSource
 from kinledger.sources.inputs import read_input
+from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def refresh_table_state(
     source = ChangeSource(spark, data_dir)
     store = source.store(out_dir)
     state = store.table_state.create(source.read("table_state"))
-    refreshed = pinned(registry.refreshed_state(state, source.read("file_log"), now))
+    refreshed = materialize(registry.refreshed_state(state, source.read("file_log"), now))
     store.update_state(refreshed.where("was_updated").select("table_name", "last_streaming_lsn"), now)
     return refreshed
 

@@ -43,7 +43,8 @@ def apply_reload_deltas(
     columns = ["export_id", "lsn", "apply_order", "table_name", "change_type", "row_data"]
     ordered = materialize(numbered.select(*columns, "old_data", "commit_ts"))
     folder = Warehouse(spark, out_dir).new_export("reload_deltas")
-    FileFormat("csv", "gzip", settings.streaming_gzip_level).write(ordered, folder, "export_id")
+    gzip_csv = FileFormat("csv", "gzip", settings.streaming_gzip_level)
+    gzip_csv.write(ordered.sortWithinPartitions("export_id", "apply_order"), folder, "export_id")
     return ordered.select(columns)
 
 

@@ -31,7 +31,8 @@ def recover_incomplete_reloads(
     source = ChangeSource(spark, data_dir, settings)
     store, operations = source.store(out_dir), source.read("reload_operations")
     files = integrity.files_of_active_reloads(operations, source.entries, source.read("stored_files"))
-    decisions = pinned(integrity.recovery_decisions(operations, source.markers, files))
+    report = store.warehouse.table("cdc_registry.recovery_decisions")
+    decisions = report.replace(integrity.recovery_decisions(operations, source.markers, files))
 
     decision, stored = F.col("decision"), store.reload_operations
     stored.replace(reloads.completed_by_markers(stored.create(operations), source.markers))

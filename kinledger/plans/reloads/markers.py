@@ -12,7 +12,7 @@ from kinledger.plans.changes.source import DEFAULT_NOW, ChangeSource
 
 def detect_reload_markers(spark: SparkSession, data_dir: str, settings: ExportSettings = DEFAULT_EXPORT) -> DataFrame:
     """Find and parse the table comments in the log that start and end a full reload; broken ones are ignored."""
-    return ChangeSource(spark, data_dir, settings).markers.drop("position")
+    return reloads.reload_markers(ChangeSource(spark, data_dir, settings).ddl, settings).drop("position")
 
 
 def merge_reload_operations(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from kinledger.functions.clock import in_utc
 from kinledger.sources.storage import Folder
 
 RECORDS_PER_BATCH = 5_000
@@ -24,12 +25,12 @@ RECORDS_PER_BATCH = 5_000
 _DAMAGE = (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
 
 
-def list_stored_files(base: Folder) -> DataFrame:
+def list_stored_files(base: Folder, names: str = "*.{gz,txt,tmp}") -> DataFrame:
     """The data and DDL files under an export's base folder, in the shape of the ``stored_files`` input."""
-    files = base.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{gz,txt,tmp}")
+    files = base.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
     return files.load(base.path).select(
         F.col("path").alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("modified_at"),
+        in_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 

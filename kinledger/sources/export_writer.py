@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinledger.operators.frames import small_side
-from kinledger.operators.keyed import oversized_groups
 from kinledger.session import shuffle_partitions
 from kinledger.sources.storage import Folder, materialize
 
@@ -40,7 +39,8 @@ def with_parts(rows: DataFrame, group: Sequence[str], unique: str, max_rows: int
     This counts the rows, so it belongs before the step that formats them.
     """
     fair_share = rows.count() // (2 * shuffle_partitions(rows.sparkSession))
-    parts = oversized_groups(rows, group, min(max_rows, max(FEWEST_ROWS_PER_PART, fair_share)), "_parts")
+    part_rows = min(max_rows, max(FEWEST_ROWS_PER_PART, fair_share))
+    parts = rows.groupBy(*group).agg(F.ceil(F.count("*") / part_rows).alias("_parts")).where("_parts > 1")
     part = F.pmod(F.xxhash64(unique), F.coalesce("_parts", F.lit(1)))
     return rows.join(small_side(parts), list(group), "left").withColumn("part", part).drop("_parts")
 

@@ -1,7 +1,17 @@
-"""The input tables: their declared schemas, and readers for a folder that holds one ``<name>.parquet`` each."""
+"""The input tables: their declared schemas, and where they are found.
+
+``data_dir`` is a folder, or several separated by commas, and a table comes from the first that has it. A
+folder has a table if it holds ``<name>.parquet``, or if it is a warehouse in which an earlier job has stored
+that table. So one job's ``out_dir`` can be the next one's ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinledger.sources.export_reader import list_stored_files
+from kinledger.sources.storage import Folder, StorageError
+from kinledger.sources.text_files import numbered_lines
+from kinledger.sources.warehouse import Warehouse
+
 SCHEMAS = {
     "person_records": (
         "unique_id bigint, first_name string, surname string, dob date, city string, email string, cluster_label bigint"
@@ -42,20 +52,47 @@ SCHEMAS = {
     ),
 }
 
+# The warehouse tables that serve as inputs.
+STORED_AS = {
+    "person_records": "raw.person_records",
+    "link_model": "linkage.match_model",
+    "file_log": "cdc_registry.file_log",
+    "table_state": "cdc_registry.table_state",
+    "reload_operations": "cdc_registry.reload_operations",
+}
+EXPORT_FILES = "files"
 
-def input_path(data_dir: str, name: str) -> str:
-    """The Parquet file, or folder of Parquet files, that holds an input table."""
-    return f"{data_dir}/{name}.parquet"
+# The inputs that describe files can also be read from a subfolder of the files themselves.
+_FROM_FILES = {"person_csv": ("deliveries", numbered_lines), "stored_files": (EXPORT_FILES, list_stored_files)}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema; any other table under the schema that its files carry."""
+    places = locate_input(spark, data_dir, name)
+    if name in _FROM_FILES and not places[0].path.endswith(".parquet"):
+        _, read_files = _FROM_FILES[name]
+        return read_files(*places)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(input_path(data_dir, name))
+    return reader.parquet(*(place.path for place in places))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """An input table as a stream of the files that arrive in it."""
+    """An input table as a stream of the files that arrive in its ``<name>.parquet``."""
+    root, table = locate_input(spark, data_dir, name)[0].path.rsplit("/", 1)
+    if table != f"{name}.parquet":
+        raise StorageError(f"{root}/{table} cannot be streamed; a stream needs {name}.parquet.")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(f"{root}/{{{table}}}")
+
+
+def locate_input(spark: SparkSession, data_dir: str, name: str) -> list[Folder]:
+    """The places that together hold an input table."""
+    own_names = [f"{name}.parquet", *_FROM_FILES.get(name, ())[:1]]
+    for warehouse in (Warehouse(spark, root) for root in str(data_dir).split(",")):
+        for own_name in own_names:
+            if warehouse.root.find(own_name):
+                return [warehouse.root / own_name]
+        if name in STORED_AS and (stored := warehouse.table(STORED_AS[name]).current_folders()):
+            return stored
+    raise StorageError(f"There is no input table {name} in {data_dir}.")

@@ -137,7 +137,11 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Offer ``rows``, and return the one stored for each of their keys."""
-        stored = self.append(self.choose(rows, self.keys, self.order), tag)
+        return self.append(self.choose(rows, self.keys, self.order), tag)
+
+    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """:meth:`upsert` for rows that are known to hold each key only once."""
+        stored = super().append(rows, tag)
         self.compact(self.COMPACT_BEYOND)
         return stored
 

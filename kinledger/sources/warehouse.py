@@ -1,6 +1,7 @@
 """The warehouse: one folder that holds the tables, exports and stream checkpoints of all jobs."""
 
 import re
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +53,11 @@ class Warehouse:
         """Replace a table's content, point its catalog name at the new files, and return the rows as stored."""
         table = self.table(name)
         stored = table.replace(rows)
-        (folder,) = table.current_folders()
-        self.publish_view(name, f"SELECT * FROM {parquet_relation(folder)}")
+        self.publish_view(name, select_from(table.current_folders()))
         return stored
 
 
-def parquet_relation(folder: Folder) -> str:
-    """Parquet data as something that SQL can select from."""
-    return "parquet.`{}`".format(folder.absolute_path.replace("`", "``"))
+def select_from(folders: Iterable[Folder], columns: str = "*") -> str:
+    """An SQL query for all rows of some Parquet files or folders."""
+    paths = (folder.absolute_path.replace("`", "``") for folder in folders)
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)

@@ -11,17 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 import yaml
 
-from kinledger.operators.changes.consumer import rebuild_tables
-from kinledger.operators.changes.integrity import storage_verdicts
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, BatchLimits, DeltaPolicy, StartupMode
 from kinledger.plans.changes import schemas
-from kinledger.plans.changes.source import ChangeSource
 from kinledger.plans.definitions import sql_definition
 from kinledger.plans.export import exporter, formats
 from kinledger.plans.registry import maintenance
 from kinledger.plans.reloads import deltas, exports, markers
+from kinledger.plans.replica.from_files import rebuild_tables_from_files
 from kinledger.sources import export_writer
-from kinledger.sources.export_reader import list_stored_files
 from kinledger.sources.formats import AVRO_SOURCE
 from kinledger.sources.storage import StorageError, folder_name
 from tests.odd_inputs import TEN, catalog_row, ddl_event, lsn
@@ -94,11 +91,8 @@ def test_consumer_rebuilds_the_source_from_what_the_exporter_wrote(spark, inputs
         ("public.b", "recover", "streaming", lsn(1), 3, 2),
     ]
 
-    source = ChangeSource(spark, inputs.path)
-    store = source.store(warehouse.root.path)
-    entries, stored = store.file_log.read(), list_stored_files(store.base)
-    assert tuples(storage_verdicts(entries, stored).select("status").distinct()) == [("ok",)]
-    rebuild_tables(warehouse, source.tables, store.reload_operations.read(), entries, stored)
+    assert tuples(maintenance.verify_stored_files(spark, warehouse.root.path).select("status").distinct()) == [("ok",)]
+    rebuild_tables_from_files(spark, f"{warehouse.root.path},{inputs.path}", warehouse.root.path)
     assert_same_rows(warehouse.table("rebuilt.public.a").read(), [(1, "x,\n"), (2, None), (3, "")])
     assert_same_rows(warehouse.table("rebuilt.public.b").read(), [(2, None), (3, "during")])
 

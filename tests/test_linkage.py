@@ -46,7 +46,7 @@ def test_trained_model_is_saved_for_later_scoring(spark, odd, warehouse):
         model, [(*level, m, linker.u[level], log2(m / linker.u[level]), linker.prior) for level, m in linker.m.items()]
     )
 
-    scored = scoring.score_candidate_pairs(spark, odd.path, model_dir=warehouse.root.path)
+    scored = scoring.score_candidate_pairs(spark, f"{warehouse.root.path},{odd.path}")
     weights = [(*sorted((a["id"], b["id"])), linker.weight(a, b)) for a, b in combinations(linker.people, 2)]
     assert_same_rows(scored.select("unique_id_l", "unique_id_r", "match_weight"), [w for w in weights if w[2] >= -10])
 
@@ -54,7 +54,7 @@ def test_trained_model_is_saved_for_later_scoring(spark, odd, warehouse):
 def test_model_that_lacks_a_level_is_refused(spark, sample):
     incomplete = literal_frame(spark, sample.rows("link_model")[1:], SCHEMAS["link_model"])
     with pytest.raises(ValueError, match="exactly one row"):
-        MatchModel.from_frame(incomplete, PERSON_LINKAGE)
+        MatchModel.from_frame(incomplete, PERSON_LINKAGE, prior=0.1)
 
 
 def test_resolution_and_what_it_leaves(spark, data, warehouse):

@@ -9,7 +9,7 @@ import pytest
 from kinledger.operators.quality import QualityError
 from kinledger.plans.master.jobs import reverse_etl_person_updates
 from kinledger.plans.persons import exploration, loading, models
-from tests.support import Inputs, assert_same_rows, parse_csv, tuples
+from tests.support import Inputs, assert_same_rows, configured, parse_csv, tuples
 
 
 def test_load_reports_refused_files_and_can_be_repeated(spark, odd, warehouse):
@@ -112,3 +112,17 @@ def test_only_differences_are_queued_for_outside_systems(spark, odd, inputs, war
     assert_same_rows(
         second.select("master_id", "operation", "sync_no"), [(310, "update", 2), (311, "delete", 2), (799, "create", 2)]
     )
+
+
+def test_files_on_disk_are_loaded_and_modelled_from_the_warehouse(spark, tmp_path, warehouse):
+    lines = ["unique_id,first_name,surname,dob,city,email,cluster", *(f"{n},A,B,,,,{n % 50}" for n in range(400))]
+    (tmp_path / "deliveries").mkdir()
+    (tmp_path / "deliveries" / "good.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "deliveries" / "bad.csv").write_text("\n".join([*lines, "", "too,few", *lines[1:]]))
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        rejects = loading.person_csv_rejects(spark, str(tmp_path))
+    assert tuples(rejects) == [("bad.csv", 403, "field_count", "too,few")]
+    loading.load_person_csv(spark, str(tmp_path), warehouse.root.path)
+    run = models.daily_person_run(spark, warehouse.root.path, warehouse.root.path)
+    assert tuples(run.select("layer", "row_count")) == [("raw", 400), ("staging", 400), ("analytics", 50)]

@@ -1,6 +1,5 @@
 """The general operators: right results, and spread work, when one key holds a third of the rows."""
 
-from contextlib import contextmanager
 from random import Random
 
 import pytest
@@ -14,7 +13,7 @@ from kinledger.operators.keyed import with_group_values
 from kinledger.operators.sequence import in_sequence, with_slices
 from kinledger.sources.storage import materialize
 from tests.plain_linkage import components
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 ROWS = 9_000
 
@@ -26,17 +25,6 @@ def skewed(spark):
     return materialize(spark.range(ROWS).selectExpr("id", key, "IF(id % 7 = 0, NULL, hash(id)) AS value"))
 
 
-@contextmanager
-def configured(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def final_plan(rows, capsys) -> str:
     rows.collect()
     rows.explain()
@@ -65,9 +53,9 @@ def test_hot_keys_are_sliced_and_others_are_not(skewed):
 
 def test_tiled_join_is_complete_and_spreads_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(tiling, "TILE_ROWS", 10)
+    monkeypatch.setattr(tiling, "LEAST_WORK", 100)
     left, right = (spark.range(count).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id") for count in (300, 200))
-    tiles = tiling.plan_tiles(["key"], left, right)
-    joined = tiling.tiled_join(left, right, ["key"], tiles, F.col("id_l") != F.col("id_r"))
+    joined = tiling.Tiling.measure(["key"], left, right).join(left, right, F.col("id_l") != F.col("id_r"))
     assert_same_rows(joined, [(0, a, b) for a in range(0, 300, 3) for b in range(0, 200, 3) if a != b])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.45 * sum(per_task)
