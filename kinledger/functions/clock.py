@@ -38,18 +38,18 @@ def window_start(time: Column, minutes: int) -> Column:
 
 def to_the_second(time: Column, separator: str = "T") -> Column:
     """A time written like ``2025-03-11T10:06:32``."""
-    return F.translate(F.substring_index(time.cast("string"), ".", 1), " ", separator)
+    return F.replace(F.substring_index(time.cast("string"), ".", 1), F.lit(" "), F.lit(separator))
 
 
 def to_the_microsecond(time: Column) -> Column:
     """A time written like ``2025-03-11T10:06:32.120000``."""
-    fraction = F.split_part(time.cast("string"), F.lit("."), F.lit(2))
-    return F.concat(to_the_second(time), F.lit("."), F.rpad(fraction, 6, "0"))
+    with_point = F.substring_index(F.concat(time.cast("string"), F.lit(".")), ".", 2)
+    return F.replace(F.rpad(with_point, 26, "0"), F.lit(" "), F.lit("T"))
 
 
 def folder_stamp(time: Column) -> Column:
     """A time written like ``2025-03-11T10-05-00``, as export folders are named."""
-    return F.translate(to_the_second(time), ":", "-")
+    return F.replace(to_the_second(time), F.lit(":"), F.lit("-"))
 
 
 def completed_years(born: Column, day: Column) -> Column:

@@ -58,7 +58,7 @@ class MessageSchema:
             for each in self.fields
         ]
         fields = [
-            *({"name": name, "type": AVRO_TYPES[data_type]} for name, data_type in _ENVELOPE.items()),
+            *({"name": name, "type": ["null", AVRO_TYPES[data_type]]} for name, data_type in _ENVELOPE.items()),
             {"name": "row", "type": {"type": "record", "name": "Row", "fields": columns}},
             {"name": "old_row", "type": ["null", "Row"], "default": None},
         ]

@@ -1,5 +1,6 @@
 """Questions to the file registry, and the decisions that follow from it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,19 +98,24 @@ def resume_point(file_log: DataFrame, recent_after: datetime) -> DataFrame:
     )
 
 
-def startup_plan(tables: DataFrame, state: DataFrame, file_log: DataFrame, mode: StartupMode) -> DataFrame:
-    """Each table's ``next_action``, with the position to stream from or its place among the reloads, smallest first."""
-    by_state = F.when(F.col("current_mode") == STREAMING, "stream").when(F.col("current_mode") == RELOADING, "recover")
-    actions = {
-        StartupMode.AUTO: by_state.otherwise("reload"),
-        StartupMode.FORCE_RELOAD: F.lit("reload"),
-        StartupMode.STREAMING_ONLY: F.lit("stream"),
-    }
-    known = tables.join(state, "table_name", "left").join(streamed_positions(file_log), "table_name", "left")
-    action = F.col("next_action")
-    smallest_first = Window.partitionBy(action).orderBy(F.asc_nulls_last("size_bytes"), "table_name")
-    return known.withColumn("next_action", actions[mode]).select(
-        F.lit(str(mode)).alias("startup_mode"),
+def startup_plans(tables: DataFrame, state: DataFrame, file_log: DataFrame, modes: Sequence[StartupMode]) -> DataFrame:
+    """Per mode and table, the ``next_action``, with the position to stream from or its place among the reloads."""
+    mode, action, current = F.col("startup_mode"), F.col("next_action"), F.col("current_mode")
+    decision = (
+        F.when(mode == StartupMode.FORCE_RELOAD, "reload")
+        .when((mode == StartupMode.STREAMING_ONLY) | (current == STREAMING), "stream")
+        .when(current == RELOADING, "recover")
+        .otherwise("reload")
+    )
+    decided = (
+        tables.join(state, "table_name", "left")
+        .join(streamed_positions(file_log), "table_name", "left")
+        .withColumn("startup_mode", F.explode(F.lit([StartupMode(each).value for each in modes])))
+        .withColumn("next_action", decision)
+    )
+    smallest_first = Window.partitionBy(mode, action).orderBy(F.asc_nulls_last("size_bytes"), "table_name")
+    return decided.select(
+        mode,
         "table_name",
         action,
         F.when(action == "stream", lsn_at(F.col("registered"))).alias("after_lsn"),

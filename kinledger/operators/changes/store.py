@@ -1,12 +1,13 @@
 """An export as it is stored: a base folder of files, and the three registry tables that describe them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.clock import moment, utc_now
-from kinledger.operators.changes.registry import startup_plan
+from kinledger.operators.changes.registry import startup_plans
 from kinledger.operators.changes.settings import ExportSettings, StartupMode
 from kinledger.session import for_each
 from kinledger.sources.inputs import EXPORT_FILES, SCHEMAS, STORED_AS
@@ -39,10 +40,10 @@ class ExportStore:
         self.base.require_writable("export's base path")
         return self.adopt(**{name: getattr(self, name).read() for name in REGISTRY_TABLES})
 
-    def start(self, tables: DataFrame, mode: StartupMode = StartupMode.AUTO) -> DataFrame:
-        """The exporter's entry point: open the export, and decide by ``mode`` and registry what each table needs."""
+    def start(self, tables: DataFrame, modes: Sequence[StartupMode] = (StartupMode.AUTO,)) -> DataFrame:
+        """The exporter's entry point: open the export, and decide per startup mode what each table needs."""
         self.open()
-        return startup_plan(tables, self.table_state.read(), self.file_log.read(), StartupMode(mode))
+        return startup_plans(tables, self.table_state.read(), self.file_log.read(), modes)
 
     def register(self, files: DataFrame, withdrawn: DataFrame | None = None, tag: str = "") -> None:
         """Enter written files into the registry, and withdraw the given ``file_id`` rows, all at once or not at all."""

@@ -23,9 +23,11 @@ def _row_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, totals: Sequence[Column]
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_row"), *totals)
+    # This aggregation sorts, and sorts fastest on a selective first key; a hash is one whatever the keys are.
+    leading = [F.xxhash64(*keys).alias("_hash")] if len(keys) > 1 else []
+    picked = rows.groupBy(*leading, *keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_row"), *totals)
     columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return picked.select(*columns, *picked.columns[len(keys) + 1 :])
+    return picked.select(*columns, *picked.drop("_hash", "_row", *keys).columns)
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,8 @@ from kinledger.operators.frames import all_filled
 from kinledger.operators.linkage.settings import Rule
 from kinledger.operators.tiling import Tiling
 
-_BLOCK = ["match_key", "_block"]
+# The more selective key comes first, because Spark sorts fastest on a prefix of the first key.
+_BLOCK = ["_block", "match_key"]
 
 type Enrich = Callable[[DataFrame], DataFrame]
 
@@ -82,7 +83,7 @@ def _pairs(
 def _blocked(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per record and rule that applies to it. Hashes may collide, so pairs are checked on their values."""
     keys = F.array(*(F.when(all_filled(rule), F.xxhash64(*rule)) for rule in rules))
-    return records.select("*", F.posexplode(keys).alias(*_BLOCK)).where(F.col("_block").isNotNull())
+    return records.select("*", F.posexplode(keys).alias("match_key", "_block")).where(F.col("_block").isNotNull())
 
 
 def _holds(rule: Rule) -> Column:

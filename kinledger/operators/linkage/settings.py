@@ -47,6 +47,7 @@ class LinkSettings:
         return [comparison.gamma_column for comparison in self.comparisons]
 
 
+# The blocking rules, similarity thresholds and date spans (a month, a year, ten years) for person records.
 PERSON_LINKAGE = LinkSettings(
     id_column="unique_id",
     blocking_rules=(("first_name", "surname"), ("surname", "dob"), ("email",), ("first_name", "city")),
@@ -62,6 +63,7 @@ PERSON_LINKAGE = LinkSettings(
     training_rules=(("first_name", "dob"), ("email",)),
 )
 
+# Historical records have free-text birth dates and no email, and are compared by equality alone.
 HISTORICAL_LINKAGE = LinkSettings(
     id_column="unique_id",
     blocking_rules=(("first_name", "surname"), ("surname", "dob"), ("postcode_fake",)),

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from kinledger.functions.counting import pairs_among
 from kinledger.operators.frames import one_row_per_choice
 from kinledger.operators.linkage.blocking import is_profile_pair, profile_pairs, record_pair_count
 from kinledger.operators.linkage.comparisons import NO_EVIDENCE, Comparison, with_gammas
@@ -20,7 +21,7 @@ from kinledger.sources.storage import materialize
 
 MAX_ITERATIONS = 25
 CONVERGED_BELOW = 1e-4
-LOWEST_M = 1e-6
+LOWEST_CHANCE = 1e-6
 
 # So many random pairs estimate a share s with a standard error below 0.003 * sqrt(s).
 RANDOM_PAIRS = 120_000
@@ -80,7 +81,7 @@ def maximise_expectation(
         as_match = share * np.where(reached, m, 1).prod(axis=1)
         matches = counts * as_match / (as_match + (1 - share) * given_non_match)
         evidence = matches @ observed
-        new_m = np.maximum(np.divide(matches @ reached, evidence, out=np.zeros_like(m), where=evidence > 0), LOWEST_M)
+        new_m = np.divide(matches @ reached, evidence, out=np.zeros_like(m), where=evidence > 0).clip(LOWEST_CHANCE)
         new_share = matches.sum() / counts.sum()
         moved = np.abs(new_m - m).max(initial=abs(new_share - share))
         m, share, iterations = new_m, new_share, iterations + 1
@@ -125,12 +126,20 @@ def _one_value_per_row(records: DataFrame, comparisons: Sequence[Comparison], *k
 
 def _levels_within_groups(values: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
     """Compare a group's distinct values rather than its records, and weigh each result by their copies."""
-    keys, columns = ["_comparison", "_group"], [each.column for each in comparisons]
+    keys, columns = ["_group", "_comparison"], [each.column for each in comparisons]
     distinct = materialize(values.groupBy(*keys, *columns).agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    pairs = Tiling.measure(keys, distinct).join(distinct, distinct, is_profile_pair())
+    has_near_levels = F.col("_comparison").isin([number for number, each in enumerate(comparisons) if each.near])
+
+    graded = distinct.where(has_near_levels)
+    pairs = with_gammas(Tiling.measure(keys, graded).join(graded, graded, is_profile_pair()), comparisons)
     # All other comparisons see nulls, so the highest gamma is the one of the row's own.
     gamma = F.array_max(F.array(*(each.gamma_column for each in comparisons)))
-    levels = with_gammas(pairs, comparisons).groupBy(
-        F.lit(columns)[F.col("_comparison")].alias("comparison"), gamma.alias("gamma")
-    )
-    return levels.agg(F.sum(record_pair_count()).alias("pair_count"))
+    compared = pairs.select("_comparison", gamma.alias("gamma"), record_pair_count().alias("pairs"))
+
+    # Where values are only equal or not, the copies alone give both counts.
+    equal, every = F.sum(pairs_among(F.col("copies"))), pairs_among(F.sum("copies"))
+    by_gamma = distinct.where(~has_near_levels).groupBy(keys).agg(F.array(every - equal, equal).alias("counts"))
+    counted = by_gamma.select("_comparison", F.posexplode("counts").alias("gamma", "pairs"))
+
+    comparison = F.lit(columns)[F.col("_comparison")].alias("comparison")
+    return compared.unionByName(counted).groupBy(comparison, "gamma").agg(F.sum("pairs").alias("pair_count"))

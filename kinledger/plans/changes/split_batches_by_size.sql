@@ -1,6 +1,7 @@
 -- uses: scoped_changes
 WITH RECURSIVE numbered AS (
-    SELECT batch_timestamp, lsn, row_number() OVER in_order AS row_no, (sum(size) OVER in_order)::BIGINT AS bytes_so_far, size
+    SELECT batch_timestamp, lsn, row_number() OVER in_order AS row_no,
+    (sum(size) OVER in_order)::BIGINT AS bytes_so_far, size
     FROM scoped_changes
     WINDOW in_order AS (PARTITION BY batch_timestamp ORDER BY pos)
 ), pieces AS (

@@ -13,7 +13,7 @@ from kinledger.operators.changes.log import folder_label, of_tables
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, current_entries, folder_summary, is_type
 from kinledger.operators.changes.reloads import awaiting_export
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, STREAMING, ExportSettings, StartupMode
-from kinledger.operators.frames import pinned, union_all
+from kinledger.operators.frames import pinned
 from kinledger.plans.changes.source import DEFAULT_SNAPSHOT_TIME, ChangeSource
 from kinledger.sources.export_reader import list_stored_files
 from kinledger.streaming.exporter import ChangeExporter
@@ -34,7 +34,7 @@ def start_exporter(
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir).adopt(file_log=source.read("file_log"), table_state=source.read("table_state"))
-    return union_all(store.start(source.tables, mode) for mode in modes)
+    return store.start(source.tables, modes)
 
 
 def export_initial_load(
@@ -52,7 +52,7 @@ def export_initial_load(
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir)
-    plan = store.start(source.tables, StartupMode.FORCE_RELOAD)
+    plan = store.start(source.tables, [StartupMode.FORCE_RELOAD])
     export_snapshot(store, source.tables, source.read("source_rows"), snapshot_lsn, exported_at)
 
     is_this_load = (F.col("batch_timestamp") == moment(exported_at)) & (F.col("end_lsn") == snapshot_lsn)
@@ -118,7 +118,7 @@ def run_exporter(
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir)
-    plan = pinned(store.start(source.tables, mode))
+    plan = pinned(store.start(source.tables, [mode]))
     to_reload = pinned(of_tables(source.tables, plan.where(F.col("next_action") == "reload")))
     if not to_reload.isEmpty():
         export_snapshot(store, to_reload, source.read("source_rows"), snapshot_lsn, exported_at)

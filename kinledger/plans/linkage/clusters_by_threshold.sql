@@ -1,7 +1,8 @@
 -- Each record's cluster and number of links at the three compared thresholds.
 -- uses: score_candidate_pairs
 WITH RECURSIVE links AS (
-    SELECT threshold_pct, unnest([unique_id_l, unique_id_r]) AS unique_id, unnest([unique_id_r, unique_id_l]) AS other_id
+    SELECT threshold_pct, unnest([unique_id_l, unique_id_r]) AS unique_id,
+    unnest([unique_id_r, unique_id_l]) AS other_id
     FROM (SELECT *, unnest([95, 90, 80]) AS threshold_pct FROM score_candidate_pairs)
     WHERE match_probability >= threshold_pct / 100
 ), reach (threshold_pct, unique_id, reached_from) AS (

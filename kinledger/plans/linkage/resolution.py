@@ -86,7 +86,7 @@ def resolve_entities_in_warehouse(
 def cluster_accuracy(
     spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = COMPARED_THRESHOLDS
 ) -> DataFrame:
-    """Judge the trained model's entities against the labels: how often it merges different persons or splits one."""
+    """Measure the trained model's entities against the labels: how often it merges different persons or splits one."""
     people = person_set(spark, data_dir)
     return as_published(entity_accuracy(Clustering.of(people, _trained_scorer(people, data_dir), thresholds), LABEL))
 

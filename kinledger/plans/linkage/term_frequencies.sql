@@ -1,5 +1,6 @@
 -- uses: cleaned_persons
-SELECT column_name, term, count(*) AS record_count, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS frequency
+SELECT column_name, term, count(*) AS record_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS frequency
 FROM (
     SELECT unnest(['first_name', 'surname', 'city']) AS column_name, unnest([first_name, surname, city]) AS term
     FROM cleaned_persons

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinledger.operators.frames import literal_frame
 from kinledger.operators.linkage import training
+from kinledger.operators.linkage.training import LOWEST_CHANCE
 from kinledger.plans.linkage.common import LABEL, TRAINED_MODEL, person_set, saved_model
 from kinledger.sources.inputs import read_input
 from kinledger.sources.warehouse import Warehouse
@@ -55,6 +56,28 @@ def estimate_chance_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _level_shares(training.levels_by_chance(person_set(spark, data_dir)), data_dir, "u_prob").drop("pair_count")
 
 
+def train_model_from_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save as the warehouse's ``link_model`` one with no hand-set values: m from the labels, u from random pairs.
+
+    A comparison without pairs keeps its earlier values, and a level that no pair reaches gets a tiny chance.
+    """
+    level, chances = ["comparison", "gamma"], ("m_prob", "u_prob")
+    earlier = read_input(spark, data_dir, "link_model").withColumnsRenamed({name: f"old_{name}" for name in chances})
+    estimated = (
+        earlier.join(train_m_from_labels(spark, data_dir), level)
+        .join(estimate_chance_agreement(spark, data_dir), level)
+        .withColumns({name: F.greatest(F.coalesce(name, f"old_{name}"), F.lit(LOWEST_CHANCE)) for name in chances})
+    )
+    model = estimated.select(
+        *level,
+        "level_name",
+        *chances,
+        F.log2(F.col("m_prob") / F.col("u_prob")).alias("match_weight"),
+        estimate_match_prior(spark, data_dir).select("prior").scalar().alias("prior"),
+    )
+    return Warehouse(spark, out_dir).table(TRAINED_MODEL).replace(model)
+
+
 def _level_shares(counts: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Every level of the model with its pairs, and their share among the levels of its comparison."""
     levels = read_input(counts.sparkSession, data_dir, "link_model").select("comparison", "gamma")

@@ -14,5 +14,6 @@ WITH entries AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (reached_pos),
-    (SELECT count(*) FROM logged_changes c WHERE c.table_name = tables.table_name AND pos > reached_pos) AS pending_changes
+    (SELECT count(*) FROM logged_changes c WHERE c.table_name = tables.table_name AND pos > reached_pos)
+        AS pending_changes
 FROM tables

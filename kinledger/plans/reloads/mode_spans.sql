@@ -8,7 +8,8 @@ WITH RECURSIVE steps AS (
     UNION ALL
     SELECT steps.table_name, steps.step, pos,
         CASE
-            WHEN marker_action = 'EXPORT_START' AND export_id IS DISTINCT FROM state[2] THEN ['reloading', export_id, lsn]
+            WHEN marker_action = 'EXPORT_START' AND export_id IS DISTINCT FROM state[2]
+                THEN ['reloading', export_id, lsn]
             WHEN marker_action = 'EXPORT_END' AND export_id = state[2] THEN ['streaming', NULL, NULL]
             ELSE state
         END

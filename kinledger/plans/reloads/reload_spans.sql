@@ -9,7 +9,8 @@ WITH opened AS (
     QUALIFY row_number() OVER (PARTITION BY export_id ORDER BY pos) = 1
 ), started AS (
     SELECT *,
-        lpad(split_part(start_marker_lsn, '/', 1), 8, '0') || lpad(split_part(start_marker_lsn, '/', 2), 8, '0') AS start_pos
+        lpad(split_part(start_marker_lsn, '/', 1), 8, '0') || lpad(split_part(start_marker_lsn, '/', 2), 8, '0')
+            AS start_pos
     FROM opened
 ), answered AS (
     SELECT *, (

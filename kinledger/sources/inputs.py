@@ -63,15 +63,15 @@ STORED_AS = {
 EXPORT_FILES = "files"
 
 # The inputs that describe files can also be read from a subfolder of the files themselves.
-_FROM_FILES = {"person_csv": ("deliveries", numbered_lines), "stored_files": (EXPORT_FILES, list_stored_files)}
+_FILE_FOLDERS = {"person_csv": "deliveries", "stored_files": EXPORT_FILES}
+_FILE_READERS = {"person_csv": numbered_lines, "stored_files": list_stored_files}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema; any other table under the schema that its files carry."""
     places = locate_input(spark, data_dir, name)
-    if name in _FROM_FILES and not places[0].path.endswith(".parquet"):
-        _, read_files = _FROM_FILES[name]
-        return read_files(*places)
+    if name in _FILE_FOLDERS and places[0].name == _FILE_FOLDERS[name]:
+        return _FILE_READERS[name](places[0])
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(*(place.path for place in places))
 
@@ -88,9 +88,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def locate_input(spark: SparkSession, data_dir: str, name: str) -> list[Folder]:
     """The places that together hold an input table."""
-    own_names = [f"{name}.parquet", *_FROM_FILES.get(name, ())[:1]]
     for warehouse in (Warehouse(spark, root) for root in str(data_dir).split(",")):
-        for own_name in own_names:
+        for own_name in filter(None, (f"{name}.parquet", _FILE_FOLDERS.get(name))):
             if warehouse.root.find(own_name):
                 return [warehouse.root / own_name]
         if name in STORED_AS and (stored := warehouse.table(STORED_AS[name]).current_folders()):

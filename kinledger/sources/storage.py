@@ -28,6 +28,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rstrip("/").rsplit("/", 1)[-1]
+
     @property
     def absolute_path(self) -> str:
         """The path with its scheme, which means the same on every machine."""

@@ -38,7 +38,7 @@ class Warehouse:
 
     def catalog_name(self, name: str) -> str:
         """The name under which SQL users find ``layer.table``: in a warehouse at ``/data/crm``, ``crm_layer.table``."""
-        prefix = re.sub(r"[^a-z0-9]", "_", self.root.path.rstrip("/").rsplit("/", 1)[-1].lower())
+        prefix = re.sub(r"[^a-z0-9]", "_", self.root.name.lower())
         return f"{prefix}_{name}"
 
     def publish_view(self, name: str, query: str) -> DataFrame:

@@ -51,5 +51,6 @@ def test_job_without_definition_runs_on_empty_tables(name, data_set, results):
         "cluster_accuracy": 3,
         "estimate_chance_agreement": 21,
         "train_match_model": 21,
+        "train_model_from_labels": 21,
     }
     assert len(results[name, data_set].result()) == fixed_rows.get(name, 0)

@@ -124,6 +124,13 @@ def test_chance_agreement_is_close_and_repeatable_for_many(spark, sample, inputs
     assert_same_rows(training.estimate_chance_agreement(spark, inputs.path), estimates)
 
 
+def test_model_from_labels_combines_both_estimates(spark, odd):
+    shares, prior = exact_chances(odd), plain_linker(odd).prior
+    chances = {row[:2]: (max(row[3], 1e-6), max(shares[row[:2]], 1e-6)) for row in odd.expected("train_m_from_labels")}
+    model = training.train_model_from_labels(spark, odd.path).drop("level_name")
+    assert_same_rows(model, [(*level, m, u, log2(m / u), prior) for level, (m, u) in chances.items()])
+
+
 def test_arrivals_find_their_best_match_across_restarts(spark, data, inputs, warehouse):
     linker, expected = plain_linker(data), []
     for line in defined_records(data, "delivered_lines", "reason IS NULL"):
