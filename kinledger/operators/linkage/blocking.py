@@ -57,6 +57,16 @@ def sharing_a_block(records: DataFrame, others: DataFrame, rules: Sequence[Rule]
     return near.drop(*_BLOCK).distinct()
 
 
+def has_large_block(records: DataFrame, rules: Sequence[Rule]) -> bool:
+    """Whether any block exceeds one tile."""
+    return Tiling.measure(_BLOCK, _blocked(records, rules)).large_keys > 0
+
+
+def first_rule(rules: Sequence[Rule]) -> Column:
+    """The number of the first rule that holds for a pair; null if none does."""
+    return F.coalesce(*(F.when(_holds(rule), number) for number, rule in enumerate(rules)))
+
+
 def is_profile_pair() -> Column:
     """Keeps two profiles in one order only, and a profile with itself only if it has several copies."""
     return (F.col("id_l") < F.col("id_r")) | ((F.col("id_l") == F.col("id_r")) & (F.col("copies_l") > 1))
@@ -91,7 +101,7 @@ def _holds(rule: Rule) -> Column:
 
 
 def _under_first_rule(rules: Sequence[Rule]) -> Column:
-    return F.coalesce(*(F.when(_holds(rule), number) for number, rule in enumerate(rules))) == F.col("match_key")
+    return first_rule(rules) == F.col("match_key")
 
 
 def _under_own_rule(rules: Sequence[Rule]) -> Column:

@@ -1,5 +1,6 @@
 """Match weights: the prior odds times one factor per comparison, on a base-2 logarithmic scale."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import log2, prod
 
@@ -12,8 +13,11 @@ from kinledger.operators.linkage.comparisons import Comparison, with_gammas
 from kinledger.operators.linkage.model import MatchModel
 from kinledger.operators.linkage.records import RecordSet
 from kinledger.operators.linkage.settings import LinkSettings
+from kinledger.operators.linkage.tightening import Gain, may_fall_short, sufficient_keys
 from kinledger.sources.storage import materialize
 
+type PairUp = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -35,18 +39,15 @@ class Scorer:
 
     def score_records(self, records: DataFrame, min_probability: float = 0.0) -> DataFrame:
         """The scored pairs among cleaned records."""
-        pairs = blocking.record_pairs(records, self.settings.blocking_rules, self._with_frequencies)
-        return self._score(pairs, min_probability)
+        return self._score(blocking.record_pairs, [records], min_probability)
 
     def score_profiles(self, profiles: DataFrame, min_probability: float = 0.0) -> DataFrame:
         """The scored pairs among profiles, each with the ``pair_count`` that it stands for."""
-        pairs = blocking.profile_pairs(profiles, self.settings.blocking_rules, self._with_frequencies)
-        return self._score(pairs, min_probability)
+        return self._score(blocking.profile_pairs, [profiles], min_probability)
 
     def score_between(self, left: DataFrame, right: DataFrame, min_probability: float = 0.0) -> DataFrame:
         """The scored pairs of a left and a right row."""
-        pairs = blocking.pairs_between(left, right, self.settings.blocking_rules, self._with_frequencies)
-        return self._score(pairs, min_probability)
+        return self._score(blocking.pairs_between, [left, right], min_probability)
 
     def waterfall(self, scored: DataFrame) -> DataFrame:
         """One row per pair and step, from the prior through each comparison to the pair's match weight."""
@@ -74,14 +75,35 @@ class Scorer:
             records = records.join(terms, F.col(name).cast("string") == F.col("_term"), "left").drop("_term")
         return records
 
-    def _score(self, pairs: DataFrame, min_probability: float) -> DataFrame:
+    def _candidates(self, pair_up: PairUp, sides: Sequence[DataFrame], lowest_odds: float) -> DataFrame:
+        """The pairs under the blocking rules, less those that tighter blocks show to fall short of ``lowest_odds``."""
+        rules, gains, odds_without_equality = self.settings.blocking_rules, {}, self.model.prior_odds or 1.0
+        for each in self.settings.comparisons:
+            *unequal, equal = self.model.chances(each)
+            otherwise = max(1.0, *(level.factor for level in unequal))
+            least = equal.m if each.term_frequency else equal.factor
+            gains[each.column] = Gain(self._equal_factor(each) / otherwise, least / otherwise)
+            odds_without_equality *= otherwise
+
+        needed = lowest_odds / odds_without_equality
+        can_tighten = any(may_fall_short(rule, gains, needed) for rule in rules)
+        if not (can_tighten and blocking.has_large_block(sides[-1], rules)):
+            return pair_up(*sides, rules, self._with_frequencies)
+        named = {f"_key_{number}": key for number, key in enumerate(sufficient_keys(rules, gains, needed))}
+        keyed = (materialize(self._with_frequencies(side).withColumns(named)) for side in sides)
+        pairs = pair_up(*keyed, [(name,) for name in named]).withColumn("match_key", blocking.first_rule(rules))
+        return pairs.dropna(subset="match_key").drop(*(f"{name}_{side}" for name in named for side in "lr"))
+
+    def _score(self, pair_up: PairUp, sides: Sequence[DataFrame], min_probability: float) -> DataFrame:
         comparisons = self.settings.comparisons
         prior_odds = F.lit(self.model.prior_odds).cast("double")
+        # The bounds only save work, so they leave a margin for floating-point error.
+        lowest_odds = max(2**self.settings.min_weight, min_probability / max(1 - min_probability, 1e-9)) * (1 - 1e-6)
+        pairs = self._candidates(pair_up, sides, lowest_odds)
 
         # Pairs that would fall short even if every similarity came out in their favour never go to Python.
-        lowest_odds = max(2**self.settings.min_weight, min_probability / max(1 - min_probability, 1e-9))
         best_odds = prod((self._best_factor(each) for each in comparisons), start=prior_odds)
-        graded = with_gammas(pairs.where(best_odds >= lowest_odds * (1 - 1e-6)), comparisons)
+        graded = with_gammas(pairs.where(best_odds >= lowest_odds), comparisons)
 
         factors = {
             f"factor_{each.column}": self._factor(
@@ -110,10 +132,12 @@ class Scorer:
         return self._factor(comparison, comparison.gamma(upper_bound=True), factors)
 
     def _factor(self, comparison: Comparison, gamma: Column, factors: list[float]) -> Column:
-        """The factor at a gamma. For equal values their own frequency, where known, takes the place of ``u``."""
-        factor = F.lit([1.0, *factors])[gamma + 1]
+        is_equal = F.col(f"{comparison.column}_l") == F.col(f"{comparison.column}_r")
+        return F.when(is_equal, self._equal_factor(comparison, "_l")).otherwise(F.lit([1.0, *factors])[gamma + 1])
+
+    def _equal_factor(self, comparison: Comparison, side: str = "") -> Column:
+        """The factor for equal values. Their own frequency, where it counts and is known, takes the place of ``u``."""
+        equal = self.model.chances(comparison)[-1]
         if not comparison.term_frequency:
-            return factor
-        name, equal = comparison.column, self.model.chances(comparison)[-1]
-        by_frequency = equal.m / F.coalesce(f"tf_{name}_l", F.lit(equal.u))
-        return F.when(F.col(f"{name}_l") == F.col(f"{name}_r"), by_frequency).otherwise(factor)
+            return F.lit(equal.factor)
+        return equal.m / F.coalesce(f"tf_{comparison.column}{side}", F.lit(equal.u))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.counting import total
-from kinledger.operators.frames import pinned, small_side
+from kinledger.operators.frames import evaluated_once, pinned, small_side
 
 TILE_ROWS = 500
 
@@ -25,9 +25,10 @@ MOST_TASKS = 200_000
 
 @dataclass(frozen=True)
 class Tiling:
-    """How to join on ``keys``: the ``chunks`` on each side of the keys that exceed a tile, and the number of tasks."""
+    """How to join on ``keys``: how many exceed a tile, their ``chunks`` on each side, and the number of tasks."""
 
     keys: list[str]
+    large_keys: int
     chunks: DataFrame
     tasks: int
 
@@ -47,9 +48,10 @@ class Tiling:
                 F.sum((F.col("rows_l") + 1.0) * (F.col("rows_r") + 1.0) - 1).alias("work"),
             )
         )
-        work, cores = summary.agg(total("work")).first()[0], left.sparkSession.sparkContext.defaultParallelism
+        work, large_keys = summary.agg(total("work"), F.count(keys[0])).first()
+        cores = left.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(ceil(work / LEAST_WORK), cores), min(ceil(work / MOST_WORK), MOST_TASKS))
-        return cls(list(keys), small_side(summary).dropna(subset=list(keys)).drop("work"), tasks)
+        return cls(list(keys), large_keys, small_side(summary).dropna(subset=list(keys)).drop("work"), tasks)
 
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """The inner join on the keys and ``condition``, with the other columns suffixed ``_l`` and ``_r``."""
@@ -58,9 +60,11 @@ class Tiling:
         def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
             values = [name for name in rows.columns if name not in self.keys]
             own_chunks, other_chunks = (F.greatest(f"_chunks_{side}", F.lit(1)) for side in (own, other))
-            tiled = rows.join(self.chunks, self.keys, "left").select(
+            own_chunk = {f"_chunk_{own}": F.pmod(F.xxhash64(*values), own_chunks)}
+            # Beside the renames, this hash would make Spark's constraint propagation exponential in the columns.
+            tiled = evaluated_once(rows.join(self.chunks, self.keys, "left"), **own_chunk).select(
                 *self.keys,
-                F.pmod(F.xxhash64(*values), own_chunks).alias(f"_chunk_{own}"),
+                *own_chunk,
                 F.explode(F.sequence(F.lit(0), other_chunks - 1)).alias(f"_chunk_{other}"),
                 *(F.col(name).alias(f"{name}_{own}") for name in values),
             )

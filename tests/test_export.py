@@ -51,6 +51,18 @@ def test_initial_load_splits_large_tables_and_describes_them(spark, inputs, ware
     }
 
 
+def test_writing_again_from_other_partitions_gives_the_same_files(spark, warehouse):
+    def write(partitions: int) -> list[tuple]:
+        rows = spark.range(0, 500, numPartitions=partitions).selectExpr(
+            "concat('t/', id % 2) AS stem", "id % 3 AS part", "'n' AS header", "string(id) AS record", "-id AS sort_key"
+        )
+        return sorted(tuples(export_writer.write_csv_files(rows, warehouse.root, 50, 10**6, gzip_level=6)))
+
+    first = write(1)
+    assert write(7) == first
+    assert len(warehouse.root.find("t/*")) == len(first) == 12
+
+
 def test_exporter_does_not_start_without_its_base_path(spark, odd, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(StorageError, match="base path"):

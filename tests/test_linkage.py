@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 from itertools import combinations
 from math import comb, log2, sqrt
@@ -12,13 +13,15 @@ import pytest
 
 from kinledger.operators import tiling
 from kinledger.operators.frames import literal_frame
+from kinledger.operators.linkage import tightening
 from kinledger.operators.linkage.model import MatchModel
 from kinledger.operators.linkage.settings import PERSON_LINKAGE
 from kinledger.plans.definitions import sql_definition
 from kinledger.plans.linkage import clustering, resolution, scoring, training
+from kinledger.plans.linkage.common import person_scorer
 from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.storage import StorageError
-from tests.plain_linkage import COLUMNS, TRAINING_RULES, PlainLinker, clean, gamma
+from tests.plain_linkage import COLUMNS, RULES, TRAINING_RULES, PlainLinker, agree, clean, gamma
 from tests.support import Inputs, assert_same_rows, tuples
 
 
@@ -176,6 +179,38 @@ def test_tiled_blocks_give_the_same_pairs(spark, odd, monkeypatch):
     assert_same_rows(scoring.score_candidate_pairs(spark, odd.path), odd.expected("score_candidate_pairs"))
 
 
+@pytest.mark.parametrize(
+    ("prior", "probability", "most_keys"), [(1e-13, 0.001, 32), (1e-10, 0.5, 32), (1e-13, 0.01, 5)]
+)
+def test_tightened_blocks_lose_no_pair(spark, sample, monkeypatch, prior, probability, most_keys):
+    # Such priors belong to tables of ten billion records and more, where agreeing names and cities prove little.
+    monkeypatch.setattr(tightening, "MOST_KEYS", most_keys)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 3)
+    linker, (people, scorer) = plain_linker(sample), person_scorer(spark, sample.path)
+    linker.prior, expected = prior, []
+    for a, b in combinations(linker.people, 2):
+        if (weight := linker.weight(a, b)) >= log2(probability / (1 - probability)):
+            expected.append((*sorted((a["id"], b["id"])), [agree(a, b, rule) for rule in RULES].index(True), weight))
+
+    scored = replace(scorer, model=replace(scorer.model, prior=prior)).score_records(people.records, probability)
+    assert expected and "tf_city_r" in scored.columns, "only tightened blocks need frequencies on both sides"
+    assert_same_rows(scored.select("id_l", "id_r", "match_key", "match_weight"), expected)
+
+
+def test_a_third_of_the_records_in_one_weak_block_are_not_paired(spark, inputs, monkeypatch):
+    def person(number: int) -> tuple:
+        twin, is_common = number // 2, number < 6_000
+        names = ("ann", "lee") if is_common else (f"f{twin}", f"s{twin}")
+        return (f"H{number:05d}", None, *names, f"d{twin}", f"b{number}", "same" if is_common else None, None)
+
+    measured, measure = [], tiling.Tiling.measure
+    monkeypatch.setattr(tiling.Tiling, "measure", lambda *sides: measured.append(measure(*sides)) or measured[-1])
+    inputs.add(historical_persons=map(person, range(18_000)))
+    clusters = clustering.dedupe_historical_persons(spark, inputs.path)
+    assert_same_rows(clusters, [(f"H{n:05d}", f"H{n - n % 2:05d}", 2) for n in range(18_000)])
+    assert [each.large_keys for each in measured] == [2, 0], "two large blocks before tightening, and none after"
+
+
 def test_a_third_of_the_records_as_copies_is_clustered_without_forming_their_pairs(spark, sample, inputs):
     copies = 60_000
     records = [(n, "Ann", "Lee", date(1990, 1, 2), "Ayr", "ann@a.example", 1) for n in range(copies)]

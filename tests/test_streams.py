@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from kinledger.plans import all_jobs
 from kinledger.plans.changes.source import ChangeSource
 from kinledger.plans.definitions import sql_definition
-from kinledger.sources.inputs import SCHEMAS
+from kinledger.sources.inputs import SCHEMAS, stream_input
 from kinledger.sources.tables import Table
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.modes import ModeTracker, discard_while_reloading
-from tests.support import Inputs, assert_same_rows, read_registered, run_all, tuples
+from kinledger.streaming.runner import TRIGGER_SETTING, MicroBatch, run_stream
+from tests.support import Inputs, assert_same_rows, configured, read_registered, run_all, tuples
 
 # Each job's streamed input, and the tables after whose write it is made to crash in its second and third run.
 STREAMS = {
@@ -129,3 +130,18 @@ def test_resuming_leaves_old_entries_alone_and_updates_the_state(outcomes, odd):
     assert_same_rows(warehouse.table("cdc_registry.file_log").read().where(f"file_id < {len(old)}"), old)
     state = warehouse.table("cdc_registry.table_state").read().drop("updated_at")
     assert_same_rows(state, [*odd.expected("stream_table_modes"), ("public.gone", "reloading", None, None, None)])
+
+
+def test_stream_with_a_trigger_interval_keeps_running(spark, odd, inputs, warehouse):
+    feed, counts = odd.rows("event_feed"), []
+
+    def handle(batch: MicroBatch) -> None:
+        counts.append(batch.rows.count())
+        if batch.number:
+            raise RuntimeError("stop made up for the test")
+        inputs.add(event_feed=feed[:2])
+
+    stream = stream_input(spark, inputs.add(event_feed=feed[:5]).path, "event_feed")
+    with configured(spark, {TRIGGER_SETTING: "1 second"}), pytest.raises(StreamingQueryException, match="stop made up"):
+        run_stream(stream, warehouse, "endless", handle)
+    assert counts == [5, 2]
