@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinledger.functions.structs import with_value
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_TOKEN = uuid4().hex
 
@@ -24,11 +26,12 @@ def json_fields(text: Column, value_type: str = "string") -> Column:
     """A complete JSON object as a map, by default of its values as unquoted text; null for anything else."""
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_TOKEN}":0}}]'))
     elements = F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
-    # Passing the parsed array through a lambda binds it once; naming it twice would parse twice.
-    return F.transform(F.array(elements), lambda two: F.when(F.get(two, 1)[_END_TOKEN].isNotNull(), F.get(two, 0)))[0]
+    return with_value(elements, lambda two: F.when(F.get(two, 1)[_END_TOKEN].isNotNull(), F.get(two, 0)))
 
 
 def typed_field(text: Column, name: str, data_type: str) -> Column:
     """A top-level field of a JSON object, if it is of the given type (``string`` or ``bigint``); else null."""
-    value = F.from_json(text, f"`{name}` variant", _STRICT)[name]
-    return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
+    return with_value(
+        F.from_json(text, f"`{name}` variant", _STRICT)[name],
+        lambda value: F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type)),
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinledger.functions.structs import with_value
+
 # Source type names by the Spark type that holds them. Every other type, numeric among them, stays exact as text.
 SOURCE_TYPES = {
     "int": ("smallint", "integer", "int", "int2", "int4", "serial"),
@@ -21,7 +23,11 @@ def spark_type(source_type: str) -> str:
 
 def fits_type(cell: Column, source_type: Column) -> Column:
     """Whether a text cell is null or converts to its source type."""
-    fits = F.when(cell.isNull(), True)
-    for name, sources in SOURCE_TYPES.items():
-        fits = fits.when(F.lower(source_type).isin(*sources), cell.try_cast(name).isNotNull())
-    return fits.otherwise(True)
+
+    def converts(source_name: Column) -> Column:
+        fits = F.when(cell.isNull(), True)
+        for name, sources in SOURCE_TYPES.items():
+            fits = fits.when(source_name.isin(*sources), cell.try_cast(name).isNotNull())
+        return fits.otherwise(True)
+
+    return with_value(F.lower(source_type), converts)

@@ -1,9 +1,29 @@
-"""Building structs."""
+"""Building structs, reading maps, and naming a value inside an expression."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many keys, searching a map for each is faster than hashing it.
+FEW_KEYS = 24
+
 
 def struct_of(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` evaluated once however often it is named."""
+    return F.transform(F.array(costly), use)[0]
+
+
+def values_for(mapping: Column, keys: Column) -> Column:
+    """A map's values for an array of distinct keys, null where it lacks one.
+
+    Spark searches a map from its start, which for all columns of a wide table would be quadratic.
+    """
+    hashed = F.map_values(F.map_zip_with(F.map_from_arrays(keys, keys), mapping, lambda _key, _own, value: value))
+    searched = F.transform(keys, lambda key: mapping[key])
+    return F.when(F.size(keys) > FEW_KEYS, F.slice(hashed, 1, F.size(keys))).otherwise(searched)

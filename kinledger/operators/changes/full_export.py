@@ -10,6 +10,7 @@ from kinledger.functions.clock import moment, to_the_second
 from kinledger.functions.csv_text import csv_record
 from kinledger.functions.lsn import position_of, sortable_lsn
 from kinledger.functions.payloads import json_fields
+from kinledger.functions.structs import values_for
 from kinledger.operators.changes.log import FOLDER_KEY, folder_label, folder_path, in_force, of_tables
 from kinledger.operators.changes.registry import FULL_RELOAD
 from kinledger.operators.changes.reloads import COMPLETED, completed_by_markers
@@ -39,7 +40,7 @@ def export_snapshot(
     parted = with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows)
     rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
     parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))
-    _export(store, exports, parsed.withColumn("cells", F.transform("names", lambda name: F.col("fields")[name])))
+    _export(store, exports, parsed.withColumn("cells", values_for(F.col("fields"), F.col("names"))))
 
     reloads = exports.select(
         F.concat_ws("@", "table_name", "end_lsn").alias("export_id"),

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import position_of
 from kinledger.functions.source_types import fits_type, spark_type
+from kinledger.functions.structs import values_for, with_value
 from kinledger.operators.changes.integrity import checksum
 from kinledger.operators.changes.log import of_tables
 from kinledger.operators.changes.records import CHANGE_COLUMNS
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, is_type
 from kinledger.operators.changes.reloads import COMPLETED
 from kinledger.operators.changes.replay import ROW
-from kinledger.operators.frames import job_parameters, pinned
+from kinledger.operators.frames import evaluated_once, job_parameters, pinned
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import for_each
 from kinledger.sources.export_reader import csv_records
@@ -85,9 +86,9 @@ def observed_layouts(rows: DataFrame, declared: Layouts | None = None) -> Layout
 def misfit_cells(rows: DataFrame, tables: DataFrame, columns: str) -> DataFrame:
     """The cells whose text does not convert to their column's type, and which a typed table therefore holds as null."""
     types = tables.withColumn("types", F.map_from_arrays(f"{columns}.column_name", f"{columns}.data_type"))
-    cells = of_tables(rows, types, "types").select(*ROW, "types", F.inline(F.arrays_zip("names", "cells")))
-    misfits = cells.where(~fits_type(F.col("cells"), F.col("types")[F.col("names")]))
-    return misfits.select(*ROW, F.col("names").alias("column_name"), F.col("cells").alias("cell_value"))
+    fitting = F.zip_with("cells", values_for(F.col("types"), F.col("names")), fits_type)
+    misfits = with_value(fitting, lambda fits: F.filter(F.arrays_zip("names", "cells"), lambda _, index: ~fits[index]))
+    return of_tables(rows, types, "types").select(*ROW, F.inline(misfits).alias("column_name", "cell_value"))
 
 
 def write_per_table(rows: DataFrame, layouts: Layouts, write: Callable[[str, DataFrame], object], *keep: str) -> None:
@@ -97,10 +98,14 @@ def write_per_table(rows: DataFrame, layouts: Layouts, write: Callable[[str, Dat
     """
 
     def write_table(table: str) -> None:
-        columns = (
-            F.get("cells", F.array_position("names", name).cast("int") - 1).try_cast(spark_type(data_type)).alias(name)
-            for name, data_type in layouts[table].items()
+        layout = layouts[table]
+        names = F.lit(list(layout)).cast("array<string>")
+        reordered = with_value(F.map_from_arrays("names", "cells"), lambda by_name: values_for(by_name, names))
+        own = evaluated_once(
+            rows.where(F.col("table_name") == table),
+            _cells=F.when(F.col("names") == names, F.col("cells")).otherwise(reordered),
         )
-        write(table, rows.where(F.col("table_name") == table).select(*keep, *columns))
+        columns = (F.get("_cells", n).try_cast(spark_type(layout[name])).alias(name) for n, name in enumerate(layout))
+        write(table, own.select(*keep, *columns))
 
     for_each([table for table, columns in layouts.items() if columns or keep], write_table)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.payloads import json_fields
 from kinledger.functions.source_types import fits_type, spark_type
+from kinledger.functions.structs import values_for
 from kinledger.operators.changes.log import in_force
 from kinledger.operators.frames import evaluated_once, job_parameters
 
@@ -87,7 +88,7 @@ def message_cells(changes: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the version's position ``after``, both images as text cells, and any ``reason`` against a message."""
     parsed = evaluated_once(changes, _new=json_fields(F.col("row_data")), _old=json_fields(F.col("old_data")))
     images = {
-        name: F.when(F.col(fields).isNotNull(), F.transform("columns.column_name", lambda key: F.col(fields)[key]))
+        name: F.when(F.col(fields).isNotNull(), values_for(F.col(fields), F.col("columns.column_name")))
         for name, fields in (("cells", "_new"), ("old_cells", "_old"))
     }
     cells = evaluated_once(in_force(parsed, versions), **images)

@@ -7,6 +7,7 @@ from kinledger.functions.clock import to_the_microsecond
 from kinledger.functions.csv_text import csv_record
 from kinledger.functions.lsn import sortable_lsn
 from kinledger.functions.payloads import json_fields
+from kinledger.functions.structs import values_for
 from kinledger.operators.changes.log import in_force
 from kinledger.operators.frames import evaluated_once
 
@@ -29,7 +30,7 @@ def change_records(changes: DataFrame, versions: DataFrame) -> DataFrame:
     parsed = in_force(evaluated_once(changes, _fields=json_fields(F.col("row_data"))), layouts)
     is_damaged = F.col("_fields").isNull()
     change = F.array("lsn", "change_type", to_the_microsecond(F.col("commit_ts")))
-    values = F.transform("_names", lambda name: F.col("_fields")[name])
+    values = values_for(F.col("_fields"), F.col("_names"))
     cells = F.concat(change, F.when(is_damaged, F.array("row_data")).otherwise(values))
     return parsed.select(
         *changes.columns,

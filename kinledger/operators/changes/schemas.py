@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.clock import to_the_second
 from kinledger.functions.payloads import json_fields
-from kinledger.functions.structs import struct_of
+from kinledger.functions.structs import struct_of, values_for, with_value
 from kinledger.operators.changes.log import in_force, of_tables
 from kinledger.operators.frames import evaluated_once, pinned
 from kinledger.sources.schema_files import description_text
@@ -53,14 +53,13 @@ def latest_columns(versions: DataFrame) -> DataFrame:
 
 def migrated_cells(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Add ``cells``: the values of ``row_data``, written at ``position``, under the row's later ``columns``."""
-    written_under = versions.select(
-        "table_name",
-        "after",
-        "until",
-        F.map_from_arrays("columns.column_id", "columns.column_name").alias("_name_by_id"),
+    written_under = versions.selectExpr(
+        "table_name", "after", "until", "columns.column_id AS _ids", "columns.column_name AS _names"
     )
     parsed = in_force(evaluated_once(rows, _fields=json_fields(F.col("row_data"))), written_under)
-    cells = F.transform("columns.column_id", lambda column_id: F.col("_fields")[F.col("_name_by_id")[column_id]])
+    as_written, wanted = values_for(F.col("_fields"), F.col("_names")), F.col("columns.column_id")
+    carried = with_value(F.map_from_arrays("_ids", as_written), lambda by_id: values_for(by_id, wanted))
+    cells = F.when(F.col("_ids") == wanted, as_written).otherwise(carried)
     return parsed.select(*rows.columns, cells.alias("cells"))
 
 

@@ -2,12 +2,16 @@
 
 import gzip
 import hashlib
+import json
 from collections import defaultdict
 from datetime import datetime
 
+from kinledger.functions.structs import FEW_KEYS
+from kinledger.plans.changes.data import format_change_records
 from kinledger.plans.registry.maintenance import verify_stored_files
 from kinledger.plans.registry.monitoring import compression_by_file_type
 from kinledger.plans.replica import from_files, from_log
+from tests.odd_inputs import TEN, catalog_row, ddl_event, lsn
 from tests.support import Inputs, assert_same_rows, lsn_number, parse_csv, tuples
 
 
@@ -129,3 +133,24 @@ def test_migrated_table_has_its_final_columns_and_types(spark, odd, warehouse):
     columns = "id:bigint,remark:string,amount:bigint,flag:boolean,extra:string,note:string"
     assert table.schema.simpleString() == f"struct<{columns}>"
     assert table.count() == sum(row[0] == "public.items" for row in odd.expected("replay_changes"))
+
+
+def test_wide_table_keeps_each_value_under_its_column(spark, inputs, warehouse):
+    names = [f"c{n}" for n in range(2 * FEW_KEYS)]
+
+    def row(key: int, first: str) -> str:
+        return json.dumps({"stray": 0, **{name: name for name in names[:1:-1]}, first: "kept", "id": key})
+
+    rename = ddl_event("public.wide", "ALTER TABLE wide RENAME COLUMN c0 TO first")
+    inputs.add(
+        source_tables=[catalog_row("public.wide", ["id"], id="bigint", **dict.fromkeys(names, "text"))],
+        source_rows=[("public.wide", row(1, "c0"))],
+        change_log=[
+            (lsn(1), "public.ddl_history", "Insert", TEN, TEN, rename, None),
+            (lsn(2), "public.wide", "Insert", TEN, TEN, row(2, "first"), None),
+        ],
+    )
+    from_log.migrate_replica_rows(spark, inputs.path, warehouse.root.path)
+    expected = [(key, "kept", None, *names[2:]) for key in (1, 2)]
+    assert_same_rows(warehouse.table("migrated.public.wide").read(), expected)
+    assert_same_rows(format_change_records(spark, inputs.path), inputs.expected("format_change_records"))
