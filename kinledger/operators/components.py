@@ -22,7 +22,13 @@ FINISH_BELOW_EDGES = 200_000
 def connected_components(
     edges: DataFrame, by: Sequence[str] = (), finish_below: int = FINISH_BELOW_EDGES
 ) -> DataFrame:
-    """Give each ``node`` of the edges ``source``-``target`` the smallest node of its ``component``.
+    """Give each ``node`` of the edges ``source``-``target`` the smallest node of its ``component``."""
+    labels = component_labels(edges, by, finish_below)
+    return with_group_values(labels, [*by, "label"], F.min("node").alias("component")).drop("label")
+
+
+def component_labels(edges: DataFrame, by: Sequence[str] = (), finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
+    """Give each ``node`` of the edges ``source``-``target`` a ``label`` that only its component has.
 
     Edges that differ in the ``by`` columns belong to separate graphs. ``edges`` is read twice and should be
     stored data. Contraction goes on until at most ``finish_below`` edges remain; that counted remainder is
@@ -46,7 +52,7 @@ def connected_components(
         labels = labels.select(*by, "node", F.coalesce("later_label", "label").alias("label"))
         if steps:
             labels = materialize(labels)
-    return with_group_values(labels, [*by, "label"], F.min("node").alias("component")).drop("label")
+    return labels
 
 
 def both_directions(edges: DataFrame, *keep: str) -> DataFrame:
