@@ -6,8 +6,8 @@ candidate's similarity; a plausible one is confirmed on the full sets.
 
 A bucket may hold a large part of the corpus, so its pairs are never listed, and it is never capped either:
 
-1. Each node is compared with one other, the most similar among the smallest nodes of its buckets. That is
-   linear work, and connects a crowd of near copies.
+1. Each node is compared with one other, the one that is most often the smallest in its buckets. That is linear
+   work, and connects a crowd of near copies.
 2. Only buckets that still span several components are searched in full, in tiles of bounded size, and not within
    their largest component. A tile reports which blocks of nodes each node must meet. The sets travel once per
    meeting, which returns no more links than it takes to connect what it finds.
@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from kinledger.llm.kernels.minhash import MinHash
 from kinledger.llm.kernels.text import Ragged, apply_to_texts
 from kinledger.llm.rows import identity, key_side, precedence, same_document, surviving_rows
-from kinledger.operators.components import connected_components
-from kinledger.operators.frames import union_all
-from kinledger.operators.keyed import look_up, with_group_values
+from kinledger.operators.components import component_labels
 from kinledger.sources.storage import materialize
 
 # A tile holds the signatures of two chunks of a bucket, and a meeting the shingle sets of two blocks.
 CHUNK_NODES = 1_000
 BLOCK_NODES, BLOCK_SHINGLES = 200, 500_000
+# So many links are followed to name the components after the first step. Fewer would only leave more to the second.
+HOPS = 4
 
 
 def near_duplicates(
@@ -94,80 +94,77 @@ def sketch(text: Column | str, settings: MinHash) -> Column:
 def _grouped(docs: DataFrame, settings: MinHash, id_column: str, text_column: str) -> DataFrame:
     """Each row's identity and ``n_shingles``, and the ``first`` row of its component."""
     sketched = docs.select(*identity(id_column, text_column), sketch(text_column, settings).alias("sketch"))
-    serial = F.monotonically_increasing_id()
-    rows = materialize(sketched.select("doc_id", "text_hash", "sketch.*", serial.alias("node")))
+    rows = materialize(sketched.select("doc_id", "text_hash", "sketch.*"))
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature"))
+    by_set = rows.where(F.col("n_shingles") > 0).groupBy("set_digest").agg(F.min(precedence()).alias("first"), *alike)
+    nodes = materialize(by_set.withColumn("node", F.monotonically_increasing_id()))
 
-    with_words = rows.where(F.col("n_shingles") > 0)
-    by_set = with_group_values(with_words.select("node", "set_digest"), ["set_digest"], F.min("node").alias("target"))
-    copies = key_side(by_set.where(F.col("node") != F.col("target")).select("node", "target"))
-    members = _shared_buckets(with_words.join(copies, "node", "anti"))
-    nodes = _candidates(members, rows)
-    sets = _full_sets(docs, nodes, settings, id_column, text_column)
+    members = _shared_buckets(nodes)
+    candidates = _with_full_sets(_candidates(members, nodes), docs, settings, id_column, text_column)
+    first_links = key_side(_pivot_links(candidates, settings))
+    remaining = materialize(_remaining_links(members, candidates, first_links, settings))
+    labels = key_side(component_labels(first_links.union(remaining).toDF("source", "target")))
 
-    stars = materialize(_components(_pivot_links(nodes, sets, settings)))
-    remaining = _remaining_links(members, nodes, sets, stars, settings)
-    components = _components(union_all([copies, stars.withColumnRenamed("component", "target"), remaining]))
-
-    linked = materialize(rows.select("node", "doc_id", "text_hash").join(components, "node"))
-    firsts = with_group_values(linked, ["component"], F.min(precedence()).alias("first")).select("node", "first")
-    return rows.join(firsts, "node", "left").withColumn("first", F.coalesce("first", precedence()))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(materialize(links.withColumnRenamed("node", "source")))
+    labelled = nodes.select("node", "set_digest", "first").join(labels, "node", "left")
+    leaders = key_side(labelled.dropna(subset="label").groupBy("label").agg(F.min("first").alias("leader")))
+    placed = rows.join(labelled.join(leaders, "label", "left"), "set_digest", "left")
+    return placed.withColumn("first", F.coalesce("leader", "first", precedence()))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with the smallest of them as ``pivot``."""
+    """Each ``node`` of each ``bucket`` that has several, with their number as ``size`` and the smallest as ``pivot``."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return materialize(banded.join(key_side(sizes.where(F.col("size") > 1).drop("size")), "bucket"))
+    return materialize(banded.join(key_side(sizes.where(F.col("size") > 1)), "bucket"))
 
 
-def _candidates(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their ``pivots`` and a ``block`` of bounded size for similar nodes."""
-    pivots = members.groupBy("node").agg(F.collect_set("pivot").alias("pivots"), F.min("pivot").alias("anchor"))
-    nodes = materialize(pivots.join(rows.drop("set_digest", "buckets"), "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES))
-    crowds = key_side(nodes.groupBy("anchor").agg(blocks.alias("blocks")).where(F.col("blocks") > 1))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return nodes.join(crowds, "anchor", "left").withColumn("block", block)
+def _candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their most frequent pivot as ``target``, and their ``block``.
 
+    A block is a bounded part of the nodes' largest bucket, so similar nodes fall into few blocks.
+    """
+    summed_up = members.groupBy("node").agg(
+        F.mode(F.nullif("pivot", "node"), deterministic=True).alias("target"),
+        F.max(F.struct("size", "bucket")).alias("home"),
+    )
+    blocks = F.ceil(F.col("home.size") * F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES))
+    block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), blocks)).alias("block")
+    return summed_up.join(nodes, "node").select("first.doc_id", "first.text_hash", "node", "target", block, "signature")
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, settings: MinHash, id_column: str, text_column: str) -> DataFrame:
-    """The ``shingles`` of the candidates. Reading their texts again costs less than storing every set."""
-    wanted = key_side(nodes.select("doc_id", "text_hash", "node"))
-    found = docs.join(wanted, same_document(docs, wanted, id_column, text_column))
-    texts = found.select(wanted["node"], docs[text_column].alias("text")).distinct()
-    shingles = apply_to_texts(lambda chunk: settings.shingle_sets(chunk).to_lists(), "array<long>", "text")
-    return materialize(texts.select("node", shingles.alias("shingles")))
 
+def _with_full_sets(
+    candidates: DataFrame, docs: DataFrame, settings: MinHash, id_column: str, text_column: str
+) -> DataFrame:
+    """Add the candidates' ``shingles``. Reading their texts again costs less than storing every set."""
+    wanted = key_side(candidates)
+    found = docs.join(wanted, same_document(docs, wanted, id_column, text_column))
+    shingles = apply_to_texts(lambda texts: settings.shingle_sets(texts).to_lists(), "array<long>", docs[text_column])
+    sets = materialize(found.select(wanted["*"], shingles.alias("shingles")))
+    has_repeated_rows = sets.count() > wanted.count()
+    return materialize(sets.dropDuplicates(["node"])) if has_repeated_rows else sets
 
-def _pivot_links(nodes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The link from each ``node`` to the ``target`` pivot with the highest estimate, if the full sets confirm it."""
-    offers = nodes.select("node", "signature", F.explode(F.array_remove("pivots", F.col("node"))).alias("target"))
-    pivots = nodes.select(F.col("node").alias("target"), F.col("signature").alias("target_signature"))
-    estimate = estimated_similarity(F.col("signature"), F.col("target_signature"), settings)
-    plausible = offers.join(pivots, "target").where(estimate >= settings.least_estimate)
-    best = plausible.groupBy("node").agg(F.max_by("target", estimate).alias("target"))
 
-    target_sets = sets.toDF("target", "target_shingles")
+def _pivot_links(candidates: DataFrame, settings: MinHash) -> DataFrame:
+    """The link from each ``node`` to its ``target``, if the estimate makes it plausible and the sets confirm it."""
+    targets = candidates.select("node", "signature", "shingles").toDF("target", "target_signature", "target_shingles")
+    plausible = estimated_similarity(F.col("signature"), F.col("target_signature"), settings) >= settings.least_estimate
     shared = F.size(F.array_intersect("shingles", "target_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("target_shingles")
     similar = (100 + settings.threshold_pct) * shared >= settings.threshold_pct * sizes
-    return best.join(sets, "node").join(target_sets, "target").where(similar).select("node", "target")
+    return candidates.join(targets, "target").where(plausible & similar).select("node", "target")
 
 
-def _remaining_links(
-    members: DataFrame, nodes: DataFrame, sets: DataFrame, stars: DataFrame, settings: MinHash
-) -> DataFrame:
-    """Links that span all confirmed candidates between the components found so far."""
-    component = F.coalesce("component", "node").alias("component")
-    nodes = materialize(nodes.join(stars, "node", "left").select("node", component, "block", "signature"))
-    tiles = _open_tiles(members, nodes)
-    seats = tiles.mapInArrow(partial(_screen, settings), "node long, block long, other_block long")
-    meeting = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
-    invited = seats.select("node", meeting.alias("meeting")).distinct().join(nodes, "node").join(sets, "node")
+def _remaining_links(members: DataFrame, candidates: DataFrame, links: DataFrame, settings: MinHash) -> DataFrame:
+    """Links that span all confirmed candidates between the components that the first ``links`` form."""
+    nodes = candidates.select("node", F.col("node").alias("component"), "block", "signature")
+    for _ in range(HOPS):
+        hopped = nodes.join(links.toDF("component", "onward"), "component", "left")
+        nodes = hopped.withColumn("component", F.coalesce("onward", "component")).select(nodes.columns)
+    tiles = _open_tiles(members, key_side(nodes))
+    seats = tiles.mapInArrow(partial(_screen, settings), "node long, component long, block long, other_block long")
+    meeting = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("meeting")
+    invited = seats.select("node", "component", meeting).repartition("node").distinct()
+    invited = invited.join(candidates.select("node", "signature", "shingles"), "node")
 
     def confirm(guests: pa.Table) -> pa.Table:
         signatures = Ragged.of_lists(guests["signature"]).values.reshape(len(guests), -1)
@@ -183,8 +180,7 @@ def _open_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
     The outsiders are the nodes outside the bucket's largest component; a bucket without any is settled.
     """
-    placed = members.join(key_side(nodes.select("node", "component")), "node")
-    parts = placed.groupBy("bucket", "component").count()
+    parts = members.join(nodes, "node").groupBy("bucket", "component").count()
     size, largest = F.sum("count"), F.max("count")
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "count").alias("largest"),
@@ -222,7 +218,8 @@ def _screen(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 seats += [_blocks_met(seekers, block[sought], close), _blocks_met(sought, block[seekers], close.T)]
         if seats:
             guests, other_blocks = np.hstack(seats)
-            yield pa.record_batch({"node": node[guests], "block": block[guests], "other_block": other_blocks})
+            columns = [node[guests], component[guests], block[guests], other_blocks]
+            yield pa.record_batch(columns, ["node", "component", "block", "other_block"])
 
 
 def _blocks_met(rows: np.ndarray, column_blocks: np.ndarray, close: np.ndarray) -> np.ndarray:

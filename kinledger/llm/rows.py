@@ -1,6 +1,6 @@
 """Identifying, sampling and removing documents while their texts stay where they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kinledger.sources.storage import materialize
@@ -25,8 +25,9 @@ def precedence() -> Column:
 
 def key_side(keys: DataFrame) -> DataFrame:
     """Store a join side of a few ids and numbers per row: broadcast up to ``BROADCAST_KEYS`` rows, shuffled beyond."""
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    written = Observation()
+    keys = materialize(keys.observe(written, F.count("*").alias("rows")))
+    return F.broadcast(keys) if written.get["rows"] <= BROADCAST_KEYS else keys
 
 
 def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
