@@ -32,10 +32,12 @@ from kinledger.sources.storage import materialize
 
 # A tile holds the signatures of two chunks of a bucket, and a meeting the shingle sets of two blocks.
 CHUNK_NODES = 1_000
-BLOCK_NODES, BLOCK_SHINGLES = 200, 500_000
+BLOCK_NODES, BLOCK_SHINGLES = 500, 500_000
 # So many links are followed to name the components after the first step. Fewer would only leave more to the second.
 HOPS = 4
 
+_SCREENED = "node long, component long, block long, other_chunk long, met array<long>"
+
 
 def near_duplicates(
     docs: DataFrame, settings: MinHash = MinHash(), id_column: str = "doc_id", text_column: str = "text"
@@ -161,10 +163,13 @@ def _remaining_links(members: DataFrame, candidates: DataFrame, links: DataFrame
         hopped = nodes.join(links.toDF("component", "onward"), "component", "left")
         nodes = hopped.withColumn("component", F.coalesce("onward", "component")).select(nodes.columns)
     tiles = _open_tiles(members, key_side(nodes))
-    seats = tiles.mapInArrow(partial(_screen, settings), "node long, component long, block long, other_block long")
+    screened = tiles.mapInArrow(partial(_screen, settings), _SCREENED)
+    # Similar nodes share many buckets, and each reports much the same blocks.
+    met = F.explode(F.array_distinct(F.flatten(F.collect_list("met")))).alias("other_block")
     meeting = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("meeting")
-    invited = seats.select("node", "component", meeting).repartition("node").distinct()
-    invited = invited.join(candidates.select("node", "signature", "shingles"), "node")
+    seats = screened.repartition("node").groupBy(screened.drop("met").columns).agg(met)
+    sets = candidates.select("node", "signature", "shingles")
+    invited = seats.select("node", "component", meeting).distinct().join(sets, "node")
 
     def confirm(guests: pa.Table) -> pa.Table:
         signatures = Ragged.of_lists(guests["signature"]).values.reshape(len(guests), -1)
@@ -193,38 +198,36 @@ def _open_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     roles = F.when(F.col("component") != F.col("largest"), F.lit([True, False])).otherwise(F.lit([False]))
     own_chunks = F.when(seeks, F.col("seeking_chunks")).otherwise(F.col("sought_chunks"))
     other_chunks = F.col("seeking_chunks") + F.col("sought_chunks") - own_chunks
-    own, other = F.pmod(F.xxhash64("node"), own_chunks), F.col("other_chunk")
+    own, other = F.pmod(F.col("block"), own_chunks), F.col("other_chunk")
     spread = unsettled.withColumn("seeks", F.explode(roles))
     spread = spread.withColumn("other_chunk", F.explode(F.sequence(F.lit(0), other_chunks - 1)))
     tiles = spread.groupBy("bucket", F.when(seeks, F.array(own, other)).otherwise(F.array(other, own)))
-    return tiles.agg(F.collect_list(F.struct("seeks", *nodes.columns)).alias("tile")).select("tile")
+    return tiles.agg(F.collect_list(F.struct("seeks", "other_chunk", *nodes.columns)).alias("tile")).select("tile")
 
 
 def _screen(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of each tile, the blocks in which it has a plausible partner of another component."""
+    """The nodes of each tile that have plausible partners in other components, with the blocks that they ``met``."""
     for batch in batches:
-        tiles = batch["tile"]
-        *plain, signatures = tiles.flatten().flatten()
-        seeks, node, component, block = (column.to_numpy(zero_copy_only=False) for column in plain)
-        signatures = Ragged.of_lists(signatures).values.reshape(len(node), -1)
-        seats = []
-        for tile in Ragged.of_lengths(np.arange(len(node)), tiles.value_lengths().to_numpy()):
+        nodes = pa.RecordBatch.from_struct_array(batch["tile"].flatten())
+        seeks, component, block = (np.asarray(nodes[name]) for name in ("seeks", "component", "block"))
+        signatures = Ragged.of_lists(nodes["signature"]).values.reshape(len(nodes), -1)
+        met = {}
+        for tile in Ragged.of_lengths(np.arange(len(nodes)), batch["tile"].value_lengths().to_numpy()):
             seekers, sought = tile[seeks[tile]], tile[~seeks[tile]]
             close = np.zeros((len(seekers), len(sought)), bool)
             for row, seeker in zip(close, seekers):
                 row[:] = settings.plausible(signatures[seeker], signatures[sought])
             close &= component[seekers, None] != component[sought]
             if close.any():
-                seats += [_blocks_met(seekers, block[sought], close), _blocks_met(sought, block[seekers], close.T)]
-        if seats:
-            guests, other_blocks = np.hstack(seats)
-            columns = [node[guests], component[guests], block[guests], other_blocks]
-            yield pa.record_batch(columns, ["node", "component", "block", "other_block"])
+                met |= _blocks_met(seekers, block[sought], close) | _blocks_met(sought, block[seekers], close.T)
+        if met:
+            found = nodes.select(["node", "component", "block", "other_chunk"]).take(list(met))
+            yield found.append_column("met", pa.array(met.values(), pa.list_(pa.int64())))
 
 
-def _blocks_met(rows: np.ndarray, column_blocks: np.ndarray, close: np.ndarray) -> np.ndarray:
-    """The rows of a matrix of pairs, each beside the blocks of the columns in which it is true."""
+def _blocks_met(rows: np.ndarray, column_blocks: np.ndarray, close: np.ndarray) -> dict[int, np.ndarray]:
+    """For each row of a matrix of pairs, the blocks of the columns in which it is true, if there are any."""
     order = np.argsort(column_blocks)
     blocks, heads = np.unique(column_blocks[order], return_index=True)
-    row, block = np.nonzero(np.logical_or.reduceat(close[:, order], heads, axis=1))
-    return np.stack([rows[row], blocks[block]])
+    by_block = np.logical_or.reduceat(close[:, order], heads, axis=1)
+    return {row: blocks[hits] for row, hits in zip(rows.tolist(), by_block) if hits.any()}
