@@ -121,7 +121,7 @@ def _margin(features: Column, weights: np.ndarray) -> Column:
     """The log-odds of blocking, for the features as a vector of unit length."""
     # As text, the weights reach the JVM in one call; the optimizer folds them into an array.
     table = F.from_json(F.lit(json.dumps(weights.round(6).tolist())), "array<double>")
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, feature: so_far + table[feature])
+    total = let(table, lambda weight: F.aggregate(features, F.lit(0.0), lambda so_far, each: so_far + weight[each]))
     return float(weights[BUCKETS]) + total / F.sqrt(F.size(features))
 
 
