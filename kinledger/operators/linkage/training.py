@@ -38,6 +38,14 @@ class Session:
     iterations: int
 
 
+@dataclass(frozen=True)
+class Share:
+    """The fraction of pairs at a level, and the number of pairs that it was measured on."""
+
+    value: float
+    measured_on: int
+
+
 def pattern_counts(people: RecordSet) -> DataFrame:
     """The number of record pairs with each combination of gammas under each training rule (``session_no``)."""
     settings = people.settings
@@ -106,7 +114,32 @@ def levels_within_labels(people: RecordSet, label: str) -> DataFrame:
     return _levels_within_groups(values.withColumnRenamed(label, "_group"), people.settings.comparisons)
 
 
-def levels_by_chance(people: RecordSet) -> DataFrame:
+def shares_by_chance(people: RecordSet) -> dict[tuple[str, int], Share]:
+    """The share of all pairs of records at each comparison and gamma, for comparisons that have any pair.
+
+    Equal pairs are counted exactly, from the number of records with each value. Random pairs only divide the
+    remainder among the lower levels.
+    """
+    comparisons = people.settings.comparisons
+    values = _one_value_per_row(people.records, comparisons).drop("id")
+    copies = F.col("count").cast("double")
+    per_value = values.groupBy(values.columns).count()
+    counted = per_value.groupBy("_comparison").agg(F.sum("count"), F.sum(copies * (copies - 1) / 2)).collect()
+    sampled = {(column, gamma): pairs for column, gamma, pairs in _levels_of_random_pairs(people).collect()}
+
+    shares = {}
+    for number, filled, equal_pairs in counted:
+        comparison, pairs = comparisons[number], comb(filled, 2)
+        if pairs:
+            shares[comparison.column, comparison.top] = Share(equal_pairs / pairs, pairs)
+            seen = [sampled.get((comparison.column, gamma), 0) for gamma in range(comparison.top + 1)]
+            for gamma, count in enumerate(seen[:-1]):
+                of_unequal = count / sum(seen[:-1]) if any(seen[:-1]) else gamma == 0
+                shares[comparison.column, gamma] = Share(of_unequal * (1 - equal_pairs / pairs), sum(seen))
+    return shares
+
+
+def _levels_of_random_pairs(people: RecordSet) -> DataFrame:
     """The ``pair_count`` of each ``comparison`` and ``gamma`` over random pairs, the same ones on every run.
 
     All records with a value are dealt into small groups by a hash of their id, so any two meet with equal

@@ -1,15 +1,15 @@
 """Estimating the linkage model."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinledger.operators.frames import literal_frame
 from kinledger.operators.linkage import training
-from kinledger.operators.linkage.training import LOWEST_CHANCE
 from kinledger.plans.linkage.common import LABEL, TRAINED_MODEL, person_set, saved_model
 from kinledger.sources.inputs import read_input
 from kinledger.sources.warehouse import Warehouse
 
+_LEVEL = ["comparison", "gamma"]
 _SESSION_SCHEMA = "session_no int, comparison string, gamma int, m_prob double, match_share double, rounds int"
 
 
@@ -48,28 +48,40 @@ def train_match_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def train_m_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how true matches agree from all pairs with equal labels, as a check on the unsupervised model."""
-    return _level_shares(training.levels_within_labels(person_set(spark, data_dir), LABEL), data_dir, "m_prob")
+    counts = training.levels_within_labels(person_set(spark, data_dir), LABEL)
+    counted = _levels(spark, data_dir).join(counts, _LEVEL, "left").fillna(0, ["pair_count"])
+    return counted.withColumn("m_prob", F.try_divide("pair_count", _pairs_of_comparison()))
 
 
 def estimate_chance_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how often two random records reach each level of agreement, to replace hand-set u values."""
-    return _level_shares(training.levels_by_chance(person_set(spark, data_dir)), data_dir, "u_prob").drop("pair_count")
+    """Estimate how often two random records reach each level of agreement, to replace hand-set u values.
+
+    The share of equal values is exact.
+    """
+    return _chances(spark, data_dir).drop("u_pairs")
 
 
 def train_model_from_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save as the warehouse's ``link_model`` one with no hand-set values: m from the labels, u from random pairs.
+    """Save as the warehouse's ``link_model`` one with no hand-set values: m from the labels, u from all pairs.
 
-    A comparison without pairs keeps its earlier values, and a level that no pair reaches gets a tiny chance.
+    A comparison without pairs keeps its earlier values. A level that no pair reaches counts as half a pair among
+    those measured; every other chance stays as it is, however small.
     """
-    level, chances = ["comparison", "gamma"], ("m_prob", "u_prob")
-    earlier = read_input(spark, data_dir, "link_model").withColumnsRenamed({name: f"old_{name}" for name in chances})
+
+    def chance(name: str) -> Column:
+        measured = F.col(f"{name}_prob")
+        return F.coalesce(F.when(measured == 0, 0.5 / F.col(f"{name}_pairs")), measured, f"old_{name}")
+
+    chances = ("m_prob", "u_prob")
     estimated = (
-        earlier.join(train_m_from_labels(spark, data_dir), level)
-        .join(estimate_chance_agreement(spark, data_dir), level)
-        .withColumns({name: F.greatest(F.coalesce(name, f"old_{name}"), F.lit(LOWEST_CHANCE)) for name in chances})
+        read_input(spark, data_dir, "link_model")
+        .withColumnsRenamed({"m_prob": "old_m", "u_prob": "old_u"})
+        .join(train_m_from_labels(spark, data_dir).withColumn("m_pairs", _pairs_of_comparison()), _LEVEL)
+        .join(_chances(spark, data_dir), _LEVEL)
+        .withColumns({"m_prob": chance("m"), "u_prob": chance("u")})
     )
     model = estimated.select(
-        *level,
+        *_LEVEL,
         "level_name",
         *chances,
         F.log2(F.col("m_prob") / F.col("u_prob")).alias("match_weight"),
@@ -78,9 +90,17 @@ def train_model_from_labels(spark: SparkSession, data_dir: str, out_dir: str | N
     return Warehouse(spark, out_dir).table(TRAINED_MODEL).replace(model)
 
 
-def _level_shares(counts: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Every level of the model with its pairs, and their share among the levels of its comparison."""
-    levels = read_input(counts.sparkSession, data_dir, "link_model").select("comparison", "gamma")
-    counted = levels.join(counts, levels.columns, "left").fillna(0, ["pair_count"])
-    in_comparison = F.sum("pair_count").over(Window.partitionBy("comparison"))
-    return counted.withColumn(name, F.try_divide("pair_count", in_comparison))
+def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "link_model").select(_LEVEL)
+
+
+def _pairs_of_comparison() -> Column:
+    return F.sum("pair_count").over(Window.partitionBy("comparison"))
+
+
+def _chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every level of the model with its ``u_prob``, and the ``u_pairs`` that this was measured on."""
+    shares = training.shares_by_chance(person_set(spark, data_dir))
+    rows = [(*level, share.value, float(share.measured_on)) for level, share in shares.items()]
+    measured = literal_frame(spark, rows, "comparison string, gamma int, u_prob double, u_pairs double")
+    return _levels(spark, data_dir).join(measured, _LEVEL, "left")

@@ -124,12 +124,24 @@ def test_chance_agreement_is_close_and_repeatable_for_many(spark, sample, inputs
     shares, estimates = exact_chances(inputs), tuples(training.estimate_chance_agreement(spark, inputs.path))
     for comparison, level, estimate in estimates:
         assert abs(estimate - shares[comparison, level]) <= 1e-4 + 0.02 * sqrt(shares[comparison, level])
+        assert level != gamma(comparison, "x", "x") or estimate == pytest.approx(shares[comparison, level], rel=1e-9)
     assert_same_rows(training.estimate_chance_agreement(spark, inputs.path), estimates)
 
 
+def test_a_true_chance_below_one_in_a_million_reaches_the_model(spark, sample, inputs):
+    records = [(n, None, None, None, f"town {max(n, 1)}", None, n // 2) for n in range(3_000)]
+    inputs.add(person_records=records, link_model=sample.rows("link_model"))
+    equal_cities = training.train_model_from_labels(spark, inputs.path).where("comparison = 'city' AND gamma = 1")
+    assert equal_cities.first().u_prob == 1 / comb(3_000, 2) < 1e-6
+
+
 def test_model_from_labels_combines_both_estimates(spark, odd):
     shares, prior = exact_chances(odd), plain_linker(odd).prior
-    chances = {row[:2]: (max(row[3], 1e-6), max(shares[row[:2]], 1e-6)) for row in odd.expected("train_m_from_labels")}
+    labelled, people, chances = odd.expected("train_m_from_labels"), plain_linker(odd).people, {}
+    for column, level, _, m in labelled:
+        m_pairs = sum(row[2] for row in labelled if row[0] == column)
+        u_pairs = comb(sum(person[column] is not None for person in people), 2)
+        chances[column, level] = (m or 0.5 / m_pairs, shares[column, level] or 0.5 / u_pairs)
     model = training.train_model_from_labels(spark, odd.path).drop("level_name")
     assert_same_rows(model, [(*level, m, u, log2(m / u), prior) for level, (m, u) in chances.items()])
 
