@@ -6,7 +6,7 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,10 +29,14 @@ def pinned(rows: DataFrame) -> DataFrame:
     """Compute once a frame that is expected to be small: held in the plan if it is, stored if it is not."""
     if rows.isLocal():
         return rows
-    head = rows.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
+    # The task that gathers the first rows measures them, and hands on nulls instead if they are too large.
+    size = F.octet_length(F.col("row").cast("string"))
+    fits = F.sum(size).over(Window.partitionBy(size > 0)) <= SMALL_BYTES
+    first_rows = rows.select(F.struct("*").cast(rows.schema.toNullable()).alias("row")).limit(SMALL_ROWS + 1)
+    head = first_rows.select(F.when(fits, F.col("row"))).toArrow()[0]
+    if len(head) > SMALL_ROWS or head.null_count:
         return materialize(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    return rows.sparkSession.createDataFrame(pa.Table.from_struct_array(head.combine_chunks()), rows.schema)
 
 
 def small_side(rows: DataFrame) -> DataFrame:
@@ -41,12 +45,9 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.isLocal() else rows
 
 
-def job_parameters(rows: DataFrame) -> list[Row]:
-    """Collect rows that each describe a job to submit, such as one per table. Too many are an error."""
-    parameters = rows.take(SMALL_ROWS + 1)
-    if len(parameters) > SMALL_ROWS:
-        raise ValueError(f"More than {SMALL_ROWS} separate jobs would be needed; divide the tables over several runs.")
-    return parameters
+def job_parameters(rows: DataFrame) -> Iterator[Row]:
+    """Rows that each describe a job to submit, such as one per table, fetched a partition at a time."""
+    return rows.toLocalIterator(prefetchPartitions=True)
 
 
 def across_all_cores(scanned: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from kinledger.functions.counting import pairs_among
 from kinledger.operators.frames import all_filled
 from kinledger.operators.linkage.settings import Rule
 from kinledger.operators.tiling import Tiling
+from kinledger.sources.storage import materialize
 
 # The more selective key comes first, because Spark sorts fastest on a prefix of the first key.
 _BLOCK = ["_block", "match_key"]
@@ -53,7 +54,9 @@ def sharing_a_block(records: DataFrame, others: DataFrame, rules: Sequence[Rule]
 
     While ``others`` are few, this narrows a large table down in one scan, without shuffling it.
     """
-    near = _blocked(records, rules).join(_blocked(others, rules).select(_BLOCK).distinct(), _BLOCK, "left_semi")
+    # Were the blocks to come straight from their aggregation, Spark could not split a hot one in the join.
+    blocks = materialize(_blocked(others, rules).select(_BLOCK).distinct())
+    near = _blocked(records, rules).join(blocks, _BLOCK, "left_semi")
     return near.drop(*_BLOCK).distinct()
 
 

@@ -52,7 +52,11 @@ def resolve_entities(
     scorer = _trained_scorer(people, data_dir)
 
     values = [f"{name}_{side}" for name in settings.columns for side in "lr"]
-    scored = materialize(scorer.score_profiles(people.profiles).drop(*values))
+    pairs = scorer.score_profiles(people.profiles).drop(*values)
+    # Of an unlikely pair only the count is needed, and nulls take next to no room.
+    matters = (F.col("match_weight") >= 0) | (F.col("match_probability") >= min(thresholds))
+    details = {name: F.when(matters, F.col(name)) for name in pairs.columns if name != "pair_count"}
+    scored = materialize(pairs.withColumns(details))
     clustering = Clustering(people, scored, thresholds)
     side_by_side(lambda: _report_pairs(scored, scorer, warehouse), lambda: _publish(clustering, scorer, warehouse))
     return as_published(clustering.with_sizes().select("threshold", "id", "cluster_id", "cluster_size"))

@@ -10,6 +10,7 @@ from kinledger.operators import frames, tiling
 from kinledger.operators.components import connected_components
 from kinledger.operators.frames import literal_frame
 from kinledger.operators.keyed import with_group_values
+from kinledger.operators.linkage.blocking import sharing_a_block
 from kinledger.operators.sequence import in_sequence, with_slices
 from kinledger.sources.storage import materialize
 from tests.plain_linkage import components
@@ -61,8 +62,9 @@ def test_tiled_join_is_complete_and_spreads_a_hot_key(spark, monkeypatch):
     assert max(per_task) < 0.45 * sum(per_task)
 
 
-def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(spark, capsys):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+@pytest.fixture
+def one_hot_key(spark):
+    """Rows of which a third share a key, in a session that treats them as if they were large."""
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -70,7 +72,25 @@ def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with configured(spark, as_if_large):
-        assert "skew=true" in final_plan(with_group_values(rows, ["key"], F.count("*").alias("size")), capsys)
+        yield spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) key", "md5(string(id)) text")
+
+
+def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(one_hot_key, capsys):
+    assert "skew=true" in final_plan(with_group_values(one_hot_key, ["key"], F.count("*").alias("size")), capsys)
+
+
+def test_a_hot_block_is_split_when_arrivals_are_too_many_to_broadcast(one_hot_key, capsys):
+    assert "skew=true" in final_plan(sharing_a_block(one_hot_key, one_hot_key, [("key",)]), capsys)
+
+
+def test_wide_rows_are_measured_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_BYTES", 1_000)
+    narrow, wide = (frames.pinned(spark.range(10).selectExpr(f"repeat('x', {width}) text")) for width in (50, 200))
+    assert narrow.isLocal() and not wide.isLocal() and narrow.count() == wide.count() == 10
+
+
+def test_job_parameters_have_no_limit(spark):
+    assert sum(1 for _ in frames.job_parameters(spark.range(frames.SMALL_ROWS + 5))) == frames.SMALL_ROWS + 5
 
 
 def test_side_that_is_not_small_is_joined_whole_without_broadcast(spark, skewed, monkeypatch, capsys):
