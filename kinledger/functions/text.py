@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The Latin capitals that Unicode does not decompose, with their usual plain spellings.
+_PLAIN = str.maketrans({"Æ": "AE", "Ð": "D", "Ø": "O", "Þ": "TH", "Đ": "D", "Ł": "L", "Œ": "OE"})
+
 
 def null_if_empty(text: Column) -> Column:
     """Null in place of empty text."""
@@ -41,3 +44,14 @@ def email_user(email: Column) -> Column:
 def composed_form(text: pd.Series) -> pd.Series:
     """Text in Unicode normal form C, so that an accented letter has one spelling."""
     return text.str.normalize("NFC")
+
+
+@F.pandas_udf(StringType())
+def plain_letters(text: pd.Series) -> pd.Series:
+    """The letters A to Z of a text in upper case, once accents are taken off; empty for other scripts."""
+    return text.str.upper().str.normalize("NFKD").str.translate(_PLAIN).str.replace("[^A-Z]", "", regex=True)
+
+
+def capitalised(text: Column) -> Column:
+    """Text with a capital at the start of each word, and after each hyphen and apostrophe."""
+    return F.array_join(F.transform(F.split(text, "(?<=[-'\N{RIGHT SINGLE QUOTATION MARK}])"), F.initcap), "")

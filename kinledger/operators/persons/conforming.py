@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.clock import completed_years
-from kinledger.functions.text import composed_form, null_if_empty
+from kinledger.functions.text import capitalised, composed_form, null_if_empty, plain_letters
 from kinledger.operators.frames import evaluated_once
 
 # What sources enter when they have no value.
@@ -47,7 +47,8 @@ def cleanse(staged: DataFrame, today: date) -> DataFrame:
 def conform(cleansed: DataFrame) -> DataFrame:
     """Write names and places with capital initials, and give each city a code free of case and punctuation."""
     code = F.btrim(F.regexp_replace(F.upper("city"), r"[^\p{L}\p{M}\p{N}]+", "_"), F.lit("_"))
-    return cleansed.withColumns({**{name: F.initcap(name) for name in _NAMES}, "city_code": null_if_empty(code)})
+    names = {name: capitalised(F.col(name)) for name in _NAMES}
+    return cleansed.withColumns({**names, "city_code": null_if_empty(code)})
 
 
 def enrich(conformed: DataFrame, today: date) -> DataFrame:
@@ -59,7 +60,7 @@ def enrich(conformed: DataFrame, today: date) -> DataFrame:
             "age": age,
             "age_band": F.coalesce(*(F.when(age >= first, band) for first, band in reversed(AGE_BANDS.items()))),
             "email_domain": F.substring_index("email", "@", -1),
-            "surname_sound": F.soundex("surname"),
+            "surname_sound": F.soundex(null_if_empty(plain_letters("surname"))),
             "completeness": sum(F.col(name).isNotNull().cast("int") for name in _ATTRIBUTES) / len(_ATTRIBUTES),
         }
     )
