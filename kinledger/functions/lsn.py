@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FIRST_POSITION = -(2**63)
+
 
 def position_of(lsn: Column | str) -> Column:
     """The position of an LSN given as text."""

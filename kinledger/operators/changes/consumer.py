@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import lsn_at, position_of
 from kinledger.operators.changes import loading
-from kinledger.operators.changes.integrity import INTACT, with_status
+from kinledger.operators.changes.integrity import INTACT
+from kinledger.operators.changes.log import of_tables
 from kinledger.operators.changes.records import CHANGE_COLUMNS
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, ends_after, is_type
+from kinledger.operators.changes.schemas import latest_columns, schema_versions
+from kinledger.operators.frames import pinned
 from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 
@@ -37,11 +40,16 @@ class FileLoader:
         tag, is_intact = f"load-{self.positions.version()}", F.col("status") == INTACT
         loaded = self.files.read().where(is_intact).drop("status")
         offered = entries.where(is_type(CHANGES, FULL_RELOAD) & ends_after(first_lsn)).select(loaded.columns)
-        taken = self.files.append(with_status(offered.join(loaded, "file_path", "left_anti"), stored), tag)
+        if self.files.has(tag):
+            wanted = self.files.read(tag).where(is_intact).drop("status")
+        else:
+            wanted = materialize(offered.join(loaded, "file_path", "left_anti"))
+        read = materialize(loading.read_files(wanted, stored), "table_name")
+        taken = self.files.append(loading.file_statuses(wanted, read), tag)
         for status, count in sorted(taken.where(~is_intact).groupBy("status").count().collect()):
             logger.warning("Skipped %d files as %s; they are listed in %s", count, status, self.files.folder.path)
 
-        records = materialize(loading.file_records(taken.where(is_intact), stored), "table_name")
+        records = loading.file_records(read)
         loading.write_per_table(
             records.withColumnsRenamed(dict(zip(("lsn", "change_type", "commit_ts"), CHANGE_COLUMNS, strict=True))),
             loading.observed_layouts(records),
@@ -58,10 +66,15 @@ def rebuild_tables(
 ) -> DataFrame:
     """Replace ``rebuilt.<table>`` for each of ``tables``, and return the rows of all.
 
+    The export's DDL files are applied first, so a table has its current columns whatever headers its files have.
     ``consumer.doubtful_tables`` lists those that lack a completed reload or have unreadable files.
     """
     tables = loading.with_bases(tables, operations)
-    files = materialize(with_status(loading.files_to_rebuild_from(entries, tables), stored))
+    ddl = loading.exported_ddl(of_tables(entries, tables), stored)
+    versions = schema_versions(tables, ddl)
+    wanted = materialize(loading.files_to_rebuild_from(entries, tables))
+    read = materialize(loading.read_files(wanted, stored))
+    files = loading.file_statuses(wanted, read)
     unreadable = files.groupBy("table_name").agg(F.count_if(F.col("status") != INTACT).alias("unreadable_files"))
     bases = tables.select("table_name", F.col("base").isNull().alias("lacks_reload"))
     findings = bases.join(unreadable, "table_name", "left").fillna(0).where("lacks_reload OR unreadable_files > 0")
@@ -69,8 +82,10 @@ def rebuild_tables(
     if doubtful := report.replace(findings).count():
         logger.warning("%d rebuilt tables may be incomplete; they are listed in %s", doubtful, report.folder.path)
 
-    rows = materialize(loading.rebuilt_rows(loading.file_records(files, stored), tables), "table_name")
-    warehouse.table("quarantine.misfit_rebuilt_cells").replace(loading.misfit_cells(rows, tables, "column_defs"))
-    layouts = loading.observed_layouts(rows, loading.declared_layouts(tables, "column_defs"))
-    loading.write_per_table(rows, layouts, lambda table, typed: warehouse.table(f"rebuilt.{table}").replace(typed))
+    records = loading.with_column_ids(loading.file_records(read), versions, ddl)
+    rows, current = materialize(loading.rebuilt_rows(records, tables), "table_name"), pinned(latest_columns(versions))
+    carried = loading.under_current_columns(rows, current)
+    warehouse.table("quarantine.misfit_rebuilt_cells").replace(loading.misfit_cells(carried, current, "columns"))
+    layouts = loading.observed_layouts(carried, loading.declared_layouts(current, "columns"))
+    loading.write_per_table(carried, layouts, lambda table, typed: warehouse.table(f"rebuilt.{table}").replace(typed))
     return rows

@@ -11,6 +11,7 @@ from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import evaluated_once
 
 DDL_FILE = "ddl.txt"
+_FOOTER = "-- End of DDL for batch"
 
 
 def ddl_events(changes: DataFrame, settings: ExportSettings) -> DataFrame:
@@ -50,9 +51,14 @@ def ddl_file_texts(events: DataFrame) -> DataFrame:
         F.lit(""),
     )
     entries = F.sort_array(F.collect_list(F.struct("position", entry.alias("text"))))["text"]
-    text = F.concat(heading, F.array_join(entries, ""), _lines(F.lit("-- End of DDL for batch")))
+    text = F.concat(heading, F.array_join(entries, ""), _lines(F.lit(_FOOTER)))
     return events.groupBy(FOLDER_KEY).agg(F.count("*").alias("ddl_count"), text.alias("file_text"))
 
 
+def ddl_file_commands(text: Column) -> Column:
+    """The commands that the text of a DDL file lists, in order."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s)\n-- \[[^\n]*\n(.*?)(?=\n-- \[|\n{_FOOTER})"), 1)
+
+
 def _lines(*lines: Column) -> Column:
     return F.concat_ws("\n", *lines, F.lit(""))

@@ -1,5 +1,6 @@
 """Full exports of tables: from a snapshot, and whenever a marker asks for a reload."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,58 +12,58 @@ from kinledger.functions.csv_text import csv_record
 from kinledger.functions.lsn import position_of, sortable_lsn
 from kinledger.functions.payloads import json_fields
 from kinledger.functions.structs import values_for
+from kinledger.operators.changes.ddl import ddl_events
 from kinledger.operators.changes.log import FOLDER_KEY, folder_label, folder_path, in_force, of_tables
-from kinledger.operators.changes.registry import FULL_RELOAD
-from kinledger.operators.changes.reloads import COMPLETED, completed_by_markers
-from kinledger.operators.changes.replay import rows_before
-from kinledger.operators.changes.schemas import catalog_under_columns, migrated_cells, schema_file_text
+from kinledger.operators.changes.registry import FULL_RELOAD, is_type
+from kinledger.operators.changes.reloads import COMPLETED, completed_by_markers, instant_reloads
+from kinledger.operators.changes.replay import rows_at
+from kinledger.operators.changes.rules import Rulebook
+from kinledger.operators.changes.schemas import (
+    catalog_under_columns,
+    catalog_versions,
+    migrated_cells,
+    schema_file_text,
+    schema_versions,
+)
 from kinledger.operators.changes.settings import PENDING_RELOAD, RELOADING, STREAMING
 from kinledger.operators.changes.store import ExportStore
-from kinledger.operators.frames import evaluated_once, pinned, small_side
+from kinledger.operators.frames import across_all_cores, evaluated_once, job_parameters, pinned, small_side
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import side_by_side
 from kinledger.sources.export_writer import with_parts, write_csv_files, write_text_files
 from kinledger.sources.schema_files import SCHEMA_FILE
 from kinledger.sources.storage import Folder, materialize
 
+# Tables are exported in groups by size, divided at these bytes, so that small ones need not wait for large ones.
+SIZE_GROUPS = (2**30, 2**35, 2**40)
+
 
 def export_snapshot(
     store: ExportStore, tables: DataFrame, snapshot: DataFrame, snapshot_lsn: str, exported_at: datetime
 ) -> None:
     """Export ``tables`` from the Parquet files of a snapshot; they are pending until registered, and then streaming.
 
+    The groups go smallest first, with tables of unknown size in the last, and each is committed on its own.
     Each export is also recorded as a completed reload, from which a consumer can rebuild the table.
     """
     store.set_mode(tables, PENDING_RELOAD, exported_at)
-    exports = _with_stems(tables.withColumns({"batch_timestamp": moment(exported_at), "end_lsn": F.lit(snapshot_lsn)}))
-    # Dividing rows by their place in the files, not by their content, spreads even exact copies over tasks.
-    numbered = snapshot.withColumn("sort_key", F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
-    parted = with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows)
-    rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
-    parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))
-    _export(store, exports, parsed.withColumn("cells", values_for(F.col("fields"), F.col("names"))))
-
-    reloads = exports.select(
-        F.concat_ws("@", "table_name", "end_lsn").alias("export_id"),
-        "table_name",
-        F.col("end_lsn").alias("start_marker_lsn"),
-        F.col("end_lsn").alias("end_marker_lsn"),
-        F.lit(COMPLETED).alias("status"),
-        F.col("batch_timestamp").alias("created_at"),
-    )
-    store.reload_operations.append_unseen(reloads, "export_id")
-    store.set_mode(tables, STREAMING, exported_at)
+    rules = store.rulebook(tables, catalog_versions(tables))
+    group = sum(F.coalesce(F.col("size_bytes") >= bound, F.lit(True)).cast("int") for bound in SIZE_GROUPS)
+    for (number,) in sorted(job_parameters(tables.select(group).distinct())):
+        members = pinned(tables.where(group == number))
+        _export_snapshot_rows(store, rules, members, snapshot, snapshot_lsn, exported_at)
+        store.reload_operations.append_unseen(instant_reloads(members, F.lit(snapshot_lsn), exported_at), "export_id")
+        store.set_mode(members, STREAMING, exported_at)
 
 
 @dataclass(frozen=True)
 class Reloader:
-    """Exports ``tables`` as they stood at a start marker, from their snapshot, changes and column versions."""
+    """Exports ``tables`` as they stood at a position, from their snapshot and the log as far as it has arrived."""
 
     store: ExportStore
     tables: DataFrame
     snapshot: DataFrame
-    changes: DataFrame
-    versions: DataFrame
+    read_log: Callable[[], DataFrame]
 
     def run(self, opened: DataFrame, markers: DataFrame) -> DataFrame:
         """Record the ``opened`` reloads as active, export them, and complete those that have their end marker.
@@ -78,13 +79,17 @@ class Reloader:
             F.col("start_marker_lsn").alias("reload_start_lsn"),
         )
         side_by_side(lambda: operations.append_unseen(opened, "export_id"), lambda: self.store.update_state(reloading))
-        rows = self._export(opened)
+        rows = self.export(opened)
         operations.replace(completed_by_markers(operations.read(), markers))
         completed = operations.read().where(F.col("status") == COMPLETED)
         self.store.set_mode(latest.join(completed, "export_id", "left_semi"), STREAMING)
         return rows
 
-    def _export(self, reloads: DataFrame) -> DataFrame:
+    def export(self, reloads: DataFrame) -> DataFrame:
+        """Write and register the files of these reloads, in place of any that they have; return the rows."""
+        log = self.read_log()
+        rules = self.store.rulebook(self.tables, schema_versions(self.tables, ddl_events(log, self.store.settings)))
+        layouts = rules.layouts()
         points = reloads.select(
             "export_id",
             "table_name",
@@ -92,13 +97,13 @@ class Reloader:
             position_of("start_marker_lsn").alias("position"),
             to_the_second(F.col("created_at")).cast("timestamp_ntz").alias("batch_timestamp"),
         )
-        exports = _with_stems(catalog_under_columns(in_force(points, self.versions).join(self.tables, "table_name")))
+        exports = _with_stems(catalog_under_columns(in_force(points, layouts).join(self.tables, "table_name")))
         starts = exports.select("export_id", "table_name", F.col("position").alias("start"))
-        rows = materialize(rows_before(self.snapshot, self.changes, self.tables, starts))
+        rows = materialize(rules.on_rows(rows_at(self.snapshot, across_all_cores(log), self.tables, starts)))
 
         targets = small_side(exports).select("export_id", "stem", "columns", "end_lsn", folder_label().alias("folder"))
         parted = with_parts(rows, ["export_id"], "row_key", self.store.settings.limits.rows).join(targets, "export_id")
-        _export(self.store, exports, migrated_cells(parted, self.versions).withColumnRenamed("row_key", "sort_key"))
+        _export(self.store, exports, migrated_cells(parted, layouts).withColumnRenamed("row_key", "sort_key"))
         start_lsn = F.col("end_lsn").alias("start_lsn")
         return parted.select("export_id", "row_key", "table_name", "folder", start_lsn, "row_data")
 
@@ -109,6 +114,20 @@ def write_schema_files(tables: DataFrame, base: Folder) -> None:
     write_text_files(texts, base)
 
 
+def _export_snapshot_rows(
+    store: ExportStore, rules: Rulebook, tables: DataFrame, snapshot: DataFrame, lsn: str, exported_at: datetime
+) -> None:
+    described = catalog_under_columns(tables.join(rules.layouts(), "table_name"))
+    exports = _with_stems(described.withColumns({"batch_timestamp": moment(exported_at), "end_lsn": F.lit(lsn)}))
+    # Dividing rows by their place in the files, not by their content, spreads even exact copies over tasks.
+    place = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+    numbered = of_tables(snapshot.withColumns({"sort_key": place, "position": F.lit(None).cast("bigint")}), tables)
+    parted = rules.on_rows(with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows))
+    rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
+    parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))
+    _export(store, exports, parsed.withColumn("cells", values_for(F.col("fields"), F.col("names"))))
+
+
 def _with_stems(exports: DataFrame) -> DataFrame:
     """Name each export's files after its position too, since two reloads can start within one second."""
     name = F.concat_ws("-", F.lit(FULL_RELOAD), sortable_lsn(position_of("end_lsn")))
@@ -127,4 +146,6 @@ def _export(store: ExportStore, exports: DataFrame, rows: DataFrame) -> None:
     counted = exports.join(files.groupBy("stem").agg(F.sum("row_count").alias("row_count")), "stem")
     write_schema_files(last_per_key(counted, FOLDER_KEY, ["stem"]), store.base)
     described = files.join(small_side(exports).select("stem", *FOLDER_KEY, "end_lsn"), "stem")
-    store.register(described.withColumns({"file_type": F.lit(FULL_RELOAD), "has_ddl": F.lit(False)}))
+    earlier = store.file_log.read().where(is_type(FULL_RELOAD)).join(exports, ["table_name", "end_lsn"], "left_semi")
+    withdrawn = None if earlier.isEmpty() else earlier.select("file_id")
+    store.register(described.withColumns({"file_type": F.lit(FULL_RELOAD), "has_ddl": F.lit(False)}), withdrawn)

@@ -10,7 +10,7 @@ from kinledger.operators.changes.registry import FULL_RELOAD, is_expired, is_typ
 from kinledger.operators.changes.reloads import ACTIVE, COMPLETED, completed_by_markers
 from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import small_side
-from kinledger.sources.export_reader import record_count
+from kinledger.sources.export_reader import record_count, stored_size, with_bytes
 from kinledger.sources.storage import materialize
 
 INTACT = "ok"
@@ -21,9 +21,9 @@ def checksum() -> Column:
     return F.sha2("file_bytes", 256)
 
 
-def with_status(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each entry's ``status``: missing, no_checksum, corrupt or ok."""
-    digests = stored.select("file_path", checksum().alias("actual_sha256"))
+def with_status(entries: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add each entry's ``status``, given the stored files' ``actual_sha256``: missing, no_checksum, corrupt or ok."""
+    digests = digests.select("file_path", "actual_sha256")
     status = _fault().otherwise(INTACT)
     return entries.join(digests, "file_path", "left").select(*entries.columns, status.alias("status"))
 
@@ -50,7 +50,7 @@ def removable_files(stored: DataFrame, file_log: DataFrame, now: datetime, setti
         .when(is_abandoned & F.col("file_path").endswith(".tmp"), "partial")
         .when(is_abandoned, "unregistered")
     )
-    files = stored.select("file_path", "modified_at", F.length("file_bytes").cast("bigint").alias("size_bytes"))
+    files = stored.select("file_path", "modified_at", stored_size(stored).alias("size_bytes"))
     judged = files.join(registered, "file_path", "left").select("file_path", reason.alias("reason"), "size_bytes")
     return judged.where(F.col("reason").isNotNull())
 
@@ -61,8 +61,8 @@ def files_of_active_reloads(operations: DataFrame, entries: DataFrame, stored: D
     reloads = small_side(active.select("export_id", "table_name", F.col("start_marker_lsn").alias("end_lsn")))
     files = entries.where(is_type(FULL_RELOAD)).join(reloads, ["table_name", "end_lsn"])
     files = materialize(files.select("export_id", "table_name", "file_path", "sha256_hex"))
-    # These are a small part of the storage, so the rest is passed over before anything is hashed.
-    return materialize(with_status(files, stored.join(files, "file_path", "left_semi")))
+    digests = with_bytes(files.select("file_path").distinct(), stored).withColumn("actual_sha256", checksum())
+    return materialize(with_status(files, digests))
 
 
 def recovery_decisions(operations: DataFrame, markers: DataFrame, files: DataFrame) -> DataFrame:

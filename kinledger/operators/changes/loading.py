@@ -2,33 +2,50 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import position_of
 from kinledger.functions.source_types import fits_type, spark_type
 from kinledger.functions.structs import values_for, with_value
-from kinledger.operators.changes.integrity import checksum
+from kinledger.operators.changes.ddl import ddl_file_commands
+from kinledger.operators.changes.integrity import checksum, with_status
 from kinledger.operators.changes.log import of_tables
 from kinledger.operators.changes.records import CHANGE_COLUMNS
-from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, is_type
+from kinledger.operators.changes.registry import CHANGES, DDL, FULL_RELOAD, is_type
 from kinledger.operators.changes.reloads import COMPLETED
 from kinledger.operators.changes.replay import ROW
 from kinledger.operators.frames import evaluated_once, job_parameters, pinned
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import for_each
-from kinledger.sources.export_reader import csv_records
+from kinledger.sources.export_reader import csv_records, with_bytes
+from kinledger.sources.storage import materialize
 
 type Layouts = Mapping[str, Mapping[str, str]]
 
 
-def file_records(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records of those entries whose file matches its checksum, as ``names`` and ``cells`` of the table's columns.
+def read_files(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Hash the entries' files where they are read, and parse those that match their checksum, in one pass.
+
+    Each file found has a row with its ``actual_sha256`` and ``record_no`` 0. ``entries`` should be stored data.
+    """
+    described = entries.select("file_path", "table_name", "file_type", "end_lsn", "sha256_hex")
+    hashed = with_bytes(described, stored).withColumn("actual_sha256", checksum())
+    verified = F.when(F.col("actual_sha256") == F.col("sha256_hex"), F.col("file_bytes"))
+    return csv_records(hashed.withColumn("file_bytes", verified).drop("sha256_hex"))
+
+
+def file_statuses(entries: DataFrame, read: DataFrame) -> DataFrame:
+    """Add the ``status`` that :func:`read_files` found for each entry."""
+    return with_status(entries, read.where(F.col("record_no") == 0))
+
+
+def file_records(read: DataFrame) -> DataFrame:
+    """The records that :func:`read_files` found, as ``names`` and ``cells`` of the table's columns.
 
     ``lsn``, ``change_type`` and ``commit_ts`` are null for the records of a full reload.
     """
-    files = entries.join(stored, "file_path").where(checksum() == F.col("sha256_hex"))
-    records = csv_records(files.select("file_path", "table_name", "file_type", "file_bytes"))
+    records = read.where(F.col("record_no") > 0)
     lsn, change_type, commit_ts = (F.when(is_type(CHANGES), F.get("cells", index)) for index in range(3))
     first = F.when(is_type(CHANGES), len(CHANGE_COLUMNS) + 1).otherwise(1)
     return records.select(
@@ -36,6 +53,7 @@ def file_records(entries: DataFrame, stored: DataFrame) -> DataFrame:
         "record_no",
         "table_name",
         "file_type",
+        "end_lsn",
         lsn.alias("lsn"),
         change_type.alias("change_type"),
         commit_ts.try_cast("timestamp_ntz").alias("commit_ts"),
@@ -57,15 +75,61 @@ def files_to_rebuild_from(entries: DataFrame, tables: DataFrame) -> DataFrame:
     return of_tables(entries, tables, "base").where(is_type(CHANGES) | is_base).drop("base")
 
 
+def exported_ddl(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The commands in the intact DDL files, as events whose ``position`` counts those of their table.
+
+    A file tells no more of a command's place in the log than that it is at or below the file's ``end_position``.
+    """
+    files = with_bytes(materialize(entries.where(is_type(DDL))), stored).where(checksum() == F.col("sha256_hex"))
+    commands = files.select(
+        "table_name",
+        "file_id",
+        position_of("end_lsn").alias("end_position"),
+        F.posexplode(ddl_file_commands(F.col("file_bytes").cast("string"))).alias("place", "ddl_command"),
+    )
+    number = F.row_number().over(Window.partitionBy("table_name").orderBy("end_position", "file_id", "place"))
+    numbered = commands.withColumn("position", number.cast("bigint"))
+    return materialize(numbered.withColumn("lsn", F.format_string("command %d", "position")))
+
+
+def with_column_ids(records: DataFrame, versions: DataFrame, ddl: DataFrame) -> DataFrame:
+    """Add the ``ids`` of each record's columns: those of the first version with its header that may have been in force.
+
+    ``versions`` come from the :func:`exported_ddl`. A header that none of them explains has null ids.
+    """
+    closed_by = ddl.select("table_name", F.col("position").alias("until"), "end_position")
+    names_and_ids = (F.col("columns")[field].alias(field) for field in ("column_name", "column_id"))
+    layout = F.struct("after", "end_position", *names_and_ids)
+    layouts = versions.join(closed_by, ["table_name", "until"], "left").groupBy("table_name")
+    layouts = layouts.agg(F.sort_array(F.collect_list(layout)).alias("layouts"))
+
+    def fits(each: Column) -> Column:
+        may_hold = F.coalesce(position_of(F.coalesce("lsn", "end_lsn")) <= each["end_position"], F.lit(True))
+        return (each["column_name"] == F.col("names")) & may_hold
+
+    ids = F.get(F.filter("layouts", fits), 0)["column_id"]
+    return of_tables(records, layouts, "layouts").withColumn("ids", ids).drop("layouts")
+
+
 def rebuilt_rows(records: DataFrame, tables: DataFrame) -> DataFrame:
     """Each key's last record after its table's ``base``, unless that is a delete."""
     placed = of_tables(records, tables, "base", "primary_keys").withColumn("position", position_of("lsn"))
-    key_places = F.transform("primary_keys", lambda name: F.array_position("names", name).cast("int") - 1)
+    known_as = F.coalesce("ids", "names")
+    key_places = F.transform("primary_keys", lambda name: F.array_position(known_as, name).cast("int") - 1)
     counted = placed.where(F.coalesce(F.col("position") > F.col("base"), F.lit(True)) & (F.array_min(key_places) >= 0))
     row_key = F.array_join(F.transform(key_places, lambda place: F.get("cells", place)), "|", "")
-    keyed = counted.withColumn("row_key", row_key).drop("base", "primary_keys", "file_type", "commit_ts")
+    keyed = counted.withColumn("row_key", row_key).drop("base", "primary_keys", "file_type", "end_lsn", "commit_ts")
     last = last_per_key(keyed, ROW, ["position", "file_path", "record_no"])
-    return last.where(~F.col("change_type").eqNullSafe("Delete")).select(*ROW, "names", "cells", "lsn")
+    return last.where(~F.col("change_type").eqNullSafe("Delete")).select(*ROW, "names", "ids", "cells", "lsn")
+
+
+def under_current_columns(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Rebuilt rows with their cells carried to the ``columns`` of their table, where their ``ids`` are known."""
+    carried = with_value(F.map_from_arrays("ids", "cells"), lambda by_id: values_for(by_id, F.col("columns.column_id")))
+    changed = {"cells": carried, "names": F.col("columns.column_name")}
+    return of_tables(rows, current, "columns").withColumns(
+        {name: F.when(F.col("ids").isNull(), F.col(name)).otherwise(value) for name, value in changed.items()}
+    )
 
 
 def declared_layouts(tables: DataFrame, columns: str) -> Layouts:

@@ -13,7 +13,7 @@ from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, ends_afte
 from kinledger.operators.changes.reloads import ACTIVE
 from kinledger.operators.changes.settings import RELOADING, STREAMING
 from kinledger.operators.frames import small_side
-from kinledger.sources.export_reader import unzipped_length
+from kinledger.sources.export_reader import stored_size, unzipped_length
 
 
 def hourly_metrics(entries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def health_summary(
         "total_folders",
         "total_files",
         "total_rows",
-        stored.agg(total(F.length("file_bytes"))).scalar().alias("disk_bytes"),
+        stored.agg(total(stored_size(stored))).scalar().alias("disk_bytes"),
         backlog.alias("oldest_unprocessed_seconds"),
     )
 
@@ -106,7 +106,7 @@ def _folders(entries: DataFrame, stored: DataFrame) -> DataFrame:
     def of_changes(value: Column) -> Column:
         return F.sum(F.when(is_type(CHANGES), value))
 
-    sizes = stored.select("file_path", F.length("file_bytes").alias("size"))
+    sizes = stored.select("file_path", stored_size(stored).alias("size"))
     return (
         entries.join(sizes, "file_path", "left")
         .groupBy(FOLDER_KEY)

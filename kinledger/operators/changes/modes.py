@@ -1,7 +1,7 @@
 """A table's mode (pending_reload, reloading or streaming) at each position of the log.
 
-Only markers change a mode. So the modes are worked out from the markers as spans of positions, and a
-change finds its mode by a join. No task ever walks through a table's changes.
+Only markers and startup decisions change a mode. So the modes are worked out from those as spans of positions,
+and a change finds its mode by a join. No task ever walks through a table's changes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -26,9 +26,12 @@ def initial_state(tables: DataFrame, state: DataFrame) -> DataFrame:
     return tables.select("table_name").join(state, "table_name", "left").fillna({"current_mode": PENDING_RELOAD})
 
 
-def mode_spans(state: DataFrame, markers: DataFrame) -> DataFrame:
-    """The mode and open reload of each table in ``state``, from above position ``after`` up to ``until``."""
-    is_start, is_initial = F.col("marker_action") == START, F.col("position").isNull()
+def mode_spans(state: DataFrame, markers: DataFrame, releases: DataFrame) -> DataFrame:
+    """The mode and open reload of each table in ``state``, from above position ``after`` up to ``until``.
+
+    Each of ``releases`` lets a table stream beyond its ``position``, whatever reload was open.
+    """
+    is_start, is_marker = F.col("marker_action") == START, F.col("export_id").isNotNull()
     steps = markers.join(state, "table_name", "left_semi").select(
         "table_name",
         "position",
@@ -38,14 +41,15 @@ def mode_spans(state: DataFrame, markers: DataFrame) -> DataFrame:
         F.when(is_start, F.col("lsn")).alias("reload_start_lsn"),
     )
     steps = steps.unionByName(state.select("table_name", *_MODE), allowMissingColumns=True)
+    steps = steps.unionByName(releases.withColumn("current_mode", F.lit(STREAMING)), allowMissingColumns=True)
 
-    in_order = Window.partitionBy("table_name").orderBy("position")
+    in_order = Window.partitionBy("table_name").orderBy("position", ~is_marker)
     # An end marker counts only for the reload that was opened last ...
     last_opened = F.last("reload_export_id", ignorenulls=True).over(in_order)
-    steps = steps.withColumn("counts", is_initial | (F.col("export_id") == last_opened)).where("counts")
+    steps = steps.withColumn("counts", ~is_marker | (F.col("export_id") == last_opened)).where("counts")
     # ... and no marker counts that leaves the open reload as it was.
     is_change = ~F.col("reload_export_id").eqNullSafe(F.lag("reload_export_id").over(in_order))
-    steps = steps.withColumn("counts", is_initial | is_change).where("counts")
+    steps = steps.withColumn("counts", ~is_marker | is_change).where("counts")
     until = F.lead("position").over(in_order)
     return pinned(steps.select("table_name", F.col("position").alias("after"), until.alias("until"), *_MODE))
 

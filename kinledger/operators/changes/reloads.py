@@ -4,10 +4,12 @@ Markers and reloads are operator actions, so their number does not follow the vo
 run over them alone; changes meet them only in size-checked joins.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinledger.functions.clock import seconds_between
+from kinledger.functions.clock import moment, seconds_between
 from kinledger.functions.lsn import lsn_at, position_of
 from kinledger.functions.payloads import is_json, typed_field
 from kinledger.operators.changes.registry import FULL_RELOAD, is_type
@@ -47,11 +49,34 @@ def newly_opened(operations: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
+def without_files(reloads: DataFrame, file_log: DataFrame) -> DataFrame:
+    """Those of the reloads for which no files are registered."""
+    exported = file_log.where(is_type(FULL_RELOAD)).select("table_name", F.col("end_lsn").alias("start_marker_lsn"))
+    return reloads.join(exported, exported.columns, "left_anti")
+
+
 def awaiting_export(operations: DataFrame, markers: DataFrame, file_log: DataFrame) -> DataFrame:
     """The reloads without registered files: those newly opened, and active ones whose export was interrupted."""
-    exported = file_log.where(is_type(FULL_RELOAD)).select("table_name", F.col("end_lsn").alias("start_marker_lsn"))
     active = operations.where(F.col("status") == ACTIVE).unionByName(newly_opened(operations, markers))
-    return active.join(exported, exported.columns, "left_anti")
+    return without_files(active, file_log)
+
+
+def undercut(operations: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The reloads that should hold one of ``arrivals``, which have a ``table_name`` and a ``position``."""
+    lowest = arrivals.groupBy("table_name").agg(F.min("position").alias("lowest"))
+    return operations.join(lowest, "table_name").where(F.col("lowest") <= position_of("start_marker_lsn")).drop("lowest")
+
+
+def instant_reloads(tables: DataFrame, lsn: Column, created_at: datetime) -> DataFrame:
+    """For each table a completed reload that no markers frame, since it starts and ends at one position."""
+    return tables.select(
+        F.concat_ws("@", "table_name", lsn).alias("export_id"),
+        "table_name",
+        lsn.alias("start_marker_lsn"),
+        lsn.alias("end_marker_lsn"),
+        F.lit(COMPLETED).alias("status"),
+        moment(created_at).alias("created_at"),
+    )
 
 
 def completed_by_markers(operations: DataFrame, markers: DataFrame) -> DataFrame:

@@ -47,6 +47,14 @@ def change_effects(keyed: DataFrame, *keep: str) -> DataFrame:
     return keyed.select("table_name", "position", "commit_ts", *keep, F.inline(effects))
 
 
+def with_old_keys_deleted(keyed: DataFrame) -> DataFrame:
+    """The keyed changes, with a delete of the old row beside each update that changes the key."""
+    own = F.struct("change_type", "row_data")
+    removal = F.struct(F.lit("Delete").alias("change_type"), F.col("old_data").alias("row_data"))
+    changes = F.when(F.col("old_key") != F.col("row_key"), F.array(removal, own)).otherwise(F.array(own))
+    return keyed.select(*keyed.drop("change_type", "row_data").columns, F.inline(changes))
+
+
 def snapshot_effects(snapshot: DataFrame, tables: DataFrame) -> DataFrame:
     """One effect for each key in the snapshot of ``tables``."""
     parsed = evaluated_once(of_tables(snapshot, tables, "primary_keys"), _fields=json_fields(F.col("row_data")))
@@ -60,12 +68,12 @@ def current_rows(snapshot: DataFrame, changes: DataFrame, tables: DataFrame) ->
     return _surviving(_all_effects(snapshot, keyed_changes(changes, tables), tables), ROW)
 
 
-def rows_before(snapshot: DataFrame, changes: DataFrame, tables: DataFrame, points: DataFrame) -> DataFrame:
-    """The rows of a table just before each of ``points``, which have an ``export_id``, ``table_name`` and ``start``."""
+def rows_at(snapshot: DataFrame, changes: DataFrame, tables: DataFrame, points: DataFrame) -> DataFrame:
+    """The rows of a table as of each of ``points``, which have an ``export_id``, ``table_name`` and ``start``."""
     last_points = pinned(points.groupBy("table_name").agg(F.max("start").alias("start")))
-    needed = of_tables(changes, last_points, "start").where(F.col("position") < F.col("start")).drop("start")
+    needed = of_tables(changes, last_points, "start").where(F.col("position") <= F.col("start")).drop("start")
     effects = _all_effects(of_tables(snapshot, last_points), keyed_changes(needed, tables), tables)
-    earlier = of_tables(effects, points, "export_id", "start").where("position IS NULL OR position < start")
+    earlier = of_tables(effects, points, "export_id", "start").where("position IS NULL OR position <= start")
     return _surviving(earlier, ["export_id", *ROW])
 
 

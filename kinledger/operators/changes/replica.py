@@ -9,7 +9,6 @@ from kinledger.operators.changes.replay import ROW, change_effects, keyed_change
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import side_by_side
 from kinledger.sources.storage import materialize
-from kinledger.sources.tables import KeyedTable
 from kinledger.sources.warehouse import Warehouse
 
 
@@ -17,14 +16,14 @@ class Replica:
     """The rows of ``tables`` as JSON text, by key.
 
     The highest position decides for each key, and removed keys stay as tombstones. So changes can be
-    merged in any order and any number of times.
+    merged in any order and any number of times, and a merge writes only the keys that it touches.
     """
 
     def __init__(self, warehouse: Warehouse, tables: DataFrame):
         self.tables = tables
         self.skipped = SetAside(warehouse, "skipped_changes")
         schema = "table_name string, row_key string, row_data string, position bigint"
-        self._keys = KeyedTable(warehouse.folder("replica.rows"), schema, keys=ROW, order=["position"])
+        self._keys = warehouse.table("replica.rows", schema)
 
     def load_snapshot(self, snapshot: DataFrame) -> "Replica":
         """Start from a snapshot, unless the replica exists already."""
@@ -44,11 +43,18 @@ class Replica:
             lambda: self._keys.append(outcome.where("skipped_at IS NULL").select(*ROW, "row_data", "position"), tag),
         )
 
+    def compact(self) -> None:
+        """Rewrite the replica without its superseded rows, which speeds up reading. Run it between streams."""
+        self._keys.replace(self._deciding())
+
     def keys(self) -> DataFrame:
         """Every key ever seen: whether it ``is_deleted``, its ``row_data``, and the ``last_lsn`` that decided."""
         is_deleted, last_lsn = F.col("row_data").isNull(), lsn_at(F.col("position"))
-        return self._keys.read().select(*ROW, is_deleted.alias("is_deleted"), "row_data", last_lsn.alias("last_lsn"))
+        return self._deciding().select(*ROW, is_deleted.alias("is_deleted"), "row_data", last_lsn.alias("last_lsn"))
 
     def rows(self) -> DataFrame:
         """The rows that exist."""
         return self.keys().where(~F.col("is_deleted")).drop("is_deleted")
+
+    def _deciding(self) -> DataFrame:
+        return last_per_key(self._keys.read(), ROW, ["position"])

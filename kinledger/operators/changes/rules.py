@@ -1,28 +1,33 @@
-"""Per-table rules that filter and transform changes before they are exported. All tables share one pass."""
+"""Per-table rules that filter and transform rows before they are exported. All tables share one pass."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinledger.functions.payloads import json_fields
-from kinledger.operators.frames import evaluated_once, job_parameters
+from kinledger.operators.frames import evaluated_once, job_parameters, pinned
+
+logger = logging.getLogger(__name__)
 
 _PAYLOADS = {"row_data": "_new", "old_data": "_old"}
 
 
 @dataclass(frozen=True)
 class ChangeRule:
-    """What happens to the changes of one table.
+    """What happens to the rows of one table. A column goes by any name that it has ever had.
 
     Attributes:
         change_types: the types of change to export.
         where: an SQL condition on ``fields``, the new row as a map of text, like ``fields.kind != 'scroll'``.
             Deletes carry their key only, so they always pass.
-        drop: fields to remove.
-        mask: fields to replace by a salted SHA-256, so that equal values can still be joined.
-        rename: new names of fields.
+        drop: columns to remove.
+        mask: columns to replace by a salted SHA-256, so that equal values can still be joined.
+        rename: new names of columns.
     """
 
     change_types: tuple[str, ...] = ("Insert", "Update", "Delete")
@@ -36,52 +41,142 @@ class ChangeRule:
             raise ValueError(f"Two fields cannot get the same name: {self.rename}")
 
     def passes(self) -> Column:
-        """Whether a change is exported."""
+        """Whether a change is exported; or a row of a full export, which has no ``change_type``."""
         change_type = F.col("change_type")
-        return change_type.isin(*self.change_types) & ((change_type == "Delete") | F.expr(self.where))
+        is_wanted = change_type.isNull() | change_type.isin(*self.change_types)
+        return is_wanted & (change_type.eqNullSafe("Delete") | F.expr(self.where))
 
     def rewrite(self, payload: str, salt: str) -> Column:
         """A payload under this rule. Fields keep their order and their JSON types."""
         if not (self.drop or self.mask or self.rename):
             return F.col(payload)
-        displaced = set(self.rename.values()) - set(self.rename)
 
         def masked(name: Column, value: Column) -> Column:
             digest = F.sha2(F.concat(F.lit(salt), value.try_cast("string")), 256).cast("variant")
             return F.when(name.isin(list(self.mask)), digest).otherwise(value)
 
-        def renamed(name: Column, _: Column) -> Column:
-            return F.coalesce(*(F.when(name == old, new) for old, new in self.rename.items()), name)
+        kept = F.map_filter(_PAYLOADS[payload], lambda name, _: self._keeps(name))
+        return F.to_json(F.transform_keys(F.transform_values(kept, masked), lambda name, _: self._renamed(name)))
 
-        kept = F.map_filter(_PAYLOADS[payload], lambda name, _: ~name.isin([*self.drop, *displaced]))
-        return F.to_json(F.transform_keys(F.transform_values(kept, masked), renamed))
+    def redefine(self, columns: Column) -> Column:
+        """An array of column definitions under this rule. A masked column is text."""
 
+        def redefined(each: Column) -> Column:
+            as_text = each.withField("data_type", F.lit("text")).withField("max_length", F.lit(None).cast("int"))
+            retyped = F.when(each["column_name"].isin(list(self.mask)), as_text).otherwise(each)
+            return retyped.withField("column_name", self._renamed(each["column_name"]))
+
+        return F.transform(F.filter(columns, lambda each: self._keeps(each["column_name"])), redefined)
+
+    def _keeps(self, name: Column) -> Column:
+        displaced = set(self.rename.values()) - set(self.rename)
+        return ~name.isin([*self.drop, *displaced])
+
+    def _renamed(self, name: Column) -> Column:
+        return F.coalesce(*(F.when(name == old, new) for old, new in self.rename.items()), name)
 
-def check_rules(rules: Mapping[str, ChangeRule], tables: DataFrame) -> None:
-    """Refuse rules that drop or rename a key column, without which no consumer could apply the changes."""
-    ruled = tables.where(F.col("table_name").isin(list(rules))).select("table_name", "primary_keys")
-    for table, keys in job_parameters(ruled):
-        if lost := set(keys) & {*rules[table].drop, *rules[table].rename, *rules[table].rename.values()}:
-            raise ValueError(f"The rule for {table} removes the key columns {sorted(lost)}.")
 
+@dataclass(frozen=True)
+class _Binding:
+    """A ``rule`` in the names of one ``version`` of its table. ``aliases`` leads from other names to those."""
+
+    version: Row
+    rule: ChangeRule
+    aliases: Mapping[str, str]
+
+    def holds(self) -> Column:
+        """Whether a row was written under this version; one without position is from the first."""
+        position, after, until = F.col("position"), F.lit(self.version.after), F.lit(self.version.until)
+        within = (after.isNull() | (after < position)) & F.coalesce(position <= until, F.lit(True))
+        return (F.col("table_name") == self.version.table_name) & within
+
+    def fields(self) -> Column:
+        """The new row as a map of text, in which a value is also found under its column's other names."""
+        named = F.map_filter("_new", lambda name, _: ~name.isin(list(self.aliases)))
+        aliased = (F.create_map(F.lit(alias), F.col("_new")[name]) for alias, name in self.aliases.items())
+        return F.transform_values(F.map_concat(named, *aliased), lambda _, value: value.try_cast("string"))
 
-def under_rules(changes: DataFrame, rules: Mapping[str, ChangeRule], salt: str = "") -> DataFrame:
-    """The changes that pass their table's rule, rewritten by it; those of other tables as they are.
 
-    A damaged payload can be neither judged nor masked. Its change is left untouched and marked ``is_withheld``.
+class Rulebook:
+    """Rules bound to the columns of ``tables``, which they follow through the renames in ``versions``.
+
+    A rule that removes a key column is refused, since no consumer could apply its changes. Tables and columns that
+    the rules name but the source never had are logged and listed in ``unmatched``.
     """
 
-    def by_table(value: Callable[[ChangeRule], Column], otherwise: Column) -> Column:
-        chosen = F.when(F.col("is_withheld"), otherwise)
-        for table, rule in rules.items():
-            chosen = chosen.when(F.col("table_name") == table, value(rule))
+    def __init__(self, rules: Mapping[str, ChangeRule], tables: DataFrame, versions: DataFrame, salt: str):
+        self._versions, self._salt = versions, salt
+        self._bindings: list[_Binding] = []
+        self.unmatched = set(rules)
+        if rules:
+            ruled = versions.join(tables.where(F.col("table_name").isin(list(rules))), "table_name")
+            described = job_parameters(ruled.select(*versions.columns, "primary_keys").orderBy("table_name"))
+            for table, own in groupby(described, lambda version: version.table_name):
+                self._bindings += self._bound(table, rules[table], list(own))
+        if self.unmatched:
+            logger.warning("The rules name what the source does not have: %s", ", ".join(sorted(self.unmatched)))
+
+    def layouts(self) -> DataFrame:
+        """The versions with their ``columns`` as the rules leave them."""
+        if not self._bindings:
+            return self._versions
+        redefined = self._chosen(lambda each: each.rule.redefine(F.col("columns")), F.col("columns"))
+        firsts = self._versions.withColumn("position", F.col("after") + 1)
+        return pinned(firsts.withColumn("columns", redefined).drop("position"))
+
+    def on_changes(self, changes: DataFrame) -> DataFrame:
+        """The changes that pass their table's rule, rewritten by it; those of other tables as they are.
+
+        A damaged payload can be neither judged nor masked. Its change is left untouched and marked ``is_withheld``.
+        """
+        if not self._bindings:
+            return changes.withColumn("is_withheld", F.lit(False))
+        is_ruled = F.col("table_name").isin(sorted({each.version.table_name for each in self._bindings}))
+        images = {name: json_fields(F.when(is_ruled, F.col(payload)), "variant") for payload, name in _PAYLOADS.items()}
+        is_damaged = F.col("_new").isNull() | (F.col("old_data").isNotNull() & F.col("_old").isNull())
+        judged = evaluated_once(
+            evaluated_once(changes, **images),
+            is_withheld=is_ruled & is_damaged,
+            fields=self._chosen(_Binding.fields, F.lit(None)),
+        )
+
+        def rewritten(payload: str) -> Column:
+            ruled = self._chosen(lambda each: each.rule.rewrite(payload, self._salt), F.col(payload))
+            return F.when(F.col("is_withheld"), F.col(payload)).otherwise(ruled)
+
+        passed = judged.where(F.col("is_withheld") | self._chosen(lambda each: each.rule.passes(), F.lit(True)))
+        return passed.withColumns({name: rewritten(name) for name in _PAYLOADS}).select(*changes.columns, "is_withheld")
+
+    def on_rows(self, rows: DataFrame) -> DataFrame:
+        """The same for the ``row_data`` of a full export, written at ``position``."""
+        as_changes = rows.withColumns(dict.fromkeys(("change_type", "old_data"), F.lit(None).cast("string")))
+        return self.on_changes(as_changes).where(~F.col("is_withheld")).select(rows.columns)
+
+    def _chosen(self, value: Callable[[_Binding], Column], otherwise: Column) -> Column:
+        chosen = F.when(F.lit(False), otherwise)
+        for binding in self._bindings:
+            chosen = chosen.when(binding.holds(), value(binding))
         return chosen.otherwise(otherwise)
 
-    is_ruled = F.col("table_name").isin(list(rules))
-    images = {name: json_fields(F.when(is_ruled, F.col(payload)), "variant") for payload, name in _PAYLOADS.items()}
-    is_damaged = F.col("_new").isNull() | (F.col("old_data").isNotNull() & F.col("_old").isNull())
-    as_text = F.transform_values("_new", lambda _, value: value.try_cast("string"))
-    judged = evaluated_once(changes, **images).withColumns({"is_withheld": is_ruled & is_damaged, "fields": as_text})
-    rewritten = {payload: by_table(lambda rule: rule.rewrite(payload, salt), F.col(payload)) for payload in _PAYLOADS}
-    passed = judged.where(by_table(ChangeRule.passes, F.lit(True)))
-    return passed.withColumns(rewritten).select(*changes.columns, "is_withheld")
+    def _bound(self, table: str, rule: ChangeRule, versions: Sequence[Row]) -> Iterator[_Binding]:
+        ever_named: dict[str, set[str]] = defaultdict(set)
+        for column in (column for version in versions for column in version.columns):
+            ever_named[column.column_name].add(column.column_id)
+        self.unmatched ^= {table, *(f"{table}.{name}" for name in {*rule.drop, *rule.mask, *rule.rename} - {*ever_named})}
+        removed = (ever_named.get(name, ()) for name in (*rule.drop, *rule.rename, *rule.rename.values()))
+        if lost := set(versions[0].primary_keys) & set().union(*removed):
+            raise ValueError(f"The rule for {table} removes the key columns {sorted(lost)}.")
+
+        for version in versions:
+            now = {
+                name: [column.column_name for column in version.columns if column.column_id in column_ids]
+                for name, column_ids in ever_named.items()
+            }
+            aliases = {name: names[0] for name, names in now.items() if names and name not in names}
+            bound = replace(
+                rule,
+                drop=(*rule.drop, *(each for name in rule.drop for each in now.get(name, ()))),
+                mask=(*rule.mask, *(each for name in rule.mask for each in now.get(name, ()))),
+                rename={aliases.get(old, old): new for old, new in rule.rename.items()},
+            )
+            yield _Binding(version, bound, aliases)

@@ -31,21 +31,23 @@ def schema_versions(tables: DataFrame, events: DataFrame) -> DataFrame:
     with it through renames: its name in the catalog, or the LSN that added it.
     """
     changes = tables.select("table_name").unionByName(column_changes(events), allowMissingColumns=True)
-    in_catalog = F.transform(
-        "column_defs",
-        lambda each: each.withField("column_id", each["column_name"]).withField("changed_lsn", _null("string")),
-    )
     # This window sees a table's column changes only, never its data.
     in_order = Window.partitionBy("table_name").orderBy("position")
     versions = of_tables(changes, tables, "column_defs").select(
         "table_name",
         F.col("position").alias("after"),
         F.lead("position").over(in_order).alias("until"),
-        F.aggregate(F.collect_list("change").over(in_order), in_catalog, _altered).alias("columns"),
+        F.aggregate(F.collect_list("change").over(in_order), _catalog_columns(), _altered).alias("columns"),
     )
     return pinned(versions)
 
 
+def catalog_versions(tables: DataFrame) -> DataFrame:
+    """The :func:`schema_versions` before any change."""
+    open_ends = (_null("bigint").alias(end) for end in ("after", "until"))
+    return tables.select("table_name", *open_ends, _catalog_columns().alias("columns"))
+
+
 def latest_columns(versions: DataFrame) -> DataFrame:
     """Each table's current ``columns``."""
     return versions.where(F.col("until").isNull()).select("table_name", "columns")
@@ -128,6 +130,13 @@ def schema_file_text() -> Column:
     return description_text(F.to_json(description))
 
 
+def _catalog_columns() -> Column:
+    return F.transform(
+        "column_defs",
+        lambda each: each.withField("column_id", each["column_name"]).withField("changed_lsn", _null("string")),
+    )
+
+
 def _altered(columns: Column, change: Column) -> Column:
     """The columns after one change. One that names a missing column or would repeat a name does nothing."""
     action, name, argument, lsn = (change[field] for field in ("action", "name", "argument", "lsn"))

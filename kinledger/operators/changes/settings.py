@@ -1,9 +1,12 @@
 """Settings of the change export."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import StrEnum
 
+from kinledger.operators.changes.rules import ChangeRule
+
 STREAMING, RELOADING, PENDING_RELOAD = "streaming", "reloading", "pending_reload"
 
 
@@ -16,10 +19,11 @@ class StartupMode(StrEnum):
 
 
 class DeltaPolicy(StrEnum):
-    """Whether the changes made to a table while it reloads are exported. They are counted either way."""
+    """What becomes of the changes made to a table while it reloads: dropped, exported, or dropped with a report."""
 
     DISCARD = "discard"
     APPLY = "apply"
+    VALIDATE = "validate"
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,9 @@ class ExportSettings:
         ddl_table: the table into which the source database logs its DDL.
         marker_prefix: starts the table comments that open and close a reload.
         base_path: the folder for export files; by default ``files`` in the warehouse.
+        replayable: whether change files are made fit to rebuild tables from. An update that changes a key then
+            also deletes the old one, and a change without a readable key goes to quarantine instead.
+        rules: what to filter, drop, mask or rename in all files of a table.
         retention: how long registry entries are kept.
         registration_grace: how long a file may lie unregistered before it counts as abandoned.
     """
@@ -58,8 +65,11 @@ class ExportSettings:
     streaming_gzip_level: int = 6
     reload_gzip_level: int = 9
     delta_policy: DeltaPolicy = DeltaPolicy.DISCARD
+    replayable: bool = False
+    rules: Mapping[str, ChangeRule] = field(default_factory=dict)
     retention: timedelta = timedelta(days=7)
     registration_grace: timedelta = timedelta(hours=1)
 
 
 DEFAULT_EXPORT = ExportSettings()
+LOSSLESS_EXPORT = ExportSettings(delta_policy=DeltaPolicy.APPLY, replayable=True)

@@ -2,23 +2,30 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from secrets import token_hex
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.clock import moment, utc_now
 from kinledger.operators.changes.registry import startup_plans
+from kinledger.operators.changes.rules import Rulebook
 from kinledger.operators.changes.settings import ExportSettings, StartupMode
+from kinledger.operators.frames import literal_frame
 from kinledger.session import for_each
 from kinledger.sources.inputs import EXPORT_FILES, SCHEMAS, STORED_AS
 from kinledger.sources.storage import Folder
 from kinledger.sources.warehouse import Warehouse
 
-REGISTRY_TABLES = ("file_log", "table_state", "reload_operations")
+# The registry's tables, each with the column that tells its rows apart.
+REGISTRY_TABLES = {"file_log": "file_path", "table_state": "table_name", "reload_operations": "export_id"}
 
 # New file ids are drawn from this many interleaved sequences, so that no task has to number all files.
 ID_SEQUENCES = 64
 
+# Marks a table that has adopted its rows, so that those which expire later do not come back.
+_ADOPTED = "_ADOPTED"
+
 
 class ExportStore:
     """The files and the registry of one export. A file belongs to the export once it is registered."""
@@ -31,14 +38,24 @@ class ExportStore:
         )
 
     def adopt(self, **contents: DataFrame) -> "ExportStore":
-        """Create the named registry tables with the given rows, unless they exist."""
-        for_each(contents, lambda name: getattr(self, name).create(contents[name]))
+        """Take over the named tables of an earlier registry, each once: those rows that this one has none for."""
+        for_each(contents, lambda name: self._adopt(name, contents[name]))
         return self
 
     def open(self) -> "ExportStore":
         """Check that the base folder can be written to, and create the registry tables that are missing."""
         self.base.require_writable("export's base path")
-        return self.adopt(**{name: getattr(self, name).read() for name in REGISTRY_TABLES})
+        for_each((getattr(self, name) for name in REGISTRY_TABLES), lambda table: table.create(table.read()))
+        return self
+
+    def salt(self) -> str:
+        """The secret with which rules mask values. It is drawn at random once, and kept in the warehouse."""
+        drawn = literal_frame(self.warehouse.spark, [(token_hex(32),)], "salt string")
+        return self.warehouse.table("secrets.mask_salt", drawn.schema).create(drawn).first().salt
+
+    def rulebook(self, tables: DataFrame, versions: DataFrame) -> Rulebook:
+        """The export's rules, bound to these versions of the tables' columns."""
+        return Rulebook(self.settings.rules, tables, versions, self.salt() if self.settings.rules else "")
 
     def start(self, tables: DataFrame, modes: Sequence[StartupMode] = (StartupMode.AUTO,)) -> DataFrame:
         """The exporter's entry point: open the export, and decide per startup mode what each table needs."""
@@ -47,14 +64,12 @@ class ExportStore:
 
     def register(self, files: DataFrame, withdrawn: DataFrame | None = None, tag: str = "") -> None:
         """Enter written files into the registry, and withdraw the given ``file_id`` rows, all at once or not at all."""
-        registered = self.file_log.read()
-        last_id = registered.agg(F.coalesce(F.max("file_id"), F.lit(0))).scalar()
         sequence = F.pmod(F.xxhash64("file_path"), F.lit(ID_SEQUENCES))
         number = F.row_number().over(Window.partitionBy(sequence).orderBy("file_path")).cast("bigint")
         entries = files.withColumn("file_id", number * ID_SEQUENCES - sequence).withColumns(
-            {"file_id": F.col("file_id") + last_id, "created_at": moment(utc_now())}
+            {"file_id": F.col("file_id") + self._last_file_id(), "created_at": moment(utc_now())}
         )
-        self.file_log.amend(entries.select(registered.columns), withdrawn, tag)
+        self.file_log.amend(entries.select(self.file_log.read().columns), withdrawn, tag)
 
     def update_state(self, updates: DataFrame, now: datetime | None = None) -> None:
         """Upsert the state of some tables. Columns that ``updates`` lacks keep their values."""
@@ -70,3 +85,17 @@ class ExportStore:
         no_reload = dict.fromkeys(("reload_export_id", "reload_start_lsn"), F.lit(None).cast("string"))
         names = tables.select("table_name").distinct()
         self.update_state(names.withColumns({"current_mode": F.lit(mode), **no_reload}), now)
+
+    def _adopt(self, name: str, rows: DataFrame) -> None:
+        table = getattr(self, name)
+        if table.folder.find(_ADOPTED):
+            return
+        if table.exists():
+            rows = rows.join(table.read(), REGISTRY_TABLES[name], "left_anti").select(rows.columns)
+            if "file_id" in rows.columns:
+                rows = rows.withColumn("file_id", F.col("file_id") + self._last_file_id())
+        table.append(rows)
+        table.folder.write_text(_ADOPTED, "")
+
+    def _last_file_id(self) -> Column:
+        return self.file_log.read().agg(F.coalesce(F.max("file_id"), F.lit(0))).scalar()

@@ -8,7 +8,6 @@ from kinledger.operators.persons.deliveries import PERSON_COLUMNS
 from kinledger.operators.sequence import in_sequence
 from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.storage import materialize
-from kinledger.sources.tables import KeyedTable
 from kinledger.sources.warehouse import Warehouse
 
 _TRACKED = PERSON_COLUMNS[1:]
@@ -41,21 +40,24 @@ class PersonHistory:
 
     def __init__(self, warehouse: Warehouse):
         self.versions = warehouse.table("analytics.dim_person_history")
-        self._observations = KeyedTable(
-            warehouse.folder("staging.person_observations"),
+        self._observations = warehouse.table(
+            "staging.person_observations",
             f"{SCHEMAS['person_records']}, delivered_at timestamp_ntz, file_name string, line_no bigint",
-            keys=["unique_id", "delivered_at"],
-            order=["file_name", "line_no"],
-            choose=first_per_key,
         )
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Merge delivered records, in any order and any number of times, and return the dimension."""
         text = [name for name, data_type in records.select(_TRACKED).dtypes if data_type == "string"]
         is_first = not self._observations.exists()
-        delivered = self._observations.upsert(records.withColumns({name: F.lower(name) for name in text}))
+        lowered = records.withColumns({name: F.lower(name) for name in text})
+        delivered = self._observations.append(_first_per_moment(lowered))
         if is_first:
             return self.versions.replace(versions_of(delivered))
         touched = delivered.select("unique_id").distinct()
-        self.versions.amend(versions_of(materialize(self._observations.read(touched))), outdated=touched)
+        observed = _first_per_moment(self._observations.read().join(touched, "unique_id", "left_semi"))
+        self.versions.amend(versions_of(materialize(observed)), outdated=touched)
         return self.versions.read()
+
+
+def _first_per_moment(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["unique_id", "delivered_at"], ["file_name", "line_no"])

@@ -9,9 +9,9 @@ from kinledger.operators.changes import log
 from kinledger.operators.changes.pieces import split_into_pieces
 from kinledger.operators.changes.quarantine import SetAside
 from kinledger.operators.changes.records import change_records
-from kinledger.operators.changes.rules import ChangeRule, check_rules, under_rules
+from kinledger.operators.changes.rules import ChangeRule, Rulebook
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, BatchLimits, ExportSettings
-from kinledger.operators.frames import union_all
+from kinledger.operators.frames import literal_frame, union_all
 from kinledger.plans.changes.source import ChangeSource
 from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
@@ -77,17 +77,21 @@ def apply_change_rules(
     data_dir: str,
     out_dir: str | None = None,
     rules: Mapping[str, ChangeRule] = DEFAULT_RULES,
-    salt: str = "",
+    salt: str | None = None,
     settings: ExportSettings = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Filter changes and drop, mask or rename their fields by per-table rules, and store what may be exported.
 
-    Pass a secret ``salt``, or masked values can be found by guessing. Damaged changes of tables that have a
-    rule are held back in ``quarantine.withheld_changes``.
+    Rules follow a column through renames. Without a ``salt``, values are masked with the warehouse's own secret one.
+    Damaged changes of tables that have a rule are held back in ``quarantine.withheld_changes``, and names in the
+    rules that match nothing are listed in ``monitoring.unmatched_rule_names``.
     """
-    source, warehouse = ChangeSource(spark, data_dir, settings), Warehouse(spark, out_dir)
-    check_rules(rules, source.tables)
-    ruled = under_rules(source.changes, rules, salt)
+    source = ChangeSource(spark, data_dir, settings)
+    store = source.store(out_dir)
+    warehouse, rulebook = store.warehouse, Rulebook(rules, source.tables, source.versions, salt or store.salt())
+    unmatched = literal_frame(spark, [(name,) for name in sorted(rulebook.unmatched)], "name string")
+    warehouse.table("monitoring.unmatched_rule_names").replace(unmatched)
+    ruled = rulebook.on_changes(source.changes)
     SetAside(warehouse, "withheld_changes").add(ruled.withColumn("reason", F.when(F.col("is_withheld"), "bad_json")))
     passed = log.once_each(ruled.where(~F.col("is_withheld"))).select(source.read("change_log").columns)
     return warehouse.table("egress.ruled_changes").replace(passed)

@@ -41,13 +41,17 @@ class ChangeSource:
         """The change log as a stream, with positions and batches."""
         return positioned(stream_input(self.spark, self.data_dir, "change_log"), self.settings)
 
+    def read_log(self) -> DataFrame:
+        """The change log as far as it has arrived by now, with positions and batches."""
+        return positioned(self.read("change_log"), self.settings)
+
     def store(self, out_dir: str | None) -> ExportStore:
         """The export in the warehouse at ``out_dir``."""
         return ExportStore(Warehouse(self.spark, out_dir), self.settings)
 
     def reloader(self, store: ExportStore) -> Reloader:
         """What carries out this database's reloads into an export."""
-        return Reloader(store, self.tables, self.snapshot, self.log_to_parse, self.versions)
+        return Reloader(store, self.tables, self.snapshot, self.read_log)
 
     @cached_property
     def tables(self) -> DataFrame:
@@ -57,7 +61,7 @@ class ChangeSource:
     @cached_property
     def log(self) -> DataFrame:
         """The whole change log, with positions and batches."""
-        return positioned(self.read("change_log"), self.settings)
+        return self.read_log()
 
     @cached_property
     def changes(self) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from kinledger.functions.clock import moment
 from kinledger.functions.counting import total
 from kinledger.operators.changes.full_export import export_snapshot
-from kinledger.operators.changes.loading import file_records
+from kinledger.operators.changes.loading import file_records, read_files
 from kinledger.operators.changes.log import folder_label, of_tables
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, current_entries, folder_summary, is_type
-from kinledger.operators.changes.reloads import awaiting_export
-from kinledger.operators.changes.settings import DEFAULT_EXPORT, STREAMING, ExportSettings, StartupMode
+from kinledger.operators.changes.settings import DEFAULT_EXPORT, LOSSLESS_EXPORT, STREAMING, ExportSettings, StartupMode
 from kinledger.operators.frames import pinned
 from kinledger.plans.changes.source import DEFAULT_SNAPSHOT_TIME, ChangeSource
 from kinledger.sources.export_reader import list_stored_files
+from kinledger.sources.storage import materialize
 from kinledger.streaming.exporter import ChangeExporter
+from kinledger.streaming.reloads import ReloadKeeper
 
 LOG_START = "0/0"
 
@@ -47,19 +48,22 @@ def export_initial_load(
 ) -> DataFrame:
     """Export every table in scope in full, register the files, and switch the tables to streaming.
 
-    All tables share one job. The report ranks them smallest first, and takes its counts from reading the
-    registered files back as a consumer would.
+    Tables go in groups by size, smallest first, and a second run passes over those that the first has finished. The
+    report takes its counts from reading the registered files back as a consumer would.
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir)
     plan = store.start(source.tables, [StartupMode.FORCE_RELOAD])
-    export_snapshot(store, source.tables, source.read("source_rows"), snapshot_lsn, exported_at)
-
     is_this_load = (F.col("batch_timestamp") == moment(exported_at)) & (F.col("end_lsn") == snapshot_lsn)
+    registered = store.file_log.read().where(is_type(FULL_RELOAD) & is_this_load)
+    finished = store.table_state.read().where(F.col("current_mode") == STREAMING).join(registered, "table_name", "semi")
+    unfinished = pinned(source.tables.join(finished, "table_name", "left_anti"))
+    export_snapshot(store, unfinished, source.read("source_rows"), snapshot_lsn, exported_at)
+
     entries = current_entries(store.file_log.read().where(is_type(FULL_RELOAD) & is_this_load))
     null_cells = F.size("cells") - F.size(F.array_compact("cells"))
     read_back = (
-        file_records(entries, list_stored_files(store.base, f"{FULL_RELOAD}-*.gz"))
+        file_records(read_files(materialize(entries), list_stored_files(store.base, f"{FULL_RELOAD}-*.gz")))
         .groupBy("table_name")
         .agg(F.count("*").alias("row_count"), F.sum(null_cells).alias("null_cells"))
     )
@@ -85,7 +89,7 @@ def export_change_batches(
 ) -> DataFrame:
     """Stream all changes into batches of gzip CSV and DDL files per table, register them once, and sum them up."""
     source = ChangeSource(spark, data_dir, settings)
-    exporter = ChangeExporter(source.store(out_dir).open(), source.tables, respect_modes=False)
+    exporter = ChangeExporter(source.store(out_dir).open(), source.tables, source.read_log, respect_modes=False)
     return folder_summary(exporter.follow(source.stream()))
 
 
@@ -99,7 +103,8 @@ def resume_export(
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir).adopt(file_log=source.read("file_log"), table_state=source.read("table_state"))
-    return folder_summary(ChangeExporter(store.open(), source.tables, respect_modes=True).follow(source.stream()))
+    exporter = ChangeExporter(store.open(), source.tables, source.read_log, respect_modes=True)
+    return folder_summary(exporter.follow(source.stream()))
 
 
 def run_exporter(
@@ -109,27 +114,28 @@ def run_exporter(
     mode: StartupMode = StartupMode.AUTO,
     exported_at: datetime = DEFAULT_SNAPSHOT_TIME,
     snapshot_lsn: str = LOG_START,
-    settings: ExportSettings = DEFAULT_EXPORT,
+    settings: ExportSettings = LOSSLESS_EXPORT,
 ) -> DataFrame:
     """Bring the warehouse's own export up to date in one call, and report each table's action, state and files.
 
-    Tables that the startup mode wants reloaded are exported from the snapshot. Then come the reloads that
-    markers have opened or a crash has interrupted, and then the changes that have not been streamed yet.
+    The startup mode is carried out first: tables are exported in full or freed to stream, and active reloads with
+    damaged files are exported again. The stream then exports the new changes and the reloads that markers open.
+    With the default settings, the tables rebuilt from the files equal the source, however the log arrives.
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir)
     plan = pinned(store.start(source.tables, [mode]))
+    exporter = ChangeExporter(store, source.tables, source.read_log, respect_modes=True)
+    reloads = ReloadKeeper(exporter, source.reloader(store), snapshot_lsn)
+
     to_reload = pinned(of_tables(source.tables, plan.where(F.col("next_action") == "reload")))
     if not to_reload.isEmpty():
-        export_snapshot(store, to_reload, source.read("source_rows"), snapshot_lsn, exported_at)
+        reloads.reload_now(to_reload, source.read("source_rows"), exported_at)
     if mode == StartupMode.STREAMING_ONLY:
-        store.set_mode(source.tables, STREAMING)
-
-    # Made first, because on its first start it notes the modes from which the log begins.
-    exporter = ChangeExporter(store, source.tables, respect_modes=True)
-    due = awaiting_export(store.reload_operations.read(), source.markers, store.file_log.read())
-    source.reloader(store).run(pinned(of_tables(due, source.tables)), source.markers)
-    exporter.follow(source.stream())
+        reloads.release(source.tables)
+    else:
+        reloads.recover()
+    exporter.follow(source.stream(), reloads.keep_up)
 
     def rows_in(file_type: str) -> Column:
         return total(F.when(is_type(file_type), F.col("row_count")))

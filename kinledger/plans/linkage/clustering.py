@@ -21,7 +21,6 @@ from kinledger.plans.linkage.common import (
 )
 from kinledger.sources.inputs import read_input
 from kinledger.sources.storage import materialize
-from kinledger.sources.tables import KeyedTable
 from kinledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -50,9 +49,12 @@ def update_clusters(
     """
     warehouse, people = Warehouse(spark, out_dir), person_set(spark, data_dir)
     scorer = profile_scorer(people, data_dir)
-    schema = "id bigint, old_cluster_id bigint, cluster_id bigint"
-    # Clusters only ever merge, so of all cluster ids offered for a record the smallest is the current one.
-    clusters = KeyedTable(warehouse.folder("linkage.clusters"), schema, ["id"], ["cluster_id"], first_per_key)
+    clusters = warehouse.table("linkage.clusters", "id bigint, old_cluster_id bigint, cluster_id bigint")
+
+    def memberships() -> DataFrame:
+        # Clusters only ever merge, so of all cluster ids stored for a record the smallest is the current one.
+        return first_per_key(clusters.read(), ["id"], ["cluster_id"])
+
     if not clusters.exists():
         first = Clustering.of(people, scorer, [threshold]).memberships
         clusters.replace(first.selectExpr("id", "cluster_id AS old_cluster_id", "cluster_id"))
@@ -62,9 +64,9 @@ def update_clusters(
     lines = deliveries.parse_lines(read_input(spark, data_dir, "person_csv"))
     delivered = deliveries.first_delivered(deliveries.good_records(lines))
     added = materialize(cleaned(delivered, people.settings).join(known, "id", "left_anti"))
-    clusters.upsert(membership_changes(known, clusters.read(), added, scorer, threshold))
+    clusters.append(membership_changes(known, memberships(), added, scorer, threshold))
     added_earlier.append(added)
-    return as_published(clusters.read())
+    return as_published(memberships())
 
 
 def dedupe_historical_persons(

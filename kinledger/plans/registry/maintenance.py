@@ -31,9 +31,8 @@ def refresh_table_state(
 ) -> DataFrame:
     """Move each streaming table's stored position forward to what the file registry shows, and tell which moved."""
     source = ChangeSource(spark, data_dir)
-    store = source.store(out_dir)
-    state = store.table_state.create(source.read("table_state"))
-    refreshed = materialize(registry.refreshed_state(state, source.read("file_log"), now))
+    store = source.store(out_dir).adopt(table_state=source.read("table_state"))
+    refreshed = materialize(registry.refreshed_state(store.table_state.read(), source.read("file_log"), now))
     store.update_state(refreshed.where("was_updated").select("table_name", "last_streaming_lsn"), now)
     return refreshed
 
@@ -52,8 +51,8 @@ def expire_registry_entries(
 ) -> DataFrame:
     """Remove the entries that have outlived their retention from the stored registry, and return what remains."""
     source = ChangeSource(spark, data_dir, settings)
-    stored = source.store(out_dir).file_log
-    before = stored.create(source.read("file_log"))
+    stored = source.store(out_dir).adopt(file_log=source.read("file_log")).file_log
+    before = stored.read()
     remaining = stored.replace(before.where(~registry.is_expired(now, settings)))
     logger.info("Removed %d expired registry entries", before.where(registry.is_expired(now, settings)).count())
     return remaining

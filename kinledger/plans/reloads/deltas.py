@@ -29,7 +29,7 @@ def discard_reload_deltas(
     """Drop a table's changes while it reloads, let the others stream on, and account per batch for what is dropped."""
     source = ChangeSource(spark, data_dir, settings)
     tracker = _tracker(source, out_dir, "discard_deltas")
-    discard_while_reloading(source.stream(), tracker)
+    discard_while_reloading(source.stream(), tracker, source.read_log)
     return tracker.tallies()
 
 
@@ -55,6 +55,4 @@ def validate_reload_deltas(spark: SparkSession, data_dir: str, settings: ExportS
 
 
 def _tracker(source: ChangeSource, out_dir: str | None, name: str) -> ModeTracker:
-    store = source.store(out_dir)
-    store.table_state.create(source.read("table_state"))
-    return ModeTracker(store, name, source.tables)
+    return ModeTracker(source.store(out_dir).adopt(table_state=source.read("table_state")), name, source.tables)

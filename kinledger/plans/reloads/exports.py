@@ -12,12 +12,15 @@ from kinledger.plans.changes.source import ChangeSource
 def export_table_reloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ExportSettings = DEFAULT_EXPORT
 ) -> DataFrame:
-    """For each reload that a marker newly opens, export its table exactly as it stood there; return those rows."""
+    """For each reload that a marker newly opens, export its table exactly as it stood there; return those rows.
+
+    A reload whose files the warehouse has registered already is not exported again.
+    """
     source = ChangeSource(spark, data_dir, settings)
     known = source.read("reload_operations")
     store = source.store(out_dir).adopt(reload_operations=known)
-    opened = pinned(reloads.newly_opened(known, source.markers).join(source.tables, "table_name", "left_semi"))
-    return source.reloader(store).run(opened, source.markers)
+    opened = reloads.newly_opened(known, source.markers).join(source.tables, "table_name", "left_semi")
+    return source.reloader(store).run(pinned(reloads.without_files(opened, store.file_log.read())), source.markers)
 
 
 def recover_incomplete_reloads(
@@ -26,7 +29,7 @@ def recover_incomplete_reloads(
     """After a crash, decide for each active reload whether it is complete, can resume from its files, or restarts.
 
     Complete ones are closed in the stored registry and their tables stream again. The files of those that
-    must restart are listed in ``cleanup.abandoned_reload_files``.
+    must restart are listed in ``cleanup.abandoned_reload_files``; ``run_exporter`` exports such reloads again.
     """
     source = ChangeSource(spark, data_dir, settings)
     store, operations = source.store(out_dir), source.read("reload_operations")
@@ -34,8 +37,8 @@ def recover_incomplete_reloads(
     report = store.warehouse.table("cdc_registry.recovery_decisions")
     decisions = report.replace(integrity.recovery_decisions(operations, source.markers, files))
 
-    decision, stored = F.col("decision"), store.reload_operations
-    stored.replace(reloads.completed_by_markers(stored.create(operations), source.markers))
+    decision, stored = F.col("decision"), store.adopt(reload_operations=operations).reload_operations
+    stored.replace(reloads.completed_by_markers(stored.read(), source.markers))
     store.set_mode(decisions.where(decision == "complete"), STREAMING)
     abandoned = files.join(decisions.where(decision == "restart"), "export_id", "left_semi")
     store.warehouse.table("cleanup.abandoned_reload_files").replace(abandoned.drop("sha256_hex"))

@@ -20,8 +20,8 @@ def merge_reload_operations(
 ) -> DataFrame:
     """Pair start and end markers, and upsert them into the stored registry of reloads, which starts as the input's."""
     source = ChangeSource(spark, data_dir, settings)
-    stored = source.store(out_dir).reload_operations
-    return stored.replace(reloads.merged_operations(stored.create(source.read("reload_operations")), source.markers))
+    stored = source.store(out_dir).adopt(reload_operations=source.read("reload_operations")).reload_operations
+    return stored.replace(reloads.merged_operations(stored.read(), source.markers))
 
 
 def validate_reload_markers(spark: SparkSession, data_dir: str, settings: ExportSettings = DEFAULT_EXPORT) -> DataFrame:

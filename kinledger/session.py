@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Export files reach Python as one value each, so Arrow batches are limited by size as well as by rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+    # Streaming state is kept without a time limit, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Jobs consist of many short queries: keep their generated code, and build them without recording call sites.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,62 +1,94 @@
 """Reading export files that are given as rows of ``file_path`` and ``file_bytes``.
 
 Having the bytes in a column lets one scan verify a file's checksum and read it, and lets one job read
-files with different headers. Files are decompressed as a stream, never as a whole.
+files with different headers. The bytes are never shuffled, and are decompressed and parsed block by block.
 """
 
 import csv
 import gzip
 import io
-import sys
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import batched
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.csv as arrow_csv
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from kinledger.functions.clock import in_utc
-from kinledger.sources.storage import Folder
+from kinledger.operators.frames import small_side, union_all
+from kinledger.sources.storage import Folder, unescaped
 
+# Registry entries meet the stored files in portions that are small enough to broadcast.
+FILES_PER_PORTION = 40_000
 RECORDS_PER_BATCH = 5_000
+BLOCK_BYTES = 32 * 2**20
 
-_DAMAGE = (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
+_DAMAGE = (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error, pa.ArrowInvalid)
 
 
 def list_stored_files(base: Folder, names: str = "*.{gz,txt,tmp}") -> DataFrame:
-    """The data and DDL files under an export's base folder, in the shape of the ``stored_files`` input."""
+    """The data and DDL files under an export's base folder, as the ``stored_files`` input, with their ``length``."""
     files = base.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    # Taken from the metadata, the path lets a filter on it pass over files without opening them.
     return files.load(base.path).select(
-        F.col("path").alias("file_path"),
+        unescaped(F.col("_metadata.file_path")).alias("file_path"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("content").alias("file_bytes"),
+        "length",
     )
 
 
+def stored_size(stored: DataFrame) -> Column:
+    """The bytes of a stored file; from the listing if there is one, so that the file need not be read."""
+    return F.col("length") if "length" in stored.columns else F.length("file_bytes").cast("bigint")
+
+
+def with_bytes(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``file_bytes`` to those entries whose file is stored. ``entries`` is read several times."""
+    portions = max(1, ceil(entries.count() / FILES_PER_PORTION))
+    path_hash = F.xxhash64("file_path")
+
+    def portion(number: int) -> DataFrame:
+        wanted = small_side(entries.where(F.pmod(path_hash, F.lit(portions)) == number))
+        hashes = ", ".join(f"{value}L" for (value,) in wanted.select(path_hash).collect()) or "NULL"
+        narrowed = stored.where(f"xxhash64(file_path) IN ({hashes})").select("file_path", "file_bytes")
+        return narrowed.join(wanted, "file_path")
+
+    return union_all(map(portion, range(portions)))
+
+
 def csv_records(files: DataFrame) -> DataFrame:
-    """One row per record of well-formed gzip CSV files, with its ``record_no``, ``header`` and ``cells``.
+    """One row per record of well-formed gzip CSV files, with its ``record_no`` (from 1), ``header`` and ``cells``.
 
-    The files' other columns are kept. An empty field gives a null cell, and ``""`` an empty one.
+    The files' other columns are kept. An empty field gives a null cell, and ``""`` an empty one. Every file, also
+    one with null bytes, has a further row numbered 0, without header or cells.
     """
     kept = files.drop("file_bytes")
     added = StructType.fromDDL("record_no bigint, header array<string>, cells array<string>")
     schema = StructType(kept.schema.fields + added.fields)
-    names, texts = schema.names, pa.list_(pa.string())
+    names, nothing = schema.names, pa.nulls(1, pa.list_(pa.string()))
 
-    def numbered(contents: pa.Array) -> Iterator[tuple]:
-        for index, content in enumerate(contents):
-            records = _records(content)
-            header = next(records, None)
-            yield from ((index, number, header, cells) for number, cells in enumerate(records, start=1))
+    def of_file(file: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        described, number = file.drop_columns("file_bytes"), 1
+        yield pa.record_batch([*described.columns, [0], nothing, nothing], names)
+        for header, cells in _records(file["file_bytes"][0]):
+            each, numbers = np.zeros(len(cells), int), np.arange(number, number + len(cells))
+            yield pa.record_batch([*described.take(each).columns, numbers, header.take(each), cells], names)
+            number += len(cells)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for records in batched(numbered(batch["file_bytes"]), RECORDS_PER_BATCH):
-                indexes, numbers, headers, cells = zip(*records, strict=True)
-                own = [pa.array(numbers, pa.int64()), pa.array(headers, texts), pa.array(cells, texts)]
-                yield pa.record_batch(batch.drop_columns("file_bytes").take(list(indexes)).columns + own, names)
+        pending, count = [], 0
+        for part in (part for batch in batches for row in range(len(batch)) for part in of_file(batch.slice(row, 1))):
+            pending.append(part)
+            if (count := count + len(part)) >= RECORDS_PER_BATCH:
+                yield pa.concat_batches(pending)
+                pending, count = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
 
     return files.mapInArrow(read, schema)
 
@@ -64,7 +96,7 @@ def csv_records(files: DataFrame) -> DataFrame:
 @F.arrow_udf(LongType())
 def record_count(contents: pa.Array) -> pa.Array:
     """The records of a gzip CSV file without its header; null for a damaged file."""
-    return _measure(contents, lambda content: max(sum(1 for _ in _records(content)) - 1, 0))
+    return _measure(contents, lambda content: sum(len(cells) for _, cells in _records(content)))
 
 
 @F.arrow_udf(LongType())
@@ -84,9 +116,29 @@ def _measure(contents: pa.Array, measure: Callable[[pa.Scalar], int]) -> pa.Arra
 
 
 def _unzipped(content: pa.Scalar) -> gzip.GzipFile:
-    return gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))
-
-
-def _records(content: pa.Scalar) -> Iterator[list[str | None]]:
-    csv.field_size_limit(sys.maxsize)
-    return csv.reader(io.TextIOWrapper(_unzipped(content), encoding="utf-8", newline=""), quoting=csv.QUOTE_NOTNULL)
+    return gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()))
+
+
+def _records(content: pa.Scalar) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """A file's header as an array of one list, beside each batch of its records as lists of cells."""
+    header = content.is_valid and next(csv.reader(io.TextIOWrapper(_unzipped(content), "utf-8", newline="")), None)
+    if not header:
+        return
+    places = [str(place) for place in range(len(header))]
+    blocks = arrow_csv.open_csv(
+        pa.input_stream(content.as_buffer(), "gzip"),
+        arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, column_names=places),
+        arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(places, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
+    )
+    for number, block in enumerate(blocks):
+        for start in range(1 if number == 0 else 0, len(block), RECORDS_PER_BATCH):
+            by_column = pa.concat_arrays(block.slice(start, RECORDS_PER_BATCH).columns)
+            by_record = by_column.take(np.arange(len(by_column)).reshape(len(header), -1).T.ravel())
+            offsets = np.arange(0, len(by_record) + 1, len(header), dtype=np.int32)
+            yield pa.array([header]), pa.ListArray.from_arrays(offsets, by_record)

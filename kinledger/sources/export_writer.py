@@ -1,36 +1,30 @@
-"""Writing export files from tasks, under the exact names that consumers expect.
+"""Writing export files with Spark's text sink, under the exact names that consumers expect.
 
-Spark's file sinks give every file of a job the same header and a name of their own choosing. An export
-holds many tables, each with its own columns, so here Spark formats, shuffles and sorts the records, and a
-task only compresses its runs of lines, hashes them on the way, and renames each file when it is complete.
-Names and content depend on the data alone, so a retried task writes the same files again.
+An export holds many tables, each with its own columns, so a file's header is put before its first record. Spark
+formats, sorts, compresses and hashes the records in a staging folder; then every finished file is renamed into
+its batch folder. Names and content depend on the data alone, so a repeated export writes the same files again.
 """
 
 import hashlib
 import posixpath
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import chain, groupby
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinledger.operators.frames import small_side
 from kinledger.session import shuffle_partitions
-from kinledger.sources.storage import Folder, materialize
+from kinledger.sources.formats import gzip_options
+from kinledger.sources.storage import Folder, materialize, unescaped
 
 # A group of records is not spread over several tasks at the price of files smaller than this.
 FEWEST_ROWS_PER_PART = 2_000
 
-_WRITTEN = pa.schema(
-    {"stem": pa.string(), "file_path": pa.string(), "row_count": pa.int32(), "sha256_hex": pa.string()}
-)
+_WRITTEN = "stem string, file_path string, row_count int, sha256_hex string"
 
 
 def with_parts(rows: DataFrame, group: Sequence[str], unique: str, max_rows: int) -> DataFrame:
@@ -51,79 +45,84 @@ def write_csv_files(records: DataFrame, base: Folder, max_rows: int, max_bytes:
     A file that reaches either limit is continued in another. A null record stands for an empty table.
     Returns ``stem``, ``file_path``, ``row_count`` and ``sha256_hex`` for each file.
     """
-    runs = (
-        records.repartition(shuffle_partitions(base.spark), "stem", "part")
-        .sortWithinPartitions("stem", "part", "sort_key")
-        .select("stem", "part", "header", "record")
-    )
-    write = partial(_write_runs, root=base.absolute_path, max_rows=max_rows, max_bytes=max_bytes, level=gzip_level)
-    return materialize(runs.mapInArrow(write, from_arrow_schema(_WRITTEN)))
+    staging = base / f"staging-{uuid4().hex}"
+    runs = records.repartition(shuffle_partitions(base.spark), "stem", "part")
+    lines = _headed_lines(runs, max_rows, max_bytes).sortWithinPartitions("file", "place").select("file", "line")
+    try:
+        lines.write.options(**gzip_options(gzip_level)).partitionBy("file").text(staging.path)
+        folder = F.regexp_extract("path", "file=([^/]*)/[^/]*$", 1)
+        described = F.split(unescaped(folder), ",")
+        staged = base.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = materialize(
+            staged.load(staging.path).select(
+                "path",
+                described[0].alias("stem"),
+                F.concat(F.lit(f"{base.absolute_path}/"), described[0], described[1]).alias("file_path"),
+                described[2].cast("int").alias("row_count"),
+                F.sha2("content", 256).alias("sha256_hex"),
+            )
+        )
+        files.foreach(lambda file: _rename(file.path, file.file_path))
+    finally:
+        staging.remove()
+    return files.drop("path")
 
 
 def write_text_files(texts: DataFrame, base: Folder) -> DataFrame:
-    """Write each ``text`` to the relative path in ``stem``. Returns the same columns as :func:`write_csv_files`."""
+    """Write each small ``text`` to the relative path in ``stem``. Returns the columns of :func:`write_csv_files`."""
     root = base.absolute_path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Target(root)
-        for stem, text in _rows(batches):
-            yield _written(stem, f"{root}/{stem}", 0, target.publish(stem, [text.encode()]))
-
-    return materialize(texts.select("stem", "text").mapInArrow(write, from_arrow_schema(_WRITTEN)))
-
-
-class _Target:
-    """The base folder as a task sees it."""
-
-    def __init__(self, root: str):
-        self.file_system, self.path = FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
-
-    def publish(self, name: str, chunks: Iterable[bytes]) -> str:
-        """Write a file under a temporary name, rename it, and return its SHA-256."""
-        path = f"{self.path}/{name}"
-        partial_path, digest = f"{path}.{uuid4().hex}.tmp", hashlib.sha256()
-        self.file_system.create_dir(posixpath.dirname(path))
-        with self.file_system.open_output_stream(partial_path, compression=None, buffer_size=2**20) as stream:
-            for chunk in filter(None, chunks):
-                digest.update(chunk)
-                stream.write(chunk)
-        self.file_system.move(partial_path, path)
-        return digest.hexdigest()
-
-
-class _GzipFile:
-    """The compressed bytes of one file, which takes lines until it is full."""
-
-    def __init__(self, header: str, lines: Iterator[str | None], max_rows: int, max_bytes: int, level: int):
-        self.header, self.lines, self.max_rows, self.max_bytes, self.level = header, lines, max_rows, max_bytes, level
-        self.row_count = 0
-
-    def __iter__(self) -> Iterator[bytes]:
-        gzip, size = zlib.compressobj(self.level, wbits=16 + zlib.MAX_WBITS), 0
-        yield gzip.compress(f"{self.header}\n".encode())
-        for line in (f"{line}\n".encode() for line in self.lines if line is not None):
-            yield gzip.compress(line)
-            self.row_count, size = self.row_count + 1, size + len(line)
-            if self.row_count >= self.max_rows or size >= self.max_bytes:
-                break
-        yield gzip.flush()
-
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content, target = file["text"].encode(), f"{root}/{file['stem']}"
+            unfinished = f"{target}.{uuid4().hex}.tmp"
+            file_system, path = _in_its_folder(unfinished)
+            with file_system.open_output_stream(path, compression=None) as stream:
+                stream.write(content)
+            _rename(unfinished, target)
+            written = [[file["stem"]], [target], pa.array([0], pa.int32()), [hashlib.sha256(content).hexdigest()]]
+            yield pa.record_batch(written, ["stem", "file_path", "row_count", "sha256_hex"])
+
+    return materialize(texts.select("stem", "text").mapInArrow(write, _WRITTEN))
+
+
+def _headed_lines(records: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Each ``line`` with its ``place`` and its ``file``, which is described as ``<stem>,<rest of name>,<rows>``."""
+    run = Window.partitionBy("stem", "part").orderBy(F.isnull("record"), "sort_key")
+    size, place = F.coalesce(F.octet_length("record") + 1, F.lit(0)), F.col("place")
+    placed = records.withColumns(
+        {
+            "place": F.row_number().over(run) - 1,
+            "offset": F.sum(size).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size,
+        }
+    )
 
-def _write_runs(batches: Iterator[pa.RecordBatch], root: str, **limits: int) -> Iterator[pa.RecordBatch]:
-    target = _Target(root)
-    for (stem, part, header), run in groupby(_rows(batches), key=lambda row: row[:3]):
-        lines = (row[3] for row in run)
-        for overflow, first in enumerate(lines):
-            name = f"{stem}-{part:05d}{f'-{overflow}' if overflow else ''}.csv.gz"
-            content = _GzipFile(header, chain([first], lines), **limits)
-            checksum = target.publish(name, content)
-            yield _written(stem, f"{root}/{name}", content.row_count, checksum)
+    def passed(amount: Column, limit: int) -> Column:
+        return F.call_function("div", amount, F.lit(limit))
+
+    # A new file begins whenever the run passes a multiple of either limit.
+    numbered = placed.where(F.isnotnull("record") | (place == 0))
+    numbered = numbered.withColumn("number", passed(place, max_rows) + passed(F.col("offset"), max_bytes))
+    file = Window.partitionBy("stem", "part", "number")
+    continued = F.when(F.col("number") > 0, F.concat(F.lit("-"), "number")).otherwise("")
+    digits = F.col("part").cast("string")
+    name = F.concat(F.lit("-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(5)), "0"), continued, F.lit(".csv.gz"))
+    return numbered.select(
+        F.concat_ws(",", "stem", name, F.count("record").over(file)).alias("file"),
+        place,
+        F.concat_ws("\n", F.when(place == F.min(place).over(file), F.col("header")), "record").alias("line"),
+    )
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True)
+def _in_its_folder(uri: str) -> tuple[FileSystem, str]:
+    """A file's path as a task sees it; its folder is made if it is missing."""
+    file_system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+    file_system.create_dir(posixpath.dirname(path))
+    return file_system, path
 
 
-def _written(*values: str | int) -> pa.RecordBatch:
-    return pa.record_batch([[value] for value in values], schema=_WRITTEN)
+def _rename(source_uri: str, target_uri: str) -> None:
+    """Move a finished file to its name, unless an earlier attempt of the task has done so."""
+    (file_system, source), (_, target) = _in_its_folder(source_uri), _in_its_folder(target_uri)
+    if file_system.get_file_info(source).is_file or not file_system.get_file_info(target).is_file:
+        file_system.move(source, target)

@@ -28,6 +28,11 @@ HIGHEST_LEVELS = {"gzip": 9, "zstd": 22}
 _GZIP_LEVELS = ("BEST_SPEED", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT", "BEST_COMPRESSION")
 
 
+def gzip_options(level: int) -> dict[str, str]:
+    """The options with which Spark's text and CSV sinks compress at a gzip level."""
+    return {"compression": "gzip", LEVEL_OPTIONS["csv", "gzip"]: _GZIP_LEVELS[level - 1]}
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A format, a compression and optionally its level. One that cannot be written is refused at once."""
@@ -54,7 +59,7 @@ class FileFormat:
         if self.format == "csv":
             options |= WRITE_OPTIONS
         if self.level is not None:
-            options[self._level_option] = _GZIP_LEVELS[self.level - 1] if self.format == "csv" else str(self.level)
+            options |= gzip_options(self.level) if self.format == "csv" else {self._level_option: str(self.level)}
         rows.write.format(self._source).partitionBy(*partition_by).options(**options).save(folder.path)
 
     def read(self, folder: Folder, schema: StructType) -> DataFrame:

@@ -69,6 +69,11 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. Only for one that the running job has made itself."""
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+
     def require_writable(self, role: str) -> None:
         """Create and remove a probe file, or fail with a message that names the folder's role."""
         name = f"_probe-{uuid4().hex}"
@@ -109,6 +114,11 @@ def folder_name_of(name: Column) -> Column:
     return encoded
 
 
+def unescaped(path: Column) -> Column:
+    """A path with its percent escapes undone. Unlike in a query string, ``+`` stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -141,5 +151,4 @@ def intermediate_scope() -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in made:
-            file_system, path = folder._hadoop()
-            file_system.delete(path, True)
+            folder.remove()

@@ -1,27 +1,35 @@
 """Stored tables on plain Parquet.
 
 Spark's ``overwrite`` deletes before it writes and its ``append`` repeats rows when a job is retried. So
-every write here goes to a new numbered subfolder, and counts once Spark has put ``_SUCCESS`` into it::
+every write here goes to a new numbered subfolder, and counts once ``_SUCCESS`` is in it::
 
-    00000001.full.run       the content as a whole
-    00000002.more.events-7  rows added by the write tagged "events-7"
+    00000001.full.run               the content as a whole
+    00000002.more.events-7          rows added by the write tagged "events-7"
+    00000018.merged1-00000002.run   the rows added from write 2 on, gathered in one folder
 
 A failed write therefore changes nothing, readers of the old content are not disturbed, and a tagged write
-happens only once. Nothing is ever deleted. A table has one writer at a time.
+happens only once. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinledger.operators.frames import literal_frame
-from kinledger.operators.keyed import last_per_key
 from kinledger.sources.storage import Folder, StorageError
 
 _FULL, _MORE = "full", "more"
 
+# So many appends are gathered in one folder, and so many of those once more: about a day of five-minute batches.
+# Older rows are never rewritten, so the cost of an append does not grow with the table.
+MERGE_AT = 16
+
+_noted_writes: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("noted_writes", default=None)
+
 
 class Table:
     """A table that can be replaced or appended to. With a declared schema it reads as empty before its first write."""
@@ -42,34 +50,26 @@ class Table:
         """Whether the write with this tag has completed."""
         return self._tagged(tag) is not None
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self._scan(self._current())
+    def read(self, tag: str = "") -> DataFrame:
+        """The current content, or the rows of the completed write with this tag."""
+        return self._scan([self._tagged(tag)] if tag else self._current())
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the table exists already, and return its content."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored."""
-        return self._write(rows, _FULL, tag)
+    def replace(self, rows: DataFrame, tag: str = "", test: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and return them as stored. Nothing changes if ``test`` raises on those."""
+        return self._write(rows, _FULL, tag, test)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows``, and return them as stored."""
+        self._merge_appends()
         return self._write(rows, _MORE, tag)
 
     def append_unseen(self, rows: DataFrame, key: str, tag: str = "") -> DataFrame:
-        """Add one row for each value of ``key`` that the table lacks, and return these rows as stored.
-
-        Only the offered range of keys is looked up. For a key that rises with time, Parquet's statistics
-        skip nearly all of the table, so repeats are caught however late they come, without streaming state.
-        """
-        unseen = rows.dropDuplicates([key])
-        if self.exists():
-            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            seen = self.read().select(key).where(F.col(key).between(lowest, highest))
-            unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
-        return self.append(unseen, tag)
+        """Add the :func:`unseen` rows, and return them as stored."""
+        return self.append(unseen(rows, self.read() if self.exists() else None, key), tag)
 
     def amend(self, rows: DataFrame, outdated: DataFrame | None, tag: str = "") -> None:
         """Add ``rows`` and, in the same step, take out those that match a row of ``outdated`` in its columns."""
@@ -78,32 +78,46 @@ class Table:
         else:
             self.replace(rows.unionByName(self.read().join(outdated, outdated.columns, "left_anti")), tag)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the content as one folder if it is spread over more than ``beyond``."""
-        if len(self._current()) > beyond:
-            self.replace(self.read())
-
     def current_folders(self) -> list[Folder]:
-        """The subfolders that hold the current content; housekeeping may remove older ones."""
+        """The subfolders that hold the current content; housekeeping may remove the others."""
         return [self.folder / name for name in self._current()]
 
     def _writes(self) -> list[str]:
         return [marker.split("/")[0] for marker in self.folder.find("*/_SUCCESS")]
 
     def _current(self) -> list[str]:
-        writes = self._writes()
-        return writes[max((index for index, name in enumerate(writes) if name.split(".")[1] == _FULL), default=0) :]
+        current: list[str] = []
+        for name in self._writes():
+            kind, _, replaces_from = name.split(".")[1].partition("-")
+            if kind != _MORE:
+                current = [earlier for earlier in current if earlier < replaces_from]
+            current.append(name)
+        return current
 
     def _tagged(self, tag: str) -> str | None:
         return next((name for name in self._writes() if name.split(".", 2)[2] == tag), None)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _merge_appends(self) -> None:
+        current = self._current()
+        for small, merged in ((_MORE, "merged1"), ("merged1", "merged2")):
+            alike = [name for name in current if name.split(".")[1].startswith(small)]
+            if len(alike) >= MERGE_AT:
+                self._write(self._scan(current[current.index(alike[0]) :]), f"{merged}-{alike[0].split('.')[0]}", "")
+                current = self._current()
+
+    def _write(self, rows: DataFrame, kind: str, tag: str, test: Callable | None = None) -> DataFrame:
         name = self._tagged(tag) if tag else None
+        folder = self.folder / (name or f"{self.folder.next_number()}.{kind}.{tag or 'run'}")
+        if name is None:
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+        stored = self.folder.spark.read.schema(rows.schema).parquet(folder.path)
         if name is None:
-            name = f"{self.folder.next_number()}.{kind}.{tag or 'run'}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet((self.folder / name).path)
-        return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path)
+            if test:
+                test(stored)
+            folder.write_text("_SUCCESS", "")
+            if (noted := _noted_writes.get()) is not None:
+                noted.append((self.folder, folder.name))
+        return stored
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
@@ -115,40 +129,35 @@ class Table:
         return reader.parquet(*((self.folder / name).path for name in names))
 
 
-class KeyedTable(Table):
-    """A table with one row per key, where the ``order`` columns decide between rows offered for the same key.
+def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
+    """One row for each value of ``key`` that is not among the ``seen`` rows.
 
-    An upsert writes only its own rows; the decision falls when the table is read or compacted. It costs
-    nothing in the size of the table, and neither repeats nor the order of upserts affect the content.
+    Only the offered range of keys is looked up. For a key that rises with time, Parquet's statistics skip nearly
+    all of a stored table, so repeats are caught however late they come, without streaming state.
     """
-
-    COMPACT_BEYOND = 64
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType | str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        choose: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = last_per_key,
-    ):
-        super().__init__(folder, schema)
-        self.keys, self.order, self.choose = list(keys), list(order), choose
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Offer ``rows``, and return the one stored for each of their keys."""
-        return self.append(self.choose(rows, self.keys, self.order), tag)
-
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """:meth:`upsert` for rows that are known to hold each key only once."""
-        stored = super().append(rows, tag)
-        self.compact(self.COMPACT_BEYOND)
-        return stored
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that match a row of ``matching`` in its (key) columns."""
-        current = self._current()
-        rows = self._scan(current)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self.choose(rows, self.keys, self.order) if len(current) > 1 else rows
+    fresh = rows.dropDuplicates([key])
+    if seen is None:
+        return fresh
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return fresh.join(seen.where(F.col(key).between(lowest, highest)), key, "left_anti").select(rows.columns)
+
+
+class OwnWrites:
+    """The table folders that one run of a stream has written, and which it removes again once they are superseded."""
+
+    def __init__(self) -> None:
+        self._noted: list[tuple[Folder, str]] = []
+
+    @contextmanager
+    def micro_batch(self) -> Iterator[None]:
+        """Clear up after the earlier micro-batches, which are confirmed by now, and note the writes of this one."""
+        current = {table: Table(table).current_folders() for table in {table for table, _ in self._noted}}
+        for table, name in list(self._noted):
+            if table / name not in current[table]:
+                (table / name).remove()
+                self._noted.remove((table, name))
+        token = _noted_writes.set(self._noted)
+        try:
+            yield
+        finally:
+            _noted_writes.reset(token)

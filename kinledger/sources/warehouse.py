@@ -1,7 +1,7 @@
 """The warehouse: one folder that holds the tables, exports and stream checkpoints of all jobs."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +49,10 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS {query}")
         return self.spark.table(f"`{database}`.`{view}`")
 
-    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's content, point its catalog name at the new files, and return the rows as stored."""
+    def publish_table(self, name: str, rows: DataFrame, test: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace a table's content if ``test`` accepts it, point its catalog name at it, and return it as stored."""
         table = self.table(name)
-        stored = table.replace(rows)
+        stored = table.replace(rows, test=test)
         self.publish_view(name, select_from(table.current_folders()))
         return stored
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.operators.frames import cached
-from kinledger.operators.keyed import first_per_key
+from kinledger.operators.frames import cached, small_side
+from kinledger.operators.keyed import first_per_key, last_per_key
 from kinledger.operators.persons.events import EVENT_SCHEMA, invalid_events, valid_events, with_violations
 from kinledger.sources.storage import materialize
-from kinledger.sources.tables import KeyedTable
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.runner import MicroBatch, run_stream
 
@@ -16,75 +15,71 @@ _DAY_SCHEMA = "event_date date, event_type string"
 
 
 def ingest(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep each event's first valid arrival in ``raw.events`` and invalid rows in quarantine; return the events."""
-    events = KeyedTable(warehouse.folder("raw.events"), EVENT_SCHEMA, ["event_id"], ["arrival_no"], first_per_key)
+    """Append valid arrivals to ``raw.events`` and invalid ones to quarantine; return each event's first valid one."""
+    events = warehouse.table("raw.events", EVENT_SCHEMA)
     rejected = warehouse.table("quarantine.invalid_events")
 
     def handle(batch: MicroBatch) -> None:
         with cached(with_violations(batch.rows)) as checked:
             rejected.append(invalid_events(checked), batch.tag)
-            events.upsert(valid_events(checked), batch.tag)
+            events.append(first_arrivals(valid_events(checked)), batch.tag)
 
     run_stream(feed, warehouse, "ingest_events", handle)
-    return events.read()
+    return first_arrivals(events.read())
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per event id: the one that arrived first."""
+    return first_per_key(events, ["event_id"], ["arrival_no"])
 
 
 class DailyMetrics:
     """Events, exact distinct users and late events per day and type.
 
-    A micro-batch books signed counts per day, type and user: plus one for a new event, and minus one for a
-    counted event whose earlier arrival has now turned up. Only the days it touches are summed up again.
+    Spark's state store holds each event's first arrival, so a micro-batch looks up its own events only. It books
+    an event under every day and type that it has come with, and without a user where it does not count, since an
+    earlier arrival may turn up after a later one was counted. Only the days that it touches are summed up again.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._counted = KeyedTable(
-            warehouse.folder("journal.counted_events"),
-            f"event_id string, arrival_no bigint, {_DAY_SCHEMA}, user_id bigint, is_late boolean",
-            keys=["event_id"],
-            order=["arrival_no"],
-            choose=first_per_key,
-        )
         self._bookings = warehouse.table(
-            "journal.user_day_counts", f"{_DAY_SCHEMA}, user_id bigint, events bigint, late_events bigint"
+            "journal.counted_events", f"event_id string, {_DAY_SCHEMA}, user_id bigint, is_late boolean, revision bigint"
         )
-        self._days = KeyedTable(
-            warehouse.folder("analytics.daily_events"),
+        self._days = warehouse.table(
+            "analytics.daily_events",
             f"{_DAY_SCHEMA}, event_count bigint, user_count bigint, late_count bigint, revision bigint",
-            keys=_DAY,
-            order=["revision"],
         )
 
     def follow(self, feed: DataFrame) -> DataFrame:
         """Bring the metrics up to date with the feed, and return them."""
-        run_stream(feed, self._warehouse, "daily_events", self._handle)
-        return self._days.read().where("event_count > 0").drop("revision")
+        event_date = F.col("event_time").cast("date")
+        day = F.struct(event_date.alias("event_date"), "event_type")
+        is_late = F.col("received_at").cast("date") > event_date
+        arrival = F.struct("arrival_no", day.alias("day"), "user_id", is_late.alias("is_late"))
+        events = valid_events(with_violations(feed)).groupBy("event_id")
+        events = events.agg(F.min(arrival).alias("first"), F.collect_set(day).alias("days"))
+        run_stream(events, self._warehouse, "daily_events", self._handle)
+        return last_per_key(self._days.read(), _DAY, ["revision"]).where("event_count > 0").drop("revision")
 
     def _handle(self, batch: MicroBatch) -> None:
-        event_date = F.col("event_time").cast("date")
-        dated = valid_events(with_violations(batch.rows)).withColumns(
-            {"event_date": event_date, "is_late": F.col("received_at").cast("date") > event_date}
-        )
-        arrived = materialize(dated.select("event_id", "arrival_no", *_DAY, "user_id", "is_late"))
-        # The booking is worked out from the counted events before this batch, so it has to be stored first.
-        booked = self._bookings.append(self._booking(arrived), batch.tag)
-        self._counted.upsert(arrived, batch.tag)
-        self._days.upsert(self._sum_up(booked).withColumn("revision", F.lit(batch.number).cast("bigint")), batch.tag)
-
-    def _booking(self, arrived: DataFrame) -> DataFrame:
-        before = self._counted.read(matching=arrived.select("event_id").distinct())
-        after = first_per_key(arrived.unionByName(before), ["event_id"], ["arrival_no"])
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        late = F.col("sign") * F.col("is_late").cast("int")
-        sums = signed.groupBy(*_DAY, "user_id").agg(F.sum("sign").alias("events"), F.sum(late).alias("late_events"))
-        return sums.where("events != 0 OR late_events != 0")
+        revision = F.lit(batch.number).cast("bigint").alias("revision")
+        counts = F.col("day") == F.col("first.day")
+        counted = (F.when(counts, F.col("first")[name]).alias(name) for name in ("user_id", "is_late"))
+        # The state advances only if the micro-batch is computed, also on a retry whose writes are done already.
+        events = materialize(batch.rows).withColumn("day", F.explode("days"))
+        bookings = events.select("event_id", "day.*", *counted, revision).sortWithinPartitions(_DAY)
+        self._days.append(self._sum_up(self._bookings.append(bookings, batch.tag)).select("*", revision), batch.tag)
 
     def _sum_up(self, booked: DataFrame) -> DataFrame:
         since = F.col("event_date") >= booked.agg(F.min("event_date")).scalar()
-        touched = self._bookings.read().where(since).join(booked.select(_DAY).distinct(), _DAY, "left_semi")
-        users = touched.groupBy(*_DAY, "user_id").agg(*(F.sum(name).alias(name) for name in ("events", "late_events")))
-        return users.groupBy(_DAY).agg(
-            F.sum("events").alias("event_count"),
-            F.count_if(F.col("events") > 0).alias("user_count"),
-            F.sum("late_events").alias("late_count"),
+        touched = self._bookings.read().where(since).join(small_side(booked.select(_DAY).distinct()), _DAY, "left_semi")
+        return (
+            last_per_key(touched, ["event_id", *_DAY], ["revision"])
+            .groupBy(_DAY)
+            .agg(
+                F.count("user_id").alias("event_count"),
+                F.count_distinct("user_id").alias("user_count"),
+                F.count_if("is_late").alias("late_count"),
+            )
         )

@@ -1,5 +1,8 @@
 """The change stream, exported as registered batches of per-table files."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +10,25 @@ from kinledger.functions.clock import utc_now
 from kinledger.functions.lsn import lsn_at, position_of
 from kinledger.operators.changes.ddl import DDL_FILE, ddl_file_texts
 from kinledger.operators.changes.log import FOLDER_KEY, folder_path, of_tables
+from kinledger.operators.changes.quarantine import SetAside
 from kinledger.operators.changes.records import change_records, file_stem
 from kinledger.operators.changes.registry import CHANGES, DDL, is_type, refreshed_state
+from kinledger.operators.changes.replay import keyed_changes, with_old_keys_deleted
+from kinledger.operators.changes.rules import Rulebook
 from kinledger.operators.changes.schemas import column_changes, schema_versions
 from kinledger.operators.changes.settings import RELOADING, STREAMING, DeltaPolicy
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import pinned, small_side
 from kinledger.session import side_by_side
 from kinledger.sources.export_writer import with_parts, write_csv_files, write_text_files
+from kinledger.sources.storage import materialize
 from kinledger.streaming.journal import ChangeJournal, Intake
 from kinledger.streaming.modes import ModeTracker
 from kinledger.streaming.runner import MicroBatch, run_stream
 
+logger = logging.getLogger(__name__)
+
 _NAME = "export"
-_EXPORTED_MODES = {DeltaPolicy.DISCARD: [STREAMING], DeltaPolicy.APPLY: [STREAMING, RELOADING]}
 
 
 class ChangeExporter:
@@ -31,35 +39,53 @@ class ChangeExporter:
     folder, its entries are withdrawn and it is exported anew; consumers can tell repeated records by their LSN.
     """
 
-    def __init__(self, store: ExportStore, tables: DataFrame, respect_modes: bool):
+    def __init__(self, store: ExportStore, tables: DataFrame, read_log: Callable[[], DataFrame], respect_modes: bool):
         self.store, self.tables = store, tables
-        self._tracker = ModeTracker(store, _NAME, tables) if respect_modes else None
-        self._journal = ChangeJournal(
+        self.tracker = ModeTracker(store, _NAME, tables) if respect_modes else None
+        self._sifts = store.settings.replayable or bool(store.settings.rules)
+        self.journal = ChangeJournal(
             store.warehouse,
             _NAME,
             tables,
             store.settings,
-            turning_points=[column_changes, self._tracker.markers] if self._tracker else [column_changes],
-            columns=["lsn", "change_type", "commit_ts", "row_data"],
+            turning_points=[column_changes, self.tracker.markers] if self.tracker else [column_changes],
+            columns=["lsn", "change_type", "commit_ts", "row_data", *(["old_data"] if self._sifts else [])],
+            read_log=read_log,
         )
         reach = (F.max(position_of("end_lsn")).alias("covered"), F.max("file_id").alias("last_id"))
         covered = store.file_log.read().groupBy("table_name", "file_type").agg(*reach)
         # Stored at the first start: later positions would hide changes that arrive out of order.
         self._covered = pinned(store.warehouse.table(f"journal.{_NAME}_first_reach", covered.schema).create(covered))
 
-    def follow(self, changes: DataFrame) -> DataFrame:
-        """Export the stream, and return the registry entries that it has made since its first start."""
-        run_stream(changes, self.store.warehouse, _NAME, self._handle)
+    def follow(self, changes: DataFrame, prepare: Callable[[Intake], None] | None = None) -> DataFrame:
+        """Export the stream, and return the registry entries that it has made since its first start.
+
+        ``prepare`` sees the work of each micro-batch before it is exported.
+        """
+
+        def handle(batch: MicroBatch) -> None:
+            intake = self.journal.admit(batch)
+            if prepare:
+                prepare(intake)
+            if self.tracker:
+                self.tracker.track(intake, batch.tag, lambda rows: self._export(self._due(rows, batch), intake, batch))
+            else:
+                self._export(intake.changes, intake, batch)
+                self._advance_state()
+
+        run_stream(changes, self.store.warehouse, _NAME, handle)
         return self._own_entries()
 
-    def _handle(self, batch: MicroBatch) -> None:
-        intake = self._journal.admit(batch)
-        if self._tracker:
-            is_exported = F.col("current_mode").isin(_EXPORTED_MODES[self.store.settings.delta_policy])
-            self._tracker.track(intake, batch.tag, lambda rows: self._export(rows.where(is_exported), intake, batch))
-        else:
-            self._export(intake.changes, intake, batch)
-            self._advance_state()
+    def _due(self, judged: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The changes whose ``current_mode`` lets them be exported under the delta policy."""
+        policy, mode = self.store.settings.delta_policy, F.col("current_mode")
+        if policy == DeltaPolicy.VALIDATE:
+            span = (lsn_at(F.min("position")).alias("first_lsn"), lsn_at(F.max("position")).alias("last_lsn"))
+            deltas = judged.where(mode == RELOADING).groupBy(FOLDER_KEY).agg(F.count("*").alias("delta_count"), *span)
+            report = self.store.warehouse.table("monitoring.dropped_deltas")
+            if not report.append(deltas, batch.tag).isEmpty():
+                logger.warning("Changes made during reloads are not exported; see %s", report.folder.path)
+        return judged.where(mode.isin(STREAMING, RELOADING) if policy == DeltaPolicy.APPLY else mode == STREAMING)
 
     def _export(self, changes: DataFrame, intake: Intake, batch: MicroBatch) -> None:
         if self.store.file_log.has(batch.tag):
@@ -83,16 +109,31 @@ class ChangeExporter:
 
     def _write_changes(self, changes: DataFrame, ddl_so_far: DataFrame, batch: MicroBatch) -> DataFrame:
         limits, level = self.store.settings.limits, self.store.settings.streaming_gzip_level
-        parted = with_parts(changes, FOLDER_KEY, "position", limits.rows)
-        lines = change_records(parted, schema_versions(self.tables, ddl_so_far)).select(
+        rules = self.store.rulebook(self.tables, schema_versions(self.tables, ddl_so_far))
+        if self._sifts:
+            changes = self._sifted(changes, rules, batch)
+        lines = change_records(with_parts(changes, FOLDER_KEY, "position", limits.rows), rules.layouts()).select(
             folder_path(file_stem(F.lit(f"{CHANGES}-{batch.number}"))).alias("stem"),
             "part",
             "header",
             F.col("csv_record").alias("record"),
-            F.col("position").alias("sort_key"),
+            F.struct("position", "change_type").alias("sort_key"),
         )
         return write_csv_files(lines, self.store.base, limits.rows, limits.bytes, level)
 
+    def _sifted(self, changes: DataFrame, rules: Rulebook, batch: MicroBatch) -> DataFrame:
+        """The changes made replayable, if the settings say so, and under the rules; what fails either is set aside."""
+        if self.store.settings.replayable:
+            changes = with_old_keys_deleted(keyed_changes(changes, self.tables))
+        else:
+            changes = changes.withColumn("reason", F.lit(None).cast("string"))
+        reason = F.coalesce("reason", F.when(F.col("is_withheld"), "bad_json"))
+        # The files do not hold the old row, so damage to it alone is no reason to withhold a change.
+        changes = changes.withColumn("old_data", F.when(F.isnotnull("reason"), F.col("old_data")))
+        sifted = materialize(rules.on_changes(changes).withColumn("reason", reason))
+        SetAside(self.store.warehouse, "unexported_changes").add(sifted, batch.tag)
+        return sifted.where(F.col("reason").isNull())
+
     def _write_ddl(self, events: DataFrame, withdrawn: DataFrame | None, batch: MicroBatch) -> DataFrame:
         """A folder's first DDL file is ``ddl.txt``. Later ones are numbered, so that no registered file changes."""
         standing = self.store.file_log.read().where(is_type(DDL))

@@ -1,7 +1,8 @@
 """The memory of a stream whose treatment of a change depends on the DDL before it.
 
 DDL can arrive after changes that follow it in the log. Those changes were then handled under the wrong
-columns or the wrong mode. The journal keeps every change once, so that the folders concerned can be done again.
+columns or the wrong mode. The journal keeps the position and folder of every change, but not its payload: if
+folders have to be done again, their changes are fetched from the log.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,12 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinledger.operators.changes.ddl import ddl_events
-from kinledger.operators.changes.log import FOLDER_KEY, of_tables
+from kinledger.operators.changes.log import FOLDER_KEY, of_tables, once_each
 from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import pinned, small_side, union_all
 from kinledger.session import side_by_side
+from kinledger.sources.storage import StorageError, materialize
+from kinledger.sources.tables import Table, unseen
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.runner import MicroBatch
 
@@ -38,10 +42,10 @@ class Intake:
 
 @dataclass(frozen=True)
 class ChangeJournal:
-    """The journal of the stream ``name``, which keeps the given ``columns`` of the changes of ``tables``.
+    """The journal of the stream ``name``, which hands on the given ``columns`` of the changes of ``tables``.
 
     Each of ``turning_points`` picks from DDL events the ``table_name`` and ``position`` of those that alter
-    how later changes are treated.
+    how later changes are treated. With any ``columns``, ``read_log`` must give the log as it stands by then.
     """
 
     warehouse: Warehouse
@@ -50,28 +54,56 @@ class ChangeJournal:
     settings: ExportSettings
     turning_points: Sequence[Callable[[DataFrame], DataFrame]]
     columns: Sequence[str] = ()
+    read_log: Callable[[], DataFrame] | None = None
 
     def admit(self, batch: MicroBatch) -> Intake:
         """Record a micro-batch and tell what has to be done for it."""
         data = of_tables(batch.rows, self.tables).select(*FOLDER_KEY, "position", *self.columns)
         (changes, all_changes), (ddl, all_ddl) = side_by_side(
-            lambda: self._record("changes", data, batch),
+            lambda: self._record("changes", data, batch, self.columns),
             lambda: self._record("ddl", ddl_events(batch.rows, self.settings), batch),
         )
 
         is_earlier = F.col("micro_batch") < batch.number
         outdated = self._outdated(ddl, all_changes.where(is_earlier)) if batch.number else None
         if outdated is not None:
-            changes, ddl = (
-                new.unionByName(so_far.where(is_earlier).join(small_side(outdated), FOLDER_KEY))
-                for new, so_far in ((changes, all_changes), (ddl, all_ddl))
+            redone_changes, redone_ddl = (
+                so_far.where(is_earlier).join(small_side(outdated), FOLDER_KEY) for so_far in (all_changes, all_ddl)
             )
+            changes, ddl = changes.unionByName(self._fetched(redone_changes)), ddl.unionByName(redone_ddl)
         return Intake(changes, ddl, all_ddl, outdated)
 
-    def _record(self, kind: str, rows: DataFrame, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
+    def reached(self) -> int | None:
+        """The highest position that has arrived; None before the first."""
+        tables = (self._table(kind, "position bigint").read() for kind in ("changes", "ddl"))
+        return union_all(tables).agg(F.max("position")).first()[0]
+
+    def _table(self, kind: str, schema: StructType | str) -> Table:
+        return self.warehouse.table(f"journal.{self.name}_{kind}", schema)
+
+    def _record(
+        self, kind: str, rows: DataFrame, batch: MicroBatch, payload: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that no earlier micro-batch had, and all so far without the ``payload`` columns."""
         numbered = rows.withColumn("micro_batch", F.lit(batch.number).cast("bigint"))
-        table = self.warehouse.table(f"journal.{self.name}_{kind}", numbered.schema)
-        return table.append_unseen(numbered, "position", batch.tag), table.read()
+        table = self._table(kind, numbered.drop(*payload).schema)
+        earlier = table.read().where(F.col("micro_batch") < batch.number) if batch.number else None
+        fresh = unseen(numbered, earlier, "position")
+        if not payload:
+            return table.append(fresh, batch.tag), table.read()
+        fresh = materialize(fresh)
+        table.append(fresh.drop(*payload), batch.tag)
+        return fresh, table.read()
+
+    def _fetched(self, noted: DataFrame) -> DataFrame:
+        """Journalled changes with their columns from the log, which must still hold them."""
+        if not self.columns:
+            return noted
+        logged = self.read_log().where(F.col("position") >= noted.agg(F.min("position")).scalar())
+        fetched = materialize(noted.join(once_each(logged.select("position", *self.columns)), "position"))
+        if fetched.count() < noted.count():
+            raise StorageError("Late DDL overturns changes that the log no longer holds; reload their tables.")
+        return fetched
 
     def _outdated(self, new_ddl: DataFrame, earlier_changes: DataFrame) -> DataFrame | None:
         points = union_all(pick(new_ddl).select("table_name", "position") for pick in self.turning_points)

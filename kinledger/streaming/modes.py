@@ -11,7 +11,7 @@ from kinledger.operators.changes.reloads import reload_markers
 from kinledger.operators.changes.settings import STREAMING
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import pinned
-from kinledger.sources.tables import KeyedTable
+from kinledger.operators.keyed import last_per_key
 from kinledger.streaming.journal import ChangeJournal, Intake
 from kinledger.streaming.runner import MicroBatch, run_stream
 
@@ -19,8 +19,8 @@ from kinledger.streaming.runner import MicroBatch, run_stream
 class ModeTracker:
     """Judges the changes of the stream ``name`` by their table's mode, and keeps the registry's table state current.
 
-    Modes are always derived from the state in which the stream first met a table and all markers since,
-    never from the previous micro-batch, so markers may arrive in any order.
+    Modes are always derived from the state in which the stream first met a table and all markers and
+    releases since, never from the previous micro-batch, so markers may arrive in any order.
     """
 
     def __init__(self, store: ExportStore, name: str, tables: DataFrame):
@@ -31,10 +31,16 @@ class ModeTracker:
         first_states.append_unseen(state, "table_name")
         self._initial = pinned(first_states.read())
         self._tallies = store.warehouse.table(f"monitoring.{name}_tallies", modes.TALLY_SCHEMA)
+        self._releases = store.warehouse.table(f"journal.{name}_releases", "table_name string, position bigint")
+
+    def release(self, tables: DataFrame, position: int) -> None:
+        """Let ``tables`` stream beyond a position, though they are pending or a reload of theirs was never ended."""
+        self._releases.append(tables.select("table_name", F.lit(position).cast("bigint").alias("position")))
+        self.store.set_mode(tables, STREAMING)
 
     def track(self, intake: Intake, tag: str, deliver: Callable[[DataFrame], object] | None = None) -> None:
         """Hand the changes with their ``current_mode`` to ``deliver``, and only then account for them."""
-        spans = modes.mode_spans(self._initial, self.markers(intake.ddl_so_far))
+        spans = modes.mode_spans(self._initial, self.markers(intake.ddl_so_far), self._releases.read())
         judged = modes.with_mode(intake.changes, spans)
         if deliver:
             deliver(judged)
@@ -45,11 +51,12 @@ class ModeTracker:
         self,
         changes: DataFrame,
         columns: Sequence[str] = (),
+        read_log: Callable[[], DataFrame] | None = None,
         deliver: Callable[[MicroBatch, DataFrame], object] | None = None,
     ) -> None:
         """Run the stream. ``deliver`` gets each micro-batch's judged changes, with the further ``columns``."""
-        warehouse = self.store.warehouse
-        journal = ChangeJournal(warehouse, self.name, self.tables, self.store.settings, [self.markers], columns)
+        warehouse, settings = self.store.warehouse, self.store.settings
+        journal = ChangeJournal(warehouse, self.name, self.tables, settings, [self.markers], columns, read_log)
 
         def handle(batch: MicroBatch) -> None:
             self.track(journal.admit(batch), batch.tag, deliver and partial(deliver, batch))
@@ -65,7 +72,7 @@ class ModeTracker:
         return modes.combined_tallies(self._tallies.read())
 
 
-def discard_while_reloading(changes: DataFrame, tracker: ModeTracker) -> DataFrame:
+def discard_while_reloading(changes: DataFrame, tracker: ModeTracker, read_log: Callable[[], DataFrame]) -> DataFrame:
     """Write the changes that meet a streaming table to ``egress.streamed_changes``, and return those.
 
     Should a late marker show that a change ought not to have been written, a tombstone withdraws it.
@@ -73,13 +80,13 @@ def discard_while_reloading(changes: DataFrame, tracker: ModeTracker) -> DataFra
     columns = ["lsn", "change_type", "commit_ts", "received_at", "row_data", "old_data"]
     change, is_streamed = F.struct("table_name", *columns), F.col("current_mode") == STREAMING
     schema = changes.select("position", change.alias("change"), F.lit(0).cast("bigint").alias("revision")).schema
-    output = KeyedTable(tracker.store.warehouse.folder("egress.streamed_changes"), schema, ["position"], ["revision"])
+    output = tracker.store.warehouse.table("egress.streamed_changes", schema)
 
     def deliver(batch: MicroBatch, judged: DataFrame) -> None:
         revision = F.lit(batch.number).cast("bigint")
         written = judged.where(is_streamed | (F.col("micro_batch") < revision))
         rows = written.select("position", F.when(is_streamed, change).alias("change"), revision.alias("revision"))
-        output.upsert(rows, batch.tag)
+        output.append(rows, batch.tag)
 
-    tracker.follow(changes, columns, deliver)
-    return output.read().where(F.col("change").isNotNull()).select("change.*")
+    tracker.follow(changes, columns, read_log, deliver)
+    return last_per_key(output.read(), ["position"], ["revision"]).where(F.col("change").isNotNull()).select("change.*")

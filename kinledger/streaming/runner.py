@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kinledger.sources.storage import intermediate_scope
+from kinledger.sources.tables import OwnWrites
 from kinledger.sources.warehouse import Warehouse
 
 # Set this to an interval such as "5 minutes" to keep streams running. By default they stop once caught up.
@@ -25,15 +26,17 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, name: str, handle: Calla
     """Feed a stream to ``handle``, from where the stream of this name last stopped in the warehouse.
 
     Spark confirms a micro-batch only after ``handle`` has returned, and after a failure offers the same one
-    again under the same tag. Since a tagged write happens only once, nothing is lost or repeated.
+    again under the same tag. Since a tagged write happens only once, nothing is lost or repeated. Of an
+    aggregation, ``handle`` gets the groups that have changed.
     """
+    own_writes = OwnWrites()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with intermediate_scope():
+        with intermediate_scope(), own_writes.micro_batch():
             handle(MicroBatch(rows, number, f"{name}-{number}"))
 
     interval = warehouse.spark.conf.get(TRIGGER_SETTING, None)
-    writer = stream.writeStream.foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=warehouse.folder(f"checkpoints.{name}").path)
     try:

@@ -15,7 +15,7 @@ from kinledger.operators.changes.settings import BatchLimits
 from kinledger.operators.frames import literal_frame
 from kinledger.plans.changes import data as jobs
 from kinledger.sources.storage import materialize
-from tests.odd_inputs import TEN, catalog_row, lsn
+from tests.odd_inputs import TEN, catalog_row, ddl_event, lsn
 from tests.support import Inputs, assert_same_rows, lsn_number, lsn_text, tuples
 
 
@@ -95,6 +95,27 @@ def test_rules_filter_and_rewrite_and_withhold_what_they_cannot_read(spark, inpu
         jobs.apply_change_rules(spark, inputs.path, rules={"public.users": ChangeRule(drop=("id",))})
 
 
+def test_rules_follow_a_renamed_column_under_a_secret_salt_and_report_misspellings(spark, inputs, warehouse):
+    steps = [
+        ("public.users", '{"id":1,"email":"c@d.example"}'),
+        ("public.ddl_history", ddl_event("public.users", "ALTER TABLE users RENAME COLUMN email TO mail")),
+        ("public.users", '{"id":2,"mail":"c@d.example"}'),
+        ("public.users", '{"id":3,"mail":"none"}'),
+    ]
+    inputs.add(
+        change_log=[(lsn(step), table, "Insert", TEN, TEN, row, None) for step, (table, row) in enumerate(steps)],
+        source_tables=[catalog_row("public.users", ["id"], id="bigint", email="text")],
+    )
+    rule = ChangeRule(where="fields.email != 'none'", mask=("email", "fone"))
+    rules = {"public.users": rule, "public.uzers": rule}
+    runs = [jobs.apply_change_rules(spark, inputs.path, warehouse.root.path, rules) for _ in range(2)]
+    before, after = (json.loads(row.row_data) for row in runs[0].orderBy("row_data").collect())
+    assert before["email"] == after["mail"] not in ("c@d.example", hashlib.sha256(b"c@d.example").hexdigest())
+    assert_same_rows(*runs)
+    unmatched = warehouse.table("monitoring.unmatched_rule_names").read()
+    assert_same_rows(unmatched, [("public.users.fone",), ("public.uzers",)])
+
+
 def test_default_rules_let_no_name_or_address_out(spark, sample):
     passed = jobs.apply_change_rules(spark, sample.path).where("table_name IN ('public.users', 'public.customers')")
     images = [json.loads(text) for row in passed.collect() for text in (row.row_data, row.old_data) if text]

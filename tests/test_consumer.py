@@ -3,16 +3,27 @@
 import gzip
 import hashlib
 import json
+import re
 from collections import defaultdict
 from datetime import datetime
+from itertools import product
 
+from pyspark.sql import functions as F
+
+from kinledger.functions.csv_text import csv_record
 from kinledger.functions.structs import FEW_KEYS
+from kinledger.operators.changes import loading
+from kinledger.operators.frames import literal_frame
 from kinledger.plans.changes.data import format_change_records
+from kinledger.plans.changes.source import ChangeSource
 from kinledger.plans.registry.maintenance import verify_stored_files
 from kinledger.plans.registry.monitoring import compression_by_file_type
 from kinledger.plans.replica import from_files, from_log
+from kinledger.sources import export_reader
+from kinledger.sources.export_writer import write_csv_files
+from kinledger.sources.storage import materialize
 from tests.odd_inputs import TEN, catalog_row, ddl_event, lsn
-from tests.support import Inputs, assert_same_rows, lsn_number, parse_csv, tuples
+from tests.support import Inputs, assert_same_rows, configured, lsn_number, parse_csv, tuples
 
 
 class PlainExport:
@@ -120,6 +131,27 @@ def test_rebuilt_tables_are_typed_and_doubts_are_reported(spark, odd, warehouse)
     assert_same_rows(warehouse.table("consumer.doubtful_tables").read(), [("public.items", False, 2), *never_reloaded])
 
 
+def test_files_are_hashed_once_and_parsed_where_they_are_read(spark, odd, monkeypatch, capsys):
+    monkeypatch.setattr(export_reader, "FILES_PER_PORTION", 3)
+    source = ChangeSource(spark, odd.path)
+    entries = materialize(source.entries.where("file_type != 'ddl'"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = loading.file_records(loading.read_files(entries, source.read("stored_files")))
+        records.explain()
+        assert records.count() == len(PlainExport(odd).records())
+    plan = capsys.readouterr().out
+    assert not re.search(r"\bExchange", plan) and plan.count("sha2(") == plan.count("BroadcastHashJoin") > 1
+
+
+def test_awkward_cells_come_back_from_a_folder_as_they_were_written(spark, warehouse):
+    cells = [[left, right] for left, right in product([None, "", "a\r\nb", '"', "a\\", '\x00",', "\xe9"], repeat=2)]
+    rows = literal_frame(spark, enumerate(cells), "sort_key int, cells array<string>").selectExpr("*", "'a,b' header")
+    lines = rows.withColumns({"stem": F.lit("t/a+b"), "part": F.lit(0), "record": csv_record(F.col("cells"))})
+    written = write_csv_files(lines, warehouse.root, 1_000, 10**6, gzip_level=1)
+    read = export_reader.csv_records(export_reader.with_bytes(written, export_reader.list_stored_files(warehouse.root)))
+    assert [row.cells for row in read.orderBy("record_no").collect()] == [None, *cells]
+
+
 def test_replaying_the_log_again_changes_nothing(spark, odd, warehouse):
     from_log.replay_changes(spark, odd.path, warehouse.root.path)
     skipped = tuples(warehouse.table("quarantine.skipped_changes").read())

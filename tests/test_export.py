@@ -51,6 +51,23 @@ def test_initial_load_splits_large_tables_and_describes_them(spark, inputs, ware
     }
 
 
+def test_initial_load_commits_small_tables_first_and_does_not_redo_them(spark, inputs, warehouse):
+    tables = [catalog_row(f"public.{name}", ["id"], size, id="bigint") for name, size in (("small", 1), ("big", 2**36))]
+    inputs.add(source_rows=[(table[0], '{"id":1}') for table in tables], source_tables=tables)
+    # A file in the place of its folder makes the large table's export fail.
+    (warehouse.root / "files").write_text("public.big", "")
+    with pytest.raises(Exception, match="public.big"):
+        exporter.export_initial_load(spark, inputs.path, warehouse.root.path)
+    modes = warehouse.table("cdc_registry.table_state").read().select("table_name", "current_mode")
+    assert_same_rows(modes, [("public.small", "streaming"), ("public.big", "pending_reload")])
+
+    first_entry = warehouse.table("cdc_registry.file_log").read().first()
+    Path(warehouse.root.path, "files/public.big").unlink()
+    report = exporter.export_initial_load(spark, inputs.path, warehouse.root.path)
+    assert tuples(report.select("row_count")) == [(1,), (1,)]
+    assert first_entry in warehouse.table("cdc_registry.file_log").read().collect()
+
+
 def test_writing_again_from_other_partitions_gives_the_same_files(spark, warehouse):
     def write(partitions: int) -> list[tuple]:
         rows = spark.range(0, 500, numPartitions=partitions).selectExpr(
@@ -134,6 +151,9 @@ def test_reloads_are_written_registered_and_completed(spark, odd, warehouse):
         ("public.pairs", "reloading", "g"),
     ]
 
+    assert exports.export_table_reloads(spark, odd.path, warehouse.root.path).isEmpty()
+    assert_same_rows(warehouse.table("cdc_registry.file_log").read().collect(), entries)
+
 
 def test_each_reloads_delta_has_its_own_folder(spark, odd, warehouse):
     deltas.apply_reload_deltas(spark, odd.path, warehouse.root.path)

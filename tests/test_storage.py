@@ -6,19 +6,24 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 import yaml
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kinledger.operators.changes.log import positioned
+from kinledger.operators.changes.replica import Replica
+from kinledger.operators.changes.settings import DEFAULT_EXPORT
 from kinledger.operators.frames import literal_frame
-from kinledger.sources import storage
+from kinledger.sources import storage, tables
 from kinledger.sources.formats import LEVEL_OPTIONS, FileFormat
+from kinledger.sources.inputs import SCHEMAS, stream_input
 from kinledger.sources.jdbc import JdbcTable
 from kinledger.sources.schema_files import parse_description, render_description
 from kinledger.sources.storage import Folder, StorageError
-from kinledger.sources.tables import KeyedTable
 from kinledger.sources.typed_export import export_table, read_export
+from kinledger.streaming.runner import MicroBatch, run_stream
 from tests.support import assert_same_rows, tuples
 
 AWKWARD_TEXTS = [None, "", " ", "a\r\nb", "\r", "\n", '"', '""', "a\\", '\\"', "#", '\x00"', "\\N", "null", "a,b"]
@@ -38,11 +43,22 @@ def test_failed_replace_leaves_the_old_content(spark, warehouse):
     assert ids(table.read()) == [1, 2]
 
 
-def test_tagged_write_happens_once_even_after_compaction(spark, warehouse):
+def test_content_that_fails_its_test_is_not_published(spark, warehouse):
+    def refuse(stored) -> None:
+        raise ValueError(f"refused {ids(stored)}")
+
+    table = warehouse.table("raw.numbers")
+    table.replace(spark.range(1))
+    with pytest.raises(ValueError, match=r"refused \[0, 1\]"):
+        table.replace(spark.range(2), test=refuse)
+    assert ids(table.read()) == [0]
+
+
+def test_tagged_write_happens_once_even_after_a_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AT", 2)
     table = warehouse.table("raw.numbers")
     table.append(spark.range(2), "batch-1")
     table.append(spark.range(2, 3), "batch-11")
-    table.compact()
     assert ids(table.append(spark.range(50), "batch-1")) == [0, 1]
     assert ids(table.read()) == [0, 1, 2]
     assert len(table.current_folders()) == 1
@@ -56,14 +72,34 @@ def test_only_unseen_keys_are_appended(spark, warehouse):
     assert ids(table.append_unseen(spark.range(0), "id")) == []
 
 
-def test_keyed_table_ignores_the_order_of_upserts(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_BEYOND", 2)
-    schema = "key string, version int"
-    table = KeyedTable(warehouse.folder("raw.keyed"), schema, ["key"], ["version"])
-    for rows in ([("a", 2), ("a", 3)], [("a", 1), (None, 1)], [("b", None)], [(None, 2)]):
-        table.upsert(literal_frame(spark, rows, schema))
-    assert_same_rows(table.read(), [("a", 3), (None, 2), ("b", None)])
-    assert len(table.current_folders()) == 2
+def test_replica_ignores_the_order_of_merges_and_survives_compaction(spark, warehouse):
+    replica = Replica(warehouse, literal_frame(spark, [("t", ["id"])], "table_name string, primary_keys array<string>"))
+    for steps in ([(1, 2), (1, 3)], [(1, 1), (2, 1)], [(2, 4)]):
+        log = [(f"0/{step}", "t", "Update", None, None, f'{{"id":{key}}}', None) for key, step in steps]
+        replica.merge(positioned(literal_frame(spark, log, SCHEMAS["change_log"]), DEFAULT_EXPORT))
+    replica.compact()
+    assert_same_rows(replica.rows().select("row_key", "last_lsn"), [("1", "0/3"), ("2", "0/4")])
+    assert warehouse.table("replica.rows").read().count() == 2
+
+
+def test_long_stream_keeps_few_folders_and_never_rewrites_its_table(spark, inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AT", 3)
+    numbers, latest, sizes = warehouse.table("raw.numbers", "id bigint"), warehouse.table("raw.latest"), {}
+    numbers.replace(spark.range(-100, 0))
+    latest.replace(spark.range(1))
+    for number in range(22):
+        inputs.add(event_feed=[(number, *[None] * 6)])
+
+    def handle(batch: MicroBatch) -> None:
+        latest.replace(numbers.append(batch.rows.selectExpr("arrival_no AS id"), batch.tag))
+        sizes.update({folder.name: len(pq.read_table(folder.path)) for folder in numbers.current_folders()})
+
+    run_stream(stream_input(spark, inputs.path, "event_feed", files_per_batch=1), warehouse, "long", handle)
+    assert ids(numbers.read()) == list(range(-100, 22))
+    assert [sizes[folder.name] for folder in numbers.current_folders()] == [100, 9, 9, 3, 1]
+    assert sorted(sizes.values())[-2:] == [9, 100] and len(numbers.folder.find("*")) == 8
+    # What was there before the stream began is not the stream's to remove.
+    assert [name[:8] for name in latest.folder.find("*")] == ["00000001", "00000022", "00000023"]
 
 
 def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):

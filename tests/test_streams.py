@@ -21,7 +21,7 @@ from tests.support import Inputs, assert_same_rows, configured, read_registered,
 # Each job's streamed input, and the tables after whose write it is made to crash in its second and third run.
 STREAMS = {
     "ingest_events": ("event_feed", "invalid_events", "events"),
-    "daily_event_aggregates": ("event_feed", "user_day_counts", "counted_events"),
+    "daily_event_aggregates": ("event_feed", "counted_events", "daily_events"),
     "batch_change_counts": ("change_log", "counted_changes", "batch_change_counts"),
     "dead_letter_changes": ("change_log", "dead_letters", "accepted_changes"),
     "stream_replica_upserts": ("change_log", "skipped_changes", "rows"),
@@ -107,7 +107,7 @@ def test_only_streamed_changes_stay_in_the_output_after_late_markers(spark, outc
     source = ChangeSource(spark, outcome.inputs.path)
     tracker = ModeTracker(source.store(outcome.warehouse.root.path), "discard_deltas", source.tables)
     assert_same_rows(
-        discard_while_reloading(source.stream(), tracker).select("lsn", "row_data"),
+        discard_while_reloading(source.stream(), tracker, source.read_log).select("lsn", "row_data"),
         selected(odd, "lsn, row_data", "changes_with_mode", "current_mode = 'streaming'"),
     )
 
@@ -121,7 +121,8 @@ def test_registered_files_hold_every_change_once_under_its_own_columns(outcomes,
     for _, _, _, header, record in odd.expected("format_change_records"):
         assert [text.split("\n")[0] for text in texts if f"\n{record}\n" in text] == [header]
     assert sum(text.count("\n-- [") for text in texts) == sum(row[2] for row in odd.expected("write_ddl_files"))
-    assert not warehouse.root.find("files/*/*/*.tmp")
+    assert not warehouse.root.find("files/*/*/*.tmp") and not warehouse.root.find("files/staging*")
+    assert "row_data" not in warehouse.table("journal.export_changes").read().columns
     assert warehouse.table("cdc_registry.table_state").read().where("last_streaming_lsn IS NOT NULL").count() == 3
 
 
