@@ -10,7 +10,7 @@ from kinledger.operators.frames import literal_frame
 from kinledger.operators.persons import conforming, models
 from kinledger.operators.persons.deliveries import TEXT_LIMITS
 from kinledger.operators.quality import ColumnCheck
-from kinledger.sources.inputs import locate_input, read_input
+from kinledger.sources.inputs import STORED_AS, locate_input, read_input
 from kinledger.sources.warehouse import Warehouse, select_from
 
 logger = logging.getLogger(__name__)
@@ -35,13 +35,18 @@ def stage_person_records(spark: SparkSession, data_dir: str, run_time: datetime
     return models.stage(read_input(spark, data_dir, "person_records"), run_time)
 
 
-def conform_and_enrich_persons(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def conform_and_enrich_persons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Cleanse staged records, standardise their spelling and add derived fields; one row per record.
 
-    ``quality_issues`` tells what was mended or dropped, and ``completeness`` the share of attributes left.
+    ``quality_issues`` tells what was mended or dropped, and ``completeness`` the share of attributes left. Name
+    ``<out_dir>/conformed`` first in the ``data_dir`` of a model or linkage job, and it starts from these records.
     """
     cleansed = conforming.cleanse(stage_person_records(spark, data_dir, run_time), run_time.date())
-    return conforming.enrich(conforming.conform(cleansed), run_time.date())
+    conformed = Warehouse(spark, (Warehouse(spark, out_dir).root / "conformed").path)
+    records = conforming.enrich(conforming.conform(cleansed), run_time.date())
+    return conformed.table(STORED_AS["person_records"]).replace(records)
 
 
 def build_person_dimension(
@@ -97,8 +102,9 @@ def _build_models(warehouse: Warehouse, data_dir: str, run_time: datetime) -> tu
     raw_query = select_from(locate_input(warehouse.spark, data_dir, "person_records"), ", ".join(raw.columns))
     staged = warehouse.publish_view("staging.person_records", models.staging_query(raw_query, run_time))
     dimension = models.person_dimension(staged, run_time).drop("record_count")
-    quality.require(
-        {"raw_persons": raw, "staged_persons": staged, "dimension": dimension},
-        [*PERSON_KEY_CHECKS, ColumnCheck("dimension", "person_id", "unique")],
-    )
-    return staged, warehouse.publish_table("analytics.dim_person", dimension)
+
+    def test(stored: DataFrame) -> None:
+        subjects = {"raw_persons": raw, "staged_persons": staged, "dimension": stored}
+        quality.require(subjects, [*PERSON_KEY_CHECKS, ColumnCheck("dimension", "person_id", "unique")])
+
+    return staged, warehouse.publish_table("analytics.dim_person", dimension, test)

@@ -71,6 +71,16 @@ def test_conforming_mends_drops_and_derives(spark, inputs):
     )
 
 
+def test_names_are_capitalised_and_sounded_and_can_feed_the_models(spark, inputs, warehouse):
+    surnames = ["o'neil", "ANNE-MARIE", "\xe9douard", "\xf8stby", "\u738b", None]
+    inputs.add(person_records=[(n, "n/a", surname, None, None, None, n) for n, surname in enumerate(surnames)])
+    sounds = {"O'Neil": "O540", "Anne-Marie": "A556", "\xc9douard": "E363", "\xd8stby": "O231", "\u738b": None}
+    conformed = models.conform_and_enrich_persons(spark, inputs.path, warehouse.root.path)
+    assert_same_rows(conformed.select("surname", "surname_sound"), [*sounds.items(), (None, None)])
+    dimension = models.build_person_dimension(spark, f"{warehouse.root.path}/conformed,{inputs.path}")
+    assert tuples(dimension.select("first_name")) == [(None,)] * len(surnames)
+
+
 def test_exploring_leaves_working_copies(spark, odd, warehouse):
     exploration.explore_person_datasets(spark, odd.path, warehouse.root.path)
     assert_same_rows(warehouse.table(exploration.WORKING_COPY).read(), odd.rows("person_records"))
