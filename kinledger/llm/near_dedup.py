@@ -121,17 +121,11 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their most frequent pivot as ``target``, and their ``block``.
-
-    A block is a bounded part of the nodes' largest bucket, so similar nodes fall into few blocks.
-    """
-    summed_up = members.groupBy("node").agg(
-        F.mode(F.nullif("pivot", "node"), deterministic=True).alias("target"),
-        F.max(F.struct("size", "bucket")).alias("home"),
-    )
-    blocks = F.ceil(F.col("home.size") * F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES))
-    block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), blocks)).alias("block")
-    return summed_up.join(nodes, "node").select("first.doc_id", "first.text_hash", "node", "target", block, "signature")
+    """The nodes that share a bucket, with their most frequent pivot as ``target`` and their smallest as ``anchor``."""
+    target = F.mode(F.nullif("pivot", "node"), deterministic=True).alias("target")
+    pivots = members.groupBy("node").agg(target, F.min("pivot").alias("anchor"))
+    described = ("first.doc_id", "first.text_hash", "n_shingles", "signature")
+    return pivots.join(nodes, "node").select(*pivots.columns, *described)
 
 
 def _with_full_sets(
@@ -156,13 +150,21 @@ def _pivot_links(candidates: DataFrame, settings: MinHash) -> DataFrame:
     return candidates.join(targets, "target").where(plausible & similar).select("node", "target")
 
 
-def _remaining_links(members: DataFrame, candidates: DataFrame, links: DataFrame, settings: MinHash) -> DataFrame:
-    """Links that span all confirmed candidates between the components that the first ``links`` form."""
-    nodes = candidates.select("node", F.col("node").alias("component"), "block", "signature")
+def _placed(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Each candidate's ``component`` under the links, and its ``block``: a bounded part of those with its anchor."""
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES))
+    crowds = key_side(candidates.groupBy("anchor").agg(blocks.alias("blocks")).where(F.col("blocks") > 1))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
+    nodes = candidates.join(crowds, "anchor", "left").select("node", F.expr("node AS component"), block, "signature")
     for _ in range(HOPS):
         hopped = nodes.join(links.toDF("component", "onward"), "component", "left")
         nodes = hopped.withColumn("component", F.coalesce("onward", "component")).select(nodes.columns)
-    tiles = _open_tiles(members, key_side(nodes))
+    return key_side(nodes)
+
+
+def _remaining_links(members: DataFrame, candidates: DataFrame, links: DataFrame, settings: MinHash) -> DataFrame:
+    """Links that span all confirmed candidates between the components that the first ``links`` form."""
+    tiles = _open_tiles(members, _placed(candidates, links))
     screened = tiles.mapInArrow(partial(_screen, settings), _SCREENED)
     # Similar nodes share many buckets, and each reports much the same blocks.
     met = F.explode(F.array_distinct(F.flatten(F.collect_list("met")))).alias("other_block")
