@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,16 @@ from pyspark.sql import DataFrame
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job in this package by name."""
     modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
-    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or not member.__module__.startswith(__name__) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: each for name, each in functions if each.__module__ == module.__name__ and _is_job(each)}
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_inputs = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_inputs and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
