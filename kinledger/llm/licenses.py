@@ -130,8 +130,8 @@ def _directory() -> Column:
 
 def _inherited(files: DataFrame, is_license_file: Column) -> DataFrame:
     """Per ``directory``, the match and path of the best licence file in it or in its nearest ancestor with one."""
-    declaring = files.where(is_license_file & F.col("own").isNotNull())
-    declared = declaring.groupBy(F.col("directory").alias("ancestor")).agg(F.min(F.struct("own", "path")).alias("above"))
+    declaring = files.where(is_license_file & F.col("own").isNotNull()).withColumnRenamed("directory", "ancestor")
+    declared = declaring.groupBy("ancestor").agg(F.min(F.struct("own", "path")).alias("above"))
     depths = files.select("directory").distinct().withColumn("depth", F.explode(F.expr("sequence(0, size(directory))")))
     ancestors = depths.dropna().withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     found = look_up(ancestors, declared, ["ancestor"]).where(F.col("above").isNotNull())

@@ -51,7 +51,8 @@ class Email(Format):
         return F.transform(self._letters(value), lambda letter: F.length(self._alphabet(letter)))
 
     def written(self, value: Column, digits: Column) -> Column:
-        letters = F.zip_with(self._letters(value), digits, lambda old, n: F.substr(self._alphabet(old), n + 1, F.lit(1)))
+        alphabets = F.transform(self._letters(value), self._alphabet)
+        letters = F.zip_with(alphabets, digits, lambda alphabet, digit: F.substr(alphabet, digit + 1, F.lit(1)))
         return interleave(F.split(value, self._changing()), letters)
 
     def _changing(self) -> str:

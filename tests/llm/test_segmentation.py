@@ -43,7 +43,8 @@ def draw(pieces: Pieces, texts: list[str], k: int) -> list[list]:
 def all_segmentations(library: SentencePieceProcessor, pieces: Pieces, text: str) -> dict[tuple, float]:
     def ways(rest: str) -> list[tuple]:
         heads = ((library.piece_to_id(rest[:cut]), rest[cut:]) for cut in range(1, len(rest) + 1))
-        return [(head, *way) for head, tail in heads if head != library.unk_id() for way in ways(tail)] if rest else [()]
+        found = [(head, *way) for head, tail in heads if head != library.unk_id() for way in ways(tail)]
+        return found if rest else [()]
 
     weights = {way: exp(ALPHA * pieces.scores[list(way)].sum()) for way in ways(library.normalize(text))}
     total = sum(weights.values())

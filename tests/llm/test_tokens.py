@@ -18,7 +18,7 @@ from kinledger.llm.token_counts import token_counts
 from tests.llm.corpus import ODD_ROWS, as_chunk, documents, prose
 from tests.support import assert_same_rows, tuples
 
-FRAGMENTS = ("'", "s", "'ll", "'re", "a", "aaa", "7", " ", "  ", "\n", "\xa0", "\u3000", "\x1c", "!", "<|endoftext|>", "<|")
+FRAGMENTS = (*"'sa7! \n\xa0\u3000\x1c", "'ll", "'re", "aaa", "  ", "<|endoftext|>", "<|")
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join)
 ROWS = [*ODD_ROWS, (1, prose(1, 30_000)), (2, "a" * 20_001), *((n, prose(n % 7, 40)) for n in range(10, 400))]
 

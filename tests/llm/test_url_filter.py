@@ -56,7 +56,8 @@ def test_parsing_and_rules(spark):
 
 
 def test_a_rule_overrides_the_model_without_python_or_a_shuffle(spark, weights, capsys):
-    pages = spark.range(2).selectExpr("id AS page_id", "concat('http://jackpot.', IF(id = 0, 'test', 'x'), '/warez/') AS url")
+    url = "concat('http://jackpot.', IF(id = 0, 'test', 'example'), '/warez/') AS url"
+    pages = spark.range(2).selectExpr("id AS page_id", url)
     judged = judge_urls(pages, weights, RULES)
     assert tuples(judged.select("verdict")) == [("allow",), ("block",)]
     assert not re.search("Python|Arrow|Pandas|Exchange|from_json", plan_of(judged, capsys))
