@@ -64,7 +64,8 @@ def awaiting_export(operations: DataFrame, markers: DataFrame, file_log: DataFra
 def undercut(operations: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The reloads that should hold one of ``arrivals``, which have a ``table_name`` and a ``position``."""
     lowest = arrivals.groupBy("table_name").agg(F.min("position").alias("lowest"))
-    return operations.join(lowest, "table_name").where(F.col("lowest") <= position_of("start_marker_lsn")).drop("lowest")
+    is_undercut = F.col("lowest") <= position_of("start_marker_lsn")
+    return operations.join(lowest, "table_name").where(is_undercut).drop("lowest")
 
 
 def instant_reloads(tables: DataFrame, lsn: Column, created_at: datetime) -> DataFrame:

@@ -162,7 +162,8 @@ class Rulebook:
         ever_named: dict[str, set[str]] = defaultdict(set)
         for column in (column for version in versions for column in version.columns):
             ever_named[column.column_name].add(column.column_id)
-        self.unmatched ^= {table, *(f"{table}.{name}" for name in {*rule.drop, *rule.mask, *rule.rename} - {*ever_named})}
+        self.unmatched.remove(table)
+        self.unmatched |= {f"{table}.{name}" for name in {*rule.drop, *rule.mask, *rule.rename} - ever_named.keys()}
         removed = (ever_named.get(name, ()) for name in (*rule.drop, *rule.rename, *rule.rename.values()))
         if lost := set(versions[0].primary_keys) & set().union(*removed):
             raise ValueError(f"The rule for {table} removes the key columns {sorted(lost)}.")

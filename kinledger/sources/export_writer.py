@@ -105,8 +105,8 @@ def _headed_lines(records: DataFrame, max_rows: int, max_bytes: int) -> DataFram
     numbered = numbered.withColumn("number", passed(place, max_rows) + passed(F.col("offset"), max_bytes))
     file = Window.partitionBy("stem", "part", "number")
     continued = F.when(F.col("number") > 0, F.concat(F.lit("-"), "number")).otherwise("")
-    digits = F.col("part").cast("string")
-    name = F.concat(F.lit("-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(5)), "0"), continued, F.lit(".csv.gz"))
+    part = F.lpad("part", F.greatest(F.length("part"), F.lit(5)), "0")
+    name = F.concat(F.lit("-"), part, continued, F.lit(".csv.gz"))
     return numbered.select(
         F.concat_ws(",", "stem", name, F.count("record").over(file)).alias("file"),
         place,

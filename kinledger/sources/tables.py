@@ -89,6 +89,7 @@ class Table:
         current: list[str] = []
         for name in self._writes():
             kind, _, replaces_from = name.split(".")[1].partition("-")
+            # A merge supersedes the writes from its number on, and a full write, which names none, all of them.
             if kind != _MORE:
                 current = [earlier for earlier in current if earlier < replaces_from]
             current.append(name)

@@ -44,7 +44,8 @@ class DailyMetrics:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._bookings = warehouse.table(
-            "journal.counted_events", f"event_id string, {_DAY_SCHEMA}, user_id bigint, is_late boolean, revision bigint"
+            "journal.counted_events",
+            f"event_id string, {_DAY_SCHEMA}, user_id bigint, is_late boolean, revision bigint",
         )
         self._days = warehouse.table(
             "analytics.daily_events",

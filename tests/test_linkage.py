@@ -124,7 +124,8 @@ def test_chance_agreement_is_close_and_repeatable_for_many(spark, sample, inputs
     shares, estimates = exact_chances(inputs), tuples(training.estimate_chance_agreement(spark, inputs.path))
     for comparison, level, estimate in estimates:
         assert abs(estimate - shares[comparison, level]) <= 1e-4 + 0.02 * sqrt(shares[comparison, level])
-        assert level != gamma(comparison, "x", "x") or estimate == pytest.approx(shares[comparison, level], rel=1e-9)
+        is_equality = level == max(other for column, other, _ in estimates if column == comparison)
+        assert not is_equality or estimate == pytest.approx(shares[comparison, level], rel=1e-9)
     assert_same_rows(training.estimate_chance_agreement(spark, inputs.path), estimates)
 
 
