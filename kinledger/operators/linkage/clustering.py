@@ -20,13 +20,15 @@ from kinledger.sources.storage import materialize
 class Clustering:
     """The entities among ``people`` at one or more thresholds of match probability.
 
-    The graph has profiles as its nodes, and all thresholds go through the component search together.
+    The graph has profiles as its nodes. The clusterings nest, so it is searched once, at the highest threshold;
+    the lower ones only add their few further links between those clusters.
     ``scored`` holds stored, scored profile pairs, at least those that reach the lowest threshold.
     """
 
     def __init__(self, people: RecordSet, scored: DataFrame, thresholds: Sequence[float]):
         self.people = people
         self.thresholds = [float(threshold) for threshold in thresholds]
+        self._scored = scored
         self._links = self._per_threshold(scored).where(F.col("match_probability") >= F.col("threshold"))
 
     @classmethod
@@ -39,12 +41,20 @@ class Clustering:
     @cached_property
     def memberships(self) -> DataFrame:
         """Per ``threshold``, each record's ``id``, ``profile`` and ``cluster_id``, the smallest id in its cluster."""
-        edges = self._links.select("threshold", F.col("id_l").alias("source"), F.col("id_r").alias("target"))
-        components = connected_components(edges, ["threshold"]).withColumnRenamed("node", "profile")
+        is_certain = F.col("match_probability") >= max(self.thresholds)
+        cores = connected_components(self._scored.where(is_certain).selectExpr("id_l AS source", "id_r AS target"))
+        placed = self.people.members()
         # Copies belong together only if their profile has a link, be it to itself.
-        placed = look_up(self._per_threshold(self.people.members()), components, ["threshold", "profile"])
-        cluster_id = F.coalesce("component", "id").alias("cluster_id")
-        return materialize(placed.select("threshold", "id", "profile", cluster_id))
+        if len(set(self.thresholds)) == 1:
+            placed = self._per_threshold(look_up(placed, cores.toDF("profile", "core"), ["profile"]))
+            cluster_id = F.coalesce("core", "id")
+        else:
+            cores = materialize(cores)
+            placed = self._per_threshold(look_up(placed, cores.toDF("profile", "core"), ["profile"]))
+            merged = _merged(cores, self._links.where(~is_certain))
+            placed = look_up(placed.withColumn("node", F.coalesce("core", "profile")), merged, ["threshold", "node"])
+            cluster_id = F.coalesce("component", "core", "id")
+        return materialize(placed.select("threshold", "id", "profile", cluster_id.alias("cluster_id")))
 
     def with_sizes(self) -> DataFrame:
         """The memberships with each cluster's ``cluster_size``."""
@@ -114,3 +124,12 @@ def membership_changes(
     placed = look_up(before.withColumn("node", F.coalesce("cluster_id", "id")), materialize(components), ["node"])
     now = F.coalesce("component", "node")
     return placed.where(~now.eqNullSafe(F.col("cluster_id"))).withColumn("cluster_id", now).select(clusters.columns)
+
+
+def _merged(cores: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``threshold``, the components that further links make of the cores, and of profiles outside any."""
+    for side in "lr":
+        links = links.join(cores.toDF(f"id_{side}", f"core_{side}"), f"id_{side}", "left")
+    ends = (F.coalesce(f"core_{side}", f"id_{side}") for side in "lr")
+    edges = links.select("threshold", *ends).toDF("threshold", "source", "target")
+    return connected_components(materialize(edges), ["threshold"])
