@@ -2,7 +2,7 @@
 
 One pass over the texts leaves band keys and a packed signature of each. Documents with equal shingle sets
 become one node, and nodes that share a band's bucket are candidates. Bit counts on the signatures estimate a
-candidate's similarity; a plausible one is confirmed on the full sets.
+candidate's similarity; a plausible one is confirmed on the full sets, whose shingles are 64-bit hashes.
 
 A bucket may hold a large part of the corpus, so its pairs are never listed, and it is never capped either:
 

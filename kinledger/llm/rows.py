@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kinledger.functions.counting import total
 from kinledger.sources.storage import materialize
 
-BROADCAST_KEYS = 1_000_000
+# Measured as text, which is about twice the size of ids and hashes in memory.
+BROADCAST_BYTES = 64 * 2**20
 
 
 def identity(id_column: str, text_column: str) -> list[Column]:
@@ -24,10 +26,10 @@ def precedence() -> Column:
 
 
 def key_side(keys: DataFrame) -> DataFrame:
-    """Store a join side of a few ids and numbers per row: broadcast up to ``BROADCAST_KEYS`` rows, shuffled beyond."""
+    """Store and measure the narrow side of a join: broadcast up to ``BROADCAST_BYTES``, and shuffled beyond."""
     written = Observation()
-    keys = materialize(keys.observe(written, F.count("*").alias("rows")))
-    return F.broadcast(keys) if written.get["rows"] <= BROADCAST_KEYS else keys
+    keys = materialize(keys.observe(written, total(F.octet_length(F.struct("*").cast("string"))).alias("bytes")))
+    return F.broadcast(keys) if written.get["bytes"] <= BROADCAST_BYTES else keys
 
 
 def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:

@@ -67,7 +67,7 @@ def test_components_equal_those_of_all_pairs(spark):
 def test_small_tiles_and_shuffled_joins_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "CHUNK_NODES", 7)
     monkeypatch.setattr(near_dedup, "BLOCK_NODES", 9)
-    monkeypatch.setattr(rows, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(rows, "BROADCAST_BYTES", 0)
     assert_same_rows(near_dedup.near_duplicates(documents(spark, ROWS)), expected(5)[0])
 
 
