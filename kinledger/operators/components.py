@@ -23,7 +23,7 @@ def connected_components(
     edges: DataFrame, by: Sequence[str] = (), finish_below: int = FINISH_BELOW_EDGES
 ) -> DataFrame:
     """Give each ``node`` of the edges ``source``-``target`` the smallest node of its ``component``."""
-    labels = component_labels(edges, by, finish_below)
+    labels = materialize(component_labels(edges, by, finish_below))
     return with_group_values(labels, [*by, "label"], F.min("node").alias("component")).drop("label")
 
 
