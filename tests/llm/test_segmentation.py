@@ -86,9 +86,9 @@ def test_every_row_is_sampled_by_its_own_key(spark, path, library):
     rows = [*ODD_ROWS, (1, prose(1, 300_000)), (2, "ab" * 2_000), (3, prose(3, 200)), (4, prose(3, 200))]
     docs = documents(spark, rows)
     result = tuples(sample_segmentations(docs.coalesce(1), path, 3, ALPHA))
-    # Empty and blank texts can be cut in one way only.
-    texts = [(doc_id, text or "") for doc_id, text in rows]
-    expected = [(doc_id, n, text, True) for doc_id, text in texts for n in ((1, 2, 3) if text.strip() else (1,))]
+    # An empty text has one segmentation. The blank one has two: its first space may join the one put before it.
+    counts = [(doc_id, text or "", 1 if not text else 2 if text.isspace() else 3) for doc_id, text in rows]
+    expected = [(doc_id, n + 1, text, True) for doc_id, text, count in counts for n in range(count)]
     assert_same_rows([(doc_id, n, library.decode(ids), ok) for doc_id, n, ids, _, _, ok in result], expected)
     assert_same_rows(sample_segmentations(docs.repartition(5), path, 3, ALPHA), result)
     assert len({tuple(row[2]) for row in result if row[0] in (3, 4)}) == 6
