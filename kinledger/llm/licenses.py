@@ -49,8 +49,8 @@ def scan_licenses(
     notices = _notices(F.col("text"), is_license_file).alias("notices")
     scanned = materialize(named.select("doc_id", "path", F.monotonically_increasing_id().alias("row"), notices))
 
-    matches = _best_matches(scanned.select("row", F.posexplode("notices").alias("place", "text")), templates)
-    own = matches.where(F.col("match.similarity") >= least_similarity).groupBy("row").agg(F.min("match").alias("own"))
+    each_notice = scanned.select("row", F.posexplode("notices").alias("place", "text"))
+    own = _best_matches(each_notice, templates, least_similarity).groupBy("row").agg(F.min("match").alias("own"))
     matched = materialize(scanned.drop("notices").join(own, "row", "left").withColumn("directory", _directory()))
     resolved = look_up(matched, _inherited(matched, is_license_file), ["directory"])
 
@@ -103,18 +103,24 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     return small_side(weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
 
 
-def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The ``match`` of the template with the highest cosine to each notice; better matches compare as less."""
+def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], least_similarity: float) -> DataFrame:
+    """The ``match`` of the template with the highest cosine to each notice, if that suffices; better ones are less."""
     notice = ["row", "place"]
     terms = _term_frequencies(notices.repartition(*notice), *notice)
     # A term that no template has weighs as little as one that all have, so names and dates dilute a header little.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     weighted = terms.join(_postings(notices.sparkSession, templates), "term", "left")
-    weighted = weighted.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*notice))))
+    whole = Window.partitionBy(*notice)
+    norm = F.sqrt(F.sum(weight**2).over(whole))
+    # No cosine exceeds that to the notice's own known terms, which rules out prose before any template is tried.
+    bound = F.sqrt(F.sum(F.when(F.isnotnull("idf"), weight**2)).over(whole)) / norm
     cosines = (
-        weighted.select(*notice, "weight", F.inline("postings"))
+        weighted.withColumns({"weight": weight / norm, "bound": F.round(bound, 9)})
+        .where(F.col("bound") >= least_similarity)
+        .select(*notice, "weight", F.inline("postings"))
         .groupBy(*notice, "template", "license", "norm")
         .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("similarity"))
+        .where(F.col("similarity") >= least_similarity)
     )
     evidence = F.round(F.col("similarity") * F.col("norm"), 6)
     reserves = F.col("license") == PROPRIETARY
