@@ -1,6 +1,7 @@
 """Byte-pair merging under the vocabulary of a `tokenizers` file: counting tokens, and producing their ids."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -14,6 +15,8 @@ from kinledger.llm.kernels.pretokens import WordSplitter
 from kinledger.llm.kernels.text import Ragged
 
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 32
+# Merging all words at once takes a pass over a word for each rank in it, so a longer word goes through the heap.
+LONG_WORD = 256
 _NO_MERGE = np.iinfo(np.uint32).max
 
 
@@ -59,15 +62,36 @@ class BytePairs:
         return Ragged(counts[codes], first_words).sums()
 
     def merges_in(self, word: bytes) -> int:
-        """How many merges apply to a word, in O(n log n) time.
+        """How many merges apply to a word."""
+        return self._merge_word(list(map(self._id_of_byte, word)))
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The token ids of each text. Each different word of the chunk is merged once."""
+        words, first_words = self._splitter.split(texts)
+        different, codes = words.distinct()
+        spelt = Ragged.of_bytes(different)
+        symbols = Ragged(self.byte_ids[spelt.values], spelt.offsets)
+        for word in np.flatnonzero(spelt.lengths > LONG_WORD):
+            self._merge_word(merged := symbols[word].tolist())
+            symbols[word][:] = merged
+        for special, special_id in self.special_ids.items():
+            if (word := different.index(special).as_py()) >= 0:
+                symbols[word][:] = [special_id, *repeat(-1, len(special) - 1)]
+        self._merge_all(symbols)
+        left = symbols.values >= 0
+        tokens = Ragged.of_lengths(symbols.values[left], Ragged(left, symbols.offsets).sums()).take(codes)
+        return Ragged(tokens.values, tokens.offsets[first_words])
+
+    def _merge_word(self, symbols: list[int]) -> int:
+        """Merge one word in O(n log n) time, and return the number of merges. Absorbed symbols become -1.
 
         The symbols form a doubly linked list, and a heap holds the adjacent pairs by rank and position. Entries
         that a merge has made stale stay in the heap, and are recognised when popped.
         """
-        byte_ids, rank_of, merges = self._tables
-        # The final -1 is the neighbour of both ends, and merges with nothing.
-        symbols = [*map(byte_ids.__getitem__, word), -1]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+        rank_of, merges = self._tables
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        # A final -1 is the neighbour of both ends, and merges with nothing.
+        symbols.append(-1)
         heap = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
         heapify(heap)
         done = 0
@@ -85,22 +109,9 @@ class BytePairs:
                 heappush(heap, (rank, previous))
             if (rank := rank_of((merged, symbols[following]))) is not None:
                 heappush(heap, (rank, place))
+        symbols.pop()
         return done
 
-    def encode(self, texts: Ragged) -> Ragged:
-        """The token ids of each text. Each different word of the chunk is merged once."""
-        words, first_words = self._splitter.split(texts)
-        different, codes = words.distinct()
-        spelt = Ragged.of_bytes(different)
-        symbols = Ragged(self.byte_ids[spelt.values], spelt.offsets)
-        for special, special_id in self.special_ids.items():
-            if (word := different.index(special).as_py()) >= 0:
-                symbols[word][:] = [special_id, *repeat(-1, len(special) - 1)]
-        self._merge_all(symbols)
-        left = symbols.values >= 0
-        tokens = Ragged.of_lengths(symbols.values[left], Ragged(left, symbols.offsets).sums()).take(codes)
-        return Ragged(tokens.values, tokens.offsets[first_words])
-
     def _merge_all(self, words: Ragged) -> None:
         """Merge in all words at once, each its own lowest-ranked pair per step. Absorbed symbols become -1."""
         symbols = words.values
@@ -128,10 +139,14 @@ class BytePairs:
     def _splitter(self) -> WordSplitter:
         return WordSplitter(self.special_ids)
 
+    @cached_property
+    def _id_of_byte(self) -> Callable[[int], int]:
+        return self.byte_ids.tolist().__getitem__
+
     @cached_property
     def _tables(self) -> tuple:
         merges = list(map(tuple, self.merges.tolist()))
-        return self.byte_ids.tolist(), {merge[:2]: rank for rank, merge in enumerate(merges)}.get, merges
+        return {merge[:2]: rank for rank, merge in enumerate(merges)}.get, merges
 
     @cached_property
     def _pair_index(self) -> pd.Index:

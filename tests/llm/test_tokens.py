@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from random import Random
+from string import ascii_letters
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kinledger.llm import jobs
-from kinledger.llm.kernels.byte_pairs import BytePairs
+from kinledger.llm.kernels.byte_pairs import LONG_WORD, BytePairs
 from kinledger.llm.kernels.curve import hilbert_index
 from kinledger.llm.packing import assemble_sequences, pack_along_curve
 from kinledger.llm.token_counts import token_counts
@@ -47,6 +49,15 @@ def test_counts_and_ids_equal_the_librarys(vocabulary, encode, texts):
     assert [ids.tolist() for ids in vocabulary.encode(as_chunk(texts))] == expected
 
 
+@pytest.mark.parametrize("alphabet", [ascii_letters, "ACGT", "01", "=-", " ", "\u4e2d\u6587\u7684"])
+def test_long_runs_without_a_break_equal_the_librarys(vocabulary, encode, alphabet):
+    runs = ("".join(Random(length).choices(alphabet, k=length)) for length in (LONG_WORD - 1, LONG_WORD, 30_000))
+    texts = [f"before {run} after" for run in runs]
+    expected = list(map(encode, texts))
+    assert vocabulary.count(as_chunk(texts)).tolist() == list(map(len, expected))
+    assert [ids.tolist() for ids in vocabulary.encode(as_chunk(texts))] == expected
+
+
 def test_every_row_is_counted(spark, path, encode):
     expected = [(doc_id, len((text or "").encode()), len(encode(text))) for doc_id, text in ROWS]
     assert_same_rows(token_counts(documents(spark, ROWS), path), expected)
