@@ -1,7 +1,7 @@
 """The kinds of personal data: how each is found and validated, taken apart into digits, and put together again."""
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase, digits as decimal_digits
 
 from pyspark.sql import Column
@@ -33,16 +33,15 @@ class Format(ABC):
         """The valid value that is laid out like this one and has these digits."""
 
 
-class Email(Format):
-    """The letters and digits before the ``@`` change, each within its alphabet; other scripts and the domain stay."""
+class Lettered(Format):
+    """A format whose characters change each within its own one of the ``alphabets``, where ``context`` matches."""
 
-    kind = "email"
-    pattern = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
-    _ACCENTED = "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
-    _ALPHABETS = (decimal_digits, ascii_lowercase, ascii_uppercase, _ACCENTED)
+    alphabets: tuple[str, ...]
+    context: str
+    fewest_letters = 1
 
     def is_valid(self, value: Column) -> Column:
-        return F.size(self._letters(value)) > 0
+        return F.size(self._letters(value)) >= self.fewest_letters
 
     def digits(self, value: Column) -> Column:
         return F.transform(self._letters(value), lambda letter: F.position(letter, self._alphabet(letter)) - 1)
@@ -56,13 +55,38 @@ class Email(Format):
         return interleave(F.split(value, self._changing()), letters)
 
     def _changing(self) -> str:
-        return f"[{''.join(self._ALPHABETS)}](?=.*@)"
+        return f"[{''.join(self.alphabets)}]{self.context}"
 
     def _letters(self, value: Column) -> Column:
         return F.regexp_extract_all(value, F.lit(self._changing()), 0)
 
     def _alphabet(self, letter: Column) -> Column:
-        return F.filter(F.lit(list(self._ALPHABETS)), lambda alphabet: alphabet.contains(letter))[0]
+        return F.filter(F.lit(list(self.alphabets)), lambda alphabet: alphabet.contains(letter))[0]
+
+
+class Email(Lettered):
+    """The letters and digits before the ``@`` change; other scripts and the domain stay."""
+
+    kind = "email"
+    pattern = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+    _ACCENTED = "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
+    alphabets = (decimal_digits, ascii_lowercase, ascii_uppercase, _ACCENTED)
+    context = "(?=.*@)"
+
+
+class Ipv6Address(Lettered):
+    """A global or link-local address, in full or with ``::``, keeps the first group, which tells its scope."""
+
+    kind = "ipv6"
+    _GROUP = r"(?::\p{XDigit}{1,4})"
+    pattern = rf"(?:[23]\p{{XDigit}}{{3}}|fe80|FE80)(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+    alphabets = (decimal_digits, "abcdef", "ABCDEF")
+    context = "(?<=.{5})"
+    fewest_letters = 4
+
+    def is_valid(self, value: Column) -> Column:
+        # Two years with a double colon between them are no address.
+        return super().is_valid(value) & F.regexp_count(value, F.lit(":")).between(3, 7)
 
 
 class Card(Format):
@@ -166,6 +190,7 @@ class Date(Format):
         "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
         "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
         "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+        "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
         "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
         "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, \d{{4}}",
         "d MMMM yyyy": rf"[1-9]\d? {_MONTH} \d{{4}}",
@@ -196,6 +221,37 @@ class Date(Format):
         return F.datediff(F.try_to_timestamp(modern, self._layout(value)), F.lit(self._FIRST_DAY))
 
 
+class DayFirstDate(Format):
+    """A date with slashes that cannot be read month first, since its day is above 12, becomes another such date.
+
+    So it never meets the pseudonym of a date that is read month first. A leap day moves to another leap year.
+    """
+
+    kind = "day_first_date"
+    pattern = r"\d\d/\d\d/\d{4}"
+    _COMMON_YEAR = [date(2001, 1, 1) + timedelta(days) for days in range(365)]
+    _LATE_DAYS = " ".join(f"{day:%d/%m}" for day in _COMMON_YEAR if day.day > 12)
+
+    def is_valid(self, value: Column) -> Column:
+        return F.array_min(self.digits(value)) >= 0
+
+    def digits(self, value: Column) -> Column:
+        parts = F.substring(value, 1, 5), F.substring(value, 7, 4).cast("int")
+        return F.array(*(place.cast("int") - 1 for place in map(F.array_position, self._choices(value), parts)))
+
+    def radices(self, value: Column) -> Column:
+        return F.array(*map(F.size, self._choices(value)))
+
+    def written(self, value: Column, digits: Column) -> Column:
+        days, years = self._choices(value)
+        return F.format_string("%s/%d", days[digits[0]], years[digits[1]])
+
+    def _choices(self, value: Column) -> tuple[Column, Column]:
+        is_leap_day = value.startswith("29/02")
+        days = F.when(is_leap_day, F.lit(["29/02"])).otherwise(F.split(F.lit(self._LATE_DAYS), " "))
+        return days, F.when(is_leap_day, F.expr("sequence(1904, 2096, 4)")).otherwise(F.expr("sequence(1900, 2099)"))
+
+
 class Phone(Format):
     """The last ten digits change, so a number stays linked with and without its country code; fewer if it is short."""
 
@@ -218,7 +274,7 @@ class Phone(Format):
         return _with_decimals(value, F.concat(staying, digits))
 
 
-FORMATS = (Email(), Iban(), Card(), SocialSecurityNumber(), IpAddress(), Date(), Phone())
+FORMATS = (Email(), Iban(), Card(), SocialSecurityNumber(), IpAddress(), Ipv6Address(), Date(), DayFirstDate(), Phone())
 
 
 def _decimals(value: Column) -> Column:

@@ -1,8 +1,8 @@
 """Pseudonyms: valid, linked, one to one and reversible. All personal data and the secret are made up for the test."""
 
 import re
-from datetime import date, datetime
-from ipaddress import IPv4Address
+from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,13 +20,19 @@ VALUES = {
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "ssn": ["123-45-6789", "667-01-0001", "899-99-9999"],
     "ip": ["192.0.2.15", "255.255.255.255"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "February 29, 1984", "29 February 1984", "2099/12/31"],
+    "ipv6": ["2001:0db8:85a3:0000:0000:8a2e:0370:7334", "2001:db8::8a2e:7", "2001:DB8::8A2E:7", "fe80::1ff:fe23:4567"],
+    "date": [
+        *("1984-02-29", "29.02.1984", "02/29/1984", "February 29, 1984", "29 February 1984", "29-02-1984"),
+        "2099/12/31",
+    ],
+    "day_first_date": ["25/12/1984", "29/02/2000", "13/01/1900", "31/12/2099"],
     "phone": ["+1 (415) 555-0100", "415.555.0100", "+44 20 7946 0958", "+4930901820"],
 }
 HARMLESS = [
     "Version 1.2.3.4.5 of 2024, pi is 3.1415926535897932 and 256.1.1.1 is no address.",
     "2023-02-29, 1500-02-29, 31.04.2020, 13/13/2020 and 1899-12-31 are no days that count.",
     "000-12-3456, 666-12-3456, 1700000000000, DE00 3704 0044 0532 0130 00 and ab4111111111111111 or a@b.",
+    "29/02/1900, 31/04/2020, 31-04-2020 and 25/12/2100 are none either, nor 2019::2020 or 2024:10:30:15 an address.",
     "9" * 50_000,
     "a" * 50_000 + " 1",
 ]
@@ -62,14 +68,23 @@ def test_pseudonyms_are_valid(new):
     assert [luhn(new[card]) for card in VALUES["card"]] == [0, 0, 0, luhn("1234567812345678")]
     for iban in (new[value].replace(" ", "") for value in VALUES["iban"]):
         assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
-    assert all(IPv4Address(new[address]) for address in VALUES["ip"])
+    assert all(ip_address(new[address]) for address in VALUES["ip"] + VALUES["ipv6"])
+    assert all(datetime.strptime(new[day], "%d/%m/%Y").day > 12 for day in VALUES["day_first_date"])
 
 
 def test_equal_values_stay_linked_in_any_layout(new):
-    layouts = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y")
+    layouts = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%d-%m-%Y")
     (day,) = {datetime.strptime(new[value], layout).date() for value, layout in zip(VALUES["date"], layouts)}
     assert date(1900, 1, 1) <= day <= date(2099, 12, 31)
     assert re.findall(r"\d", new["+1 (415) 555-0100"]) == ["1", *re.findall(r"\d", new["415.555.0100"])]
+    assert new["2001:DB8::8A2E:7"] == new["2001:db8::8a2e:7"].upper()
+
+
+def test_dates_with_slashes_stay_apart_whichever_way_they_are_read(spark):
+    days = [date(2000, 1, 1) + timedelta(n) for n in range(366)]
+    values = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    hidden = pseudonymise(documents(spark, [(1, ", ".join(values))]), SECRET).first()
+    assert hidden.n_replaced == len(set(hidden.text.split(", "))) == len(values)
 
 
 def test_network_is_a_permutation_that_depends_on_the_key(spark):
