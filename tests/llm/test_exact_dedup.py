@@ -10,7 +10,7 @@ from kinledger.llm.definitions import EXACT_DUPLICATES_SQL
 from kinledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_tree
 from kinledger.llm.jobs import find_exact_duplicates
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, smallest
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, configured, tuples
 
 LONG = prose(0, 100_000)
 ROWS = [
@@ -55,6 +55,21 @@ def test_equal_digests_merge_only_if_the_witnesses_agree(spark):
     assert_same_rows(merge_tree(prints).select("first.doc_id", "copies"), [(0, 20), (1, 20)])
 
 
+def test_a_third_of_all_rows_in_one_group_is_split_over_tasks(spark, capsys):
+    docs = spark.range(0, 30_000, numPartitions=4).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(spark, as_if_large):
+        result = exact_duplicates(docs)
+        assert sum((row.keep_id, row.group_size) == (0, 10_000) for row in result.collect()) == 10_000
+        assert "skew=true" in plan_of(result, capsys)
+
+
 def test_no_documents(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()

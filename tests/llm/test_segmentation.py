@@ -1,5 +1,6 @@
 """Sampled segmentations against listing all segmentations, and decoding against the `sentencepiece` library."""
 
+import struct
 from collections import Counter
 from math import exp
 
@@ -51,6 +52,31 @@ def all_segmentations(library: SentencePieceProcessor, pieces: Pieces, text: str
     return {way: weight / total for way, weight in weights.items()}
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file written by hand: each piece is a message of its spelling, its score and its type."""
+
+    def piece(spelling: str, score: float, kind: int) -> bytes:
+        message = bytes([0x0A, len(spelling.encode())]) + spelling.encode() + struct.pack("<Bf", 0x15, score)
+        return bytes([0x0A, len(message) + 2]) + message + bytes([0x18, kind])
+
+    normal, unknown = 1, 2
+    return piece("<unk>", 0, unknown) + b"".join(piece(*each, normal) for each in scores.items())
+
+
+def test_a_unigram_model_keeps_its_own_scores_and_marks_unknown_characters(tmp_path):
+    scores = {"\u2581": -2.5, "a": -1.5, "b": -1.75, "\u2581a": -2.25, "ab": -2.0, "ba": -3.125, "\u2581ab": -3.5}
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model(scores))
+    library, pieces = SentencePieceProcessor(model_file=str(path)), Pieces(str(path))
+    assert pieces.scores[1:].tolist() == list(scores.values())
+
+    known, foreign = draw(pieces, ["abab  ba", "a\u4e2db"], 100)
+    chances = {tuple(each.ids): exp(each.log_probability) for each in known}
+    assert chances == pytest.approx(all_segmentations(library, pieces, "abab  ba"))
+    assert set(chances) == set(map(tuple, library.nbest_encode("abab  ba", nbest_size=100)))
+    assert list(max(chances, key=chances.get)) == library.encode("abab  ba")
+    assert max(foreign, key=lambda each: each.log_probability).ids.tolist() == library.encode("a\u4e2db")
+
+
 def test_asking_for_more_than_there_are_gives_each_segmentation_once(library, pieces):
     chances = all_segmentations(library, pieces, "the cat")
     (found,) = draw(pieces, ["the cat"], len(chances) + 5)
