@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import lsn_at, position_of
-from kinledger.operators.changes import loading
+from kinledger.operators.changes import loading, renames
 from kinledger.operators.changes.integrity import INTACT
 from kinledger.operators.changes.log import of_tables
 from kinledger.operators.changes.records import CHANGE_COLUMNS
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, ends_after, is_type
 from kinledger.operators.changes.schemas import latest_columns, schema_versions
-from kinledger.operators.frames import pinned
+from kinledger.operators.frames import job_parameters, pinned
 from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
 
@@ -25,6 +25,9 @@ class FileLoader:
     A run first stores which files it takes, then appends under its number, and last saves the positions. If it
     fails in between, the next run finishes the same files. Files are remembered by path and not only by
     position, so one that is registered late, or mended after it was skipped, is still loaded.
+
+    DDL goes ahead of the data: a renamed column stays one column, under its latest name, for which its table is
+    rewritten once. An added column is null in earlier records, and a dropped one in later records.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -34,6 +37,7 @@ class FileLoader:
             "consumer.files",
             "file_path string, table_name string, file_type string, end_lsn string, sha256_hex string, status string",
         )
+        self.renames = warehouse.table("consumer.renames", renames.RENAME_SCHEMA)
 
     def load(self, entries: DataFrame, stored: DataFrame, first_lsn: str) -> DataFrame:
         """Load the data files beyond ``first_lsn`` that no earlier run has loaded, and return their records."""
@@ -49,7 +53,8 @@ class FileLoader:
         for status, count in sorted(taken.where(~is_intact).groupBy("status").count().collect()):
             logger.warning("Skipped %d files as %s; they are listed in %s", count, status, self.files.folder.path)
 
-        records = loading.file_records(read)
+        self._apply_renames(loading.exported_ddl(entries.where(ends_after(first_lsn)), stored), tag)
+        records = renames.under_latest_names(loading.file_records(read), self.renames.read())
         loading.write_per_table(
             records.withColumnsRenamed(dict(zip(("lsn", "change_type", "commit_ts"), CHANGE_COLUMNS, strict=True))),
             loading.observed_layouts(records),
@@ -60,6 +65,15 @@ class FileLoader:
         self.positions.replace(self.files.read().where(is_intact).groupBy("table_name").agg(reached), tag)
         return records
 
+    def _apply_renames(self, ddl: DataFrame, tag: str) -> None:
+        """Remember the renames that are new, and carry them out on what earlier runs have loaded."""
+        known = self.renames.read()
+        fresh = self.renames.append(renames.column_renames(ddl).join(known, known.columns, "left_anti"), tag)
+        for name, steps in job_parameters(renames.renames_by_table(fresh)):
+            table = self.warehouse.table(f"loaded.{name}")
+            if table.exists() and not table.has(tag):
+                table.replace(renames.with_renamed_columns(table.read(), steps), f"{tag}-renames")
+
 
 def rebuild_tables(
     warehouse: Warehouse, tables: DataFrame, operations: DataFrame, entries: DataFrame, stored: DataFrame

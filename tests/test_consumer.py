@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import datetime
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from kinledger.functions.csv_text import csv_record
@@ -98,6 +99,39 @@ def test_files_are_loaded_once_into_their_tables(spark, data, warehouse):
     assert positions[table] == max((entry.end_lsn for entry in own), key=lsn_number)
 
 
+def register(inputs: Inputs, step: int, content: str) -> None:
+    """Add a file of ``public.items`` that ends at a step of the log: one command, or a header and one record."""
+    if content.startswith("ALTER"):
+        file_type, stored = "ddl", f"-- ddl.txt\n-- [] DDL\n{content}\n\n-- End of DDL for batch\n".encode()
+    else:
+        header, record = content.split()
+        text = f"_lsn,_op,_commit_ts,{header}\n{lsn(step)},Insert,,{record}\n"
+        file_type, stored = "streaming", gzip.compress(text.encode())
+    digest = hashlib.sha256(stored).hexdigest()
+    entry = (step, "public.items", TEN, f"file{step}", file_type, lsn(step), 1, False, TEN, digest)
+    inputs.add(file_log=[entry], stored_files=[(f"file{step}", TEN, stored)])
+
+
+@pytest.mark.parametrize("runs", [["123456"], ["1", "234", "56"], ["134", "256"]], ids=["at once", "in turn", "late"])
+def test_a_renamed_column_stays_one_column_of_the_loaded_table(spark, inputs, warehouse, runs):
+    files = [
+        "id,note 1,a",
+        "ALTER TABLE items RENAME COLUMN note TO remark",
+        "id,remark 2,b",
+        "id,remark,note 3,,added",
+        "ALTER TABLE items RENAME COLUMN remark TO memo",
+        "id,memo,note 4,d,again",
+    ]
+    for run in runs:
+        for step in map(int, run):
+            register(inputs, step, files[step - 1])
+        from_files.ingest_registered_files(spark, inputs.path, warehouse.root.path, last_lsn="0/0")
+    loaded = warehouse.table("loaded.public.items").read()
+    assert sorted(loaded.columns[3:]) == ["id", "memo", "note"]
+    expected = [("1", "a", None), ("2", "b", None), ("3", None, "added"), ("4", "d", "again")]
+    assert_same_rows(loaded.select("id", "memo", "note"), expected)
+
+
 def test_rebuild(spark, data):
     keys = {row[0]: row[4] for row in data.expected("scoped_tables")}
     bases = defaultdict(lambda: -1)
