@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,7 +34,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("kinledger").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # An export has many small folders, and by default Spark starts a task to list each one.
+    if not spark.sparkContext.getConf().contains(_LISTING_TASKS):
+        spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -62,7 +62,8 @@ def write_csv_files(records: DataFrame, base: Folder, max_rows: int, max_bytes:
                 F.sha2("content", 256).alias("sha256_hex"),
             )
         )
-        files.foreach(lambda file: _rename(file.path, file.file_path))
+        renamed = files.select("path", "file_path").mapInArrow(_rename_all, "path string, file_path string")
+        renamed.write.format("noop").mode("append").save()
     finally:
         staging.remove()
     return files.drop("path")
@@ -121,6 +122,13 @@ def _in_its_folder(uri: str) -> tuple[FileSystem, str]:
     return file_system, path
 
 
+def _rename_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            _rename(file["path"], file["file_path"])
+        yield batch
+
+
 def _rename(source_uri: str, target_uri: str) -> None:
     """Move a finished file to its name, unless an earlier attempt of the task has done so."""
     (file_system, source), (_, target) = _in_its_folder(source_uri), _in_its_folder(target_uri)
