@@ -12,6 +12,7 @@ from kinledger.operators.frames import evaluated_once
 
 DDL_FILE = "ddl.txt"
 _FOOTER = "-- End of DDL for batch"
+_ENTRY = rf"(?s)\n-- \[(?:[^\]\n]*\] \[([0-9A-F]+/[0-9A-F]+)\])?[^\n]*\n(.*?)(?=\n-- \[|\n{_FOOTER})"
 
 
 def ddl_events(changes: DataFrame, settings: ExportSettings) -> DataFrame:
@@ -36,11 +37,12 @@ def ddl_events(changes: DataFrame, settings: ExportSettings) -> DataFrame:
     )
 
 
-def ddl_file_texts(events: DataFrame) -> DataFrame:
+def ddl_file_texts(events: DataFrame, with_lsns: bool = False) -> DataFrame:
     """Per table and batch, the ``ddl_count`` and the ``file_text`` that lists its commands in log order."""
     logged_at = empty_if_null(to_the_second(F.col("event_time"), " "))
+    place = F.format_string(" [%s]", "lsn") if with_lsns else F.lit("")
     entry = _lines(
-        F.format_string("-- [%s] %s", logged_at, empty_if_null(F.col("command_tag"))),
+        F.format_string("-- [%s]%s %s", logged_at, place, empty_if_null(F.col("command_tag"))),
         empty_if_null(F.col("ddl_command")),
         F.lit(""),
     )
@@ -57,7 +59,12 @@ def ddl_file_texts(events: DataFrame) -> DataFrame:
 
 def ddl_file_commands(text: Column) -> Column:
     """The commands that the text of a DDL file lists, in order."""
-    return F.regexp_extract_all(text, F.lit(rf"(?s)\n-- \[[^\n]*\n(.*?)(?=\n-- \[|\n{_FOOTER})"), 1)
+    return F.regexp_extract_all(text, F.lit(_ENTRY), 2)
+
+
+def ddl_file_lsns(text: Column) -> Column:
+    """The LSNs of those commands; null where the file gives none."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_ENTRY), 1), null_if_empty)
 
 
 def _lines(*lines: Column) -> Column:

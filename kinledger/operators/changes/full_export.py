@@ -30,7 +30,7 @@ from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import across_all_cores, evaluated_once, job_parameters, pinned, small_side
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import side_by_side
-from kinledger.sources.export_writer import with_parts, write_csv_files, write_text_files
+from kinledger.sources.export_writer import file_record, with_parts, write_record_files, write_text_files
 from kinledger.sources.schema_files import SCHEMA_FILE
 from kinledger.sources.storage import Folder, materialize
 
@@ -122,6 +122,9 @@ def _export_snapshot_rows(
     # Dividing rows by their place in the files, not by their content, spreads even exact copies over tasks.
     place = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
     numbered = of_tables(snapshot.withColumns({"sort_key": place, "position": F.lit(None).cast("bigint")}), tables)
+    if store.settings.distinct_snapshot:
+        copies = numbered.groupBy("table_name", "row_data", "position")
+        numbered = materialize(copies.agg(F.min("sort_key").alias("sort_key")))
     parted = rules.on_rows(with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows))
     rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
     parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))
@@ -136,12 +139,13 @@ def _with_stems(exports: DataFrame) -> DataFrame:
 
 def _export(store: ExportStore, exports: DataFrame, rows: DataFrame) -> None:
     """Write the ``cells`` of all exports in one job, then their descriptions, and only then register them."""
-    limits, level = store.settings.limits, store.settings.reload_gzip_level
-    records = rows.select("stem", "part", "sort_key", csv_record(F.col("cells")).alias("record"))
+    limits, file_format = store.settings.limits, store.settings.reload_format
     # A null record for each export gives an empty table its header, too.
-    records = records.unionByName(exports.select("stem", F.lit(0).alias("part")), allowMissingColumns=True)
-    headers = small_side(exports).select("stem", csv_record(F.col("column_defs.column_name")).alias("header"))
-    files = write_csv_files(records.join(headers, "stem"), store.base, limits.rows, limits.bytes, level)
+    blanks, names = exports.select("stem", F.lit(0).alias("part")), F.col("column_defs.column_name")
+    rows = rows.select("stem", "part", "sort_key", "cells").unionByName(blanks, allowMissingColumns=True)
+    headers = small_side(exports).select("stem", names.alias("names"), csv_record(names).alias("header"))
+    records = rows.join(headers, "stem").withColumn("record", file_record(F.col("names"), F.col("cells"), file_format))
+    files = write_record_files(records.drop("names", "cells"), store.base, limits.rows, limits.bytes, file_format)
 
     counted = exports.join(files.groupBy("stem").agg(F.sum("row_count").alias("row_count")), "stem")
     write_schema_files(last_per_key(counted, FOLDER_KEY, ["stem"]), store.base)

@@ -11,7 +11,7 @@ from kinledger.operators.changes.reloads import ACTIVE, COMPLETED, completed_by_
 from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import small_side
 from kinledger.sources.export_reader import record_count, stored_size, with_bytes
-from kinledger.sources.storage import materialize
+from kinledger.sources.storage import StorageError, materialize
 
 INTACT = "ok"
 
@@ -28,6 +28,14 @@ def with_status(entries: DataFrame, digests: DataFrame) -> DataFrame:
     return entries.join(digests, "file_path", "left").select(*entries.columns, status.alias("status"))
 
 
+def require_intact(files: DataFrame) -> None:
+    """Raise ``StorageError`` unless every file's ``status`` is ok."""
+    faults = files.where(F.col("status") != INTACT).groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
+    if faults:
+        details = (f"{count} {status}, such as {path}" for status, count, path in sorted(faults))
+        raise StorageError(f"Registered files cannot be used: {'; '.join(details)}")
+
+
 def storage_verdicts(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``status`` of every path that is registered or stored, with its actual checksum and number of records."""
     records = record_count(F.when(F.col("file_path").endswith(".csv.gz"), F.col("file_bytes")))

@@ -9,8 +9,8 @@ from kinledger.functions.lsn import position_of
 from kinledger.functions.source_types import fits_type, spark_type
 from kinledger.functions.structs import values_for, with_value
 from kinledger.operators.changes.ddl import ddl_file_commands
-from kinledger.operators.changes.integrity import checksum, with_status
-from kinledger.operators.changes.log import of_tables
+from kinledger.operators.changes.integrity import checksum, require_intact, with_status
+from kinledger.operators.changes.log import in_force, of_tables
 from kinledger.operators.changes.records import CHANGE_COLUMNS
 from kinledger.operators.changes.registry import CHANGES, DDL, FULL_RELOAD, is_type
 from kinledger.operators.changes.reloads import COMPLETED
@@ -18,7 +18,7 @@ from kinledger.operators.changes.replay import ROW
 from kinledger.operators.frames import evaluated_once, job_parameters, pinned
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import for_each
-from kinledger.sources.export_reader import csv_records, with_bytes
+from kinledger.sources.export_reader import stored_records, with_bytes
 from kinledger.sources.storage import materialize
 
 type Layouts = Mapping[str, Mapping[str, str]]
@@ -32,7 +32,7 @@ def read_files(entries: DataFrame, stored: DataFrame) -> DataFrame:
     described = entries.select("file_path", "table_name", "file_type", "end_lsn", "sha256_hex")
     hashed = with_bytes(described, stored).withColumn("actual_sha256", checksum())
     verified = F.when(F.col("actual_sha256") == F.col("sha256_hex"), F.col("file_bytes"))
-    return csv_records(hashed.withColumn("file_bytes", verified).drop("sha256_hex"))
+    return stored_records(hashed.withColumn("file_bytes", verified).drop("sha256_hex"))
 
 
 def file_statuses(entries: DataFrame, read: DataFrame) -> DataFrame:
@@ -62,6 +62,24 @@ def file_records(read: DataFrame) -> DataFrame:
     )
 
 
+def verified_records(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The :func:`file_records` of the entries' files; ``StorageError`` if any of these is lost or damaged."""
+    read = materialize(read_files(entries, stored))
+    require_intact(file_statuses(entries, read))
+    return file_records(read)
+
+
+def keyed_records(records: DataFrame, tables: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add each record's ``position``, its values ``by_id`` of the columns in force there, and its ``row_key``."""
+    id_by_name = F.map_from_arrays("columns.column_name", "columns.column_id").alias("id_by_name")
+    placed = records.withColumn("position", position_of(F.coalesce("lsn", "end_lsn")))
+    laid_out = in_force(placed, versions.select("table_name", "after", "until", id_by_name))
+    ids = F.zip_with(values_for(F.col("id_by_name"), F.col("names")), "names", lambda known, name: F.nvl(known, name))
+    valued = evaluated_once(of_tables(laid_out, tables, "primary_keys"), by_id=F.map_from_arrays(ids, "cells"))
+    row_key = F.array_join(values_for(F.col("by_id"), F.col("primary_keys")), "|", "")
+    return valued.select(*placed.columns, "by_id", row_key.alias("row_key"))
+
+
 def with_bases(tables: DataFrame, operations: DataFrame) -> DataFrame:
     """Add ``base``, the position at which each table's latest completed reload started; null without one."""
     completed = operations.where(F.col("status") == COMPLETED)

@@ -16,7 +16,7 @@ DAMAGED_COLUMN = "_unparsed"
 
 
 def change_records(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add each change's ``csv_record`` and ``header``, under the columns in force at its position.
+    """Add each change's ``names`` and ``cells`` under the columns in force, and as CSV ``header`` and ``csv_record``.
 
     A payload that is no complete JSON object (``is_damaged``) is kept as it came, in a single column.
     """
@@ -32,10 +32,13 @@ def change_records(changes: DataFrame, versions: DataFrame) -> DataFrame:
     change = F.array("lsn", "change_type", to_the_microsecond(F.col("commit_ts")))
     values = values_for(F.col("_fields"), F.col("_names"))
     cells = F.concat(change, F.when(is_damaged, F.array("row_data")).otherwise(values))
+    names = F.concat(F.lit(CHANGE_COLUMNS), F.when(is_damaged, F.lit([DAMAGED_COLUMN])).otherwise(F.col("_names")))
     return parsed.select(
         *changes.columns,
         is_damaged.alias("is_damaged"),
         F.col("after").alias("layout_position"),
+        names.alias("names"),
+        cells.alias("cells"),
         F.when(is_damaged, ",".join([*CHANGE_COLUMNS, DAMAGED_COLUMN])).otherwise(F.col("_header")).alias("header"),
         csv_record(cells).alias("csv_record"),
     )

@@ -1,13 +1,15 @@
 """Settings of the change export."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from enum import StrEnum
 
 from kinledger.operators.changes.rules import ChangeRule
+from kinledger.sources.formats import FileFormat
 
 STREAMING, RELOADING, PENDING_RELOAD = "streaming", "reloading", "pending_reload"
+GZIP_CSV = FileFormat("csv", "gzip")
 
 
 class StartupMode(StrEnum):
@@ -48,9 +50,13 @@ class ExportSettings:
         ddl_table: the table into which the source database logs its DDL.
         marker_prefix: starts the table comments that open and close a reload.
         base_path: the folder for export files; by default ``files`` in the warehouse.
+        file_format: that of the data files, CSV or Parquet. Gzip CSV without a level takes the two gzip levels.
         replayable: whether change files are made fit to rebuild tables from. An update that changes a key then
-            also deletes the old one, and a change without a readable key goes to quarantine instead.
+            also deletes the old one, a change without a readable key goes to quarantine instead, and DDL files
+            give each command's LSN.
+        distinct_snapshot: whether a row that the snapshot repeats is exported once, at the price of a shuffle.
         rules: what to filter, drop, mask or rename in all files of a table.
+        salt: the secret with which rules mask values; by default one that is drawn for the warehouse.
         retention: how long registry entries are kept.
         registration_grace: how long a file may lie unregistered before it counts as abandoned.
     """
@@ -62,14 +68,34 @@ class ExportSettings:
     base_path: str | None = None
     batch_minutes: int = 5
     limits: BatchLimits = BatchLimits()
+    file_format: FileFormat = GZIP_CSV
     streaming_gzip_level: int = 6
     reload_gzip_level: int = 9
     delta_policy: DeltaPolicy = DeltaPolicy.DISCARD
     replayable: bool = False
+    distinct_snapshot: bool = False
     rules: Mapping[str, ChangeRule] = field(default_factory=dict)
+    salt: str | None = field(default=None, repr=False)
     retention: timedelta = timedelta(days=7)
     registration_grace: timedelta = timedelta(hours=1)
 
+    def __post_init__(self):
+        if self.file_format.format not in ("csv", "parquet"):
+            raise ValueError(f"An export is written as CSV or Parquet, not as {self.file_format.name}.")
+
+    @property
+    def change_format(self) -> FileFormat:
+        """The format of the change files."""
+        return self._at_gzip_level(self.streaming_gzip_level)
+
+    @property
+    def reload_format(self) -> FileFormat:
+        """The format of the files of a full export."""
+        return self._at_gzip_level(self.reload_gzip_level)
+
+    def _at_gzip_level(self, level: int) -> FileFormat:
+        return replace(GZIP_CSV, level=level) if self.file_format == GZIP_CSV else self.file_format
+
 
 DEFAULT_EXPORT = ExportSettings()
 LOSSLESS_EXPORT = ExportSettings(delta_policy=DeltaPolicy.APPLY, replayable=True)

@@ -49,7 +49,9 @@ class ExportStore:
         return self
 
     def salt(self) -> str:
-        """The secret with which rules mask values. It is drawn at random once, and kept in the warehouse."""
+        """The secret with which rules mask values. Unless set, it is drawn at random once and kept in the warehouse."""
+        if self.settings.salt:
+            return self.settings.salt
         drawn = literal_frame(self.warehouse.spark, [(token_hex(32),)], "salt string")
         return self.warehouse.table("secrets.mask_salt", drawn.schema).create(drawn).first().salt
 

@@ -4,6 +4,7 @@ Having the bytes in a column lets one scan verify a file's checksum and read it,
 files with different headers. The bytes are never shuffled, and are decompressed and parsed block by block.
 """
 
+import bz2
 import csv
 import gzip
 import io
@@ -14,6 +15,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -27,10 +29,13 @@ FILES_PER_PORTION = 40_000
 RECORDS_PER_BATCH = 5_000
 BLOCK_BYTES = 32 * 2**20
 
+# The first bytes of the formats that an export can have besides gzip CSV.
+_BZIP2, _PARQUET = b"BZh", b"PAR1"
+
 _DAMAGE = (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error, pa.ArrowInvalid)
 
 
-def list_stored_files(base: Folder, names: str = "*.{gz,txt,tmp}") -> DataFrame:
+def list_stored_files(base: Folder, names: str = "*.{gz,bz2,parquet,txt,tmp}") -> DataFrame:
     """The data and DDL files under an export's base folder, as the ``stored_files`` input, with their ``length``."""
     files = base.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
     # Taken from the metadata, the path lets a filter on it pass over files without opening them.
@@ -42,6 +47,11 @@ def list_stored_files(base: Folder, names: str = "*.{gz,txt,tmp}") -> DataFrame:
     )
 
 
+def holds_records() -> Column:
+    """Whether a ``file_path`` names a file of records, as opposed to one of plain text."""
+    return F.col("file_path").rlike(r"\.(?:csv\.gz|csv\.bz2|parquet)\z")
+
+
 def stored_size(stored: DataFrame) -> Column:
     """The bytes of a stored file; from the listing if there is one, so that the file need not be read."""
     return F.col("length") if "length" in stored.columns else F.length("file_bytes").cast("bigint")
@@ -61,8 +71,8 @@ def with_bytes(entries: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all(map(portion, range(portions)))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per record of well-formed gzip CSV files, with its ``record_no`` (from 1), ``header`` and ``cells``.
+def stored_records(files: DataFrame) -> DataFrame:
+    """One row per record of well-formed data files, with its ``record_no`` (from 1), ``header`` and ``cells``.
 
     The files' other columns are kept. An empty field gives a null cell, and ``""`` an empty one. Every file, also
     one with null bytes, has a further row numbered 0, without header or cells.
@@ -95,13 +105,13 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 @F.arrow_udf(LongType())
 def record_count(contents: pa.Array) -> pa.Array:
-    """The records of a gzip CSV file without its header; null for a damaged file."""
+    """The records of a data file without its header; null for a damaged file."""
     return _measure(contents, lambda content: sum(len(cells) for _, cells in _records(content)))
 
 
 @F.arrow_udf(LongType())
 def unzipped_length(contents: pa.Array) -> pa.Array:
-    """The bytes of a gzip file after decompression; null for a damaged file."""
+    """The bytes of a CSV file after decompression; null for a damaged file."""
     return _measure(contents, lambda content: _unzipped(content).seek(0, io.SEEK_END))
 
 
@@ -115,18 +125,34 @@ def _measure(contents: pa.Array, measure: Callable[[pa.Scalar], int]) -> pa.Arra
     return pa.array([attempt(content) for content in contents], pa.int64())
 
 
-def _unzipped(content: pa.Scalar) -> gzip.GzipFile:
-    return gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()))
+def _starts_with(content: pa.Scalar, signature: bytes) -> bool:
+    return content.is_valid and pa.BufferReader(content.as_buffer()).read(len(signature)) == signature
+
+
+def _unzipped(content: pa.Scalar) -> io.BufferedIOBase:
+    return (bz2 if _starts_with(content, _BZIP2) else gzip).open(pa.BufferReader(content.as_buffer()))
 
 
 def _records(content: pa.Scalar) -> Iterator[tuple[pa.Array, pa.Array]]:
     """A file's header as an array of one list, beside each batch of its records as lists of cells."""
+    return _parquet_records(content) if _starts_with(content, _PARQUET) else _csv_records(content)
+
+
+def _parquet_records(content: pa.Scalar) -> Iterator[tuple[pa.Array, pa.Array]]:
+    file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+    for batch in file.iter_batches(RECORDS_PER_BATCH, columns=["record"], use_threads=False):
+        if len(records := batch["record"].drop_null()):
+            header = [name for name, _ in records[0].as_py()]
+            yield pa.array([header]), pa.ListArray.from_arrays(records.offsets, records.items)
+
+
+def _csv_records(content: pa.Scalar) -> Iterator[tuple[pa.Array, pa.Array]]:
     header = content.is_valid and next(csv.reader(io.TextIOWrapper(_unzipped(content), "utf-8", newline="")), None)
     if not header:
         return
     places = [str(place) for place in range(len(header))]
     blocks = arrow_csv.open_csv(
-        pa.input_stream(content.as_buffer(), "gzip"),
+        pa.input_stream(content.as_buffer(), "bz2" if _starts_with(content, _BZIP2) else "gzip"),
         arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, column_names=places),
         arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
         arrow_csv.ConvertOptions(

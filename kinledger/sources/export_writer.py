@@ -1,8 +1,9 @@
-"""Writing export files with Spark's text sink, under the exact names that consumers expect.
+"""Writing export files with Spark's sinks, under the exact names that consumers expect.
 
-An export holds many tables, each with its own columns, so a file's header is put before its first record. Spark
-formats, sorts, compresses and hashes the records in a staging folder; then every finished file is renamed into
-its batch folder. Names and content depend on the data alone, so a repeated export writes the same files again.
+An export holds many tables, each with its own columns. So a CSV file's header is put before its first record, and a
+Parquet file has one column, ``record``, which maps column names to text. Spark formats, sorts, compresses and hashes
+the records in a staging folder; then every finished file is renamed into its batch folder. Names and content depend
+on the data alone, so a repeated export writes the same files again.
 """
 
 import hashlib
@@ -16,9 +17,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinledger.functions.csv_text import csv_record
 from kinledger.operators.frames import small_side
 from kinledger.session import shuffle_partitions
-from kinledger.sources.formats import gzip_options
+from kinledger.sources.formats import FileFormat
 from kinledger.sources.storage import Folder, materialize, unescaped
 
 # A group of records is not spread over several tasks at the price of files smaller than this.
@@ -39,17 +41,25 @@ def with_parts(rows: DataFrame, group: Sequence[str], unique: str, max_rows: int
     return rows.join(small_side(parts), list(group), "left").withColumn("part", part).drop("_parts")
 
 
-def write_csv_files(records: DataFrame, base: Folder, max_rows: int, max_bytes: int, gzip_level: int) -> DataFrame:
-    """Write ``record`` lines under their ``header``, in the order of ``sort_key``, to ``<stem>-<part>.csv.gz``.
+def file_record(names: Column, cells: Column, file_format: FileFormat) -> Column:
+    """The ``record`` that stands for an array of cells in a file of this format."""
+    return csv_record(cells) if file_format.format == "csv" else F.map_from_arrays(names, cells)
+
+
+def write_record_files(
+    records: DataFrame, base: Folder, max_rows: int, max_bytes: int, file_format: FileFormat
+) -> DataFrame:
+    """Write each ``record`` under its ``header``, in the order of ``sort_key``, to ``<stem>-<part><suffix>``.
 
     A file that reaches either limit is continued in another. A null record stands for an empty table.
     Returns ``stem``, ``file_path``, ``row_count`` and ``sha256_hex`` for each file.
     """
     staging = base / f"staging-{uuid4().hex}"
     runs = records.repartition(shuffle_partitions(base.spark), "stem", "part")
-    lines = _headed_lines(runs, max_rows, max_bytes).sortWithinPartitions("file", "place").select("file", "line")
+    placed = _in_files(runs, max_rows, max_bytes, file_format).sortWithinPartitions("file", "place").drop("place")
+    sink = placed.write.format("text" if file_format.format == "csv" else file_format.format)
     try:
-        lines.write.options(**gzip_options(gzip_level)).partitionBy("file").text(staging.path)
+        sink.options(**file_format.compression_options).partitionBy("file").save(staging.path)
         folder = F.regexp_extract("path", "file=([^/]*)/[^/]*$", 1)
         described = F.split(unescaped(folder), ",")
         staged = base.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -70,7 +80,7 @@ def write_csv_files(records: DataFrame, base: Folder, max_rows: int, max_bytes:
 
 
 def write_text_files(texts: DataFrame, base: Folder) -> DataFrame:
-    """Write each small ``text`` to the relative path in ``stem``. Returns the columns of :func:`write_csv_files`."""
+    """Write each small ``text`` to the relative path in ``stem``. Returns the same as :func:`write_record_files`."""
     root = base.absolute_path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +97,10 @@ def write_text_files(texts: DataFrame, base: Folder) -> DataFrame:
     return materialize(texts.select("stem", "text").mapInArrow(write, _WRITTEN))
 
 
-def _headed_lines(records: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Each ``line`` with its ``place`` and its ``file``, which is described as ``<stem>,<rest of name>,<rows>``."""
+def _in_files(records: DataFrame, max_rows: int, max_bytes: int, file_format: FileFormat) -> DataFrame:
+    """Each ``record`` with its ``place`` and its ``file``, which is described as ``<stem>,<rest of name>,<rows>``."""
     run = Window.partitionBy("stem", "part").orderBy(F.isnull("record"), "sort_key")
-    size, place = F.coalesce(F.octet_length("record") + 1, F.lit(0)), F.col("place")
+    size, place = F.coalesce(F.octet_length(F.col("record").cast("string")) + 1, F.lit(0)), F.col("place")
     placed = records.withColumns(
         {
             "place": F.row_number().over(run) - 1,
@@ -107,11 +117,12 @@ def _headed_lines(records: DataFrame, max_rows: int, max_bytes: int) -> DataFram
     file = Window.partitionBy("stem", "part", "number")
     continued = F.when(F.col("number") > 0, F.concat(F.lit("-"), "number")).otherwise("")
     part = F.lpad("part", F.greatest(F.length("part"), F.lit(5)), "0")
-    name = F.concat(F.lit("-"), part, continued, F.lit(".csv.gz"))
+    name = F.concat(F.lit("-"), part, continued, F.lit(file_format.suffix))
+    headed = F.concat_ws("\n", F.when(place == F.min(place).over(file), F.col("header")), "record")
     return numbered.select(
         F.concat_ws(",", "stem", name, F.count("record").over(file)).alias("file"),
         place,
-        F.concat_ws("\n", F.when(place == F.min(place).over(file), F.col("header")), "record").alias("line"),
+        headed.alias("record") if file_format.format == "csv" else "record",
     )
 
 

@@ -26,11 +26,7 @@ HIGHEST_LEVELS = {"gzip": 9, "zstd": 22}
 
 # Hadoop's names for the gzip levels 1 to 9.
 _GZIP_LEVELS = ("BEST_SPEED", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT", "BEST_COMPRESSION")
-
-
-def gzip_options(level: int) -> dict[str, str]:
-    """The options with which Spark's text and CSV sinks compress at a gzip level."""
-    return {"compression": "gzip", LEVEL_OPTIONS["csv", "gzip"]: _GZIP_LEVELS[level - 1]}
+_CSV_SUFFIXES = {"gzip": ".csv.gz", "bzip2": ".csv.bz2"}
 
 
 @dataclass(frozen=True)
@@ -53,13 +49,24 @@ class FileFormat:
         """A name like ``csv_gzip``."""
         return f"{self.format}_{self.compression}"
 
+    @property
+    def suffix(self) -> str:
+        """The ending of a file's name."""
+        return _CSV_SUFFIXES[self.compression] if self.format == "csv" else f".{self.format}"
+
+    @property
+    def compression_options(self) -> dict[str, str]:
+        """The options with which Spark's sinks compress in this way."""
+        if self.level is None:
+            return {"compression": self.compression}
+        level = _GZIP_LEVELS[self.level - 1] if self.format == "csv" else str(self.level)
+        return {"compression": self.compression, self._level_option: level}
+
     def write(self, rows: DataFrame, folder: Folder, *partition_by: str, **options: str) -> None:
         """Write into a new folder, with one subfolder per value of the ``partition_by`` columns."""
-        options["compression"] = self.compression
+        options |= self.compression_options
         if self.format == "csv":
             options |= WRITE_OPTIONS
-        if self.level is not None:
-            options |= gzip_options(self.level) if self.format == "csv" else {self._level_option: str(self.level)}
         rows.write.format(self._source).partitionBy(*partition_by).options(**options).save(folder.path)
 
     def read(self, folder: Folder, schema: StructType) -> DataFrame:

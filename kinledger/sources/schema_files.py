@@ -51,5 +51,11 @@ def description_text(as_json: pa.Array) -> pa.Array:
     return pa.array([render_description(json.loads(document)) for document in as_json.to_pylist()], pa.string())
 
 
+@F.arrow_udf(StringType())
+def description_json(texts: pa.Array) -> pa.Array:
+    """The inverse of :func:`description_text`."""
+    return pa.array([json.dumps(parse_description(text)) for text in texts.to_pylist()], pa.string())
+
+
 def _one_line(value: object) -> str:
     return _UNPRINTABLE.sub(lambda found: f"\\u{ord(found[0]):04x}", json.dumps(value, ensure_ascii=False))

@@ -20,7 +20,7 @@ from kinledger.operators.changes.settings import RELOADING, STREAMING, DeltaPoli
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import pinned, small_side
 from kinledger.session import side_by_side
-from kinledger.sources.export_writer import with_parts, write_csv_files, write_text_files
+from kinledger.sources.export_writer import file_record, with_parts, write_record_files, write_text_files
 from kinledger.sources.storage import materialize
 from kinledger.streaming.journal import ChangeJournal, Intake
 from kinledger.streaming.modes import ModeTracker
@@ -42,6 +42,7 @@ class ChangeExporter:
     def __init__(self, store: ExportStore, tables: DataFrame, read_log: Callable[[], DataFrame], respect_modes: bool):
         self.store, self.tables = store, tables
         self.tracker = ModeTracker(store, _NAME, tables) if respect_modes else None
+        self.dead_letters = SetAside(store.warehouse, "unexported_changes")
         self._sifts = store.settings.replayable or bool(store.settings.rules)
         self.journal = ChangeJournal(
             store.warehouse,
@@ -57,14 +58,20 @@ class ChangeExporter:
         # Stored at the first start: later positions would hide changes that arrive out of order.
         self._covered = pinned(store.warehouse.table(f"journal.{_NAME}_first_reach", covered.schema).create(covered))
 
-    def follow(self, changes: DataFrame, prepare: Callable[[Intake], None] | None = None) -> DataFrame:
+    def follow(
+        self, changes: DataFrame, prepare: Callable[[Intake], None] | None = None, catalog: DataFrame | None = None
+    ) -> DataFrame:
         """Export the stream, and return the registry entries that it has made since its first start.
 
-        ``prepare`` sees the work of each micro-batch before it is exported.
+        ``prepare`` sees the work of each micro-batch before it is exported. With a ``catalog``, the changes of tables
+        that it lacks become dead letters.
         """
 
         def handle(batch: MicroBatch) -> None:
             intake = self.journal.admit(batch)
+            if catalog is not None:
+                unknown = batch.rows.join(small_side(catalog.select("table_name")), "table_name", "left_anti")
+                self.dead_letters.add(unknown.withColumn("reason", F.lit("unknown_table")), f"{batch.tag}-unknown")
             if prepare:
                 prepare(intake)
             if self.tracker:
@@ -108,7 +115,7 @@ class ChangeExporter:
         self.store.register(change_files.unionByName(ddl_files).join(folders, in_folder), withdrawn, batch.tag)
 
     def _write_changes(self, changes: DataFrame, ddl_so_far: DataFrame, batch: MicroBatch) -> DataFrame:
-        limits, level = self.store.settings.limits, self.store.settings.streaming_gzip_level
+        limits, file_format = self.store.settings.limits, self.store.settings.change_format
         rules = self.store.rulebook(self.tables, schema_versions(self.tables, ddl_so_far))
         if self._sifts:
             changes = self._sifted(changes, rules, batch)
@@ -116,23 +123,24 @@ class ChangeExporter:
             folder_path(file_stem(F.lit(f"{CHANGES}-{batch.number}"))).alias("stem"),
             "part",
             "header",
-            F.col("csv_record").alias("record"),
+            file_record(F.col("names"), F.col("cells"), file_format).alias("record"),
             F.struct("position", "change_type").alias("sort_key"),
         )
-        return write_csv_files(lines, self.store.base, limits.rows, limits.bytes, level)
+        return write_record_files(lines, self.store.base, limits.rows, limits.bytes, file_format)
 
     def _sifted(self, changes: DataFrame, rules: Rulebook, batch: MicroBatch) -> DataFrame:
         """The changes made replayable, if the settings say so, and under the rules; what fails either is set aside."""
         if self.store.settings.replayable:
-            changes = with_old_keys_deleted(keyed_changes(changes, self.tables))
+            changes = keyed_changes(changes, self.tables)
         else:
-            changes = changes.withColumn("reason", F.lit(None).cast("string"))
+            changes = changes.withColumns(dict.fromkeys(("row_key", "old_key", "reason"), F.lit(None).cast("string")))
         reason = F.coalesce("reason", F.when(F.col("is_withheld"), "bad_json"))
-        # The files do not hold the old row, so damage to it alone is no reason to withhold a change.
-        changes = changes.withColumn("old_data", F.when(F.isnotnull("reason"), F.col("old_data")))
+        # The files hold an old row only to delete its key, so damage to it alone is no reason to withhold a change.
+        needs_old_row = F.isnotnull("reason") | (F.col("old_key") != F.col("row_key"))
+        changes = changes.withColumn("old_data", F.when(needs_old_row, F.col("old_data")))
         sifted = materialize(rules.on_changes(changes).withColumn("reason", reason))
-        SetAside(self.store.warehouse, "unexported_changes").add(sifted, batch.tag)
-        return sifted.where(F.col("reason").isNull())
+        self.dead_letters.add(sifted, batch.tag)
+        return with_old_keys_deleted(sifted.where(F.col("reason").isNull()))
 
     def _write_ddl(self, events: DataFrame, withdrawn: DataFrame | None, batch: MicroBatch) -> DataFrame:
         """A folder's first DDL file is ``ddl.txt``. Later ones are numbered, so that no registered file changes."""
@@ -140,7 +148,7 @@ class ChangeExporter:
         if withdrawn is not None:
             standing = standing.join(withdrawn, "file_id", "left_anti")
         taken = standing.select(*FOLDER_KEY, F.lit(f"ddl-{batch.number}.txt").alias("other_name")).distinct()
-        texts = ddl_file_texts(events).join(taken, FOLDER_KEY, "left")
+        texts = ddl_file_texts(events, with_lsns=self.store.settings.replayable).join(taken, FOLDER_KEY, "left")
         path = folder_path(F.coalesce("other_name", F.lit(DDL_FILE)))
         return write_text_files(texts.select(path.alias("stem"), F.col("file_text").alias("text")), self.store.base)
 

@@ -49,7 +49,7 @@ class ReloadKeeper:
         active = pinned(operations.where(F.col("status") == reloads.ACTIVE))
         if active.isEmpty():
             return
-        stored = list_stored_files(store.base, f"{FULL_RELOAD}-*.gz")
+        stored = list_stored_files(store.base, f"{FULL_RELOAD}-*")
         files = integrity.files_of_active_reloads(active, current_entries(file_log), stored)
         damaged = active.join(files.where(F.col("status") != integrity.INTACT), "export_id", "left_semi")
         self._export(damaged, reloads.without_files(active, file_log))

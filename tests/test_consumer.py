@@ -21,7 +21,8 @@ from kinledger.plans.registry.maintenance import verify_stored_files
 from kinledger.plans.registry.monitoring import compression_by_file_type
 from kinledger.plans.replica import from_files, from_log
 from kinledger.sources import export_reader
-from kinledger.sources.export_writer import write_csv_files
+from kinledger.sources.export_writer import write_record_files
+from kinledger.sources.formats import FileFormat
 from kinledger.sources.storage import materialize
 from tests.odd_inputs import TEN, catalog_row, ddl_event, lsn
 from tests.support import Inputs, assert_same_rows, configured, lsn_number, parse_csv, tuples
@@ -181,8 +182,9 @@ def test_awkward_cells_come_back_from_a_folder_as_they_were_written(spark, wareh
     cells = [[left, right] for left, right in product([None, "", "a\r\nb", '"', "a\\", '\x00",', "\xe9"], repeat=2)]
     rows = literal_frame(spark, enumerate(cells), "sort_key int, cells array<string>").selectExpr("*", "'a,b' header")
     lines = rows.withColumns({"stem": F.lit("t/a+b"), "part": F.lit(0), "record": csv_record(F.col("cells"))})
-    written = write_csv_files(lines, warehouse.root, 1_000, 10**6, gzip_level=1)
-    read = export_reader.csv_records(export_reader.with_bytes(written, export_reader.list_stored_files(warehouse.root)))
+    written = write_record_files(lines, warehouse.root, 1_000, 10**6, FileFormat("csv", "gzip", 1))
+    stored = export_reader.list_stored_files(warehouse.root)
+    read = export_reader.stored_records(export_reader.with_bytes(written, stored))
     assert [row.cells for row in read.orderBy("record_no").collect()] == [None, *cells]
 
 

@@ -20,6 +20,7 @@ from kinledger.plans.reloads import deltas, exports, markers
 from kinledger.plans.replica.from_files import rebuild_tables_from_files
 from kinledger.sources import export_writer
 from kinledger.sources.formats import AVRO_SOURCE
+from kinledger.sources.formats import FileFormat
 from kinledger.sources.storage import StorageError, folder_name
 from tests.odd_inputs import TEN, catalog_row, ddl_event, lsn
 from tests.support import assert_same_rows, parse_csv, read_registered, tuples
@@ -73,7 +74,8 @@ def test_writing_again_from_other_partitions_gives_the_same_files(spark, warehou
         rows = spark.range(0, 500, numPartitions=partitions).selectExpr(
             "concat('t/', id % 2) AS stem", "id % 3 AS part", "'n' AS header", "string(id) AS record", "-id AS sort_key"
         )
-        return sorted(tuples(export_writer.write_csv_files(rows, warehouse.root, 50, 10**6, gzip_level=6)))
+        gzip_csv = FileFormat("csv", "gzip", 6)
+        return sorted(tuples(export_writer.write_record_files(rows, warehouse.root, 50, 10**6, gzip_csv)))
 
     first = write(1)
     assert write(7) == first
