@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.clock import moment
 from kinledger.functions.counting import total
+from kinledger.functions.lsn import lsn_at, position_of
 from kinledger.operators.changes.full_export import export_snapshot
-from kinledger.operators.changes.loading import file_records, read_files
+from kinledger.operators.changes.loading import file_records, read_files, verified_records
 from kinledger.operators.changes.log import folder_label, of_tables
 from kinledger.operators.changes.registry import CHANGES, FULL_RELOAD, current_entries, folder_summary, is_type
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, LOSSLESS_EXPORT, STREAMING, ExportSettings, StartupMode
+from kinledger.operators.changes.store import REGISTRY_TABLES, ExportStore
 from kinledger.operators.frames import pinned
-from kinledger.plans.changes.source import DEFAULT_SNAPSHOT_TIME, ChangeSource
+from kinledger.plans.changes.source import DEFAULT_NOW, DEFAULT_SNAPSHOT_TIME, ChangeSource
 from kinledger.sources.export_reader import list_stored_files
 from kinledger.sources.storage import materialize
 from kinledger.streaming.exporter import ChangeExporter
+from kinledger.streaming.recovery import CrashRecovery
 from kinledger.streaming.reloads import ReloadKeeper
 
 LOG_START = "0/0"
@@ -63,7 +66,7 @@ def export_initial_load(
     entries = current_entries(store.file_log.read().where(is_type(FULL_RELOAD) & is_this_load))
     null_cells = F.size("cells") - F.size(F.array_compact("cells"))
     read_back = (
-        file_records(read_files(materialize(entries), list_stored_files(store.base, f"{FULL_RELOAD}-*.gz")))
+        file_records(read_files(materialize(entries), list_stored_files(store.base, f"{FULL_RELOAD}-*")))
         .groupBy("table_name")
         .agg(F.count("*").alias("row_count"), F.sum(null_cells).alias("null_cells"))
     )
@@ -107,6 +110,38 @@ def resume_export(
     return folder_summary(exporter.follow(source.stream()))
 
 
+def restart_after_crash(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    settings: ExportSettings = DEFAULT_EXPORT,
+) -> DataFrame:
+    """Close the reloads that a crash left active, exporting the damaged ones again, and then resume the stream.
+
+    The registry is taken over from the inputs, and the files that a restarted reload leaves behind are listed in
+    ``cleanup.abandoned_reload_files``. Reloads that the log opens only change modes. The report has one row per table,
+    with counts from reading back all that has been exported since the first restart.
+    """
+    source = ChangeSource(spark, data_dir, settings)
+    store = source.store(out_dir).adopt(**{name: source.read(name) for name in REGISTRY_TABLES}).open()
+    exporter = ChangeExporter(store, source.tables, source.read_log, respect_modes=True)
+    recovery = CrashRecovery(ReloadKeeper(exporter, source.reloader(store), LOG_START))
+    recovery.settle(source.markers, source.read("stored_files"), now)
+    streamed = exporter.follow(source.stream()).where(is_type(CHANGES))
+
+    restarted = pinned(recovery.restarted().select("table_name", F.col("start_marker_lsn").alias("end_lsn")))
+    rewritten = store.file_log.read().where(is_type(FULL_RELOAD)).join(restarted, restarted.columns, "left_semi")
+    records = verified_records(materialize(streamed.unionByName(rewritten)), list_stored_files(store.base))
+    sizes = records.where(is_type(FULL_RELOAD)).groupBy(restarted.columns).count()
+    restarts = restarted.join(sizes, restarted.columns, "left").groupBy("table_name")
+    restarts = restarts.agg(F.count("*").alias("restarted_reloads"), F.sum("count").alias("reexported_rows"))
+    changes = records.where(is_type(CHANGES)).groupBy("table_name")
+    changes = changes.agg(F.count("*").alias("exported_changes"), lsn_at(F.max(position_of("lsn"))).alias("end_lsn"))
+    report = exporter.tracker.state().join(restarts, "table_name", "left").join(changes, "table_name", "left")
+    return report.select(*restarts.columns, "exported_changes", "end_lsn", "current_mode").fillna(0)
+
+
 def run_exporter(
     spark: SparkSession,
     data_dir: str,
@@ -124,6 +159,23 @@ def run_exporter(
     """
     source = ChangeSource(spark, data_dir, settings)
     store = source.store(out_dir)
+    plan, _ = update_export(source, store, mode, exported_at, snapshot_lsn)
+
+    def rows_in(file_type: str) -> Column:
+        return total(F.when(is_type(file_type), F.col("row_count")))
+
+    files = current_entries(store.file_log.read()).groupBy("table_name")
+    sums = files.agg(
+        F.count("*").alias("file_count"), rows_in(FULL_RELOAD).alias("reloaded_rows"), rows_in(CHANGES).alias("changes")
+    )
+    state = store.table_state.read().select("table_name", "current_mode", "last_streaming_lsn")
+    return plan.select("table_name", "next_action").join(state, "table_name").join(sums, "table_name", "left").fillna(0)
+
+
+def update_export(
+    source: ChangeSource, store: ExportStore, mode: StartupMode, exported_at: datetime, snapshot_lsn: str
+) -> tuple[DataFrame, ChangeExporter]:
+    """Carry out a startup mode and export the stream; return the startup decisions and the exporter."""
     plan = pinned(store.start(source.tables, [mode]))
     exporter = ChangeExporter(store, source.tables, source.read_log, respect_modes=True)
     reloads = ReloadKeeper(exporter, source.reloader(store), snapshot_lsn)
@@ -135,14 +187,5 @@ def run_exporter(
         reloads.release(source.tables)
     else:
         reloads.recover()
-    exporter.follow(source.stream(), reloads.keep_up)
-
-    def rows_in(file_type: str) -> Column:
-        return total(F.when(is_type(file_type), F.col("row_count")))
-
-    files = current_entries(store.file_log.read()).groupBy("table_name")
-    sums = files.agg(
-        F.count("*").alias("file_count"), rows_in(FULL_RELOAD).alias("reloaded_rows"), rows_in(CHANGES).alias("changes")
-    )
-    state = store.table_state.read().select("table_name", "current_mode", "last_streaming_lsn")
-    return plan.select("table_name", "next_action").join(state, "table_name").join(sums, "table_name", "left").fillna(0)
+    exporter.follow(source.stream(), reloads.keep_up, source.read("source_tables"))
+    return plan, exporter

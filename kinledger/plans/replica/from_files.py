@@ -1,11 +1,17 @@
 """A consumer of the export: loading registered files, and rebuilding tables from them."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.csv_text import csv_record
 from kinledger.operators.changes.consumer import FileLoader, rebuild_tables
-from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
-from kinledger.plans.changes.source import DEFAULT_CONSUMER_LSN, ChangeSource
+from kinledger.operators.changes.mirror import Mirror
+from kinledger.operators.changes.settings import DEFAULT_EXPORT, LOSSLESS_EXPORT, ExportSettings, StartupMode
+from kinledger.plans.changes.source import DEFAULT_CONSUMER_LSN, DEFAULT_SNAPSHOT_TIME, ChangeSource
+from kinledger.plans.export.exporter import LOG_START, update_export
 from kinledger.sources.warehouse import Warehouse
 
 
@@ -30,5 +36,25 @@ def rebuild_tables_from_files(
     return rows.select("table_name", "row_key", _cell_text(), F.col("lsn").alias("last_lsn"))
 
 
+def mirror_through_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    exported_at: datetime = DEFAULT_SNAPSHOT_TIME,
+    settings: ExportSettings = LOSSLESS_EXPORT,
+) -> DataFrame:
+    """Bring the export up to date, and from its registry and files alone a typed mirror of every table.
+
+    Returns each mirrored row as a CSV record under its table's final columns. ``base_lsn`` is where the reload or
+    snapshot stood that its table starts from, and ``last_lsn`` the change since then that last set the row.
+    """
+    source = ChangeSource(spark, data_dir, replace(settings, replayable=True))
+    store = source.store(out_dir)
+    update_export(source, store, StartupMode.AUTO, exported_at, LOG_START)
+    rows = Mirror(store.warehouse).update(store.reload_operations.read(), store.file_log.read(), store.base)
+    header, record = F.array_join("names", ",").alias("header"), csv_record(F.col("cells")).alias("csv_record")
+    return rows.select("table_name", "row_key", header, record, "base_lsn", "last_lsn")
+
+
 def _cell_text() -> Column:
     return F.array_join("cells", "|", "").alias("cell_text")
