@@ -21,6 +21,11 @@ _ATTRIBUTES = ("first_name", "surname", "dob", "city", "email")
 _EMAIL = r"\A[^@ ]+@[^@ .]+(?:\.[^@ .]+)++\z"
 
 
+def conformed_records(staged: DataFrame, today: date) -> DataFrame:
+    """Staged records after all three steps."""
+    return enrich(conform(cleanse(staged, today)), today)
+
+
 def cleanse(staged: DataFrame, today: date) -> DataFrame:
     """Mend what can be mended, drop values that cannot be true, and list both in ``quality_issues``."""
     tidy = evaluated_once(staged, **{f"tidy_{name}": _tidy(F.col(name)) for name in (*_NAMES, "email")})

@@ -42,6 +42,11 @@ class ColumnCheck:
         return failing.select(F.to_json(F.struct("*")).alias("evidence"), F.lit(1).cast("bigint").alias("occurrences"))
 
 
+def key_checks(subject: str, column: str, ignore_case: bool = False) -> tuple[ColumnCheck, ...]:
+    """The tests that a key must pass: no nulls and no repeats."""
+    return tuple(ColumnCheck(subject, column, test, ignore_case) for test in ("not_null", "unique"))
+
+
 def find_failures(tables: Mapping[str, DataFrame], checks: Sequence[ColumnCheck]) -> DataFrame:
     """The failing rows and values of all checks."""
     return union_all(

@@ -9,7 +9,7 @@ from kinledger.operators import quality
 from kinledger.operators.frames import literal_frame
 from kinledger.operators.persons import conforming, models
 from kinledger.operators.persons.deliveries import TEXT_LIMITS
-from kinledger.operators.quality import ColumnCheck
+from kinledger.operators.quality import ColumnCheck, key_checks
 from kinledger.sources.inputs import STORED_AS, locate_input, read_input
 from kinledger.sources.warehouse import Warehouse, select_from
 
@@ -18,14 +18,9 @@ logger = logging.getLogger(__name__)
 # Ages and load stamps depend on the run time. A scheduler passes its own; the default makes runs repeatable.
 DEFAULT_RUN_TIME = datetime(2026, 2, 28, 6)
 
-
-def _key_checks(subject: str, column: str, ignore_case: bool = False) -> tuple[ColumnCheck, ...]:
-    return tuple(ColumnCheck(subject, column, test, ignore_case) for test in ("not_null", "unique"))
-
-
-PERSON_KEY_CHECKS = _key_checks("raw_persons", "unique_id") + _key_checks("staged_persons", "unique_id")
-DECLARED_CHECKS = PERSON_KEY_CHECKS + _key_checks("raw_events", "event_id", ignore_case=True)
-RAW_PERSON_CONSTRAINTS = _key_checks("raw_persons", "unique_id") + tuple(
+PERSON_KEY_CHECKS = key_checks("raw_persons", "unique_id") + key_checks("staged_persons", "unique_id")
+DECLARED_CHECKS = PERSON_KEY_CHECKS + key_checks("raw_events", "event_id", ignore_case=True)
+RAW_PERSON_CONSTRAINTS = key_checks("raw_persons", "unique_id") + tuple(
     ColumnCheck("raw_persons", column, "max_length", limit=limit) for column, limit in TEXT_LIMITS.items()
 )
 
@@ -43,9 +38,8 @@ def conform_and_enrich_persons(
     ``quality_issues`` tells what was mended or dropped, and ``completeness`` the share of attributes left. Name
     ``<out_dir>/conformed`` first in the ``data_dir`` of a model or linkage job, and it starts from these records.
     """
-    cleansed = conforming.cleanse(stage_person_records(spark, data_dir, run_time), run_time.date())
+    records = conforming.conformed_records(stage_person_records(spark, data_dir, run_time), run_time.date())
     conformed = Warehouse(spark, (Warehouse(spark, out_dir).root / "conformed").path)
-    records = conforming.enrich(conforming.conform(cleansed), run_time.date())
     return conformed.table(STORED_AS["person_records"]).replace(records)
 
 

@@ -1,11 +1,13 @@
 """Keeping the registry, the table state and the storage in agreement."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.operators.changes import integrity, registry
+from kinledger.operators.changes.archive import Archive
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
 from kinledger.plans.changes.source import DEFAULT_CONSUMER_LSN, DEFAULT_NOW, ChangeSource
 from kinledger.sources.inputs import read_input
@@ -71,6 +73,28 @@ def plan_file_cleanup(
     return Warehouse(spark, out_dir).table("cleanup.removable_files").replace(removable)
 
 
+def archive_expired_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    retention_days: float = DEFAULT_EXPORT.retention.days,
+) -> DataFrame:
+    """Compact the files past their retention into a verified archive per table and day, and sum up what it holds.
+
+    Run it before ``expire_registry_entries``. ``cleanup.archived_files`` lists the files whose records have been read
+    back and which are safe to delete; ``cleanup.held_files`` lists the damaged ones with the reason.
+    """
+    source = ChangeSource(spark, data_dir, replace(DEFAULT_EXPORT, retention=timedelta(days=retention_days)))
+    stored, archive = source.read("stored_files"), Archive(Warehouse(spark, out_dir))
+    removable = integrity.removable_files(stored, source.read("file_log"), now, source.settings)
+    expired = materialize(source.entries.join(removable.where("reason = 'expired'").drop("reason"), "file_path"))
+    archive.add(expired, stored)
+    if held := archive.held.read().count():
+        logger.warning("Held back %d expired files; they are listed in %s", held, archive.held.folder.path)
+    return archive.summary(expired)
+
+
 def verify_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the storage against the registry: every file present, with its checksum and its number of records."""
     source = ChangeSource(spark, data_dir)

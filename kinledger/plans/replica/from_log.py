@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.payloads import json_fields
+from kinledger.functions.structs import values_for
 from kinledger.operators.changes import loading, replay
 from kinledger.operators.changes.log import of_tables
 from kinledger.operators.changes.replica import Replica
 from kinledger.operators.changes.schemas import latest_columns, migrated_cells
 from kinledger.operators.changes.settings import DEFAULT_EXPORT, ExportSettings
+from kinledger.operators.frames import evaluated_once
 from kinledger.plans.changes.source import ChangeSource
 from kinledger.sources.storage import materialize
 from kinledger.sources.warehouse import Warehouse
+from kinledger.streaming.adoption import Adoption
 from kinledger.streaming.changes import replicate
 
 
@@ -34,6 +38,29 @@ def stream_replica_upserts(
     return replica.keys()
 
 
+def adopt_new_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ExportSettings = DEFAULT_EXPORT
+) -> DataFrame:
+    """Replicate the tables with a primary key that the stream creates in a published schema, and return their rows.
+
+    Each is stored as ``adopted.<table>`` under the columns and types of its creation. The warehouse's catalog lists it
+    too, so a job that names the warehouse first in its ``data_dir`` treats it like any other table.
+    """
+    source, warehouse = ChangeSource(spark, data_dir, settings), Warehouse(spark, out_dir)
+    adoption = Adoption(warehouse, source.read("source_tables"), settings, source.read_log)
+    adoption.follow(source.stream())
+    tables = adoption.tables()
+    rows = materialize(of_tables(adoption.rows(), tables, "created_lsn"), "table_name")
+
+    named = of_tables(rows, tables.withColumn("names", F.col("column_defs.column_name")), "names")
+    parsed = evaluated_once(named, fields=json_fields(F.col("row_data")))
+    cells = parsed.withColumn("cells", values_for(F.col("fields"), F.col("names")))
+    warehouse.table("quarantine.misfit_adopted_cells").replace(loading.misfit_cells(cells, tables, "column_defs"))
+    layouts = loading.declared_layouts(tables, "column_defs")
+    loading.write_per_table(cells, layouts, lambda table, typed: warehouse.table(f"adopted.{table}").replace(typed))
+    return rows.select(*replay.ROW, "row_data", "last_lsn", "created_lsn")
+
+
 def migrate_replica_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ExportSettings = DEFAULT_EXPORT
 ) -> DataFrame:

@@ -56,6 +56,7 @@ SCHEMAS = {
 STORED_AS = {
     "person_records": "raw.person_records",
     "link_model": "linkage.match_model",
+    "source_tables": "cdc_registry.source_tables",
     "file_log": "cdc_registry.file_log",
     "table_state": "cdc_registry.table_state",
     "reload_operations": "cdc_registry.reload_operations",
