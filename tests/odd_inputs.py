@@ -139,7 +139,7 @@ def lsn(step: int) -> str:
     return lsn_text((0x1000 << 32) + (step - 200) * 0x111)
 
 
-def catalog_row(name: str, keys: list[str], size: int | None = None, **types: str) -> tuple:
+def catalog_row(name: str, keys: list[str], /, size: int | None = None, **types: str) -> tuple:
     """A row of ``source_tables``."""
     columns = [
         {"column_name": column, "data_type": data_type, "is_nullable": column not in keys, "is_unique": None}

@@ -56,9 +56,13 @@ class Inputs:
                 connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
             return connection.sql(sql).to_arrow_table()
 
+    def defined(self, name: str) -> pa.Table:
+        """The result of an SQL definition."""
+        return self.query(sql_definition(name))
+
     def expected(self, name: str) -> list[tuple]:
         """The rows of an SQL definition."""
-        return tuples(self.query(sql_definition(name)))
+        return tuples(self.defined(name))
 
 
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
