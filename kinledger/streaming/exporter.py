@@ -70,8 +70,7 @@ class ChangeExporter:
         def handle(batch: MicroBatch) -> None:
             intake = self.journal.admit(batch)
             if catalog is not None:
-                unknown = batch.rows.join(small_side(catalog.select("table_name")), "table_name", "left_anti")
-                self.dead_letters.add(unknown.withColumn("reason", F.lit("unknown_table")), f"{batch.tag}-unknown")
+                self._divert_unknown(batch, catalog)
             if prepare:
                 prepare(intake)
             if self.tracker:
@@ -83,6 +82,11 @@ class ChangeExporter:
         run_stream(changes, self.store.warehouse, _NAME, handle)
         return self._own_entries()
 
+    def _divert_unknown(self, batch: MicroBatch, catalog: DataFrame) -> None:
+        data = batch.rows.where(F.col("table_name") != self.store.settings.ddl_table)
+        unknown = data.join(small_side(catalog.select("table_name")), "table_name", "left_anti")
+        self.dead_letters.add(unknown.withColumn("reason", F.lit("unknown_table")), f"{batch.tag}-unknown")
+
     def _due(self, judged: DataFrame, batch: MicroBatch) -> DataFrame:
         """The changes whose ``current_mode`` lets them be exported under the delta policy."""
         policy, mode = self.store.settings.delta_policy, F.col("current_mode")
