@@ -3,9 +3,11 @@
 Headers and other notices are picked from anywhere in a file, and a licence file is also taken whole. Their words
 and word pairs are joined to those of the templates, so only the terms that they share are multiplied. Inverse
 frequencies count licences, which stresses what tells them apart and makes a file's match independent of the
-corpus. Only notices and paths are shuffled, and ancestors are looked up once per directory.
+corpus. A passage is skipped only where the templates prove that it cannot be similar enough. Only notices and
+paths are shuffled, and ancestors are looked up once per directory.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +20,6 @@ from kinledger.operators.keyed import look_up
 from kinledger.sources.storage import materialize
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?$"
-# What a passage must mention to be compared at all.
-_CUES = ("licen", "rights reserved", "public domain", "released under", "permission", "redistribution")
 # A line that is empty but for comment marks.
 _PARAGRAPH_END = r"\n[ \t\r#*/;-]*+\n"
 _SENTENCE_END = r"\n|[.!?] ++(?=[A-Z])"
@@ -46,10 +46,11 @@ def scan_licenses(
         F.col(id_column).alias("doc_id"), F.col(path_column).alias("path"), text_of(text_column).alias("text")
     )
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    notices = _notices(F.col("text"), is_license_file).alias("notices")
+    postings = _postings(files.sparkSession, templates)
+    notices = _notices(F.col("text"), is_license_file, _cues(postings, least_similarity)).alias("notices")
     scanned = materialize(named.select("doc_id", "path", F.monotonically_increasing_id().alias("row"), notices))
 
-    matches = _best_matches(scanned.select("row", F.posexplode("notices").alias("place", "text")), templates)
+    matches = _best_matches(scanned.select("row", F.posexplode("notices").alias("place", "text")), postings)
     own = matches.where(F.col("match.similarity") >= least_similarity).groupBy("row").agg(F.min("match").alias("own"))
     matched = materialize(scanned.drop("notices").join(own, "row", "left").withColumn("directory", _directory()))
     resolved = look_up(matched, _inherited(matched, is_license_file), ["directory"])
@@ -66,15 +67,43 @@ def scan_licenses(
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """The paragraphs, lines and sentences that mention licensing, and the whole of a licence file."""
+def _cues(postings: DataFrame, least_similarity: float) -> list[str]:
+    """Words of which a passage must have one to reach ``least_similarity`` with any template.
 
-    def has_cue(passage: Column) -> Column:
-        return passage.rlike(f"(?i)(?=[{''.join(cue[0] for cue in _CUES)}])(?:{'|'.join(_CUES)})")
-
-    passages = F.filter(F.concat(F.split(text, _PARAGRAPH_END), F.split(text, _SENTENCE_END)), has_cue)
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the part of the template's unit vector that
+    the passage shares. So each template gives words until its terms without any of them fall short. That holds in
+    any order; long and telling words go first because few other texts have them.
+    """
+    squares, idf, cues = defaultdict(dict), {}, set()
+    for row in postings.collect():
+        idf[row.term] = row.idf
+        for posting in row.postings:
+            squares[posting.template][tuple(row.term.split(" "))] = posting.unit_weight**2
+    for left in squares.values():
+        for word in sorted({term[0] for term in left}, key=lambda word: (-len(word), -idf[word], word)):
+            # The margin covers the rounding of similarities.
+            if sum(left.values()) ** 0.5 < least_similarity - 1e-9:
+                break
+            cues.add(word)
+            left = {term: square for term, square in left.items() if word not in term}
+    return sorted(cues)
+
+
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
+    return F.exists(_words(text), lambda word: word.isin(*cues))
+
+
+def _notices(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+    """The paragraphs, lines and sentences that have one of the :func:`_cues`, and the whole of a licence file."""
     whole = F.array_compact(F.array(F.when(is_license_file, text)))
-    return F.when(is_license_file | has_cue(text), F.array_distinct(F.concat(whole, passages)))
+    passages = F.concat(whole, *(F.split(text, end) for end in (_PARAGRAPH_END, r"\n", _SENTENCE_END)))
+    return F.when(_has_cue(text, cues), F.filter(F.array_distinct(passages), lambda passage: _has_cue(passage, cues)))
+
+
+def _words(text: Column) -> Column:
+    """The words and version numbers of a text, in lower case and one spelling."""
+    spelt_alike = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -84,8 +113,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
         pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
         return F.concat(words, F.array_compact(pairs))
 
-    spelt_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = let(F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0), with_pairs)
+    terms = let(_words(F.col("text")), with_pairs)
     counted = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
 
@@ -103,13 +131,13 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     return small_side(weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
 
 
-def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _best_matches(notices: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``match`` of the template with the highest cosine to each notice; better matches compare as less."""
     notice = ["row", "place"]
     terms = _term_frequencies(notices.repartition(*notice), *notice)
     # A term that no template has weighs as little as one that all have, so names and dates dilute a header little.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    weighted = terms.join(_postings(notices.sparkSession, templates), "term", "left")
+    weighted = terms.join(postings, "term", "left")
     weighted = weighted.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*notice))))
     cosines = (
         weighted.select(*notice, "weight", F.inline("postings"))

@@ -4,8 +4,11 @@ import re
 from collections import Counter
 from itertools import pairwise
 from math import hypot, log
+from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinledger.llm.license_templates import PROPRIETARY, TEMPLATES
 from kinledger.llm.licenses import scan_licenses
@@ -73,5 +76,31 @@ def test_a_licence_at_the_root_covers_every_path_but_null(spark):
     assert_same_rows(result.select("doc_id", "license"), [(1, "Own"), (2, "Own"), (3, "Own"), (4, None)])
 
 
+def test_every_template_is_found_as_a_header_line(spark):
+    files = [(n, f"{n}.py", f"# {text}\n{prose(n, 300)}") for n, (_, text) in enumerate(TEMPLATES)]
+    result = scan_licenses(documents(spark, files, SCHEMA)).select("doc_id", "license", "similarity")
+    assert_same_rows(result, [(n, name, 1.0) for n, (name, _) in enumerate(TEMPLATES)])
+
+
+def test_the_full_cc0_text_overrides_the_licence_above_it(spark):
+    legal_code = Path(__file__).with_name("cc0_legal_code.txt").read_text()
+    files = [(1, "a/LICENSE", WORDING["MIT"]), (2, "a/data/LICENSE", legal_code), (3, "a/data/b.csv", "x,y")]
+    result = scan_licenses(documents(spark, files, SCHEMA)).select("doc_id", "license", "origin")
+    assert_same_rows(result, [(1, "MIT", "license_file"), (2, "CC0-1.0", "license_file"), (3, "CC0-1.0", "inherited")])
+
+
+@pytest.mark.parametrize(("templates", "least"), [(TEMPLATES, 0.7), ([("Own", "Use it freely at home")], 0.3)])
+def test_skipping_passages_loses_no_match(spark, monkeypatch, templates, least):
+    random = Random(0)
+    # Wordings that are deliberately corrupted for the test, by leaving words out.
+    wordings = (text.split() for _, text in random.choices(templates, k=500))
+    texts = [" ".join(word for word in words if random.random() < 0.6) for words in wordings]
+    files = documents(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], SCHEMA)
+    found = scan_licenses(files, templates, least).collect()
+    monkeypatch.setattr("kinledger.llm.licenses._has_cue", lambda text, cues: F.lit(True))
+    assert sorted(found) == sorted(scan_licenses(files, templates, least).collect())
+    assert {row.origin for row in found} == {"header", None}
+
+
 def test_no_files(spark):
     assert scan_licenses(documents(spark, [], SCHEMA)).isEmpty()
