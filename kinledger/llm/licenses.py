@@ -1,21 +1,22 @@
 """Licence scans: sparse TF-IDF cosine to templates, then inheritance from the nearest ancestor directory.
 
-Headers and other notices are picked from anywhere in a file, and a licence file is also taken whole. Their words
-and word pairs are joined to those of the templates, so only the terms that they share are multiplied. Inverse
-frequencies count licences, which stresses what tells them apart and makes a file's match independent of the
-corpus. A passage is skipped only where the templates prove that it cannot be similar enough. Only notices and
-paths are shuffled, and ancestors are looked up once per directory.
+Sentences, lines, paragraphs and runs of paragraphs are picked from anywhere in a file, and a licence file is also
+taken whole. Their words and word pairs are joined to those of the templates, so only the terms that they share are
+multiplied. Inverse frequencies count licences, which stresses what tells them apart and makes a file's match
+independent of the corpus. A passage is skipped only where the templates prove that it cannot be similar enough. Only
+paths and the files that may hold a notice are shuffled, and ancestors are looked up once per directory.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.llm.expressions import let, text_of
 from kinledger.llm.license_templates import PROPRIETARY, TEMPLATES
-from kinledger.operators.frames import literal_frame, small_side
+from kinledger.operators.frames import evaluated_once, literal_frame, small_side
 from kinledger.operators.keyed import look_up
 from kinledger.sources.storage import materialize
 
@@ -46,13 +47,19 @@ def scan_licenses(
         F.col(id_column).alias("doc_id"), F.col(path_column).alias("path"), text_of(text_column).alias("text")
     )
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    postings = _postings(files.sparkSession, templates)
-    notices = _notices(F.col("text"), is_license_file, _cues(postings, least_similarity)).alias("notices")
-    scanned = materialize(named.select("doc_id", "path", F.monotonically_increasing_id().alias("row"), notices))
-
-    matches = _best_matches(scanned.select("row", F.posexplode("notices").alias("place", "text")), postings)
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    wordings = literal_frame(files.sparkSession, numbered, "template int, license string, text string")
+    (longest,) = wordings.agg(F.max(F.size(_words(F.col("text"))))).first()
+    postings = _postings(wordings, len(dict(templates)))
+    may_match = _may_match(postings, least_similarity)
+    candidate = F.when(may_match, F.col("text")).alias("text")
+    scanned = materialize(named.select("doc_id", "path", F.monotonically_increasing_id().alias("row"), candidate))
+
+    candidates = scanned.where(F.col("text").isNotNull())
+    notices, runs = _notices(candidates, is_license_file, may_match), _runs(candidates, longest or 0, may_match)
+    matches = _best_matches(notices, postings).union(_best_matches(runs, postings))
     own = matches.where(F.col("match.similarity") >= least_similarity).groupBy("row").agg(F.min("match").alias("own"))
-    matched = materialize(scanned.drop("notices").join(own, "row", "left").withColumn("directory", _directory()))
+    matched = materialize(scanned.drop("text").join(own, "row", "left").withColumn("directory", _directory()))
     resolved = look_up(matched, _inherited(matched, is_license_file), ["directory"])
 
     has_own, match = F.col("own").isNotNull(), F.coalesce("own", "above.own")
@@ -67,37 +74,53 @@ def scan_licenses(
     )
 
 
-def _cues(postings: DataFrame, least_similarity: float) -> list[str]:
-    """Words of which a passage must have one to reach ``least_similarity`` with any template.
+def _may_match(postings: DataFrame, least_similarity: float) -> Column:
+    """False only if neither ``text`` nor any passage of it can reach ``least_similarity`` with a template.
 
-    By the Cauchy-Schwarz inequality, a cosine is at most the length of the part of the template's unit vector that
-    the passage shares. So each template gives words until its terms without any of them fall short. That holds in
-    any order; long and telling words go first because few other texts have them.
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the part of the template's unit vector
+    whose terms the text has, and a passage has no terms that the text around it lacks.
     """
-    squares, idf, cues = defaultdict(dict), {}, set()
-    for row in postings.collect():
-        idf[row.term] = row.idf
+    rows, squares = postings.collect(), defaultdict(dict)
+    for row in rows:
         for posting in row.postings:
-            squares[posting.template][tuple(row.term.split(" "))] = posting.unit_weight**2
-    for left in squares.values():
-        for word in sorted({term[0] for term in left}, key=lambda word: (-len(word), -idf[word], word)):
-            # The margin covers the rounding of similarities.
-            if sum(left.values()) ** 0.5 < least_similarity - 1e-9:
-                break
-            cues.add(word)
-            left = {term: square for term, square in left.items() if word not in term}
-    return sorted(cues)
+            squares[posting.template][row.term] = posting.unit_weight**2
+    templates = F.from_json(F.lit(json.dumps(list(squares.values()))), "array<map<string, double>>")
+
+    def is_enough(shared: Column, template: Column) -> Column:
+        square = F.aggregate(shared, F.lit(0.0), lambda total, term: total + F.coalesce(template[term], F.lit(0.0)))
+        # The margin covers the rounding of similarities.
+        return F.sqrt(square) >= least_similarity - 1e-9
+
+    known = F.filter(_terms(F.col("text")), lambda term: term.isin([row.term for row in rows]))
+    return let(F.array_distinct(known), lambda shared: F.exists(templates, lambda each: is_enough(shared, each)))
 
 
-def _has_cue(text: Column, cues: Sequence[str]) -> Column:
-    return F.exists(_words(text), lambda word: word.isin(*cues))
+def _notices(files: DataFrame, is_license_file: Column, may_match: Column) -> DataFrame:
+    """The paragraphs, lines, sentences and whole licence files that may match."""
+    whole = F.array_compact(F.array(F.when(is_license_file, F.col("text"))))
+    passages = F.concat(whole, *(F.split("text", end) for end in (_PARAGRAPH_END, r"\n", _SENTENCE_END)))
+    notices = files.select("row", F.posexplode(F.array_distinct(passages)).alias("place", "text"))
+    return notices.where(may_match).repartition("row", "place")
 
 
-def _notices(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
-    """The paragraphs, lines and sentences that have one of the :func:`_cues`, and the whole of a licence file."""
-    whole = F.array_compact(F.array(F.when(is_license_file, text)))
-    passages = F.concat(whole, *(F.split(text, end) for end in (_PARAGRAPH_END, r"\n", _SENTENCE_END)))
-    return F.when(_has_cue(text, cues), F.filter(F.array_distinct(passages), lambda passage: _has_cue(passage, cues)))
+def _runs(files: DataFrame, longest: int, may_match: Column) -> DataFrame:
+    """The runs of several paragraphs that ``longest`` words can stretch over, if they may match.
+
+    Only the words between a run's first and last paragraph count, which leaves room for names in a notice. Runs
+    overlap, so they are put together only after the paragraphs are shuffled.
+    """
+    in_file, size = Window.partitionBy("row"), F.col("size")
+    in_order, within_reach = in_file.orderBy("number"), in_file.orderBy("start").rangeBetween(0, longest)
+    paragraphs = files.select("row", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("number", "text"))
+    sized = evaluated_once(paragraphs, size=F.size(_words(F.col("text")))).where(size > 0)
+    placed = sized.withColumns({"start": F.sum(size).over(in_order) - size, "first": F.lag("text").over(in_order)})
+    rest = F.sort_array(F.collect_list(F.struct("start", "text")).over(within_reach))["text"]
+    widest = placed.dropna().withColumn("rest", rest).withColumn("text", F.concat_ws("\n", "first", "rest"))
+
+    runs = widest.where(may_match).withColumn("length", F.explode(F.sequence(F.lit(1), F.size("rest"))))
+    place = F.col("start") * (longest + 1) + F.col("length")
+    text = F.concat_ws("\n", "first", F.slice("rest", 1, F.col("length")))
+    return runs.select("row", place.alias("place"), text.alias("text")).where(may_match)
 
 
 def _words(text: Column) -> Column:
@@ -106,26 +129,28 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0)
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Each word and pair of words of each ``text`` as ``term``, with its damped frequency ``tf``."""
+def _terms(text: Column) -> Column:
+    """The words of a text, and its pairs of adjacent words."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
         return F.concat(words, F.array_compact(pairs))
 
-    terms = let(_words(F.col("text")), with_pairs)
-    counted = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
+    return let(_words(text), with_pairs)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """Each word and pair of words of each ``text`` as ``term``, with its damped frequency ``tf``."""
+    counted = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _postings(templates: DataFrame, licenses: int) -> DataFrame:
     """Per ``term`` its ``idf``, and the templates that have it with its weight in their unit vectors."""
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    texts = literal_frame(spark, numbered, "template int, license string, text string")
     licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    idf = 1 + F.log(len(dict(templates)) / licenses_with_term)
+    idf = 1 + F.log(licenses / licenses_with_term)
     weight = F.col("tf") * F.col("idf")
-    weighted = _term_frequencies(texts, "template", "license").withColumn("idf", idf)
+    weighted = _term_frequencies(templates, "template", "license").withColumn("idf", idf)
     weighted = weighted.withColumn("norm", F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
     posting = F.struct("template", "license", "norm", (weight / F.col("norm")).alias("unit_weight"))
     return small_side(weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
@@ -134,7 +159,7 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
 def _best_matches(notices: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``match`` of the template with the highest cosine to each notice; better matches compare as less."""
     notice = ["row", "place"]
-    terms = _term_frequencies(notices.repartition(*notice), *notice)
+    terms = _term_frequencies(notices, *notice)
     # A term that no template has weighs as little as one that all have, so names and dates dilute a header little.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     weighted = terms.join(postings, "term", "left")

@@ -89,6 +89,21 @@ def test_the_full_cc0_text_overrides_the_licence_above_it(spark):
     assert_same_rows(result, [(1, "MIT", "license_file"), (2, "CC0-1.0", "license_file"), (3, "CC0-1.0", "inherited")])
 
 
+def test_a_header_of_several_paragraphs_is_compared_as_one(spark):
+    def source(wording: str, gap: str) -> str:
+        clauses = re.split(r" (?=\d\. )", wording)
+        disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".'
+        return gap.join(["# Copyright 2020 Someone. All rights reserved.", *clauses, disclaimer, prose(1, 2_000)])
+
+    two, three = WORDING["BSD-2-Clause"], WORDING["BSD-3-Clause"]
+    named = three.replace("the copyright holder", "the Example Institute for Widget and Gadget Research")
+    texts = [source(three, "\n#\n# "), source(two, "\n#\n# "), source(three, "\n *" * 500), source(named, "\n\n")]
+    files = [(n, f"{n}.py", text) for n, text in enumerate([*texts, three.replace(" ", "\n\n")])]
+    found = sorted(scan_licenses(documents(spark, files, SCHEMA)).collect())
+    assert [row.license for row in found] == ["BSD-3-Clause", "BSD-2-Clause", *["BSD-3-Clause"] * 3]
+    assert [row.similarity == 1 for row in found] == [True, True, True, False, True]
+
+
 @pytest.mark.parametrize(("templates", "least"), [(TEMPLATES, 0.7), ([("Own", "Use it freely at home")], 0.3)])
 def test_skipping_passages_loses_no_match(spark, monkeypatch, templates, least):
     random = Random(0)
@@ -97,7 +112,7 @@ def test_skipping_passages_loses_no_match(spark, monkeypatch, templates, least):
     texts = [" ".join(word for word in words if random.random() < 0.6) for words in wordings]
     files = documents(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], SCHEMA)
     found = scan_licenses(files, templates, least).collect()
-    monkeypatch.setattr("kinledger.llm.licenses._has_cue", lambda text, cues: F.lit(True))
+    monkeypatch.setattr("kinledger.llm.licenses._may_match", lambda *_: F.lit(True))
     assert sorted(found) == sorted(scan_licenses(files, templates, least).collect())
     assert {row.origin for row in found} == {"header", None}
 
