@@ -36,10 +36,11 @@ class GatedAttention:
 
         mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
         for step in range(1, STEPS + 1) if len(bags) else ():
-            chosen = random.integers(len(bags), size=BAGS_PER_STEP)
+            # A bag that is drawn again is weighted and not copied, so a batch is never larger than the sample.
+            chosen, times = np.unique(random.integers(len(bags), size=BAGS_PER_STEP), return_counts=True)
             batch = Ragged.of_lengths(np.concatenate([bags[bag] for bag in chosen]), bags.lengths[chosen])
             rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for name, gradient in model.gradients(batch, labels[chosen]).items():
+            for name, gradient in model.gradients(batch, labels[chosen], times).items():
                 gradient = gradient + (name != "b") * WEIGHT_DECAY * weights[name]
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
                 square[name] = 0.99 * square[name] + 0.01 * gradient**2
@@ -51,11 +52,11 @@ class GatedAttention:
         *_, attention, _, scores = self._forward(bags)
         return scores, Ragged(attention, bags.offsets)
 
-    def gradients(self, bags: Ragged, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean cross-entropy for each weight."""
+    def gradients(self, bags: Ragged, labels: np.ndarray, times: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """The gradient of the mean cross-entropy for each weight; a bag counts once, or so many ``times``."""
         x, h, signal, gate, attention, pooled, scores = self._forward(bags)
         weights, bag = self.weights, bags.owners()
-        error = (scores - labels) / len(bags)
+        error = (scores - labels) * (1 / len(bags) if times is None else times / times.sum())
         by_logit = attention * error[bag] * ((h - pooled[bag]) @ weights["c"])
         by_gated = np.outer(by_logit, weights["w"])
         by_signal, by_gate = by_gated * gate * (1 - signal**2), by_gated * signal * gate * (1 - gate)

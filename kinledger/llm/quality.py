@@ -6,15 +6,17 @@ Encoder and attention are learnt from labels of whole documents alone. Scoring n
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.llm.kernels.attention import GatedAttention
 from kinledger.llm.kernels.passages import FEATURES, passage_features
 from kinledger.llm.kernels.text import Ragged, apply_to_texts
 from kinledger.llm.rows import bounded_sample
+from kinledger.sources.storage import materialize
 
-TRAINING_DOCUMENTS, TRAINING_PASSAGES = 8_000, 32
+# Both are totals of the sample. So many passages are up to 131 MB of text, and 67 MB of features.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 8_000, 256_000
 
 
 def train_quality_model(
@@ -28,22 +30,26 @@ def train_quality_model(
 ) -> GatedAttention:
     """Learn from the texts that ``labels`` marks as good (1) or bad (0); nothing but the text is an input.
 
-    The sample to fit on is bounded: ``most_documents`` labelled ids, and of a longer document ``most_passages``
-    passages spread evenly over it. Labels that are null or neither 0 nor 1 are ignored, as are null ids; repeated
-    labels of an id are averaged, and one text stands for a repeated id. Without labels every score is 0.5.
+    The sample to fit on consists of whole documents. Labelled ids are drawn by hash until there are
+    ``most_documents``, or ``most_passages`` passages in all; the document that reaches that total is kept whole too.
+    Labels that are null or neither 0 nor 1 are ignored, as are null ids; repeated labels of an id are averaged, and
+    one text stands for a repeated id. Without labels every score is 0.5.
     """
 
     def training_bags(texts: Ragged) -> pa.Array:
-        bags = passage_features(texts)
-        spread = (bag[np.linspace(0, len(bag) - 1, min(len(bag), most_passages)).astype(int)] for bag in bags)
-        return pa.array([bag.astype(np.float16).tobytes() for bag in spread], pa.binary())
+        return pa.array([bag.astype(np.float16).tobytes() for bag in passage_features(texts)], pa.binary())
 
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("double").alias("label"))
     targets = marks.dropna().where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = F.broadcast(bounded_sample(targets, "doc_id", most_documents))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).join(chosen, "doc_id")
     encoded = texts.select("doc_id", "label", apply_to_texts(training_bags, "binary", "text").alias("bag"))
-    sample = encoded.groupBy("doc_id", "label").agg(F.max("bag").alias("bag")).toArrow().sort_by("doc_id")
+    drawn = materialize(encoded.groupBy("doc_id", "label").agg(F.max("bag").alias("bag")))
+
+    sizes = drawn.select("doc_id", (F.octet_length("bag") / (2 * FEATURES)).alias("passages"))
+    earlier = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) - F.col("passages")
+    kept = sizes.withColumn("earlier", earlier).where(F.col("earlier") < most_passages).select("doc_id")
+    sample = drawn.join(F.broadcast(kept), "doc_id", "left_semi").toArrow().sort_by("doc_id")
 
     packed = Ragged.of_bytes(sample["bag"].combine_chunks())
     bags = Ragged(packed.values.view(np.float16).reshape(-1, FEATURES), packed.offsets // (2 * FEATURES))

@@ -7,9 +7,10 @@ import pytest
 
 from kinledger.llm.jobs import classify_quality
 from kinledger.llm.kernels.attention import GatedAttention
+from kinledger.llm.kernels.passages import PASSAGE_BYTES, passage_features
 from kinledger.llm.kernels.text import Ragged
 from kinledger.llm.quality import drop_low_quality, score_quality, train_quality_model
-from tests.llm.corpus import ODD_ROWS, documents, junk, prose
+from tests.llm.corpus import ODD_ROWS, as_chunk, documents, junk, prose
 from tests.support import Inputs, assert_same_rows, tuples
 
 LABELS = "doc_id long, quality int"
@@ -54,6 +55,27 @@ def test_attention_rests_on_the_bad_passage_even_at_the_very_end(spark, model):
     assert row.score < 0.5 and row.key_passage == row.n_passages - 1 and row.key_attention > 5 / row.n_passages
 
 
+@pytest.mark.parametrize(
+    ("bounds", "drawn"), [({}, 5), ({"most_documents": 4}, 4), ({"most_passages": 200}, 2), ({"most_passages": 50}, 1)]
+)
+def test_training_keeps_every_passage_of_the_documents_drawn(spark, monkeypatch, bounds, drawn):
+    texts = [prose(n, 10_000)[: 100 * PASSAGE_BYTES] for n in range(5)]
+    whole = {bag.astype(np.float16).tobytes(): n % 2 for n, bag in enumerate(passage_features(as_chunk(texts)))}
+    monkeypatch.setattr(GatedAttention, "fit", lambda bags, labels: (bags, labels))
+    marks = documents(spark, [(n, n % 2) for n in range(5)], LABELS)
+    bags, labels = train_quality_model(documents(spark, enumerate(texts)), marks, **bounds)
+    assert list(bags.lengths) == [100] * drawn
+    assert [whole[bag.tobytes()] for bag in bags] == list(labels)
+
+
+def test_a_weighted_bag_counts_like_its_copies(model):
+    texts = [made_up(1), made_up(2)]
+    weighted = model.gradients(passage_features(as_chunk(texts)), np.array([0, 1]), np.array([2, 1]))
+    once = [model.gradients(passage_features(as_chunk([text])), np.array([n])) for n, text in enumerate(texts)]
+    for name, gradient in weighted.items():
+        assert gradient == pytest.approx((2 * once[0][name] + once[1][name]) / 3)
+
+
 def test_odd_rows_are_scored_each(spark, model):
     rows = [*ODD_ROWS, (1, prose(1, 400_000))]
     scores = tuples(score_quality(documents(spark, rows), model).select("doc_id", "score"))
