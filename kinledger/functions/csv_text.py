@@ -1,5 +1,8 @@
 """CSV records as text, after RFC 4180."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,4 +22,7 @@ def csv_record(cells: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(cell.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(cell)
 
-    return F.array_join(F.transform(cells, quoted_if_needed), ",", "")
+    # Spark interprets a lambda, which is slow, so only a record that needs quotes is gone through cell by cell.
+    has_mark = reduce(or_, (F.concat_ws("", cells).contains(mark) for mark in '",\r\n'))
+    written = F.when(has_mark | F.array_contains(cells, ""), F.transform(cells, quoted_if_needed)).otherwise(cells)
+    return F.array_join(written, ",", "")

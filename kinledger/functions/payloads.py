@@ -24,9 +24,18 @@ def is_json(text: Column) -> Column:
 
 def json_fields(text: Column, value_type: str = "string") -> Column:
     """A complete JSON object as a map, by default of its values as unquoted text; null for anything else."""
+    return with_value(json_elements(text, value_type), complete_object)
+
+
+def json_elements(text: Column, value_type: str = "string") -> Column:
+    """The costly half of :func:`json_fields`: the text and the end token, parsed as an array of maps."""
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_TOKEN}":0}}]'))
-    elements = F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
-    return with_value(elements, lambda two: F.when(F.get(two, 1)[_END_TOKEN].isNotNull(), F.get(two, 0)))
+    return F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
+
+
+def complete_object(elements: Column) -> Column:
+    """The first of the :func:`json_elements`, if the end token follows it; else null."""
+    return F.when(F.get(elements, 1)[_END_TOKEN].isNotNull(), F.get(elements, 0))
 
 
 def typed_field(text: Column, name: str, data_type: str) -> Column:

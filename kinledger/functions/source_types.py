@@ -23,11 +23,12 @@ def spark_type(source_type: str) -> str:
 
 def fits_type(cell: Column, source_type: Column) -> Column:
     """Whether a text cell is null or converts to its source type."""
+    return with_value(F.lower(source_type), lambda source_name: converts_to(cell, source_name))
 
-    def converts(source_name: Column) -> Column:
-        fits = F.when(cell.isNull(), True)
-        for name, sources in SOURCE_TYPES.items():
-            fits = fits.when(source_name.isin(*sources), cell.try_cast(name).isNotNull())
-        return fits.otherwise(True)
 
-    return with_value(F.lower(source_type), converts)
+def converts_to(cell: Column, source_name: Column) -> Column:
+    """:func:`fits_type` for a type whose name is in lower case already."""
+    fits = F.when(cell.isNull(), True)
+    for name, sources in SOURCE_TYPES.items():
+        fits = fits.when(source_name.isin(*sources), cell.try_cast(name).isNotNull())
+    return fits.otherwise(True)

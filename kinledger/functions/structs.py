@@ -22,8 +22,14 @@ def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
 def values_for(mapping: Column, keys: Column) -> Column:
     """A map's values for an array of distinct keys, null where it lacks one.
 
-    Spark searches a map from its start, which for all columns of a wide table would be quadratic.
+    Spark searches a map from its start, which for all columns of a wide table would be quadratic. A map that has
+    just these keys, in their order, is not searched at all.
     """
     hashed = F.map_values(F.map_zip_with(F.map_from_arrays(keys, keys), mapping, lambda _key, _own, value: value))
     searched = F.transform(keys, lambda key: mapping[key])
-    return F.when(F.size(keys) > FEW_KEYS, F.slice(hashed, 1, F.size(keys))).otherwise(searched)
+    return (
+        F.when(F.size(keys) == 1, F.array(mapping[F.get(keys, 0)]))
+        .when(F.map_keys(mapping) == keys, F.map_values(mapping))
+        .when(F.size(keys) > FEW_KEYS, F.slice(hashed, 1, F.size(keys)))
+        .otherwise(searched)
+    )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kinledger.functions.clock import moment, to_the_second
 from kinledger.functions.csv_text import csv_record
 from kinledger.functions.lsn import position_of, sortable_lsn
-from kinledger.functions.payloads import json_fields
 from kinledger.functions.structs import values_for
 from kinledger.operators.changes.ddl import ddl_events
 from kinledger.operators.changes.log import FOLDER_KEY, folder_label, folder_path, in_force, of_tables
@@ -27,7 +26,7 @@ from kinledger.operators.changes.schemas import (
 )
 from kinledger.operators.changes.settings import PENDING_RELOAD, RELOADING, STREAMING
 from kinledger.operators.changes.store import ExportStore
-from kinledger.operators.frames import across_all_cores, evaluated_once, job_parameters, pinned, small_side
+from kinledger.operators.frames import across_all_cores, job_parameters, pinned, small_side, with_json_fields
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import side_by_side
 from kinledger.sources.export_writer import file_record, with_parts, write_record_files, write_text_files
@@ -127,7 +126,7 @@ def _export_snapshot_rows(
         numbered = materialize(copies.agg(F.min("sort_key").alias("sort_key")))
     parted = rules.on_rows(with_parts(numbered, ["table_name"], "sort_key", store.settings.limits.rows))
     rows = of_tables(parted, exports.withColumn("names", F.col("column_defs.column_name")), "stem", "names")
-    parsed = evaluated_once(rows, fields=json_fields(F.col("row_data")))
+    parsed = with_json_fields(rows, fields=F.col("row_data"))
     _export(store, exports, parsed.withColumn("cells", values_for(F.col("fields"), F.col("names"))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import position_of
-from kinledger.functions.source_types import fits_type, spark_type
+from kinledger.functions.source_types import converts_to, spark_type
 from kinledger.functions.structs import values_for, with_value
 from kinledger.operators.changes.ddl import ddl_file_commands
 from kinledger.operators.changes.integrity import checksum, require_intact, with_status
@@ -23,6 +23,9 @@ from kinledger.sources.storage import materialize
 
 type Layouts = Mapping[str, Mapping[str, str]]
 
+# Spark gives the largest files to one task. Kept in row groups of this size, their records can be shared out again.
+RECORD_GROUP_BYTES = 4 * 2**20
+
 
 def read_files(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """Hash the entries' files where they are read, and parse those that match their checksum, in one pass.
@@ -64,7 +67,7 @@ def file_records(read: DataFrame) -> DataFrame:
 
 def verified_records(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """The :func:`file_records` of the entries' files; ``StorageError`` if any of these is lost or damaged."""
-    read = materialize(read_files(entries, stored))
+    read = materialize(read_files(entries, stored), row_group_bytes=RECORD_GROUP_BYTES)
     require_intact(file_statuses(entries, read))
     return file_records(read)
 
@@ -74,8 +77,9 @@ def keyed_records(records: DataFrame, tables: DataFrame, versions: DataFrame) ->
     id_by_name = F.map_from_arrays("columns.column_name", "columns.column_id").alias("id_by_name")
     placed = records.withColumn("position", position_of(F.coalesce("lsn", "end_lsn")))
     laid_out = in_force(placed, versions.select("table_name", "after", "until", id_by_name))
-    ids = F.zip_with(values_for(F.col("id_by_name"), F.col("names")), "names", lambda known, name: F.nvl(known, name))
-    valued = evaluated_once(of_tables(laid_out, tables, "primary_keys"), by_id=F.map_from_arrays(ids, "cells"))
+    found = F.zip_with(values_for(F.col("id_by_name"), F.col("names")), "names", lambda known, name: F.nvl(known, name))
+    ids = F.when(F.map_keys("id_by_name") == F.col("names"), F.map_values("id_by_name")).otherwise(found)
+    valued = of_tables(laid_out, tables, "primary_keys").withColumn("by_id", F.map_from_arrays(ids, "cells"))
     row_key = F.array_join(values_for(F.col("by_id"), F.col("primary_keys")), "|", "")
     return valued.select(*placed.columns, "by_id", row_key.alias("row_key"))
 
@@ -167,10 +171,12 @@ def observed_layouts(rows: DataFrame, declared: Layouts | None = None) -> Layout
 
 def misfit_cells(rows: DataFrame, tables: DataFrame, columns: str) -> DataFrame:
     """The cells whose text does not convert to their column's type, and which a typed table therefore holds as null."""
-    types = tables.withColumn("types", F.map_from_arrays(f"{columns}.column_name", f"{columns}.data_type"))
-    fitting = F.zip_with("cells", values_for(F.col("types"), F.col("names")), fits_type)
-    misfits = with_value(fitting, lambda fits: F.filter(F.arrays_zip("names", "cells"), lambda _, index: ~fits[index]))
-    return of_tables(rows, types, "types").select(*ROW, F.inline(misfits).alias("column_name", "cell_value"))
+    by_name = F.map_from_arrays(f"{columns}.column_name", F.transform(f"{columns}.data_type", F.lower))
+    typed = of_tables(rows, tables.withColumn("types", by_name), "types")
+    typed = typed.withColumn("types", values_for(F.col("types"), F.col("names")))
+    cells = typed.select(*ROW, F.inline(F.arrays_zip("names", "cells", "types")))
+    misfits = cells.where(~converts_to(F.col("cells"), F.col("types")))
+    return misfits.select(*ROW, F.col("names").alias("column_name"), F.col("cells").alias("cell_value"))
 
 
 def write_per_table(rows: DataFrame, layouts: Layouts, write: Callable[[str, DataFrame], object], *keep: str) -> None:

@@ -14,6 +14,7 @@ from kinledger.operators.changes.replay import ROW
 from kinledger.operators.changes.schemas import column_changes, latest_columns, schema_versions
 from kinledger.operators.frames import pinned
 from kinledger.operators.keyed import first_per_key, last_per_key
+from kinledger.session import side_by_side
 from kinledger.sources.export_reader import list_stored_files, with_bytes
 from kinledger.sources.schema_files import SCHEMA_FILE, description_json
 from kinledger.sources.storage import Folder, StorageError, materialize
@@ -76,21 +77,26 @@ class Mirror:
         return materialize(new), None if stale.isEmpty() else stale
 
     def _rows(self, current: DataFrame) -> DataFrame:
-        live = last_per_key(of_tables(self._keys.read(), current), ROW, ["position"]).where("by_id IS NOT NULL")
-        return of_tables(live, current, "columns", "base").select(
+        effects = self._keys.read()
+        # A run stores each key once, so only the effects of several runs have to be merged.
+        if self._keys.version() > 1:
+            effects = last_per_key(of_tables(effects, current), ROW, ["position"])
+        layouts = current.selectExpr("table_name", "base", "columns.column_name AS names", "columns.column_id AS ids")
+        return of_tables(effects.where("by_id IS NOT NULL"), layouts, "names", "ids", "base").select(
             *ROW,
-            F.col("columns.column_name").alias("names"),
-            values_for(F.col("by_id"), F.col("columns.column_id")).alias("cells"),
+            "names",
+            values_for(F.col("by_id"), F.col("ids")).alias("cells"),
             lsn_at(F.col("base")).alias("base_lsn"),
             lsn_at(F.nullif("position", "base")).alias("last_lsn"),
         )
 
     def _publish(self, touched: DataFrame) -> None:
         rows, table = materialize(self._rows(touched), "table_name"), self._warehouse.table
-        misfits = loading.misfit_cells(rows, touched, "columns")
-        table("quarantine.misfit_mirror_cells").amend(misfits, touched.select("table_name"))
-        layouts = loading.declared_layouts(touched, "columns")
-        loading.write_per_table(rows, layouts, lambda name, typed: table(f"mirror.{name}").replace(typed))
+        misfits, layouts = loading.misfit_cells(rows, touched, "columns"), loading.declared_layouts(touched, "columns")
+        side_by_side(
+            lambda: table("quarantine.misfit_mirror_cells").amend(misfits, touched.select("table_name")),
+            lambda: loading.write_per_table(rows, layouts, lambda name, typed: table(f"mirror.{name}").replace(typed)),
+        )
 
 
 def _effects(records: DataFrame, tables: DataFrame, versions: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from kinledger.functions.clock import to_the_microsecond
 from kinledger.functions.csv_text import csv_record
 from kinledger.functions.lsn import sortable_lsn
-from kinledger.functions.payloads import json_fields
 from kinledger.functions.structs import values_for
 from kinledger.operators.changes.log import in_force
-from kinledger.operators.frames import evaluated_once
+from kinledger.operators.frames import with_json_fields
 
 CHANGE_COLUMNS = ["_lsn", "_op", "_commit_ts"]
 DAMAGED_COLUMN = "_unparsed"
@@ -18,7 +17,8 @@ DAMAGED_COLUMN = "_unparsed"
 def change_records(changes: DataFrame, versions: DataFrame) -> DataFrame:
     """Add each change's ``names`` and ``cells`` under the columns in force, and as CSV ``header`` and ``csv_record``.
 
-    A payload that is no complete JSON object (``is_damaged``) is kept as it came, in a single column.
+    A payload that is no complete JSON object (``is_damaged``) is kept as it came, in a single column. Changes that
+    bring their ``row_fields`` are not parsed again.
     """
     layouts = versions.select(
         "table_name",
@@ -27,21 +27,21 @@ def change_records(changes: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("columns.column_name").alias("_names"),
         csv_record(F.concat(F.lit(CHANGE_COLUMNS), "columns.column_name")).alias("_header"),
     )
-    parsed = in_force(evaluated_once(changes, _fields=json_fields(F.col("row_data"))), layouts)
-    is_damaged = F.col("_fields").isNull()
+    parsed = changes if "row_fields" in changes.columns else with_json_fields(changes, row_fields=F.col("row_data"))
+    is_damaged = F.col("row_fields").isNull()
     change = F.array("lsn", "change_type", to_the_microsecond(F.col("commit_ts")))
-    values = values_for(F.col("_fields"), F.col("_names"))
+    values = values_for(F.col("row_fields"), F.col("_names"))
     cells = F.concat(change, F.when(is_damaged, F.array("row_data")).otherwise(values))
     names = F.concat(F.lit(CHANGE_COLUMNS), F.when(is_damaged, F.lit([DAMAGED_COLUMN])).otherwise(F.col("_names")))
-    return parsed.select(
+    records = in_force(parsed, layouts).select(
         *changes.columns,
         is_damaged.alias("is_damaged"),
         F.col("after").alias("layout_position"),
         names.alias("names"),
         cells.alias("cells"),
         F.when(is_damaged, ",".join([*CHANGE_COLUMNS, DAMAGED_COLUMN])).otherwise(F.col("_header")).alias("header"),
-        csv_record(cells).alias("csv_record"),
     )
+    return records.withColumn("csv_record", csv_record(F.col("cells")))
 
 
 def file_stem(*name: Column) -> Column:

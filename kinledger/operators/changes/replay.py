@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import lsn_at
-from kinledger.functions.payloads import json_fields
 from kinledger.operators.changes.log import of_tables, once_each
-from kinledger.operators.frames import evaluated_once, pinned
+from kinledger.operators.frames import evaluated_once, pinned, with_json_fields
 from kinledger.operators.keyed import last_per_key
 from kinledger.operators.sequence import in_sequence
 from kinledger.sources.storage import materialize
@@ -19,16 +18,20 @@ from kinledger.sources.storage import materialize
 ROW = ["table_name", "row_key"]
 
 
-def keyed_changes(changes: DataFrame, tables: DataFrame) -> DataFrame:
-    """The changes of ``tables`` with their ``row_key``, or the ``reason`` for none, and an update's ``old_key``."""
-    parsed = evaluated_once(
+def keyed_changes(changes: DataFrame, tables: DataFrame, keep_fields: bool = False) -> DataFrame:
+    """The changes of ``tables`` with their ``row_key``, or the ``reason`` for none, and an update's ``old_key``.
+
+    With ``keep_fields``, the parsed payloads are handed on as ``row_fields`` and ``old_fields``.
+    """
+    parsed = with_json_fields(
         of_tables(changes, tables, "primary_keys"),
-        _new=json_fields(F.col("row_data")),
-        _old=json_fields(F.when(F.col("change_type") == "Update", F.col("old_data"))),
+        row_fields=F.col("row_data"),
+        old_fields=F.when(F.col("change_type") == "Update", F.col("old_data")),
     )
-    keyed = evaluated_once(parsed, row_key=_row_key(F.col("_new")), old_key=_row_key(F.col("_old")))
-    reason = F.when(F.col("_new").isNull(), "bad_json").when(F.col("row_key").isNull(), "missing_key")
-    return keyed.select(*changes.columns, "row_key", "old_key", reason.alias("reason"))
+    keyed = parsed.withColumns({"row_key": _row_key(F.col("row_fields")), "old_key": _row_key(F.col("old_fields"))})
+    reason = F.when(F.col("row_fields").isNull(), "bad_json").when(F.col("row_key").isNull(), "missing_key")
+    fields = ["row_fields", "old_fields"] if keep_fields else []
+    return keyed.select(*changes.columns, "row_key", "old_key", reason.alias("reason"), *fields)
 
 
 def change_effects(keyed: DataFrame, *keep: str) -> DataFrame:
@@ -48,16 +51,18 @@ def change_effects(keyed: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_old_keys_deleted(keyed: DataFrame) -> DataFrame:
-    """The keyed changes, with a delete of the old row beside each update that changes the key."""
-    own = F.struct("change_type", "row_data")
-    removal = F.struct(F.lit("Delete").alias("change_type"), F.col("old_data").alias("row_data"))
-    changes = F.when(F.col("old_key") != F.col("row_key"), F.array(removal, own)).otherwise(F.array(own))
-    return keyed.select(*keyed.drop("change_type", "row_data").columns, F.inline(changes))
+    """The keyed changes, with a delete of the old row beside each update that changes the key and has no ``reason``."""
+    images = {"row_data": "old_data"} | ({"row_fields": "old_fields"} if "row_fields" in keyed.columns else {})
+    own = F.struct("change_type", *images)
+    removal = F.struct(F.lit("Delete").alias("change_type"), *(F.col(old).alias(new) for new, old in images.items()))
+    moves = F.col("reason").isNull() & (F.col("old_key") != F.col("row_key"))
+    changes = F.when(moves, F.array(removal, own)).otherwise(F.array(own))
+    return keyed.select(*keyed.drop("change_type", *images).columns, F.inline(changes))
 
 
 def snapshot_effects(snapshot: DataFrame, tables: DataFrame) -> DataFrame:
     """One effect for each key in the snapshot of ``tables``."""
-    parsed = evaluated_once(of_tables(snapshot, tables, "primary_keys"), _fields=json_fields(F.col("row_data")))
+    parsed = with_json_fields(of_tables(snapshot, tables, "primary_keys"), _fields=F.col("row_data"))
     keyed = evaluated_once(parsed, row_key=_row_key(F.col("_fields")))
     rows = keyed.where(F.col("row_key").isNotNull()).groupBy(ROW).agg(F.max("row_data").alias("row_data"))
     return rows.withColumn("position", F.lit(None).cast("bigint"))
@@ -134,4 +139,4 @@ def _surviving(effects: DataFrame, keys: list[str]) -> DataFrame:
 def _row_key(fields: Column) -> Column:
     """The key fields joined by ``|``; null if any is absent or null."""
     joined = F.aggregate("primary_keys", F.lit(""), lambda key, name: F.concat(key, F.lit("|"), fields[name]))
-    return F.substr(joined, F.lit(2))
+    return F.when(F.size("primary_keys") == 1, fields[F.get("primary_keys", 0)]).otherwise(F.substr(joined, F.lit(2)))

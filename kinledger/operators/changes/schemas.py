@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.clock import to_the_second
-from kinledger.functions.payloads import json_fields
 from kinledger.functions.structs import struct_of, values_for, with_value
 from kinledger.operators.changes.log import in_force, of_tables
-from kinledger.operators.frames import evaluated_once, pinned
+from kinledger.operators.frames import pinned, with_json_fields
 from kinledger.sources.schema_files import description_text
 
 _CLAUSES = (r"add column \w+ \w+", r"drop column \w+", r"rename column \w+ to \w+", r"alter column \w+ type \w+")
@@ -58,8 +57,10 @@ def migrated_cells(rows: DataFrame, versions: DataFrame) -> DataFrame:
     written_under = versions.selectExpr(
         "table_name", "after", "until", "columns.column_id AS _ids", "columns.column_name AS _names"
     )
-    parsed = in_force(evaluated_once(rows, _fields=json_fields(F.col("row_data"))), written_under)
-    as_written, wanted = values_for(F.col("_fields"), F.col("_names")), F.col("columns.column_id")
+    # The ids are taken first, so that the whole definitions need not travel with every row.
+    narrowed = rows.withColumn("_wanted", F.col("columns.column_id"))
+    parsed = in_force(with_json_fields(narrowed, _fields=F.col("row_data")), written_under)
+    as_written, wanted = values_for(F.col("_fields"), F.col("_names")), F.col("_wanted")
     carried = with_value(F.map_from_arrays("_ids", as_written), lambda by_id: values_for(by_id, wanted))
     cells = F.when(F.col("_ids") == wanted, as_written).otherwise(carried)
     return parsed.select(*rows.columns, cells.alias("cells"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kinledger.functions.payloads import complete_object, json_elements
 from kinledger.functions.structs import struct_of
 from kinledger.sources.storage import materialize
 
@@ -70,6 +71,14 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct_of(**columns))))
 
 
+def with_json_fields(rows: DataFrame, **texts: Column) -> DataFrame:
+    """Add the ``json_fields`` of each text, :func:`evaluated_once`, and without a lambda for Spark to interpret."""
+    elements = {name: f"_elements_{name}" for name in texts}
+    parsed = rows.withColumns({elements[name]: json_elements(text) for name, text in texts.items()})
+    parsed = evaluated_once(parsed, **{name: F.col(elements[name]) for name in texts}).drop(*elements.values())
+    return parsed.withColumns({name: complete_object(F.col(name)) for name in texts})
+
+
 def all_filled(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))

@@ -122,16 +122,18 @@ def unescaped(path: Column) -> Column:
 _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, row_group_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it leaves Parquet,
     so later steps prune columns and the planner knows the true size when it chooses a join. The files are
-    removed when the application ends, or with the enclosing :func:`intermediate_scope`.
+    removed when the application ends, or with the enclosing :func:`intermediate_scope`. A row group is the least
+    that a later task can read, so small ``row_group_bytes`` let several tasks share what one has written.
     """
     spark = rows.sparkSession
     folder = shared_folder(spark) / "intermediate" / uuid4().hex
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
     scoped = _scoped_folders.get()
     if scoped is None:
         file_system, path = folder._hadoop()

@@ -122,29 +122,47 @@ class ChangeExporter:
         limits, file_format = self.store.settings.limits, self.store.settings.change_format
         rules = self.store.rulebook(self.tables, schema_versions(self.tables, ddl_so_far))
         if self._sifts:
-            changes = self._sifted(changes, rules, batch)
-        lines = change_records(with_parts(changes, FOLDER_KEY, "position", limits.rows), rules.layouts()).select(
+            records = with_parts(self._sifted(changes, rules, batch), FOLDER_KEY, "position", limits.rows)
+        else:
+            records = self._formatted(with_parts(changes, FOLDER_KEY, "position", limits.rows), rules)
+        lines = records.select(
             folder_path(file_stem(F.lit(f"{CHANGES}-{batch.number}"))).alias("stem"),
             "part",
             "header",
-            file_record(F.col("names"), F.col("cells"), file_format).alias("record"),
+            "record",
             F.struct("position", "change_type").alias("sort_key"),
         )
         return write_record_files(lines, self.store.base, limits.rows, limits.bytes, file_format)
 
+    def _formatted(self, changes: DataFrame, rules: Rulebook) -> DataFrame:
+        record = file_record(F.col("names"), F.col("cells"), self.store.settings.change_format)
+        return change_records(changes, rules.layouts()).withColumn("record", record)
+
     def _sifted(self, changes: DataFrame, rules: Rulebook, batch: MicroBatch) -> DataFrame:
-        """The changes made replayable, if the settings say so, and under the rules; what fails either is set aside."""
+        """The records, replayable if the settings say so, and under the rules; a change that fails either is set aside.
+
+        Changes are judged and formatted in one pass, and from one parse unless there are rules to rewrite them.
+        """
         if self.store.settings.replayable:
-            changes = keyed_changes(changes, self.tables)
+            changes = keyed_changes(changes, self.tables, keep_fields=not self.store.settings.rules)
         else:
             changes = changes.withColumns(dict.fromkeys(("row_key", "old_key", "reason"), F.lit(None).cast("string")))
         reason = F.coalesce("reason", F.when(F.col("is_withheld"), "bad_json"))
         # The files hold an old row only to delete its key, so damage to it alone is no reason to withhold a change.
         needs_old_row = F.isnotnull("reason") | (F.col("old_key") != F.col("row_key"))
         changes = changes.withColumn("old_data", F.when(needs_old_row, F.col("old_data")))
-        sifted = materialize(rules.on_changes(changes).withColumn("reason", reason))
+        records = self._formatted(with_old_keys_deleted(rules.on_changes(changes).withColumn("reason", reason)), rules)
+
+        passes = F.col("reason").isNull()
+        kept = records.select(
+            *FOLDER_KEY,
+            *("position", "change_type", "reason", "is_damaged", "layout_position", "header"),
+            F.when(passes, F.col("record")).alias("record"),
+            *(F.when(~passes, F.col(name)).alias(name) for name in ("lsn", "row_data", "old_data")),
+        )
+        sifted = materialize(kept)
         self.dead_letters.add(sifted, batch.tag)
-        return with_old_keys_deleted(sifted.where(F.col("reason").isNull()))
+        return sifted.where(passes)
 
     def _write_ddl(self, events: DataFrame, withdrawn: DataFrame | None, batch: MicroBatch) -> DataFrame:
         """A folder's first DDL file is ``ddl.txt``. Later ones are numbered, so that no registered file changes."""
