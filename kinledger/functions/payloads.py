@@ -29,7 +29,7 @@ def json_fields(text: Column, value_type: str = "string") -> Column:
 
 def json_elements(text: Column, value_type: str = "string") -> Column:
     """The costly half of :func:`json_fields`: the text and the end token, parsed as an array of maps."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_TOKEN}":0}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_TOKEN}":""}}]'))
     return F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
 
 

@@ -31,7 +31,7 @@ from kinledger.operators.keyed import last_per_key
 from kinledger.session import side_by_side
 from kinledger.sources.export_writer import file_record, with_parts, write_record_files, write_text_files
 from kinledger.sources.schema_files import SCHEMA_FILE
-from kinledger.sources.storage import Folder, materialize
+from kinledger.sources.storage import SMALL_GROUP_BYTES, Folder, materialize
 
 # Tables are exported in groups by size, divided at these bytes, so that small ones need not wait for large ones.
 SIZE_GROUPS = (2**30, 2**35, 2**40)
@@ -98,7 +98,8 @@ class Reloader:
         )
         exports = _with_stems(catalog_under_columns(in_force(points, layouts).join(self.tables, "table_name")))
         starts = exports.select("export_id", "table_name", F.col("position").alias("start"))
-        rows = materialize(rules.on_rows(rows_at(self.snapshot, across_all_cores(log), self.tables, starts)))
+        ruled = rules.on_rows(rows_at(self.snapshot, across_all_cores(log), self.tables, starts))
+        rows = materialize(ruled, row_group_bytes=SMALL_GROUP_BYTES)
 
         targets = small_side(exports).select("export_id", "stem", "columns", "end_lsn", folder_label().alias("folder"))
         parted = with_parts(rows, ["export_id"], "row_key", self.store.settings.limits.rows).join(targets, "export_id")

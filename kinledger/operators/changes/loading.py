@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.lsn import position_of
-from kinledger.functions.source_types import converts_to, spark_type
+from kinledger.functions.source_types import SOURCE_TYPES, converts_to, spark_type
 from kinledger.functions.structs import values_for, with_value
 from kinledger.operators.changes.ddl import ddl_file_commands
 from kinledger.operators.changes.integrity import checksum, require_intact, with_status
@@ -15,27 +15,26 @@ from kinledger.operators.changes.records import CHANGE_COLUMNS
 from kinledger.operators.changes.registry import CHANGES, DDL, FULL_RELOAD, is_type
 from kinledger.operators.changes.reloads import COMPLETED
 from kinledger.operators.changes.replay import ROW
-from kinledger.operators.frames import evaluated_once, job_parameters, pinned
+from kinledger.operators.frames import evaluated_once, job_parameters, pinned, small_side
 from kinledger.operators.keyed import last_per_key
 from kinledger.session import for_each
 from kinledger.sources.export_reader import stored_records, with_bytes
-from kinledger.sources.storage import materialize
+from kinledger.sources.storage import SMALL_GROUP_BYTES, materialize
 
 type Layouts = Mapping[str, Mapping[str, str]]
 
-# Spark gives the largest files to one task. Kept in row groups of this size, their records can be shared out again.
-RECORD_GROUP_BYTES = 4 * 2**20
 
-
-def read_files(entries: DataFrame, stored: DataFrame) -> DataFrame:
+def read_files(entries: DataFrame, stored: DataFrame, number: str | None = None) -> DataFrame:
     """Hash the entries' files where they are read, and parse those that match their checksum, in one pass.
 
     Each file found has a row with its ``actual_sha256`` and ``record_no`` 0. ``entries`` should be stored data.
+    Given a name for the files' ``number``, only that row describes a file, and its records refer to it by number.
     """
     described = entries.select("file_path", "table_name", "file_type", "end_lsn", "sha256_hex")
     hashed = with_bytes(described, stored).withColumn("actual_sha256", checksum())
     verified = F.when(F.col("actual_sha256") == F.col("sha256_hex"), F.col("file_bytes"))
-    return stored_records(hashed.withColumn("file_bytes", verified).drop("sha256_hex"))
+    files = hashed.withColumn("file_bytes", verified).drop("sha256_hex")
+    return stored_records(files.withColumn(number, F.monotonically_increasing_id()) if number else files, number)
 
 
 def file_statuses(entries: DataFrame, read: DataFrame) -> DataFrame:
@@ -48,40 +47,52 @@ def file_records(read: DataFrame) -> DataFrame:
 
     ``lsn``, ``change_type`` and ``commit_ts`` are null for the records of a full reload.
     """
-    records = read.where(F.col("record_no") > 0)
-    lsn, change_type, commit_ts = (F.when(is_type(CHANGES), F.get("cells", index)) for index in range(3))
-    first = F.when(is_type(CHANGES), len(CHANGE_COLUMNS) + 1).otherwise(1)
-    return records.select(
-        "file_path",
-        "record_no",
-        "table_name",
-        "file_type",
-        "end_lsn",
-        lsn.alias("lsn"),
-        change_type.alias("change_type"),
-        commit_ts.try_cast("timestamp_ntz").alias("commit_ts"),
-        F.slice("header", first, F.size("header")).alias("names"),
-        F.slice("cells", first, F.size("cells")).alias("cells"),
-    )
+    return _records(read.withColumn("names", _table_part("header")))
 
 
 def verified_records(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """The :func:`file_records` of the entries' files; ``StorageError`` if any of these is lost or damaged."""
-    read = materialize(read_files(entries, stored), row_group_bytes=RECORD_GROUP_BYTES)
-    require_intact(file_statuses(entries, read))
-    return file_records(read)
+    # Spark gives the largest files to one task. Kept in small row groups, their records can be shared out again.
+    read = materialize(read_files(entries, stored, "file_no"), row_group_bytes=SMALL_GROUP_BYTES)
+    files = pinned(read.where("record_no = 0").withColumn("names", _table_part("header")).drop("header", "cells"))
+    require_intact(file_statuses(entries, files))
+    return _records(read.select("file_no", "record_no", "cells").join(small_side(files).drop("record_no"), "file_no"))
 
 
 def keyed_records(records: DataFrame, tables: DataFrame, versions: DataFrame) -> DataFrame:
     """Add each record's ``position``, its values ``by_id`` of the columns in force there, and its ``row_key``."""
-    id_by_name = F.map_from_arrays("columns.column_name", "columns.column_id").alias("id_by_name")
+    return with_values_by_id(with_row_keys(records, tables, versions), versions)
+
+
+def with_row_keys(records: DataFrame, tables: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add each record's ``position`` and ``row_key``, and its names as ``other_names`` unless they are in force."""
+    declared, name_by_id = F.col("columns.column_name"), F.map_from_arrays("columns.column_id", "columns.column_name")
+
+    def known_as(key: Column) -> Column:
+        return F.array(name_by_id[key], F.when(~F.array_contains(declared, key), key))
+
+    def key_cell(number: int) -> Column:
+        key = F.get("_keys", number)
+        place = F.greatest(*(F.array_position("names", key[choice]) for choice in range(2))).cast("int") - 1
+        return F.when(key.isNotNull(), F.coalesce(F.get("cells", place), F.lit("")))
+
+    described = declared.alias("_declared"), F.transform("primary_keys", known_as).alias("_keys")
+    layouts = of_tables(versions, tables, "primary_keys").select("table_name", "after", "until", *described)
+    # Written out for the widest key, the expression needs no lambda, and Spark can compile the whole step.
+    width = tables.agg(F.max(F.array_size("primary_keys"))).first()[0] or 1
+    row_key = F.when(F.isnotnull("_keys"), F.concat_ws("|", *map(key_cell, range(width))))
+    other_names = F.when(~F.col("names").eqNullSafe(F.col("_declared")), F.col("names"))
     placed = records.withColumn("position", position_of(F.coalesce("lsn", "end_lsn")))
-    laid_out = in_force(placed, versions.select("table_name", "after", "until", id_by_name))
-    found = F.zip_with(values_for(F.col("id_by_name"), F.col("names")), "names", lambda known, name: F.nvl(known, name))
-    ids = F.when(F.map_keys("id_by_name") == F.col("names"), F.map_values("id_by_name")).otherwise(found)
-    valued = of_tables(laid_out, tables, "primary_keys").withColumn("by_id", F.map_from_arrays(ids, "cells"))
-    row_key = F.array_join(values_for(F.col("by_id"), F.col("primary_keys")), "|", "")
-    return valued.select(*placed.columns, "by_id", row_key.alias("row_key"))
+    return in_force(placed, layouts).select(*placed.columns, row_key.alias("row_key"), other_names.alias("other_names"))
+
+
+def with_values_by_id(keyed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``cells`` of records :func:`with_row_keys` as values ``by_id``; an unknown name stands for its own id."""
+    id_by_name = F.map_from_arrays("columns.column_name", "columns.column_id").alias("id_by_name")
+    laid_out, names = in_force(keyed, versions.select("table_name", "after", "until", id_by_name)), F.col("other_names")
+    found = F.zip_with(values_for(F.col("id_by_name"), names), names, lambda known, name: F.nvl(known, name))
+    ids = F.when(names.isNull(), F.map_values("id_by_name")).otherwise(found)
+    return laid_out.withColumn("by_id", F.map_from_arrays(ids, "cells")).drop("after", "id_by_name", "other_names")
 
 
 def with_bases(tables: DataFrame, operations: DataFrame) -> DataFrame:
@@ -170,30 +181,58 @@ def observed_layouts(rows: DataFrame, declared: Layouts | None = None) -> Layout
 
 
 def misfit_cells(rows: DataFrame, tables: DataFrame, columns: str) -> DataFrame:
-    """The cells whose text does not convert to their column's type, and which a typed table therefore holds as null."""
-    by_name = F.map_from_arrays(f"{columns}.column_name", F.transform(f"{columns}.data_type", F.lower))
-    typed = of_tables(rows, tables.withColumn("types", by_name), "types")
-    typed = typed.withColumn("types", values_for(F.col("types"), F.col("names")))
-    cells = typed.select(*ROW, F.inline(F.arrays_zip("names", "cells", "types")))
-    misfits = cells.where(~converts_to(F.col("cells"), F.col("types")))
-    return misfits.select(*ROW, F.col("names").alias("column_name"), F.col("cells").alias("cell_value"))
+    """The cells whose text does not convert to their column's type, and which a typed table therefore holds as null.
+
+    Rows without ``names`` have their ``cells`` in the order of their table's columns.
+    """
+    described = tables.select("table_name", F.posexplode(columns).alias("_place", "each")).select(
+        "table_name", "_place", "each.column_name", F.lower("each.data_type").alias("_type")
+    )
+    converted = described.where(F.col("_type").isin([name for names in SOURCE_TYPES.values() for name in names]))
+    place, name = F.col("_place"), F.col("column_name")
+    if "names" in rows.columns:
+        place = F.when(F.get("names", place) == name, place).otherwise(F.array_position("names", name).cast("int") - 1)
+    cells = of_tables(rows, converted, "_place", "column_name", "_type").withColumn("cell_value", F.get("cells", place))
+    return cells.where(~converts_to(F.col("cell_value"), F.col("_type"))).select(*ROW, "column_name", "cell_value")
 
 
 def write_per_table(rows: DataFrame, layouts: Layouts, write: Callable[[str, DataFrame], object], *keep: str) -> None:
     """Call ``write`` with each table's name and its rows, with ``names`` and ``cells`` spread into typed columns.
 
     ``rows`` should be stored partitioned by ``table_name``, so that each table's job reads its own files only.
+    Rows without ``names`` have their ``cells`` in the order of their table's layout.
     """
 
     def write_table(table: str) -> None:
-        layout = layouts[table]
-        names = F.lit(list(layout)).cast("array<string>")
-        reordered = with_value(F.map_from_arrays("names", "cells"), lambda by_name: values_for(by_name, names))
-        own = evaluated_once(
-            rows.where(F.col("table_name") == table),
-            _cells=F.when(F.col("names") == names, F.col("cells")).otherwise(reordered),
-        )
+        layout, own = layouts[table], rows.where(F.col("table_name") == table)
+        if "names" in rows.columns:
+            names = F.lit(list(layout)).cast("array<string>")
+            reordered = with_value(F.map_from_arrays("names", "cells"), lambda by_name: values_for(by_name, names))
+            own = evaluated_once(own, _cells=F.when(F.col("names") == names, F.col("cells")).otherwise(reordered))
+        else:
+            own = own.withColumn("_cells", F.col("cells"))
         columns = (F.get("_cells", n).try_cast(spark_type(layout[name])).alias(name) for n, name in enumerate(layout))
         write(table, own.select(*keep, *columns))
 
     for_each([table for table, columns in layouts.items() if columns or keep], write_table)
+
+
+def _records(read: DataFrame) -> DataFrame:
+    lsn, change_type, commit_ts = (F.when(is_type(CHANGES), F.get("cells", index)) for index in range(3))
+    return read.where(F.col("record_no") > 0).select(
+        "file_path",
+        "record_no",
+        "table_name",
+        "file_type",
+        "end_lsn",
+        lsn.alias("lsn"),
+        change_type.alias("change_type"),
+        commit_ts.try_cast("timestamp_ntz").alias("commit_ts"),
+        "names",
+        _table_part("cells").alias("cells"),
+    )
+
+
+def _table_part(fields: str) -> Column:
+    """A file's header or record without the leading fields that describe a change."""
+    return F.slice(fields, F.when(is_type(CHANGES), len(CHANGE_COLUMNS) + 1).otherwise(1), F.size(fields))

@@ -17,7 +17,7 @@ from kinledger.operators.keyed import first_per_key, last_per_key
 from kinledger.session import side_by_side
 from kinledger.sources.export_reader import list_stored_files, with_bytes
 from kinledger.sources.schema_files import SCHEMA_FILE, description_json
-from kinledger.sources.storage import Folder, StorageError, materialize
+from kinledger.sources.storage import SMALL_GROUP_BYTES, Folder, StorageError, materialize
 from kinledger.sources.warehouse import Warehouse
 
 _FILE = ["file_id", "sha256_hex"]
@@ -66,7 +66,7 @@ class Mirror:
             self._publish(pinned(current.join(new, "table_name", "left_semi")))
             reached = lsn_at(F.max(position_of("end_lsn"))).alias("last_processed_lsn")
             self.positions.replace(self._files.read().groupBy("table_name").agg(reached))
-        return self._rows(current)
+        return _named(self._rows(current), current)
 
     def _work(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The entries to apply, and the tables to clear beforehand; None if there are none."""
@@ -81,17 +81,12 @@ class Mirror:
         # A run stores each key once, so only the effects of several runs have to be merged.
         if self._keys.version() > 1:
             effects = last_per_key(of_tables(effects, current), ROW, ["position"])
-        layouts = current.selectExpr("table_name", "base", "columns.column_name AS names", "columns.column_id AS ids")
-        return of_tables(effects.where("by_id IS NOT NULL"), layouts, "names", "ids", "base").select(
-            *ROW,
-            "names",
-            values_for(F.col("by_id"), F.col("ids")).alias("cells"),
-            lsn_at(F.col("base")).alias("base_lsn"),
-            lsn_at(F.nullif("position", "base")).alias("last_lsn"),
-        )
+        layouts = current.selectExpr("table_name", "columns.column_id AS ids")
+        cells = values_for(F.col("by_id"), F.col("ids")).alias("cells")
+        return of_tables(effects.where("by_id IS NOT NULL"), layouts, "ids").select(*ROW, cells, "position")
 
     def _publish(self, touched: DataFrame) -> None:
-        rows, table = materialize(self._rows(touched), "table_name"), self._warehouse.table
+        rows, table = materialize(self._rows(touched).drop("position"), "table_name"), self._warehouse.table
         misfits, layouts = loading.misfit_cells(rows, touched, "columns"), loading.declared_layouts(touched, "columns")
         side_by_side(
             lambda: table("quarantine.misfit_mirror_cells").amend(misfits, touched.select("table_name")),
@@ -99,12 +94,23 @@ class Mirror:
         )
 
 
+def _named(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows with what their whole table shares, which is not stored with each."""
+    layouts = current.select(
+        "table_name", "base", F.col("columns.column_name").alias("names"), lsn_at(F.col("base")).alias("base_lsn")
+    )
+    last_lsn = lsn_at(F.nullif("position", "base")).alias("last_lsn")
+    return of_tables(rows, layouts, "names", "base", "base_lsn").select(*ROW, "names", "cells", "base_lsn", last_lsn)
+
+
 def _effects(records: DataFrame, tables: DataFrame, versions: DataFrame) -> DataFrame:
     """Each key's last record from its table's ``base`` on, without values if it is a delete."""
-    keyed = of_tables(loading.keyed_records(records, tables, versions), tables, "base")
+    keyed = of_tables(loading.with_row_keys(records, tables, versions), tables, "base")
     counted = keyed.where(is_type(FULL_RELOAD) | (F.col("position") > F.col("base")))
-    values = F.when(~F.col("change_type").eqNullSafe("Delete"), F.col("by_id"))
-    return last_per_key(counted.select(*ROW, values.alias("by_id"), "position"), ROW, ["position"])
+    cells = F.when(~F.col("change_type").eqNullSafe("Delete"), F.col("cells"))
+    last = last_per_key(counted.select(*ROW, cells.alias("cells"), "other_names", "position"), ROW, ["position"])
+    # Only the records that remain get their column ids, so that these are neither sorted nor shuffled.
+    return loading.with_values_by_id(last, versions).select(*ROW, "by_id", "position")
 
 
 def _described_tables(entries: DataFrame, stored: DataFrame) -> DataFrame:

@@ -71,24 +71,29 @@ def with_bytes(entries: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all(map(portion, range(portions)))
 
 
-def stored_records(files: DataFrame) -> DataFrame:
+def stored_records(files: DataFrame, key: str | None = None) -> DataFrame:
     """One row per record of well-formed data files, with its ``record_no`` (from 1), ``header`` and ``cells``.
 
     The files' other columns are kept. An empty field gives a null cell, and ``""`` an empty one. Every file, also
-    one with null bytes, has a further row numbered 0, without header or cells.
+    one with null bytes, has a further row numbered 0, without header or cells. If a ``key`` column tells the files
+    apart, the records repeat that alone, and their header and the other columns are given once, in row 0.
     """
     kept = files.drop("file_bytes")
     added = StructType.fromDDL("record_no bigint, header array<string>, cells array<string>")
-    schema = StructType(kept.schema.fields + added.fields)
+    schema = StructType(kept.schema.toNullable().fields + added.fields)
     names, nothing = schema.names, pa.nulls(1, pa.list_(pa.string()))
 
+    def repeated(name: str, value: pa.Array, times: int) -> pa.Array:
+        return value.take(np.zeros(times, int)) if key in (None, name) else pa.nulls(times, value.type)
+
     def of_file(file: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        described, number = file.drop_columns("file_bytes"), 1
-        yield pa.record_batch([*described.columns, [0], nothing, nothing], names)
+        described, number, header = file.drop_columns("file_bytes").columns, 1, nothing
         for header, cells in _records(file["file_bytes"][0]):
-            each, numbers = np.zeros(len(cells), int), np.arange(number, number + len(cells))
-            yield pa.record_batch([*described.take(each).columns, numbers, header.take(each), cells], names)
+            shared = (repeated(names[place], value, len(cells)) for place, value in enumerate(described))
+            numbers = np.arange(number, number + len(cells))
+            yield pa.record_batch([*shared, numbers, repeated("header", header, len(cells)), cells], names)
             number += len(cells)
+        yield pa.record_batch([*described, [0], header if key else nothing, nothing], names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, count = [], 0

@@ -99,9 +99,10 @@ def write_text_files(texts: DataFrame, base: Folder) -> DataFrame:
 
 def _in_files(records: DataFrame, max_rows: int, max_bytes: int, file_format: FileFormat) -> DataFrame:
     """Each ``record`` with its ``place`` and its ``file``, which is described as ``<stem>,<rest of name>,<rows>``."""
-    run = Window.partitionBy("stem", "part").orderBy(F.isnull("record"), "sort_key")
+    # Stems begin alike, and Spark sorts fastest on a selective first key.
+    run = Window.partitionBy("_hash", "stem", "part").orderBy(F.isnull("record"), "sort_key")
     size, place = F.coalesce(F.octet_length(F.col("record").cast("string")) + 1, F.lit(0)), F.col("place")
-    placed = records.withColumns(
+    placed = records.withColumn("_hash", F.xxhash64("stem", "part")).withColumns(
         {
             "place": F.row_number().over(run) - 1,
             "offset": F.sum(size).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size,
@@ -114,7 +115,7 @@ def _in_files(records: DataFrame, max_rows: int, max_bytes: int, file_format: Fi
     # A new file begins whenever the run passes a multiple of either limit.
     numbered = placed.where(F.isnotnull("record") | (place == 0))
     numbered = numbered.withColumn("number", passed(place, max_rows) + passed(F.col("offset"), max_bytes))
-    file = Window.partitionBy("stem", "part", "number")
+    file = Window.partitionBy("_hash", "stem", "part", "number")
     continued = F.when(F.col("number") > 0, F.concat(F.lit("-"), "number")).otherwise("")
     part = F.lpad("part", F.greatest(F.length("part"), F.lit(5)), "0")
     name = F.concat(F.lit("-"), part, continued, F.lit(file_format.suffix))

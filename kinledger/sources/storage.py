@@ -13,6 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Row groups of this size let costly work on a stored result be divided evenly, however it was written.
+SMALL_GROUP_BYTES = 4 * 2**20
+
 
 class StorageError(RuntimeError):
     """A folder that a job needs cannot be used."""

@@ -139,8 +139,13 @@ def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
     fresh = rows.dropDuplicates([key])
     if seen is None:
         return fresh
+    return fresh.join(in_range_of(seen, rows, key), key, "left_anti").select(rows.columns)
+
+
+def in_range_of(seen: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``seen`` rows whose ``key`` lies between the lowest and the highest of ``rows``."""
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return fresh.join(seen.where(F.col(key).between(lowest, highest)), key, "left_anti").select(rows.columns)
+    return seen.where(F.col(key).between(lowest, highest))
 
 
 class OwnWrites:

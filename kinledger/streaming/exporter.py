@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from kinledger.operators.changes.schemas import column_changes, schema_versions
 from kinledger.operators.changes.settings import RELOADING, STREAMING, DeltaPolicy
 from kinledger.operators.changes.store import ExportStore
 from kinledger.operators.frames import pinned, small_side
+from kinledger.operators.keyed import look_up
 from kinledger.session import side_by_side
 from kinledger.sources.export_writer import file_record, with_parts, write_record_files, write_text_files
 from kinledger.sources.storage import materialize
@@ -63,27 +65,26 @@ class ChangeExporter:
     ) -> DataFrame:
         """Export the stream, and return the registry entries that it has made since its first start.
 
-        ``prepare`` sees the work of each micro-batch before it is exported. With a ``catalog``, the changes of tables
-        that it lacks become dead letters.
+        ``prepare`` sees the work of each micro-batch while its change files are written, and ends before they are
+        registered. With a ``catalog``, the changes of tables that it lacks become dead letters.
         """
 
         def handle(batch: MicroBatch) -> None:
             intake = self.journal.admit(batch)
             if catalog is not None:
-                self._divert_unknown(batch, catalog)
-            if prepare:
-                prepare(intake)
+                self._divert_unknown(intake.others, batch, catalog)
+            export = partial(self._export, intake=intake, batch=batch, prepare=prepare)
             if self.tracker:
-                self.tracker.track(intake, batch.tag, lambda rows: self._export(self._due(rows, batch), intake, batch))
+                self.tracker.track(intake, batch.tag, lambda rows: export(self._due(rows, batch)))
             else:
-                self._export(intake.changes, intake, batch)
+                export(intake.changes)
                 self._advance_state()
 
         run_stream(changes, self.store.warehouse, _NAME, handle)
         return self._own_entries()
 
-    def _divert_unknown(self, batch: MicroBatch, catalog: DataFrame) -> None:
-        data = batch.rows.where(F.col("table_name") != self.store.settings.ddl_table)
+    def _divert_unknown(self, others: DataFrame, batch: MicroBatch, catalog: DataFrame) -> None:
+        data = others.where(F.col("table_name") != self.store.settings.ddl_table)
         unknown = data.join(small_side(catalog.select("table_name")), "table_name", "left_anti")
         self.dead_letters.add(unknown.withColumn("reason", F.lit("unknown_table")), f"{batch.tag}-unknown")
 
@@ -98,7 +99,9 @@ class ChangeExporter:
                 logger.warning("Changes made during reloads are not exported; see %s", report.folder.path)
         return judged.where(mode.isin(STREAMING, RELOADING) if policy == DeltaPolicy.APPLY else mode == STREAMING)
 
-    def _export(self, changes: DataFrame, intake: Intake, batch: MicroBatch) -> None:
+    def _export(
+        self, changes: DataFrame, intake: Intake, batch: MicroBatch, prepare: Callable[[Intake], None] | None
+    ) -> None:
         if self.store.file_log.has(batch.tag):
             return
         changes, ddl = self._uncovered(changes, CHANGES), self._uncovered(of_tables(intake.ddl, self.tables), DDL)
@@ -106,27 +109,34 @@ class ChangeExporter:
         if intake.outdated is not None:
             withdrawn = self._own_entries().join(intake.outdated, FOLDER_KEY).select("file_id")
 
-        change_files, ddl_files = side_by_side(
-            lambda: self._write_changes(changes, intake.ddl_so_far, batch).withColumn("file_type", F.lit(CHANGES)),
-            lambda: self._write_ddl(ddl, withdrawn, batch).withColumn("file_type", F.lit(DDL)),
-        )
-        folders = (
+        rules = self.store.rulebook(self.tables, schema_versions(self.tables, intake.ddl_so_far))
+        folders = pinned(
             changes.unionByName(ddl, allowMissingColumns=True)
             .groupBy(FOLDER_KEY)
             .agg(lsn_at(F.max("position")).alias("end_lsn"), F.bool_or(is_type(DDL)).alias("has_ddl"))
+            .withColumn("folder", folder_path())
+        )
+
+        def prepare_and_write_ddl() -> DataFrame:
+            if prepare:
+                prepare(intake)
+            return self._write_ddl(ddl, withdrawn, batch).withColumn("file_type", F.lit(DDL))
+
+        change_files, ddl_files = side_by_side(
+            lambda: self._write_changes(changes, folders, rules, batch).withColumn("file_type", F.lit(CHANGES)),
+            prepare_and_write_ddl,
         )
-        in_folder = F.substring_index("stem", "/", 2) == folder_path()
-        self.store.register(change_files.unionByName(ddl_files).join(folders, in_folder), withdrawn, batch.tag)
+        files = change_files.unionByName(ddl_files).withColumn("folder", F.substring_index("stem", "/", 2))
+        self.store.register(files.join(folders, "folder"), withdrawn, batch.tag)
 
-    def _write_changes(self, changes: DataFrame, ddl_so_far: DataFrame, batch: MicroBatch) -> DataFrame:
+    def _write_changes(self, changes: DataFrame, folders: DataFrame, rules: Rulebook, batch: MicroBatch) -> DataFrame:
         limits, file_format = self.store.settings.limits, self.store.settings.change_format
-        rules = self.store.rulebook(self.tables, schema_versions(self.tables, ddl_so_far))
         if self._sifts:
             records = with_parts(self._sifted(changes, rules, batch), FOLDER_KEY, "position", limits.rows)
         else:
             records = self._formatted(with_parts(changes, FOLDER_KEY, "position", limits.rows), rules)
-        lines = records.select(
-            folder_path(file_stem(F.lit(f"{CHANGES}-{batch.number}"))).alias("stem"),
+        lines = look_up(records, small_side(folders).select(*FOLDER_KEY, "folder"), FOLDER_KEY).select(
+            F.concat_ws("/", "folder", file_stem(F.lit(f"{CHANGES}-{batch.number}"))).alias("stem"),
             "part",
             "header",
             "record",

@@ -16,12 +16,16 @@ from kinledger.operators.changes.ddl import ddl_events
 from kinledger.operators.changes.log import FOLDER_KEY, of_tables, once_each
 from kinledger.operators.changes.settings import ExportSettings
 from kinledger.operators.frames import pinned, small_side, union_all
+from kinledger.operators.keyed import look_up
 from kinledger.session import side_by_side
-from kinledger.sources.storage import StorageError, materialize
-from kinledger.sources.tables import Table, unseen
+from kinledger.sources.storage import SMALL_GROUP_BYTES, StorageError, materialize
+from kinledger.sources.tables import Table, in_range_of, unseen
 from kinledger.sources.warehouse import Warehouse
 from kinledger.streaming.runner import MicroBatch
 
+# Up to so many repeated positions in a micro-batch are broadcast, each as two numbers.
+FEW_REPEATS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -32,12 +36,14 @@ class Intake:
         ddl: likewise for DDL events.
         ddl_so_far: every DDL event that has arrived.
         outdated: the folders whose earlier results must be withdrawn; None if there are none.
+        others: the micro-batch's rows of the DDL table and of all tables that the journal does not follow.
     """
 
     changes: DataFrame
     ddl: DataFrame
     ddl_so_far: DataFrame
     outdated: DataFrame | None
+    others: DataFrame
 
 
 @dataclass(frozen=True)
@@ -58,10 +64,10 @@ class ChangeJournal:
 
     def admit(self, batch: MicroBatch) -> Intake:
         """Record a micro-batch and tell what has to be done for it."""
-        data = of_tables(batch.rows, self.tables).select(*FOLDER_KEY, "position", *self.columns)
+        data, others = self._divided(batch.rows)
         (changes, all_changes), (ddl, all_ddl) = side_by_side(
             lambda: self._record("changes", data, batch, self.columns),
-            lambda: self._record("ddl", ddl_events(batch.rows, self.settings), batch),
+            lambda: self._record("ddl", ddl_events(others, self.settings), batch),
         )
 
         is_earlier = F.col("micro_batch") < batch.number
@@ -71,13 +77,25 @@ class ChangeJournal:
                 so_far.where(is_earlier).join(small_side(outdated), FOLDER_KEY) for so_far in (all_changes, all_ddl)
             )
             changes, ddl = changes.unionByName(self._fetched(redone_changes)), ddl.unionByName(redone_ddl)
-        return Intake(changes, ddl, all_ddl, outdated)
+        return Intake(changes, ddl, all_ddl, outdated, others)
 
     def reached(self) -> int | None:
         """The highest position that has arrived; None before the first."""
         tables = (self._table(kind, "position bigint").read() for kind in ("changes", "ddl"))
         return union_all(tables).agg(F.max("position")).first()[0]
 
+    def _divided(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The changes of ``tables``, stored and numbered as ``_copy`` if they have a payload, and the other rows."""
+        followed = small_side(self.tables).select("table_name", F.lit(True).alias("_is_followed"))
+        marked, kept = rows.join(followed, "table_name", "left"), [*FOLDER_KEY, "position", *self.columns]
+        is_other = F.isnull("_is_followed") | (F.col("table_name") == self.settings.ddl_table)
+        marked = marked.withColumn("_is_other", is_other)
+        if self.columns:
+            # Every use of a micro-batch reads all of it. Stored once, each step reads just its rows and columns.
+            numbered, kept = marked.withColumn("_copy", F.monotonically_increasing_id()), [*kept, "_copy"]
+            marked = materialize(numbered, "_is_other", row_group_bytes=SMALL_GROUP_BYTES)
+        return marked.where("_is_followed").select(kept), marked.where("_is_other").select(rows.columns)
+
     def _table(self, kind: str, schema: StructType | str) -> Table:
         return self.warehouse.table(f"journal.{self.name}_{kind}", schema)
 
@@ -86,12 +104,11 @@ class ChangeJournal:
     ) -> tuple[DataFrame, DataFrame]:
         """The rows that no earlier micro-batch had, and all so far without the ``payload`` columns."""
         numbered = rows.withColumn("micro_batch", F.lit(batch.number).cast("bigint"))
-        table = self._table(kind, numbered.drop(*payload).schema)
+        table = self._table(kind, numbered.drop(*payload, "_copy").schema)
         earlier = table.read().where(F.col("micro_batch") < batch.number) if batch.number else None
-        fresh = unseen(numbered, earlier, "position")
         if not payload:
-            return table.append(fresh, batch.tag), table.read()
-        fresh = materialize(fresh)
+            return table.append(unseen(numbered, earlier, "position"), batch.tag), table.read()
+        fresh = _first_copies(numbered, earlier)
         table.append(fresh.drop(*payload), batch.tag)
         return fresh, table.read()
 
@@ -115,3 +132,19 @@ class ChangeJournal:
         beyond = earlier_changes.where(F.col("position") > first_turn)
         folders = pinned(of_tables(beyond, turns, "turn").where("position > turn").select(FOLDER_KEY).distinct())
         return None if folders.isEmpty() else folders
+
+
+def _first_copies(stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Of ``stored`` changes, the one with the lowest ``_copy`` for each position that is not among the ``earlier``.
+
+    Repeats are found from the positions alone. While they are few, no payload is sorted or shuffled.
+    """
+    copies = stored.select("position", "_copy")
+    if earlier is not None:
+        copies = copies.unionByName(in_range_of(earlier, stored, "position").selectExpr("position", "-1L AS _copy"))
+    counted = copies.groupBy("position").agg(F.min("_copy").alias("_first"), F.count("*").alias("copies"))
+    repeats = materialize(counted.where("copies > 1").drop("copies"))
+    are_few = repeats.count() <= FEW_REPEATS
+    marked = look_up(stored, F.broadcast(repeats) if are_few else repeats, ["position"])
+    fresh = marked.where("_first IS NULL OR _first = _copy").drop("_first", "_copy")
+    return fresh if are_few else materialize(fresh, row_group_bytes=SMALL_GROUP_BYTES)

@@ -5,18 +5,24 @@ import hashlib
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.csv_text import csv_record
 from kinledger.functions.structs import FEW_KEYS, values_for
 from kinledger.operators.changes import loading
+from kinledger.operators.changes.log import positioned
+from kinledger.operators.changes.schemas import column_changes
+from kinledger.operators.changes.settings import DEFAULT_EXPORT
 from kinledger.operators.frames import literal_frame
 from kinledger.plans.replica.from_files import mirror_through_files
+from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.storage import materialize
-from kinledger.streaming import exporter
+from kinledger.streaming import exporter, journal
+from kinledger.streaming.runner import MicroBatch
 from tests.flows.stage import Stage
-from tests.odd_inputs import catalog_row, lsn
+from tests.odd_inputs import TEN, catalog_row, lsn
 from tests.support import assert_same_rows, tuples
 
 
@@ -111,3 +117,68 @@ def test_misfits_are_judged_by_the_type_of_their_own_column(spark):
     cells = literal_frame(spark, rows, "table_name string, row_key string, names array<string>, cells array<string>")
     misfits = loading.misfit_cells(cells, tables, "columns")
     assert_same_rows(misfits, [("t", "1", "id", "one"), ("t", "2", "day", "soon")])
+
+
+def test_what_the_records_of_a_file_share_is_stored_once(spark):
+    texts = {"a.csv.gz": "id,note\n1,x\n2,\n", "b.csv.gz": "note\ny\n", "c.csv.gz": "id\n"}
+    files = {path: gzip.compress(text.encode()) for path, text in texts.items()}
+    entries = [(path, "t", "full_reload", "0/0", hashlib.sha256(file).hexdigest()) for path, file in files.items()]
+    described = "file_path string, table_name string, file_type string, end_lsn string, sha256_hex string"
+    stored = literal_frame(spark, files.items(), "file_path string, file_bytes binary")
+
+    records = loading.verified_records(literal_frame(spark, entries, described), materialize(stored))
+
+    assert sorted(tuples(records.select("file_path", "record_no", "names", "cells"))) == [
+        ("a.csv.gz", 1, ["id", "note"], ["1", "x"]),
+        ("a.csv.gz", 2, ["id", "note"], ["2", None]),
+        ("b.csv.gz", 1, ["note"], ["y"]),
+    ]
+    # One path for each file, and one header for each that has records.
+    assert tuples(spark.read.parquet(*records.inputFiles()).agg(F.count("file_path"), F.count("header"))) == [(3, 2)]
+
+
+def test_keys_and_values_are_found_under_any_header(spark):
+    tables = literal_frame(spark, [("t", ["a", "b"]), ("u", ["a"])], "table_name string, primary_keys array<string>")
+    versions = literal_frame(
+        spark,
+        [("t", None, None, [("renamed", "a"), ("b", "b")]), ("u", None, None, [("a", "a")])],
+        "table_name string, after bigint, until bigint, columns array<struct<column_name: string, column_id: string>>",
+    )
+    cases = [
+        ("t", ["renamed", "b"], ["1", "2"], "1|2", {"a": "1", "b": "2"}),
+        ("t", ["b", "other", "renamed"], [None, "x", "2"], "2|", {"b": None, "other": "x", "a": "2"}),
+        ("t", ["a"], ["3"], "3|", {"a": "3"}),
+        ("u", ["a"], ["4"], "4", {"a": "4"}),
+    ]
+    records = literal_frame(
+        spark,
+        [(None, "0/0", *case[:3]) for case in cases],
+        "lsn string, end_lsn string, table_name string, names array<string>, cells array<string>",
+    )
+    keyed = loading.keyed_records(records, tables, versions).select("row_key", "by_id")
+    assert dict(keyed.collect()) == dict(case[3:] for case in cases)
+
+
+@pytest.mark.parametrize("few_repeats", [100, 0])
+def test_journal_drops_repeats_without_aggregating_payloads(spark, warehouse, monkeypatch, few_repeats):
+    plans = []
+
+    def noted(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return materialize(rows, *arguments, **options)
+
+    monkeypatch.setattr(journal, "materialize", noted)
+    monkeypatch.setattr(journal, "FEW_REPEATS", few_repeats, raising=False)
+    tables = literal_frame(spark, [("t",)], "table_name string")
+    memory = journal.ChangeJournal(warehouse, "test", tables, DEFAULT_EXPORT, [column_changes], ["row_data"])
+
+    def admitted(number: int, steps: list[int]) -> DataFrame:
+        log = [(lsn(step), "t" if step else "other", "Insert", TEN, TEN, str(step), None) for step in steps]
+        rows = positioned(literal_frame(spark, log, SCHEMAS["change_log"]), DEFAULT_EXPORT)
+        changes = memory.admit(MicroBatch(rows, number, f"test-{number}")).changes
+        plans.append(plan_of(changes))
+        return changes.select("row_data")
+
+    assert_same_rows(admitted(0, [1, 3, 0, 1, 1]), [("1",), ("3",)])
+    assert_same_rows(admitted(1, [3, 2, 4, 2, 3]), [("2",), ("4",)])
+    assert not [line for plan in plans for line in plan.splitlines() if "Aggregate" in line and "row_data" in line]
